@@ -1,0 +1,97 @@
+"""Running jobs and reports on an export: a folder with one `<table>.parquet` per source table.
+
+This is how the functions in each package's `queries` module work. They never change the export;
+whatever they write goes to a fresh warehouse in the session's checkpoint folder.
+"""
+
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from milepost.jobs.build import build_tables
+from milepost.plans import marts, members, redemptions
+from milepost.settings import RunSettings
+from milepost.storage import tables
+from milepost.storage.declaration import Table
+from milepost.storage.scratch import materialize, scratch_path
+from milepost.storage.warehouse import Snapshot, Warehouse
+
+# The run date that applies to an export unless another is given.
+EXPORT_DATE = date(2025, 1, 15)
+# Where an export is cut in two to replay an incremental job or to hold data out from a model.
+LAST_QUARTER_START = date(2024, 10, 1)
+
+_BUILD_INPUTS = (tables.RAW_MEMBER_FEED, tables.RAW_REDEMPTION_FEED, tables.COUNTRY_MAPPING)
+
+
+class Export:
+    """An export's source tables, and what follows from them on the run date."""
+
+    def __init__(self, spark: SparkSession, folder: str, run_date: date = EXPORT_DATE):
+        self.spark = spark
+        self.folder = folder
+        self.settings = RunSettings(run_date)
+
+    def path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
+
+    def split(self, table: Table, cutoff: date) -> tuple[DataFrame, DataFrame]:
+        """Return the rows ingested before the cutoff day, and the rest."""
+        rows = self.read(table)
+        is_earlier = F.col("ingestion_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
+        return rows.where(is_earlier), rows.where(~is_earlier)
+
+    @cached_property
+    def assessed_members(self) -> DataFrame:
+        landed, mapping = self.read(tables.RAW_MEMBER_FEED), self.read(tables.COUNTRY_MAPPING)
+        return members.assess_members(landed, mapping, self.settings)
+
+    @cached_property
+    def assessed_redemptions(self) -> DataFrame:
+        return redemptions.assess_redemptions(self.read(tables.RAW_REDEMPTION_FEED))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The clean members, stored so that joins with them are planned by their true size."""
+        return materialize(members.current_members(self.assessed_members))
+
+    @cached_property
+    def redemptions(self) -> DataFrame:
+        return redemptions.current_redemptions(self.assessed_redemptions, self.members)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        versions = redemptions.valid_versions(self.assessed_redemptions)
+        return marts.fact_from_versions(versions, self.members, self.settings.home_partner)
+
+    def warehouse(self, *adopted: Table) -> Warehouse:
+        """Open a fresh warehouse that starts out with the given tables of the export."""
+        warehouse = Warehouse(self.spark, scratch_path(self.spark))
+        with warehouse.transaction() as tx:
+            for table in adopted:
+                tx.adopt(table, self.path(table))
+        return warehouse
+
+    def build(self, *wanted: Table) -> Warehouse:
+        """Build the wanted tables in a fresh warehouse from the export's raw tables."""
+        warehouse = self.warehouse(*_BUILD_INPUTS)
+        with warehouse.transaction() as tx:
+            build_tables(tx, self.settings, wanted)
+        return warehouse
+
+    def publish(self, table: Table, rows: DataFrame) -> Warehouse:
+        """Store rows as a table of a fresh warehouse."""
+        warehouse = self.warehouse()
+        with warehouse.transaction() as tx:
+            tx.replace(table, rows)
+        return warehouse
+
+
+def contents(source: Warehouse | Snapshot, table: Table) -> DataFrame:
+    """Read a stored table's declared fields, without the stamp that differs from run to run."""
+    return source.read(table).select(table.columns)
