@@ -1,7 +1,9 @@
 """Plain SQL that states what the queries return, for checking them with DuckDB.
 
-Each package keeps one `sql/<name>.sql` per result. A first line `-- uses: a, b` names the other
-definitions that a file reads as if they were tables.
+Each package keeps one `sql/<name>.sql` per result. A file can build on others in two ways:
+
+* a first line `-- uses: a, b` makes those results available as tables;
+* `${a}` stands for that whole definition, so a surrounding `WITH` can swap the tables it reads.
 """
 
 import re
@@ -9,6 +11,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"-- uses: (.*)")
+_NESTED = re.compile(r"\$\{(\w+)}")
 
 
 def definition(name: str, *other_packages: Path) -> str:
@@ -22,6 +25,7 @@ def definition(name: str, *other_packages: Path) -> str:
         uses = _USES.match(sql)
         for used in uses[1].split(", ") if uses else ():
             include(used)
+        sql = _NESTED.sub(lambda nested: definition(nested[1], *other_packages), sql)
         steps.setdefault(step, f"{step} AS (\n{sql})")
 
     include(name)
