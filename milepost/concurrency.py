@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_THREADS = 16
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps at once, so that one's last tasks do not leave the cluster idle.
@@ -17,6 +19,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     if len(steps) <= 1:
         return [step() for step in steps]
     in_same_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(copy_context().run, in_same_job_group(step)) for step in steps]
     return [future.result() for future in futures]

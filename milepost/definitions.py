@@ -14,10 +14,14 @@ _USES = re.compile(r"-- uses: (.*)")
 _NESTED = re.compile(r"\$\{(\w+)}")
 
 
+def defined_names(*other_packages: Path) -> set[str]:
+    """Return the names of all results that have a definition."""
+    return set(_files(*other_packages))
+
+
 def definition(name: str, *other_packages: Path) -> str:
     """Return one self-contained statement over the source tables."""
-    roots = (_PACKAGE, *other_packages)
-    files = {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
+    files = _files(*other_packages)
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
@@ -30,3 +34,8 @@ def definition(name: str, *other_packages: Path) -> str:
 
     include(name)
     return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+
+
+def _files(*other_packages: Path) -> dict[str, Path]:
+    roots = (_PACKAGE, *other_packages)
+    return {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}

@@ -3,30 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.concurrency import run_together
-from milepost.jobs.build import assessed_members, build_tables, member_standing
+from milepost.jobs.build import build_tables, store_mapping
 from milepost.operators.skew import flag_matches
 from milepost.plans import members, redemptions
+from milepost.plans.layers import Layers
 from milepost.settings import RunSettings
 from milepost.storage import tables
+from milepost.storage.scratch import materialize
 from milepost.storage.upserts import upsert
 from milepost.storage.warehouse import Snapshot, Transaction
 
 
-def replay_orphans(tx: Transaction) -> None:
-    """Move orphans whose member is now clean to the clean table; update the others' reasons.
+def reassess_orphans(tx: Transaction, standing: DataFrame) -> DataFrame:
+    """Take out and return the orphans whose member is now clean; update the others' reasons."""
+    orphans = tx.read_or_empty(tables.ORPHAN_REDEMPTIONS)
+    reasoned = materialize(redemptions.with_orphan_reason(orphans, standing))
+    tx.replace(tables.ORPHAN_REDEMPTIONS, reasoned.where(F.isnotnull("orphan_reason")))
+    return reasoned.where(F.isnull("orphan_reason"))
+
+
+def replay_orphans(tx: Transaction, settings: RunSettings) -> None:
+    """Move the orphans whose member is now clean to the clean table.
 
     A released row is one more version of its transaction, and may lose to a later one.
     """
-    orphans = tx.read(tables.ORPHAN_REDEMPTIONS)
-    reasoned = redemptions.with_orphan_reason(orphans, member_standing(tx))
-    released = reasoned.where(F.col("orphan_reason").isNull())
-    remaining = reasoned.where(F.col("orphan_reason").isNotNull())
-    run_together(
-        tx.spark,
-        lambda: upsert(tx, tables.STG_REDEMPTIONS, released, redemptions.latest_version_first()),
-        lambda: tx.replace(tables.ORPHAN_REDEMPTIONS, remaining),
-    )
+    released = reassess_orphans(tx, Layers(tx, settings).standing)
+    upsert(tx, tables.STG_REDEMPTIONS, released, redemptions.latest_version_first())
 
 
 def replay_outcome(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -48,7 +50,7 @@ def replay_outcome(before: Snapshot, after: Snapshot) -> DataFrame:
 
 def change_mapping(tx: Transaction, mapping: DataFrame, settings: RunSettings) -> None:
     """Store a new country mapping, and validate all member history against it."""
-    tx.replace(tables.COUNTRY_MAPPING, mapping)
+    store_mapping(tx, mapping)
     build_tables(tx, settings, [tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS])
 
 
@@ -58,7 +60,7 @@ def mapping_change_outcome(before: Snapshot, after: Snapshot, settings: RunSetti
     Each row is validated twice as it streams by, so the history is not joined with itself.
     """
     reason, old, new = F.col("quarantine_reason"), F.col("reason_before"), F.col("reason_after")
-    once = assessed_members(before, settings).select(
+    once = Layers(before, settings).assessed_members.select(
         "landed.*", *members.LINEAGE, reason.alias("reason_before")
     )
     twice = members.assess_members(once, after.read(tables.COUNTRY_MAPPING), settings).select(

@@ -1,7 +1,7 @@
-"""The incremental jobs, replayed on an export.
+"""The incremental jobs, rehearsed on a folder of tables.
 
-Most cut the export at a day, store what a run would have made of the rows before it, apply the
-rest, and show what that changed.
+Most cut history at a day, store what a run would have made of the rows before it, apply the rest,
+and show what that changed.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.concurrency import run_together
-from milepost.export import LAST_QUARTER_START, Export, contents
 from milepost.incremental import corrections, dead_letters
 from milepost.incremental.marts import refresh_marts, sync_country_tables
 from milepost.incremental.staging import merge_members, merge_redemptions
+from milepost.inputs import LAST_QUARTER_START, PINNED, Inputs, contents
 from milepost.jobs.build import build_tables
 from milepost.jobs.landing import land_archived_lines
 from milepost.operators.changes import pair_states
@@ -23,36 +23,44 @@ from milepost.operators.frames import union_all
 from milepost.operators.skew import flag_matches
 from milepost.plans import members, redemptions
 from milepost.quality.suite import MEMBER_IN_ONLY_ONE_COUNTRY, enforce
+from milepost.settings import RunSettings
 from milepost.sources.feeds import MEMBER_FEED
 from milepost.storage import tables
 from milepost.storage.declaration import Table
+from milepost.storage.scratch import materialize
 from milepost.storage.warehouse import Snapshot, Transaction, Warehouse
 
 
 def quarantine_members_incremental(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    cutoff: date = LAST_QUARTER_START,
 ) -> DataFrame:
     """Keep the member dead letters over three runs, of which the last finds nothing new."""
-    export, table = Export(spark, folder), tables.QUARANTINE_MEMBERS
-    earlier, _ = export.split(tables.RAW_MEMBER_FEED, cutoff)
-    everything = export.read(tables.RAW_MEMBER_FEED)
-    update = partial(dead_letters.update_member_quarantine, settings=export.settings)
+    inputs, table = Inputs(spark, folder, settings), tables.QUARANTINE_MEMBERS
+    earlier, _ = inputs.split(tables.RAW_MEMBER_FEED, cutoff)
+    everything = inputs.read(tables.RAW_MEMBER_FEED)
+    update = partial(dead_letters.update_member_quarantine, settings=settings)
     runs = [partial(update, landed=landed) for landed in (earlier, everything, everything)]
-    states = _replay(export.warehouse(tables.COUNTRY_MAPPING), runs)
+    states = _replay(inputs.sandbox(tables.COUNTRY_MAPPING), runs)
     shown = ["ingestion_timestamp", "member_id_raw", "quarantine_reason"]
     return _with_run_numbers(states, table).select(*table.key, *shown, "first_run", "last_run")
 
 
 def quarantine_redemptions_incremental(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    cutoff: date = LAST_QUARTER_START,
 ) -> DataFrame:
     """Keep the redemption dead letters over two runs, then merge the second batch once more."""
-    export, table = Export(spark, folder), tables.QUARANTINE_REDEMPTIONS
-    earlier, _ = export.split(tables.RAW_REDEMPTION_FEED, cutoff)
-    everything = export.read(tables.RAW_REDEMPTION_FEED)
-    warehouse = export.warehouse()
+    inputs, table = Inputs(spark, folder, settings), tables.QUARANTINE_REDEMPTIONS
+    earlier, _ = inputs.split(tables.RAW_REDEMPTION_FEED, cutoff)
+    everything = inputs.read(tables.RAW_REDEMPTION_FEED)
+    warehouse = inputs.sandbox()
     with warehouse.transaction() as first:
-        dead_letters.update_redemption_quarantine(first, earlier, export.settings)
+        dead_letters.update_redemption_quarantine(first, earlier, settings)
     batch = dead_letters.past_high_water_mark(first, table, everything)
     merge_batch = partial(
         dead_letters.add_redemption_dead_letters, assessed=redemptions.assess_redemptions(batch)
@@ -65,96 +73,112 @@ def quarantine_redemptions_incremental(
 
 
 def orphan_redemptions_incremental(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    cutoff: date = LAST_QUARTER_START,
 ) -> DataFrame:
     """Keep the orphan table over two runs, and show whose member has become clean since."""
-    export, table = Export(spark, folder), tables.ORPHAN_REDEMPTIONS
+    inputs, table = Inputs(spark, folder, settings), tables.ORPHAN_REDEMPTIONS
 
     def standing_of(landed: DataFrame) -> DataFrame:
-        mapping = export.read(tables.COUNTRY_MAPPING)
-        assessed = members.assess_members(landed, mapping, export.settings)
+        mapping = inputs.read(tables.COUNTRY_MAPPING)
+        assessed = members.assess_members(landed, mapping, settings)
         quarantined = members.quarantined_members(assessed)
-        return redemptions.member_standing(members.valid_records(assessed), quarantined)
+        return materialize(redemptions.member_standing(assessed.where("is_valid"), quarantined))
 
-    earlier_members, _ = export.split(tables.RAW_MEMBER_FEED, cutoff)
+    earlier_members, _ = inputs.split(tables.RAW_MEMBER_FEED, cutoff)
     standing_then, standing_now = run_together(
         spark,
         partial(standing_of, earlier_members),
-        partial(standing_of, export.read(tables.RAW_MEMBER_FEED)),
+        partial(standing_of, inputs.read(tables.RAW_MEMBER_FEED)),
     )
-    earlier, _ = export.split(tables.RAW_REDEMPTION_FEED, cutoff)
-    everything = export.read(tables.RAW_REDEMPTION_FEED)
+    earlier, _ = inputs.split(tables.RAW_REDEMPTION_FEED, cutoff)
+    everything = inputs.read(tables.RAW_REDEMPTION_FEED)
     runs = [
         partial(dead_letters.update_orphans, flat=earlier, standing=standing_then),
         partial(dead_letters.update_orphans, flat=everything, standing=standing_now),
     ]
-    orphans = _with_run_numbers(_replay(export.warehouse(), runs), table)
+    orphans = _with_run_numbers(_replay(inputs.sandbox(), runs), table)
     flagged = flag_matches(orphans, standing_now.where("is_clean"), "member_id", "member_now_clean")
     return flagged.select(*table.columns, "last_run", "member_now_clean")
 
 
-def replay_resolved_orphans(spark: SparkSession, folder: str) -> DataFrame:
+def replay_resolved_orphans(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Land the waiting member files, release the orphans they resolve, and show each one's fate."""
-    export = Export(spark, folder)
+    inputs = Inputs(spark, folder, settings)
     member_tables = (tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS)
-    warehouse = export.build(*member_tables, tables.STG_REDEMPTIONS, tables.ORPHAN_REDEMPTIONS)
+    warehouse = inputs.build(*member_tables, tables.STG_REDEMPTIONS, tables.ORPHAN_REDEMPTIONS)
     before = warehouse.snapshot()
     with warehouse.transaction() as tx:
-        land_archived_lines(tx, MEMBER_FEED, export.read(tables.MEMBER_FEED_LINES))
-        build_tables(tx, export.settings, member_tables)
-        corrections.replay_orphans(tx)
+        land_archived_lines(tx, MEMBER_FEED, inputs.read(tables.MEMBER_FEED_LINES))
+        build_tables(tx, settings, member_tables)
+        corrections.replay_orphans(tx, settings)
     return corrections.replay_outcome(before, warehouse.snapshot())
 
 
-def release_quarantine_after_mapping_change(spark: SparkSession, folder: str) -> DataFrame:
+def release_quarantine_after_mapping_change(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Put the proposed country mapping in force, and show the member rows that it affects."""
-    export = Export(spark, folder)
-    warehouse = export.build(tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS)
+    inputs = Inputs(spark, folder, settings)
+    warehouse = inputs.build(tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS)
     before = warehouse.snapshot()
-    proposed = export.read(tables.PROPOSED_COUNTRY_MAPPING)
+    proposed = inputs.read(tables.PROPOSED_COUNTRY_MAPPING)
     with warehouse.transaction() as tx:
-        corrections.change_mapping(tx, proposed, export.settings)
-    return corrections.mapping_change_outcome(before, warehouse.snapshot(), export.settings)
+        corrections.change_mapping(tx, proposed, settings)
+    return corrections.mapping_change_outcome(before, warehouse.snapshot(), settings)
 
 
 def merge_member_updates(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    cutoff: date = LAST_QUARTER_START,
 ) -> DataFrame:
     """Bring a member table stored on the cutoff day up to date from the newer records alone."""
-    export, table = Export(spark, folder), tables.STG_MEMBERS
-    earlier, later = export.split(tables.RAW_MEMBER_FEED, cutoff)
-    assessed = members.assess_members(earlier, export.read(tables.COUNTRY_MAPPING), export.settings)
+    inputs, table = Inputs(spark, folder, settings), tables.STG_MEMBERS
+    earlier, later = inputs.split(tables.RAW_MEMBER_FEED, cutoff)
+    assessed = members.assess_members(earlier, inputs.read(tables.COUNTRY_MAPPING), settings)
     runs = [
         lambda tx: tx.replace(table, members.as_of(members.current_members(assessed), cutoff)),
-        partial(merge_members, landed=later, settings=export.settings),
+        partial(merge_members, landed=later, settings=settings),
     ]
-    before, after = _replay(export.warehouse(tables.COUNTRY_MAPPING), runs)
+    before, after = _replay(inputs.sandbox(tables.COUNTRY_MAPPING), runs)
     return _with_changes(before, after, table, "stale_member")
 
 
 def merge_redemption_updates(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    cutoff: date = LAST_QUARTER_START,
 ) -> DataFrame:
     """Apply new transactions and late updates to a stored clean redemption table."""
-    export = Export(spark, folder)
-    warehouse = export.publish(tables.STG_MEMBERS, members.current_members(export.assessed_members))
-    batches = export.split(tables.RAW_REDEMPTION_FEED, cutoff)
+    inputs = Inputs(spark, folder, settings)
+    warehouse = inputs.build(tables.STG_MEMBERS)
+    batches = inputs.split(tables.RAW_REDEMPTION_FEED, cutoff)
     before, after = _replay(warehouse, [partial(merge_redemptions, flat=flat) for flat in batches])
     return _with_changes(before, after, tables.STG_REDEMPTIONS, "status", "miles_redeemed")
 
 
 def move_members_between_country_tables(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    cutoff: date = LAST_QUARTER_START,
 ) -> DataFrame:
     """Update stored country tables from newer member records, and list the changes applied."""
-    export = Export(spark, folder)
-    earlier, later = export.split(tables.RAW_MEMBER_FEED, cutoff)
-    warehouse = export.warehouse(tables.COUNTRY_MAPPING)
+    inputs = Inputs(spark, folder, settings)
+    earlier, later = inputs.split(tables.RAW_MEMBER_FEED, cutoff)
+    warehouse = inputs.sandbox(tables.COUNTRY_MAPPING)
     with warehouse.transaction() as tx:
-        merge_members(tx, earlier, export.settings)
-        build_tables(tx, export.settings, [tables.COUNTRY_MEMBERS])
+        merge_members(tx, earlier, settings)
+        build_tables(tx, settings, [tables.COUNTRY_MEMBERS])
     with warehouse.transaction() as tx:
-        merge_members(tx, later, export.settings)
+        merge_members(tx, later, settings)
         changes = sync_country_tables(tx)
         enforce(tx, MEMBER_IN_ONLY_ONE_COUNTRY)
     shown = ["action", "tier_code", "last_flight_date", *members.LINEAGE]
@@ -162,19 +186,22 @@ def move_members_between_country_tables(
 
 
 def refresh_marts_incrementally(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    cutoff: date = LAST_QUARTER_START,
 ) -> DataFrame:
     """Refresh a stored fact and summary from newer rows, and compare each group's totals."""
-    export, table = Export(spark, folder), tables.COUNTRY_SUMMARY
-    refresh = partial(refresh_marts, settings=export.settings)
+    inputs, table = Inputs(spark, folder, settings), tables.COUNTRY_SUMMARY
+    refresh = partial(refresh_marts, settings=settings)
     runs = [
         partial(refresh, landed_members=landed, flat_redemptions=flat)
         for landed, flat in zip(
-            export.split(tables.RAW_MEMBER_FEED, cutoff),
-            export.split(tables.RAW_REDEMPTION_FEED, cutoff),
+            inputs.split(tables.RAW_MEMBER_FEED, cutoff),
+            inputs.split(tables.RAW_REDEMPTION_FEED, cutoff),
         )
     ]
-    states = dict(zip(("before", "after"), _replay(export.warehouse(tables.COUNTRY_MAPPING), runs)))
+    states = dict(zip(("before", "after"), _replay(inputs.sandbox(tables.COUNTRY_MAPPING), runs)))
     measures = {
         "transactions": "total_transactions",
         "members": "unique_redeeming_members",
@@ -193,7 +220,9 @@ def refresh_marts_incrementally(
     )
 
 
-def _replay(warehouse: Warehouse, runs: Sequence[Callable[[Transaction], object]]) -> list[Snapshot]:
+def _replay(
+    warehouse: Warehouse, runs: Sequence[Callable[[Transaction], object]]
+) -> list[Snapshot]:
     """Carry out the runs one after another, and return the warehouse's state after each."""
     states = []
     for run in runs:

@@ -1,6 +1,6 @@
 """Building the warehouse's tables from the stored tables upstream of them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,103 +9,55 @@ from pyspark.sql import functions as F
 from milepost.concurrency import run_together
 from milepost.jobs.flatten import merge_documents
 from milepost.operators.frames import literal_rows, union_all
-from milepost.plans import marts, members, redemptions
+from milepost.plans.layers import Layers
 from milepost.settings import RunSettings
 from milepost.sources.mapping import read_mapping_file, usual_mapping
 from milepost.storage import tables
 from milepost.storage.declaration import Layer, Table
 from milepost.storage.warehouse import Snapshot, Transaction
 
-Recipe = Callable[[Snapshot, RunSettings], DataFrame]
-
 BUILT_LAYERS = (Layer.RAW, Layer.STAGING, Layer.QUARANTINE, Layer.MARTS)
 
-
-def assessed_members(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    """Type and validate the warehouse's whole member history."""
-    landed, mapping = stored.read(tables.RAW_MEMBER_FEED), stored.read(tables.COUNTRY_MAPPING)
-    return members.assess_members(landed, mapping, settings)
-
-
-def assessed_redemptions(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    """Type and validate the warehouse's whole flat redemption table."""
-    return redemptions.assess_redemptions(stored.read(tables.RAW_REDEMPTION_FEED), settings.lenient)
-
-
-def member_standing(stored: Snapshot) -> DataFrame:
-    """Tell for each member id in the warehouse whether it is clean or only quarantined."""
-    clean, quarantined = stored.read(tables.STG_MEMBERS), stored.read(tables.QUARANTINE_MEMBERS)
-    return redemptions.member_standing(clean, quarantined)
-
-
-def _clean_members(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    return members.current_members(assessed_members(stored, settings))
-
-
-def _member_dead_letters(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    return members.quarantined_members(assessed_members(stored, settings))
-
-
-def _redemption_dead_letters(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    return redemptions.quarantined_redemptions(assessed_redemptions(stored, settings))
-
-
-def _clean_redemptions(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    assessed = assessed_redemptions(stored, settings)
-    return redemptions.current_redemptions(assessed, stored.read(tables.STG_MEMBERS))
-
-
-def _orphans(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    assessed = assessed_redemptions(stored, settings)
-    return redemptions.orphaned_redemptions(assessed, member_standing(stored))
-
-
-def _country_members(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    return marts.route_members(stored.read(tables.STG_MEMBERS))
-
-
-def _fact(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    clean = stored.read(tables.STG_REDEMPTIONS)
-    return marts.redemption_fact(clean, stored.read(tables.STG_MEMBERS), settings.home_partner)
-
-
-def _summary(stored: Snapshot, settings: RunSettings) -> DataFrame:
-    return marts.country_summary(stored.read(tables.REDEMPTION_FACT))
-
-
 # The tables of a wave read only those of earlier waves, and are written side by side.
-_WAVES: tuple[dict[Table, Recipe], ...] = (
-    {
-        tables.STG_MEMBERS: _clean_members,
-        tables.QUARANTINE_MEMBERS: _member_dead_letters,
-        tables.QUARANTINE_REDEMPTIONS: _redemption_dead_letters,
-    },
-    {
-        tables.STG_REDEMPTIONS: _clean_redemptions,
-        tables.ORPHAN_REDEMPTIONS: _orphans,
-        tables.COUNTRY_MEMBERS: _country_members,
-    },
-    {tables.REDEMPTION_FACT: _fact},
-    {tables.COUNTRY_SUMMARY: _summary},
+_WAVES = (
+    (tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS, tables.QUARANTINE_REDEMPTIONS),
+    (tables.STG_REDEMPTIONS, tables.ORPHAN_REDEMPTIONS, tables.COUNTRY_MEMBERS),
+    (tables.REDEMPTION_FACT,),
+    (tables.COUNTRY_SUMMARY,),
 )
 DERIVED_TABLES = tuple(table for wave in _WAVES for table in wave)
 
+_MILES_COLUMNS = {
+    tables.STG_REDEMPTIONS: "miles_redeemed",
+    tables.ORPHAN_REDEMPTIONS: "miles_redeemed",
+    tables.REDEMPTION_FACT: "miles_redeemed",
+    tables.COUNTRY_SUMMARY: "total_miles_redeemed",
+}
+
 
 def load_mapping(tx: Transaction, csv_path: str | None = None) -> None:
     """Replace the stored country mapping by a CSV file's, or else by the built-in one."""
     mapping = read_mapping_file(tx.spark, csv_path) if csv_path else usual_mapping(tx.spark)
-    tx.replace(tables.COUNTRY_MAPPING, mapping)
+    store_mapping(tx, mapping)
+
+
+def store_mapping(tx: Transaction, mapping: DataFrame) -> None:
+    """Replace the country mapping. A spelling listed twice would double rows, and is refused."""
+    stored = tx.replace(tables.COUNTRY_MAPPING, mapping)
+    repeated = stored.groupBy("raw_country_code").count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"The country mapping lists {repeated.raw_country_code!r} more than once.")
 
 
 def build_tables(tx: Transaction, settings: RunSettings, wanted: Collection[Table]) -> None:
-    """Rebuild the wanted tables. Those they read must be wanted too, or be stored already."""
+    """Rebuild the wanted tables, each after those it reads. Others are read as they are stored."""
+    layers = Layers(tx, settings)
 
-    def rebuild(table: Table, recipe: Recipe) -> None:
-        tx.replace(table, recipe(tx, settings))
+    def rebuild(table: Table) -> None:
+        tx.replace(table, layers.derive(table))
 
     for wave in _WAVES:
-        due = [partial(rebuild, table, wave[table]) for table in wave if table in wanted]
-        run_together(tx.spark, *due)
+        run_together(tx.spark, *(partial(rebuild, table) for table in wave if table in wanted))
     if tables.STG_REDEMPTIONS in wanted:
         # What incremental runs were holding back no longer matches the rebuilt table.
         tx.forget(tables.HELD_REDEMPTIONS)
@@ -122,12 +74,6 @@ def build_layers(
 
 def table_totals(stored: Snapshot) -> DataFrame:
     """Count the rows of each table of a full build, and the miles of those that hold any."""
-    miles_columns = {
-        tables.STG_REDEMPTIONS: "miles_redeemed",
-        tables.ORPHAN_REDEMPTIONS: "miles_redeemed",
-        tables.REDEMPTION_FACT: "miles_redeemed",
-        tables.COUNTRY_SUMMARY: "total_miles_redeemed",
-    }
     built = (tables.RAW_REDEMPTION_FEED, tables.COUNTRY_MAPPING, *DERIVED_TABLES)
     counted = [
         table
@@ -136,12 +82,12 @@ def table_totals(stored: Snapshot) -> DataFrame:
     ]
     zeros = literal_rows(
         stored.spark,
-        [(t.layer.value, t.name, 0, 0 if t in miles_columns else None) for t in counted],
+        [(t.layer.value, t.name, 0, 0 if t in _MILES_COLUMNS else None) for t in counted],
         "layer string, table_name string, row_count long, total_miles long",
     )
     rows = [
         stored.read(table)
-        .selectExpr(f"'{table.layer}'", f"'{table.name}'", "1", miles_columns.get(table, "NULL"))
+        .selectExpr(f"'{table.layer}'", f"'{table.name}'", "1", _MILES_COLUMNS.get(table, "NULL"))
         .toDF(*zeros.columns)
         for table in counted
     ]

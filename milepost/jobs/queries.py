@@ -1,13 +1,11 @@
-"""The building of each table, run on an export."""
-
-from datetime import date
+"""The building of each table, as queries on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.export import EXPORT_DATE, Export, contents
+from milepost.inputs import PINNED, Inputs, contents
 from milepost.jobs.flatten import merge_documents
-from milepost.plans import marts, members
 from milepost.plans.documents import STANDARD_LAYOUT, DocumentLayout, flatten_documents
+from milepost.settings import RunSettings
 from milepost.storage import tables
 
 # The layout that adds the sales channel and retires the feed date.
@@ -16,84 +14,87 @@ CHANNEL_LAYOUT = DocumentLayout(
 )
 
 
-def type_member_rows(spark: SparkSession, folder: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """Parse and standardise every landed member record, valid or not."""
-    return Export(spark, folder, run_date).assessed_members.select(tables.STG_MEMBERS.columns)
+def type_member_rows(spark: SparkSession, folder: str, settings: RunSettings = PINNED) -> DataFrame:
+    """Parse and standardise every landed member record, valid or not, as of the run date."""
+    return Inputs(spark, folder, settings).assessed_members.select(tables.STG_MEMBERS.columns)
 
 
 def type_redemption_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Parse and standardise every flat redemption record, valid or not."""
-    return Export(spark, folder).assessed_redemptions.select(tables.STG_REDEMPTIONS.columns)
+    return Inputs(spark, folder).assessed_redemptions.select(tables.STG_REDEMPTIONS.columns)
 
 
-def stage_members(spark: SparkSession, folder: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def stage_members(spark: SparkSession, folder: str, settings: RunSettings = PINNED) -> DataFrame:
     """Build the clean member table: each member's latest valid record."""
-    warehouse = Export(spark, folder, run_date).build(tables.STG_MEMBERS)
-    return contents(warehouse, tables.STG_MEMBERS)
+    return Inputs(spark, folder, settings).rebuilt(tables.STG_MEMBERS)
 
 
-def stage_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def stage_redemptions(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the clean redemption table: the latest valid version that has a clean member."""
-    warehouse = Export(spark, folder).build(tables.STG_MEMBERS, tables.STG_REDEMPTIONS)
-    return contents(warehouse, tables.STG_REDEMPTIONS)
+    return Inputs(spark, folder, settings).rebuilt(tables.STG_REDEMPTIONS)
 
 
-def quarantine_members(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_members(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the dead-letter table of member records that break a rule."""
-    warehouse = Export(spark, folder).build(tables.QUARANTINE_MEMBERS)
-    return contents(warehouse, tables.QUARANTINE_MEMBERS)
+    return Inputs(spark, folder, settings).rebuilt(tables.QUARANTINE_MEMBERS)
 
 
-def quarantine_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_redemptions(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the dead-letter table of redemption records that break a rule."""
-    warehouse = Export(spark, folder).build(tables.QUARANTINE_REDEMPTIONS)
-    return contents(warehouse, tables.QUARANTINE_REDEMPTIONS)
+    return Inputs(spark, folder, settings).rebuilt(tables.QUARANTINE_REDEMPTIONS)
 
 
-def orphan_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_redemptions(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the table of valid redemptions whose member is quarantined or unknown."""
-    warehouse = Export(spark, folder).build(
-        tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS, tables.ORPHAN_REDEMPTIONS
-    )
-    return contents(warehouse, tables.ORPHAN_REDEMPTIONS)
+    return Inputs(spark, folder, settings).rebuilt(tables.ORPHAN_REDEMPTIONS)
 
 
-def route_members_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def route_members_by_country(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the five country tables, and return their rows with each one's table name."""
-    export = Export(spark, folder)
-    routed = marts.route_members(members.current_members(export.assessed_members))
-    return contents(export.publish(tables.COUNTRY_MEMBERS, routed), tables.COUNTRY_MEMBERS)
+    return Inputs(spark, folder, settings).rebuilt(tables.COUNTRY_MEMBERS)
 
 
-def member_redemption_fact(spark: SparkSession, folder: str) -> DataFrame:
+def member_redemption_fact(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the fact: each clean redemption with its member's profile."""
-    export = Export(spark, folder)
-    return contents(export.publish(tables.REDEMPTION_FACT, export.fact), tables.REDEMPTION_FACT)
+    return Inputs(spark, folder, settings).rebuilt(tables.REDEMPTION_FACT)
 
 
-def country_redemption_summary(spark: SparkSession, folder: str) -> DataFrame:
+def country_redemption_summary(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the summary of redemptions by country, partner, partner type and status."""
-    export = Export(spark, folder)
-    summary = marts.country_summary(export.fact)
-    return contents(export.publish(tables.COUNTRY_SUMMARY, summary), tables.COUNTRY_SUMMARY)
+    return Inputs(spark, folder, settings).rebuilt(tables.COUNTRY_SUMMARY)
 
 
 def flatten_redemption_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the landed documents into one all-text row per transaction."""
-    return flatten_documents(Export(spark, folder).read(tables.REDEMPTION_DOCUMENTS))
+    return flatten_documents(Inputs(spark, folder).read(tables.REDEMPTION_DOCUMENTS))
 
 
-def merge_redemption_feed(
-    spark: SparkSession, folder: str, layout: DocumentLayout = STANDARD_LAYOUT
-) -> DataFrame:
+def merge_redemption_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed documents into the flat redemption table, and return all of it."""
-    export = Export(spark, folder)
-    warehouse = export.warehouse(tables.REDEMPTION_DOCUMENTS, tables.RAW_REDEMPTION_FEED)
-    with warehouse.transaction() as tx:
-        merge_documents(tx, layout)
-    return contents(warehouse, layout.table)
+    return _merged(Inputs(spark, folder), STANDARD_LAYOUT)
 
 
 def sync_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed documents while moving the flat table to the layout with a channel."""
-    return merge_redemption_feed(spark, folder, CHANNEL_LAYOUT)
+    return _merged(Inputs(spark, folder), CHANNEL_LAYOUT)
+
+
+def _merged(inputs: Inputs, layout: DocumentLayout) -> DataFrame:
+    warehouse = inputs.sandbox(tables.REDEMPTION_DOCUMENTS, tables.RAW_REDEMPTION_FEED)
+    with warehouse.transaction() as tx:
+        merge_documents(tx, layout)
+    return contents(warehouse, layout.table)

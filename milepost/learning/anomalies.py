@@ -14,6 +14,7 @@ a dormant account is rare in several ways at once, and so comes out on top.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.operators.ranking import per_key
 from milepost.operators.skew import lookup
 from milepost.storage.scratch import materialize
 
@@ -39,7 +40,7 @@ def redemption_signals(fact: DataFrame) -> DataFrame:
         )
     )
     size = F.log("miles_redeemed")
-    member = Window.partitionBy("member_id")
+    member = per_key("member_id")
     habits = (
         transactions.groupBy("member_id", "txn_date")
         .agg(F.count("*").alias("that_day"), F.sum(size).alias("size_that_day"))
@@ -90,7 +91,7 @@ def score_signals(signals: DataFrame, folder: str) -> DataFrame:
         for name, column in _SIGNALS.items()
     }
     strongest = F.greatest(
-        *(F.struct(value.alias("points"), F.lit(name).alias("name")) for name, value in points.items())
+        *(F.struct(points[name].alias("points"), F.lit(name).alias("name")) for name in points)
     )
     scored = signals.withColumns(
         {"score": F.round(sum(points.values()), 3), "main_reason": strongest["name"]}

@@ -23,11 +23,34 @@ def cancellation_model(folder: str) -> OddsModel:
     return OddsModel(folder, F.col("partner"), features)
 
 
+def train_cancellations(redemptions: DataFrame, folder: str) -> OddsModel:
+    """Fit the model to the settled ones among fact rows, and save it."""
+    status, model = F.col("redemption_status"), cancellation_model(folder)
+    model.train(redemptions.where(status != codes.PENDING), status == codes.CANCELLED)
+    return model
+
+
 def predict_cancellations(fact: DataFrame, first_day: date, folder: str) -> DataFrame:
     """Train on redemptions settled and dated before `first_day`, and score all from then on."""
     redemptions = materialize(fact.select("txn_id", "txn_date", "redemption_status", *_INPUTS))
-    status, is_earlier = F.col("redemption_status"), F.col("txn_date") < first_day
-    model = cancellation_model(folder)
-    model.train(redemptions.where(is_earlier & (status != codes.PENDING)), status == codes.CANCELLED)
+    is_earlier = F.col("txn_date") < first_day
+    model = train_cancellations(redemptions.where(is_earlier), folder)
     scored = model.score(redemptions.where(~is_earlier), "cancel_probability")
-    return scored.select("txn_id", status, "cancel_probability")
+    return scored.select("txn_id", "redemption_status", "cancel_probability")
+
+
+def expected_spend(fact: DataFrame, folder: str) -> DataFrame:
+    """Estimate by partner how many pending miles will be spent, learning from all settled ones.
+
+    `spread_miles` is the standard deviation of that figure if cancellations are independent.
+    """
+    redemptions = materialize(fact.select("redemption_status", *_INPUTS))
+    pending = redemptions.where(F.col("redemption_status") == codes.PENDING)
+    scored = train_cancellations(redemptions, folder).score(pending, "cancel_probability")
+    miles, cancels = F.col("miles_redeemed"), F.col("cancel_probability")
+    return scored.groupBy("partner").agg(
+        F.count("*").alias("pending_transactions"),
+        F.sum(miles).alias("pending_miles"),
+        F.sum((1 - cancels) * miles).alias("expected_miles"),
+        F.sqrt(F.sum(cancels * (1 - cancels) * miles**2)).alias("spread_miles"),
+    )

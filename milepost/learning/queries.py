@@ -1,39 +1,64 @@
-"""The models, trained on an export, saved, and applied to it."""
+"""The models, as queries on a folder of tables.
+
+Each trains its model, saves it, and scores with what it saved. Name a new `model_folder` to keep
+the model; otherwise it goes to the session's checkpoint folder.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.export import EXPORT_DATE, LAST_QUARTER_START, Export
+from milepost.inputs import LAST_QUARTER_START, PINNED, Inputs
 from milepost.learning import anomalies, cancellation, lapse, segments
+from milepost.settings import RunSettings
+from milepost.storage import tables
 from milepost.storage.scratch import scratch_path
 
 
 def predict_redemption_cancellation(
-    spark: SparkSession, folder: str, first_day: date = LAST_QUARTER_START
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = PINNED,
+    first_day: date = LAST_QUARTER_START,
+    model_folder: str = "",
 ) -> DataFrame:
     """Give each redemption from `first_day` on its probability of being cancelled."""
-    fact = Export(spark, folder).fact
-    return cancellation.predict_cancellations(fact, first_day, scratch_path(spark))
+    fact = Inputs(spark, folder, settings).read(tables.REDEMPTION_FACT)
+    return cancellation.predict_cancellations(fact, first_day, model_folder or scratch_path(spark))
+
+
+def expected_pending_miles(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED, model_folder: str = ""
+) -> DataFrame:
+    """Estimate by partner how many of the pending miles will really be spent."""
+    fact = Inputs(spark, folder, settings).read(tables.REDEMPTION_FACT)
+    return cancellation.expected_spend(fact, model_folder or scratch_path(spark))
 
 
 def predict_redemption_lapse(
     spark: SparkSession,
     folder: str,
+    settings: RunSettings = PINNED,
     training_day: date = date(2024, 7, 1),
     day: date = LAST_QUARTER_START,
+    model_folder: str = "",
 ) -> DataFrame:
     """Give each recently redeeming member the probability of no redemption in the next 90 days."""
-    redemptions = Export(spark, folder).redemptions
-    return lapse.predict_lapses(redemptions, training_day, day, scratch_path(spark))
+    clean = Inputs(spark, folder, settings).read(tables.STG_REDEMPTIONS)
+    return lapse.predict_lapses(clean, training_day, day, model_folder or scratch_path(spark))
 
 
-def segment_members(spark: SparkSession, folder: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def segment_members(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED, model_folder: str = ""
+) -> DataFrame:
     """Divide the redeeming members into five segments."""
-    redemptions = Export(spark, folder, run_date).redemptions
-    return segments.segment(redemptions, run_date, scratch_path(spark))
+    clean = Inputs(spark, folder, settings).read(tables.STG_REDEMPTIONS)
+    return segments.segment(clean, settings.run_date, model_folder or scratch_path(spark))
 
 
-def score_unusual_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def score_unusual_redemptions(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED, model_folder: str = ""
+) -> DataFrame:
     """Score every transaction by how unusual it is for its member."""
-    return anomalies.score_redemptions(Export(spark, folder).fact, scratch_path(spark))
+    fact = Inputs(spark, folder, settings).read(tables.REDEMPTION_FACT)
+    return anomalies.score_redemptions(fact, model_folder or scratch_path(spark))

@@ -3,13 +3,22 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.operators.frames import literal_rows
 from milepost.storage.scratch import materialize
 
 
+def per_key(*key: Column | str) -> WindowSpec:
+    """Partition a window by the key, with the key's hash in front.
+
+    Spark's sort compares whole rows only where the first eight bytes of the first column agree.
+    Ids tend to start alike and their hashes do not, so this makes the sort markedly faster.
+    """
+    return Window.partitionBy(F.xxhash64(*key), *key)
+
+
 def top_per_key(
     rows: DataFrame,
     key: Sequence[Column | str],
@@ -22,7 +31,7 @@ def top_per_key(
     Spark applies the limit in every map task as well, so a key with a third of all rows sends
     only `places` rows per task into the shuffle.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    position = F.row_number().over(per_key(*key).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= places)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.sizing import fits_broadcast, hot_key_rows
+from milepost.sizing import broadcast_limit, estimated_bytes, hot_key_rows, shuffle_partitions
 
 # A key is hot from one row in this many, so there can be no more hot keys than this.
 _MAX_HOT_KEYS = 1000
@@ -18,11 +18,11 @@ def frequent_values(rows: DataFrame, value: Column, most: int) -> DataFrame:
 
     Returns `item`, its estimated `count` and the exact `total` of non-null values.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
     return (
         rows.select(value.alias("item"))
         .where(F.col("item").isNotNull())
-        .coalesce(max(cores, _shuffle_partitions(rows)))
+        .coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
         .agg(
             F.expr(f"approx_top_k(item, {most}, {_SKETCH_COUNTERS})").alias("top"),
             F.count("*").alias("total"),
@@ -34,7 +34,7 @@ def frequent_values(rows: DataFrame, value: Column, most: int) -> DataFrame:
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """Return a condition that holds for the keys too large for one task; None if there are none.
 
-    This reads `rows` once, so they should be stored or come from stored rows without a shuffle.
+    This reads the key columns once. The answer decides how work is spread, never what comes out.
     """
     fingerprint = F.xxhash64(*key)
     least_rows = F.greatest(F.col("total") / _MAX_HOT_KEYS, F.lit(hot_key_rows(rows.sparkSession)))
@@ -44,36 +44,55 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a dimension that has one row per key; `how` is inner, left, semi or anti.
 
     A dimension within the session's broadcast threshold is broadcast. A larger one is joined
     through a shuffle in which each hot key is salted over all partitions, and only the
     dimension rows of those keys are repeated.
+
+    Args:
+        drawn_from: The rows before a costly filter. Hot keys are then looked for in these, which
+            takes reading only the key.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    spark, key = rows.sparkSession, _as_list(on)
+    size, limit = estimated_bytes(dimension), broadcast_limit(spark)
+    if size <= limit:
         return rows.join(F.broadcast(dimension), key, how)
-    is_hot = find_hot_keys(rows, key)
-    if is_hot is None:
-        return rows.join(dimension, key, how)
 
-    # The input partition makes a salt that is the same on a retry, yet parts identical rows.
-    salts = F.when(is_hot, _shuffle_partitions(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    partitions = shuffle_partitions(spark)
+    is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, key)
+    if is_hot is not None:
+        # The input partition makes a salt that is the same on a retry, yet parts identical rows.
+        salts = F.when(is_hot, partitions).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        key.append("_salt")
+    if size <= limit * partitions:
+        # Each task's share of the dimension fits in memory, so the rows need not be sorted.
+        dimension = dimension.hint("shuffle_hash")
+    return rows.join(dimension, key, how).drop("_salt")
 
 
 def flag_matches(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], name: str
 ) -> DataFrame:
     """Add the boolean column `name`: whether the row's key is in the dimension."""
-    keys = dimension.select(on if isinstance(on, str) else list(on))
-    flagged = lookup(rows, keys.withColumn(name, F.lit(True)), on, "left")
-    return flagged.withColumn(name, F.col(name).isNotNull())
+    keys = dimension.select(*_as_list(on), F.lit(True).alias(name))
+    return lookup(rows, keys, on, "left").withColumn(name, F.isnotnull(name))
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that agree with one of the distinct `keys`, null matching null."""
+    key = F.struct(*keys.columns).alias("_key")
+    return lookup(rows.select("*", key), keys.select(key), "_key", "semi").drop("_key")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

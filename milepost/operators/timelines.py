@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.ranking import first_per_key
+from milepost.operators.ranking import first_per_key, per_key
 from milepost.operators.skew import find_hot_keys, lookup
 from milepost.storage.scratch import materialize
 
@@ -21,14 +21,17 @@ class Fold(NamedTuple):
 
 
 def greatest_of(value: Column) -> Fold:
+    """The greatest value; null over no rows."""
     return Fold(value, F.max, F.greatest)
 
 
 def least_of(value: Column) -> Fold:
+    """The least value; null over no rows."""
     return Fold(value, F.min, F.least)
 
 
 def row_count() -> Fold:
+    """The number of rows."""
     return Fold(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
@@ -48,16 +51,26 @@ class Timeline:
 
     @classmethod
     def of_events(
-        cls, events: DataFrame, key: str, time: str, order: Sequence[Column | str]
+        cls,
+        events: DataFrame,
+        key: str,
+        time: str,
+        order: Sequence[Column | str],
+        *,
+        drawn_from: DataFrame | None = None,
     ) -> "Timeline":
-        """Keep the first event, by `order`, of each key and instant; cut hot keys into hours."""
-        rows = first_per_key(events, [key, time], order)
-        is_hot = find_hot_keys(events, [key])
+        """Keep the first event, by `order`, of each key and instant; cut hot keys into hours.
+
+        Without hot keys, which are looked for as in `lookup`, one shuffle serves all later steps.
+        """
+        is_hot = find_hot_keys(events if drawn_from is None else drawn_from, [key])
         if is_hot is None:
-            return cls(rows, key, time)
-        return cls(materialize(rows), key, time, F.when(is_hot, F.date_trunc("hour", time)))
+            return cls(first_per_key(events.repartition(key), [key, time], order), key, time)
+        rows = materialize(first_per_key(events, [key, time], order))
+        return cls(rows, key, time, F.when(is_hot, F.date_trunc("hour", time)))
 
     def where(self, condition: Column) -> "Timeline":
+        """Keep the rows that meet the condition, for later steps to see only those."""
         return replace(self, rows=self.rows.where(condition))
 
     def look_back(self, name: str, fold: Fold) -> "Timeline":
@@ -70,7 +83,7 @@ class Timeline:
 
     def _scan(self, name: str, fold: Fold, direction: Callable[[str], Column]) -> DataFrame:
         def so_far(value: Column, partition: list[str], order: str) -> Column:
-            window = Window.partitionBy(*partition).orderBy(direction(order))
+            window = per_key(*partition).orderBy(direction(order))
             frame = window.rowsBetween(Window.unboundedPreceding, -1)
             return fold.aggregate(value).over(frame)
 
@@ -109,7 +122,7 @@ def join_as_of(
         asked.unionByName(known, allowMissingColumns=True)
         .groupBy(key, day)
         .agg(F.max("_asked").alias("_asked"), F.max(state).alias(state))
-        .withColumn(state, F.max(state).over(Window.partitionBy(key).orderBy(day)))
+        .withColumn(state, F.max(state).over(per_key(key).orderBy(day)))
         .where("_asked")
         .drop("_asked")
     )

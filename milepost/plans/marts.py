@@ -7,7 +7,7 @@ from milepost import codes
 from milepost.functions.attributes import age_group, partner_type, stale_flag, tier_name
 from milepost.functions.measures import rounded_mean, sum_if
 from milepost.operators.skew import lookup
-from milepost.plans.redemptions import latest_versions
+from milepost.plans.redemptions import accepted_versions, latest_versions
 from milepost.storage import tables
 
 _PROFILE_COLUMNS = (
@@ -35,18 +35,35 @@ def member_profiles(members: DataFrame) -> DataFrame:
     return members.select("member_id", "member_name", *renamed)
 
 
-def redemption_fact(redemptions: DataFrame, members: DataFrame, home_partner: str) -> DataFrame:
+def redemption_fact(redemptions: DataFrame, profiles: DataFrame, home_partner: str) -> DataFrame:
     """Describe each clean redemption with its member's current profile."""
-    return _describe(lookup(redemptions, member_profiles(members), "member_id"), home_partner)
+    joined = lookup(redemptions, profiles, "member_id")
+    return describe(joined, home_partner).select(tables.REDEMPTION_FACT.columns)
 
 
-def fact_from_versions(versions: DataFrame, members: DataFrame, home_partner: str) -> DataFrame:
-    """Give the same fact straight from all valid versions, when no clean table is stored.
+def fact_from_feed(assessed: DataFrame, profiles: DataFrame, home_partner: str) -> DataFrame:
+    """Give the same fact straight from the assessed feed, when no clean table is stored.
 
     One join both requires a clean member and fetches the profile, which saves a shuffle.
     """
-    joined = lookup(versions, member_profiles(members), "member_id")
-    return _describe(latest_versions(joined), home_partner)
+    joined = latest_versions(accepted_versions(assessed, profiles))
+    return describe(joined, home_partner).select(tables.REDEMPTION_FACT.columns)
+
+
+def describe(joined: DataFrame, home_partner: str) -> DataFrame:
+    """Add the fact's derived columns to redemptions that carry their member's profile."""
+    return joined.withColumns(
+        {
+            "partner_type": partner_type("partner", home_partner),
+            "redemption_status": F.col("status"),
+            "member_tier_name": tier_name(F.col("member_tier_code")),
+            "member_age_group": age_group(F.col("member_age")),
+            "member_tenure_days_at_txn": F.datediff("txn_date", "member_enrollment_date"),
+            "days_since_last_flight_at_txn": F.datediff("txn_date", "member_last_flight_date"),
+            "was_stale_at_redemption": stale_flag("member_last_flight_date", "txn_date"),
+            "redemption_ingestion_timestamp": F.col("ingestion_timestamp"),
+        }
+    )
 
 
 def was_stale() -> Column:
@@ -72,17 +89,3 @@ def country_summary(fact: DataFrame) -> DataFrame:
         F.min("txn_date").alias("earliest_txn_date"),
         F.max("txn_date").alias("latest_txn_date"),
     )
-
-
-def _describe(joined: DataFrame, home_partner: str) -> DataFrame:
-    derived = {
-        "partner_type": partner_type("partner", home_partner),
-        "redemption_status": F.col("status"),
-        "member_tier_name": tier_name(F.col("member_tier_code")),
-        "member_age_group": age_group(F.col("member_age")),
-        "member_tenure_days_at_txn": F.datediff("txn_date", "member_enrollment_date"),
-        "days_since_last_flight_at_txn": F.datediff("txn_date", "member_last_flight_date"),
-        "was_stale_at_redemption": stale_flag("member_last_flight_date", "txn_date"),
-        "redemption_ingestion_timestamp": F.col("ingestion_timestamp"),
-    }
-    return joined.withColumns(derived).select(tables.REDEMPTION_FACT.columns)

@@ -37,10 +37,12 @@ MEMBER_RULES = (
 
 
 def latest_record_first() -> list[Column]:
+    """Order a member's records so that the one in force comes first."""
     return [F.desc_nulls_last(column) for column in RECENCY]
 
 
 def latest_load_first() -> list[Column]:
+    """Order records from the last received to the first, whatever they say."""
     return [F.desc(column) for column in LINEAGE]
 
 

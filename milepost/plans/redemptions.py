@@ -11,7 +11,6 @@ from milepost.operators.rules import Rule, apply_rules
 from milepost.operators.skew import flag_matches, lookup
 from milepost.plans.dead_letters import rejected_as_landed
 from milepost.storage import tables
-from milepost.storage.scratch import materialize
 
 REDEMPTION_RULES = (
     Rule("R01", "TXN_ID_NULL_OR_EMPTY", "txn_id <> ''"),
@@ -37,6 +36,7 @@ DEAD_LETTER_ORDER = (
 
 
 def latest_version_first(tie_breakers: tuple[str, ...] = TIE_BREAKERS) -> list[Column]:
+    """Order a transaction's versions so that the one in force comes first."""
     newest = [F.desc("ingestion_timestamp"), F.desc("source_file_name")]
     return [*newest, *map(F.asc_nulls_first, tie_breakers)]
 
@@ -69,9 +69,14 @@ def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
     return first_per_key(versions, [*within, "txn_id"], latest_version_first())
 
 
+def accepted_versions(assessed: DataFrame, members: DataFrame) -> DataFrame:
+    """Return every valid record that has a clean member, with the columns of `members`."""
+    return lookup(valid_versions(assessed), members, "member_id", drawn_from=assessed)
+
+
 def current_redemptions(assessed: DataFrame, members: DataFrame) -> DataFrame:
     """Return each transaction's latest version among those that are valid and have a member."""
-    accepted = lookup(valid_versions(assessed), members.select("member_id"), "member_id", "semi")
+    accepted = accepted_versions(assessed, members.select("member_id"))
     return latest_versions(accepted).select(tables.STG_REDEMPTIONS.columns)
 
 
@@ -81,30 +86,31 @@ def with_clean_member_flag(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def member_standing(members: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Store each member id that the feed has sent, once, with whether it `is_clean`.
+    """Return each member id that the feed has sent, once, with whether it `is_clean`.
 
     One join with this tells both whether a redemption is an orphan and why.
     """
     clean = members.select("member_id", F.lit(True).alias("is_clean"))
     rejected = quarantined.select("member_id_raw", F.lit(False))
-    known = clean.union(rejected).groupBy("member_id")
-    return materialize(known.agg(F.bool_or("is_clean").alias("is_clean")))
+    return clean.union(rejected).groupBy("member_id").agg(F.bool_or("is_clean").alias("is_clean"))
 
 
-def with_orphan_reason(rows: DataFrame, standing: DataFrame) -> DataFrame:
+def with_orphan_reason(
+    rows: DataFrame, standing: DataFrame, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Set `orphan_reason`, which is null where the member is clean."""
     is_clean = F.col("is_clean")
     reason = F.when(is_clean.isNull(), codes.MEMBER_UNKNOWN).when(
         ~is_clean, codes.MEMBER_QUARANTINED
     )
-    joined = lookup(rows, standing, "member_id", "left")
+    joined = lookup(rows, standing, "member_id", "left", drawn_from=drawn_from)
     return joined.withColumn("orphan_reason", reason).drop("is_clean")
 
 
 def orphan_versions(assessed: DataFrame, standing: DataFrame) -> DataFrame:
     """Return every valid record whose member is not clean, with the reason."""
-    reasoned = with_orphan_reason(valid_versions(assessed), standing)
-    return reasoned.where(F.col("orphan_reason").isNotNull())
+    reasoned = with_orphan_reason(valid_versions(assessed), standing, drawn_from=assessed)
+    return reasoned.where(F.isnotnull("orphan_reason")).select(tables.ORPHAN_REDEMPTIONS.columns)
 
 
 def orphaned_redemptions(assessed: DataFrame, standing: DataFrame) -> DataFrame:

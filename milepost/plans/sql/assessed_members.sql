@@ -13,18 +13,18 @@ typed AS (
     SELECT
         trim(landed.member_id, ' ') AS member_id,
         trim(landed.member_name, ' ') AS member_name,
-        if(enrolled ~ '[0-9]{8}' AND enrolled NOT LIKE '0000%',
+        if(regexp_full_match(enrolled, '[0-9]{8}') AND enrolled NOT LIKE '0000%',
            try_strptime(enrolled, '%Y%m%d')::DATE, NULL) AS enrollment_date,
-        if(flown ~ '[0-9]{8}' AND flown NOT LIKE '0000%',
+        if(regexp_full_match(flown, '[0-9]{8}') AND flown NOT LIKE '0000%',
            try_strptime(flown, '%Y%m%d')::DATE, NULL) AS last_flight_date,
-        if(born ~ '[0-9]{8}' AND born NOT LIKE '%0000',
+        if(regexp_full_match(born, '[0-9]{8}') AND born NOT LIKE '%0000',
            try_strptime(born, '%m%d%Y')::DATE, NULL) AS dob,
         upper(trim(landed.tier_code, ' ')) AS tier_code,
         coalesce(standard_country_code, spelling) AS country,
         upper(trim(landed.is_active, ' ')) AS is_active,
         trim(landed.agent_name, ' ') AS agent_name,
         trim(landed.state, ' ') AS state,
-        if(post ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?',
+        if(regexp_full_match(post, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'),
            try_cast(try_cast(post AS DECIMAL(38, 0)) AS BIGINT), NULL) AS post_code,
         landed.ingestion_timestamp,
         landed.source_file_name,

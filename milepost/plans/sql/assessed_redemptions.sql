@@ -11,12 +11,12 @@ typed AS (
     SELECT
         trim(landed.txn_id, ' ') AS txn_id,
         trim(landed.member_id, ' ') AS member_id,
-        if(reported ~ '[0-9]{8}' AND reported NOT LIKE '0000%',
+        if(regexp_full_match(reported, '[0-9]{8}') AND reported NOT LIKE '0000%',
            try_strptime(reported, '%Y%m%d')::DATE, NULL) AS feed_date,
-        if(redeemed ~ '[0-9]{8}' AND redeemed NOT LIKE '0000%',
+        if(regexp_full_match(redeemed, '[0-9]{8}') AND redeemed NOT LIKE '0000%',
            try_strptime(redeemed, '%Y%m%d')::DATE, NULL) AS txn_date,
         trim(landed.partner, ' ') AS partner,
-        if(miles ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?',
+        if(regexp_full_match(miles, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'),
            try_cast(try_cast(miles AS DECIMAL(38, 0)) AS BIGINT), NULL) AS miles_redeemed,
         upper(trim(landed.status, ' ')) AS status,
         landed.ingestion_timestamp,

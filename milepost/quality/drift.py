@@ -1,13 +1,16 @@
-"""Noticing when a sender changes the layout of a feed."""
+"""Noticing when a sender changes the layout of a feed, or a file that was sent before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.documents import explode_children, json_type, json_value, with_document
 from milepost.functions.measures import ingestion_span
+from milepost.operators.skew import lookup
 from milepost.plans.documents import STANDARD_LAYOUT, TRANSACTIONS_KEY
 from milepost.sources.feeds import MEMBER_LINE_LAYOUT
 from milepost.sources.inbox import number_archived_lines
+from milepost.storage.scratch import measured
+from milepost.storage.tables import MEMBER_FEED_FIELDS
 
 # A line's fields include the empty one before its leading bar.
 _FIELDS_WITH_POST_CODE = len(MEMBER_LINE_LAYOUT) + 1
@@ -66,3 +69,28 @@ def document_keys(documents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"), *ingestion_span())
         .withColumn("is_expected", is_expected)
     )
+
+
+def reloaded_lines(assessed: DataFrame) -> DataFrame:
+    """List the member lines whose last load differs from their first, and in which fields.
+
+    Dead letters are keyed by file and line, so these are the lines that can end up both clean and
+    quarantined. Only the lines of files with several loads are compared.
+    """
+    files = assessed.groupBy("source_file_name").agg(*ingestion_span())
+    reloaded = measured(files.where("first_ingested < last_ingested").select("source_file_name"))
+    load = F.struct("ingestion_timestamp", "landed.*", "quarantine_reason")
+    first, last = F.min(load), F.max(load)
+    changes = (F.when(~first[name].eqNullSafe(last[name]), name) for name in MEMBER_FEED_FIELDS)
+    return (
+        lookup(assessed, reloaded, "source_file_name", "semi")
+        .groupBy("source_file_name", "source_file_row_number")
+        .agg(
+            F.count("*").alias("loads"),
+            *ingestion_span(),
+            F.concat_ws(",", *changes).alias("changed_fields"),
+            first["quarantine_reason"].alias("reason_before"),
+            last["quarantine_reason"].alias("reason_after"),
+        )
+        .where(F.col("changed_fields") != "")
+    )

@@ -1,7 +1,5 @@
 """How often the rules fail, for whom, and whether the senders put it right."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,31 +8,25 @@ from milepost.functions.measures import sum_if
 from milepost.functions.text import as_label
 from milepost.operators.frames import union_all
 from milepost.operators.ranking import first_per_key, number_rows
-from milepost.operators.rules import Rule, failure_reason
+from milepost.operators.rules import failure_reason
 from milepost.operators.skew import lookup
 from milepost.plans import members, redemptions
-from milepost.sources.feeds import MEMBER_FEED, REDEMPTION_FEED
+from milepost.sources.feeds import MEMBER_FEED, REDEMPTION_FEED, Feed
 from milepost.storage.scratch import materialize
 
+_RULES = {MEMBER_FEED: members.MEMBER_RULES, REDEMPTION_FEED: redemptions.REDEMPTION_RULES}
+
 
 def daily_rule_failures(assessed_members: DataFrame, assessed_redemptions: DataFrame) -> DataFrame:
     """Count each rule's failures per feed and day. Days without a delivery show zeros."""
-    return union_all(
-        [
-            _daily_failures(assessed_members, MEMBER_FEED.name, members.MEMBER_RULES),
-            _daily_failures(assessed_redemptions, REDEMPTION_FEED.name, redemptions.REDEMPTION_RULES),
-        ]
-    )
+    of_members = _daily_failures(assessed_members, MEMBER_FEED)
+    return of_members.unionByName(_daily_failures(assessed_redemptions, REDEMPTION_FEED))
 
 
 def null_code_losses(assessed_members: DataFrame, assessed_redemptions: DataFrame) -> DataFrame:
     """Count per file the rows that lenient mode would lose, or report with fewer reasons."""
-    return union_all(
-        [
-            _losses(assessed_members, MEMBER_FEED.name, members.MEMBER_RULES),
-            _losses(assessed_redemptions, REDEMPTION_FEED.name, redemptions.REDEMPTION_RULES),
-        ]
-    )
+    of_members = _losses(assessed_members, MEMBER_FEED)
+    return of_members.unionByName(_losses(assessed_redemptions, REDEMPTION_FEED))
 
 
 def partner_scorecard(assessed: DataFrame, clean_members: DataFrame) -> DataFrame:
@@ -133,7 +125,7 @@ def missing_member_backlog(orphans: DataFrame, quarantined_members: DataFrame) -
     return number_rows(backlog, [F.desc("blocked_miles"), "member_id"], "priority")
 
 
-def _daily_failures(assessed: DataFrame, feed: str, rules: Sequence[Rule]) -> DataFrame:
+def _daily_failures(assessed: DataFrame, feed: Feed) -> DataFrame:
     """Count rows per day and combination of reasons first; the rest works on that small table."""
     day = F.to_date("ingestion_timestamp").alias("ingestion_date")
     counts = assessed.groupBy(day, "quarantine_reason").agg(F.count("*").alias("rows"))
@@ -142,6 +134,7 @@ def _daily_failures(assessed: DataFrame, feed: str, rules: Sequence[Rule]) -> Da
         .agg(F.sequence(F.min("ingestion_date"), F.max("ingestion_date")).alias("days"))
         .select(F.explode("days").alias("ingestion_date"), F.lit(0).alias("rows"))
     )
+    rules = _RULES[feed]
     texts = F.map_from_arrays(
         F.lit([rule.code for rule in rules]), F.lit([rule.failure_text for rule in rules])
     )
@@ -149,7 +142,7 @@ def _daily_failures(assessed: DataFrame, feed: str, rules: Sequence[Rule]) -> Da
     return (
         union_all([counts, calendar])
         .select("*", F.explode(texts).alias("rule_code", "failure_text"))
-        .groupBy(F.lit(feed).alias("feed"), "ingestion_date", "rule_code")
+        .groupBy(F.lit(feed.name).alias("feed"), "ingestion_date", "rule_code")
         .agg(
             F.sum("rows").alias("landed_rows"),
             sum_if(reason.contains(text), "rows").alias("failed_rows"),
@@ -159,12 +152,13 @@ def _daily_failures(assessed: DataFrame, feed: str, rules: Sequence[Rule]) -> Da
     )
 
 
-def _losses(assessed: DataFrame, feed: str, rules: Sequence[Rule]) -> DataFrame:
+def _losses(assessed: DataFrame, feed: Feed) -> DataFrame:
     is_valid, strict, lenient = F.col("is_valid"), F.col("strict"), F.col("lenient")
+    rules = _RULES[feed]
     reasons = {"strict": failure_reason(rules), "lenient": failure_reason(rules, lenient=True)}
     return (
         assessed.withColumns(reasons)
-        .groupBy(F.lit(feed).alias("feed"), "source_file_name")
+        .groupBy(F.lit(feed.name).alias("feed"), "source_file_name")
         .agg(
             F.count_if(is_valid).alias("valid_rows"),
             F.count(lenient).alias("flagged_rows"),

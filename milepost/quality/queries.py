@@ -1,150 +1,187 @@
-"""The data tests and feed monitoring, run on an export."""
+"""The data tests and feed monitoring, as queries on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.export import Export, contents
+from milepost.inputs import PINNED, Inputs
 from milepost.jobs.build import DERIVED_TABLES
-from milepost.quality import drift, failures, profiling, reconciliation, schemas, suite
+from milepost.quality import drift, failures, freshness, profiling, reconciliation, schemas, suite
+from milepost.settings import RunSettings
 from milepost.storage import tables
 from milepost.storage.warehouse import Warehouse
 
 _STAGING = (tables.STG_MEMBERS, tables.STG_REDEMPTIONS)
-_FOR_ORPHANS = (tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS, tables.ORPHAN_REDEMPTIONS)
+_QUARANTINE = (tables.QUARANTINE_MEMBERS, tables.QUARANTINE_REDEMPTIONS, tables.ORPHAN_REDEMPTIONS)
+_MARTS = (tables.COUNTRY_MEMBERS, tables.REDEMPTION_FACT, tables.COUNTRY_SUMMARY)
 _OUTCOME = ("rows_checked", "failures", "passed")
 
 
 def check_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Run the column tests of the flat redemption table and the country mapping."""
-    return _column_tests(Export(spark, folder).build(), suite.RAW)
+    return _column_tests(Inputs(spark, folder).build(), suite.RAW)
 
 
-def check_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
+def check_staging_layer(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the two staging tables and run their column tests."""
-    return _column_tests(Export(spark, folder).build(*_STAGING), suite.STAGING)
+    return _column_tests(Inputs(spark, folder, settings).build(*_STAGING), suite.STAGING)
 
 
-def check_quarantine_layer(spark: SparkSession, folder: str) -> DataFrame:
+def check_quarantine_layer(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the three dead-letter tables and run their column tests."""
-    warehouse = Export(spark, folder).build(*_FOR_ORPHANS, tables.QUARANTINE_REDEMPTIONS)
-    return _column_tests(warehouse, suite.QUARANTINE)
+    return _column_tests(Inputs(spark, folder, settings).build(*_QUARANTINE), suite.QUARANTINE)
 
 
-def check_mart_layer(spark: SparkSession, folder: str) -> DataFrame:
+def check_mart_layer(spark: SparkSession, folder: str, settings: RunSettings = PINNED) -> DataFrame:
     """Build the country tables, the fact and the summary, and run their column tests."""
-    marts = (tables.COUNTRY_MEMBERS, tables.REDEMPTION_FACT, tables.COUNTRY_SUMMARY)
-    return _column_tests(Export(spark, folder).build(*_STAGING, *marts), suite.MARTS)
+    warehouse = Inputs(spark, folder, settings).build(tables.STG_MEMBERS, *_MARTS)
+    return _column_tests(warehouse, suite.MARTS)
 
 
-def check_business_assertions(spark: SparkSession, folder: str) -> DataFrame:
+def check_business_assertions(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the tables that the cross-table assertions speak of, and run those."""
-    export = Export(spark, folder)
-    warehouse = export.build(*_STAGING, tables.QUARANTINE_MEMBERS, tables.COUNTRY_MEMBERS)
+    inputs = Inputs(spark, folder, settings)
+    warehouse = inputs.build(*_STAGING, tables.QUARANTINE_MEMBERS, tables.COUNTRY_MEMBERS)
     outcomes = _run_tests(warehouse, suite.ASSERTIONS)
     return outcomes.select(F.col("test").alias("assertion"), *_OUTCOME)
 
 
-def run_all_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+def run_all_data_tests(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build every derived table, run all data tests, and report per group."""
-    warehouse = Export(spark, folder).build(*DERIVED_TABLES)
+    warehouse = Inputs(spark, folder, settings).build(*DERIVED_TABLES)
     return suite.summarise_outcomes(_run_tests(warehouse, *suite.TEST_GROUPS))
 
 
-def check_declared_schemas(spark: SparkSession, folder: str) -> DataFrame:
+def check_declared_schemas(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the staging tables and the fact, and list what breaks their declarations."""
-    warehouse = Export(spark, folder).build(*schemas.CHECKED_TABLES)
+    warehouse = Inputs(spark, folder, settings).build(*schemas.CHECKED_TABLES)
     return schemas.declaration_violations(warehouse.snapshot())
 
 
 def verify_landing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of both landing tables."""
-    return reconciliation.landing_counts(*_landing_tables(Export(spark, folder)))
+    return reconciliation.landing_counts(*_landing_tables(Inputs(spark, folder)))
 
 
 def list_load_history(spark: SparkSession, folder: str) -> DataFrame:
     """List the whole audit log, newest first."""
-    return reconciliation.load_history(Export(spark, folder).read(tables.INGESTION_LOGS))
+    return reconciliation.load_history(Inputs(spark, folder).read(tables.INGESTION_LOGS))
+
+
+def feed_freshness(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED, allowed_days: int = 1
+) -> DataFrame:
+    """Tell when each feed last loaded, whether it is overdue, and how many files keep failing."""
+    log = Inputs(spark, folder).read(tables.INGESTION_LOGS)
+    return freshness.feed_freshness(log, settings.run_date, allowed_days)
 
 
 def reconcile_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the audit log with what the landing tables hold."""
-    export = Export(spark, folder)
-    log = export.read(tables.INGESTION_LOGS)
-    return reconciliation.log_against_landings(log, *_landing_tables(export))
+    inputs = Inputs(spark, folder)
+    log = inputs.read(tables.INGESTION_LOGS)
+    return reconciliation.log_against_landings(log, *_landing_tables(inputs))
 
 
-def reconcile_member_rows(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_member_rows(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Account for every landed member row, load by load."""
-    return reconciliation.member_row_fates(Export(spark, folder).assessed_members)
+    return reconciliation.member_row_fates(Inputs(spark, folder, settings).assessed_members)
 
 
-def reconcile_redemption_rows(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_redemption_rows(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Account for every flat redemption row and mile, file by file."""
-    export = Export(spark, folder)
-    return reconciliation.redemption_row_fates(export.assessed_redemptions, export.members)
+    inputs = Inputs(spark, folder, settings)
+    return reconciliation.redemption_row_fates(inputs.assessed_redemptions, inputs.member_ids)
 
 
 def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List the member and transaction ids that the raw tables hold more than once."""
-    return profiling.repeated_keys(*_raw_records(Export(spark, folder)))
+    return profiling.repeated_keys(*_raw_records(Inputs(spark, folder)))
 
 
 def accepted_value_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List the unknown codes that the feeds send."""
-    return profiling.unknown_codes(*_raw_records(Export(spark, folder)))
+    return profiling.unknown_codes(*_raw_records(Inputs(spark, folder)))
 
 
 def country_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Show which country spellings are mapped, unmapped or unused."""
-    export = Export(spark, folder)
-    mapping = export.read(tables.COUNTRY_MAPPING)
-    return profiling.country_coverage(export.read(tables.RAW_MEMBER_FEED), mapping)
+    inputs = Inputs(spark, folder)
+    mapping = inputs.read(tables.COUNTRY_MAPPING)
+    return profiling.country_coverage(inputs.read(tables.RAW_MEMBER_FEED), mapping)
 
 
 def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every feed column of the raw tables."""
-    return profiling.column_profile(*_raw_records(Export(spark, folder)))
+    return profiling.column_profile(*_raw_records(Inputs(spark, folder)))
 
 
 def member_file_layout_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show the shapes of the lines in the member files that wait to be loaded."""
-    return drift.member_line_shapes(Export(spark, folder).read(tables.MEMBER_FEED_LINES))
+    return drift.member_line_shapes(Inputs(spark, folder).read(tables.MEMBER_FEED_LINES))
 
 
 def document_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show the keys and JSON types in the landed redemption documents."""
-    return drift.document_keys(Export(spark, folder).read(tables.REDEMPTION_DOCUMENTS))
+    return drift.document_keys(Inputs(spark, folder).read(tables.REDEMPTION_DOCUMENTS))
+
+
+def reloaded_line_changes(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
+    """List the member lines that changed when their file was loaded again."""
+    return drift.reloaded_lines(Inputs(spark, folder, settings).assessed_members)
 
 
-def rule_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
+def rule_failure_trend(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Track each rule's failures per feed and day."""
-    export = Export(spark, folder)
-    return failures.daily_rule_failures(export.assessed_members, export.assessed_redemptions)
+    inputs = Inputs(spark, folder, settings)
+    return failures.daily_rule_failures(inputs.assessed_members, inputs.assessed_redemptions)
 
 
-def rows_lost_to_null_codes(spark: SparkSession, folder: str) -> DataFrame:
+def rows_lost_to_null_codes(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Count the rows that would vanish if null codes were not flagged."""
-    export = Export(spark, folder)
-    return failures.null_code_losses(export.assessed_members, export.assessed_redemptions)
+    inputs = Inputs(spark, folder, settings)
+    return failures.null_code_losses(inputs.assessed_members, inputs.assessed_redemptions)
 
 
-def partner_feed_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def partner_feed_scorecard(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Score each partner's feed per month."""
-    export = Export(spark, folder)
-    return failures.partner_scorecard(export.assessed_redemptions, export.members)
+    inputs = Inputs(spark, folder, settings)
+    return failures.partner_scorecard(inputs.assessed_redemptions, inputs.member_ids)
 
 
-def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_recovery(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Tell whether and when each rejected member was corrected."""
-    return failures.member_recovery(Export(spark, folder).assessed_members)
+    return failures.member_recovery(Inputs(spark, folder, settings).assessed_members)
 
 
-def orphan_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_backlog(spark: SparkSession, folder: str, settings: RunSettings = PINNED) -> DataFrame:
     """Give data stewards the missing members, those who hold up the most miles first."""
-    stored = Export(spark, folder).build(*_FOR_ORPHANS).snapshot()
-    return failures.missing_member_backlog(
-        contents(stored, tables.ORPHAN_REDEMPTIONS), contents(stored, tables.QUARANTINE_MEMBERS)
-    )
+    inputs = Inputs(spark, folder, settings)
+    orphans = inputs.read(tables.ORPHAN_REDEMPTIONS)
+    return failures.missing_member_backlog(orphans, inputs.read(tables.QUARANTINE_MEMBERS))
 
 
 def _run_tests(warehouse: Warehouse, *groups: str) -> DataFrame:
@@ -156,9 +193,9 @@ def _column_tests(warehouse: Warehouse, group: str) -> DataFrame:
     return _run_tests(warehouse, group).select("table_name", "column_name", "test", *_OUTCOME)
 
 
-def _landing_tables(export: Export) -> tuple[DataFrame, DataFrame]:
-    return export.read(tables.RAW_MEMBER_FEED), export.read(tables.REDEMPTION_DOCUMENTS)
+def _landing_tables(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return inputs.read(tables.RAW_MEMBER_FEED), inputs.read(tables.REDEMPTION_DOCUMENTS)
 
 
-def _raw_records(export: Export) -> tuple[DataFrame, DataFrame]:
-    return export.read(tables.RAW_MEMBER_FEED), export.read(tables.RAW_REDEMPTION_FEED)
+def _raw_records(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return inputs.read(tables.RAW_MEMBER_FEED), inputs.read(tables.RAW_REDEMPTION_FEED)

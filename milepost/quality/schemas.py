@@ -13,7 +13,9 @@ from milepost.storage.warehouse import Snapshot
 CHECKED_TABLES = (tables.STG_MEMBERS, tables.STG_REDEMPTIONS, tables.REDEMPTION_FACT)
 
 
-def declaration_violations(stored: Snapshot, checked: Sequence[Table] = CHECKED_TABLES) -> DataFrame:
+def declaration_violations(
+    stored: Snapshot, checked: Sequence[Table] = CHECKED_TABLES
+) -> DataFrame:
     """List the values that are too long or missing, and the columns that are not as declared.
 
     Nothing is cut or dropped: the list tells what a target with fixed-width columns would refuse.

@@ -7,16 +7,18 @@ it means in staging. It is therefore a running maximum over the member's records
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import codes
 from milepost.functions.attributes import stale_flag
 from milepost.functions.measures import sum_if
+from milepost.operators.ranking import per_key
 from milepost.operators.timelines import Timeline, greatest_of, join_as_of, least_of, row_count
 from milepost.plans import members, redemptions
 from milepost.storage import tables
 from milepost.storage.scratch import materialize
+from milepost.storage.upserts import replace_partitions
 from milepost.storage.warehouse import Transaction
 
 _TRACKED = ("country", "tier_code", "is_active")
@@ -89,7 +91,7 @@ def month_end_member_base(assessed: DataFrame) -> DataFrame:
     """
     month = F.trunc(F.to_date("ingestion_timestamp"), "month")
     last_month = F.lit(assessed.agg(F.max(month)).first()[0]).cast("date")
-    by_month = Window.partitionBy("member_id").orderBy("first_month")
+    by_month = per_key("member_id").orderBy("first_month")
     spans = (
         members.valid_records(assessed)
         .groupBy("member_id", month.alias("first_month"))
@@ -130,7 +132,7 @@ def backfill_month_ends(
     """Store the month-end member base for the given month ends only, or else for all."""
     is_due = F.lit(True) if month_ends is None else F.col("month_end").isin(*month_ends)
     rows = month_end_member_base(assessed).where(is_due)
-    tx.replace_partitions(tables.MONTH_END_MEMBERS, is_due, rows)
+    replace_partitions(tx, tables.MONTH_END_MEMBERS, is_due, rows)
 
 
 def status_transitions(assessed: DataFrame) -> DataFrame:
@@ -140,6 +142,7 @@ def status_transitions(assessed: DataFrame) -> DataFrame:
         "txn_id",
         "ingestion_timestamp",
         redemptions.latest_version_first(),
+        drawn_from=assessed,
     )
     version = F.struct("ingestion_timestamp", "status", "miles_redeemed", "member_id")
     previous = F.col("previous")
@@ -157,6 +160,36 @@ def status_transitions(assessed: DataFrame) -> DataFrame:
     )
 
 
+def restatements(assessed: DataFrame, member_ids: DataFrame) -> DataFrame:
+    """Set each month's completed redemptions as known at its close beside those known now.
+
+    Members count as they stand today, so the difference is due to late reports alone. A
+    transaction has at most one row per month in the window.
+    """
+    versions = redemptions.accepted_versions(assessed, member_ids).withColumns(
+        {
+            "reported_in": F.trunc(F.to_date("ingestion_timestamp"), "month"),
+            "txn_month": F.trunc("txn_date", "month"),
+        }
+    )
+    replaced_in = F.lead("reported_in").over(per_key("txn_id").orderBy("reported_in"))
+    month, counts_now = F.col("txn_month"), F.isnull("replaced_in")
+    counted_then = (F.col("reported_in") <= month) & (counts_now | (F.col("replaced_in") > month))
+    return (
+        redemptions.latest_versions(versions, "reported_in")
+        .withColumn("replaced_in", replaced_in)
+        .where((F.col("status") == codes.COMPLETED) & (counted_then | counts_now))
+        .groupBy(month)
+        .agg(
+            F.count_if(counted_then).alias("transactions_at_close"),
+            F.count_if(counts_now).alias("transactions_now"),
+            sum_if(counted_then, "miles_redeemed").alias("miles_at_close"),
+            sum_if(counts_now, "miles_redeemed").alias("miles_now"),
+        )
+        .withColumn("restated_miles", F.col("miles_now") - F.col("miles_at_close"))
+    )
+
+
 def _profile_changes(assessed: DataFrame) -> Timeline:
     """Keep the records that won and changed a tracked value, each with the `previous` winner."""
     records = Timeline.of_events(
@@ -164,6 +197,7 @@ def _profile_changes(assessed: DataFrame) -> Timeline:
         "member_id",
         "ingestion_timestamp",
         members.latest_record_first(),
+        drawn_from=assessed,
     )
     record = F.struct("last_flight_date", "ingestion_timestamp", *_TRACKED)
     previous = F.col("previous")

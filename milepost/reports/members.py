@@ -18,7 +18,8 @@ def base_profile(clean_members: DataFrame, run_date: date) -> DataFrame:
     """Describe each country and tier by activity, staleness and age."""
     is_active = F.col("is_active") == codes.ACTIVE
     is_stale = F.col("stale_member") == codes.STALE
-    return clean_members.groupBy("country", "tier_code").agg(
+    on_run_date = members.as_of(clean_members, run_date)
+    return on_run_date.groupBy("country", "tier_code").agg(
         F.count("*").alias("members"),
         F.count_if(is_active).alias("active_members"),
         F.count_if(is_stale).alias("stale_members"),

@@ -1,130 +1,176 @@
-"""The reports, run on an export."""
+"""The reports, as queries on a folder of tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.export import EXPORT_DATE, Export, contents
-from milepost.plans.members import current_members
+from milepost.inputs import PINNED, Inputs, contents
 from milepost.reports import estimates, history, members, redemptions
+from milepost.reports.publishing import publish_reports
+from milepost.settings import RunSettings
 from milepost.storage import tables
+from milepost.storage.declaration import Table
 
 
-def member_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+def member_profile_history(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the type-2 history of each member's country, tier and activity flag."""
-    export = Export(spark, folder)
-    periods = history.profile_periods(export.assessed_members)
-    return contents(export.publish(tables.MEMBER_HISTORY, periods), tables.MEMBER_HISTORY)
+    return _published(Inputs(spark, folder, settings), tables.MEMBER_HISTORY)
 
 
-def member_country_and_tier_moves(spark: SparkSession, folder: str) -> DataFrame:
+def member_country_and_tier_moves(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Count relocations and tier changes per month."""
-    return history.profile_moves(Export(spark, folder).assessed_members)
+    return history.profile_moves(Inputs(spark, folder, settings).assessed_members)
 
 
-def redemptions_with_profile_at_txn(spark: SparkSession, folder: str) -> DataFrame:
+def redemptions_with_profile_at_txn(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Attribute each clean redemption to the country and tier known on its day."""
-    export = Export(spark, folder)
-    return history.profiles_at_transaction(export.fact, export.assessed_members)
+    inputs = Inputs(spark, folder, settings)
+    fact = inputs.read(tables.REDEMPTION_FACT)
+    return history.profiles_at_transaction(fact, inputs.assessed_members)
 
 
-def backfill_month_end_members(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_month_end_members(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the member base of every past month end, each month in a partition of its own."""
-    export = Export(spark, folder)
-    warehouse = export.warehouse()
+    inputs = Inputs(spark, folder, settings)
+    warehouse = inputs.sandbox()
     with warehouse.transaction() as tx:
-        history.backfill_month_ends(tx, export.assessed_members)
+        history.backfill_month_ends(tx, inputs.assessed_members)
     return contents(warehouse, tables.MONTH_END_MEMBERS)
 
 
 def redemption_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how transactions move between statuses in late updates."""
-    return history.status_transitions(Export(spark, folder).assessed_redemptions)
+    return history.status_transitions(Inputs(spark, folder).assessed_redemptions)
+
+
+def month_end_restatements(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
+    """Show how far late reports have moved each month's completed miles since the month ended."""
+    inputs = Inputs(spark, folder, settings)
+    return history.restatements(inputs.assessed_redemptions, inputs.member_ids)
 
 
 def member_base_profile(
-    spark: SparkSession, folder: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
 ) -> DataFrame:
     """Profile the current members by country and tier."""
-    export = Export(spark, folder, run_date)
-    return members.base_profile(current_members(export.assessed_members), run_date)
+    clean = Inputs(spark, folder, settings).read(tables.STG_MEMBERS)
+    return members.base_profile(clean, settings.run_date)
 
 
-def members_in_several_countries(spark: SparkSession, folder: str) -> DataFrame:
+def members_in_several_countries(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Find the members whose valid records name more than one country."""
-    return members.multi_country_members(Export(spark, folder).assessed_members)
+    return members.multi_country_members(Inputs(spark, folder, settings).assessed_members)
 
 
-def member_redemption_profile(spark: SparkSession, folder: str) -> DataFrame:
+def member_redemption_profile(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Build the member mart: miles by status, recency and favourite partner."""
-    export, table = Export(spark, folder), tables.MEMBER_REDEMPTION_PROFILE
-    profiles = members.redemption_profiles(export.members, export.redemptions)
-    return contents(export.publish(table, profiles), table)
+    return _published(Inputs(spark, folder, settings), tables.MEMBER_REDEMPTION_PROFILE)
 
 
-def link_duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def link_duplicate_accounts(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Group the member accounts that belong to one person."""
-    return members.linked_accounts(Export(spark, folder).assessed_members)
+    return members.linked_accounts(Inputs(spark, folder, settings).assessed_members)
 
 
 def fact_date_country_slice(
     spark: SparkSession,
     folder: str,
+    settings: RunSettings = PINNED,
     country: str = "IND",
     first: date = date(2024, 7, 1),
     last: date = date(2024, 9, 30),
 ) -> DataFrame:
     """Store the whole fact, then read back one country and range of days."""
-    export = Export(spark, folder)
-    warehouse = export.publish(tables.REDEMPTION_FACT, export.fact)
+    warehouse = Inputs(spark, folder, settings).build(tables.REDEMPTION_FACT)
     return redemptions.country_slice(warehouse.read(tables.REDEMPTION_FACT), country, first, last)
 
 
 def pending_redemption_aging(
-    spark: SparkSession, folder: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
 ) -> DataFrame:
     """Show by partner how long redemptions have been pending."""
-    return redemptions.pending_aging(Export(spark, folder, run_date).redemptions, run_date)
+    clean = Inputs(spark, folder, settings).read(tables.STG_REDEMPTIONS)
+    return redemptions.pending_aging(clean, settings.run_date)
 
 
-def redemption_demographic_cube(spark: SparkSession, folder: str) -> DataFrame:
+def redemption_demographic_cube(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Report completed redemptions by member demographics, with every subtotal."""
-    return redemptions.demographic_cube(Export(spark, folder).fact)
+    return redemptions.demographic_cube(_fact(spark, folder, settings))
 
 
-def monthly_partner_trend(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_partner_trend(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Track partners' completed miles with market share, growth and year-to-date totals."""
-    return redemptions.partner_trend(Export(spark, folder).fact)
+    return redemptions.partner_trend(_fact(spark, folder, settings))
 
 
-def top_members_by_country(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+def top_members_by_country(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED, places: int = 10
+) -> DataFrame:
     """Find the members with the most completed miles in each country and tier."""
-    return redemptions.top_members(Export(spark, folder).fact, places)
+    return redemptions.top_members(_fact(spark, folder, settings), places)
 
 
-def dormant_cash_outs(spark: SparkSession, folder: str) -> DataFrame:
+def dormant_cash_outs(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Find the members who redeem miles while not flying."""
-    return redemptions.cash_outs(Export(spark, folder).fact)
+    return redemptions.cash_outs(_fact(spark, folder, settings))
 
 
-def enrollment_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+def enrollment_cohort_activity(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Follow enrollment cohorts through their years of membership."""
-    export = Export(spark, folder)
-    return redemptions.cohort_activity(export.fact, export.members)
+    inputs = Inputs(spark, folder, settings)
+    return redemptions.cohort_activity(inputs.read(tables.REDEMPTION_FACT), inputs.profiles)
 
 
-def approx_summary_members(spark: SparkSession, folder: str) -> DataFrame:
+def approx_summary_members(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Store monthly member sketches, and estimate distinct members at every level from them."""
-    export, table = Export(spark, folder), tables.MONTHLY_MEMBER_SKETCHES
-    warehouse = export.publish(table, estimates.monthly_sketches(export.fact))
-    return estimates.redeeming_members(warehouse.read(table))
+    sketches = _published(Inputs(spark, folder, settings), tables.MONTHLY_MEMBER_SKETCHES)
+    return estimates.redeeming_members(sketches)
 
 
-def approx_miles_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_miles_percentiles(
+    spark: SparkSession, folder: str, settings: RunSettings = PINNED
+) -> DataFrame:
     """Estimate percentiles of miles per redemption."""
-    return estimates.miles_percentiles(Export(spark, folder).fact)
+    return estimates.miles_percentiles(_fact(spark, folder, settings))
 
 
 def approx_hot_members(spark: SparkSession, folder: str) -> DataFrame:
     """Spot the accounts that dominate the redemption feed."""
-    return estimates.dominant_members(Export(spark, folder).read(tables.RAW_REDEMPTION_FEED))
+    return estimates.dominant_members(Inputs(spark, folder).read(tables.RAW_REDEMPTION_FEED))
+
+
+def _fact(spark: SparkSession, folder: str, settings: RunSettings) -> DataFrame:
+    return Inputs(spark, folder, settings).read(tables.REDEMPTION_FACT)
+
+
+def _published(inputs: Inputs, table: Table) -> DataFrame:
+    warehouse = inputs.sandbox()
+    with warehouse.transaction() as tx:
+        publish_reports(tx, inputs, [table])
+    return contents(warehouse, table)

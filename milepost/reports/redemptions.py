@@ -166,21 +166,17 @@ def cash_outs(fact: DataFrame) -> DataFrame:
     )
 
 
-def cohort_activity(fact: DataFrame, clean_members: DataFrame) -> DataFrame:
+def cohort_activity(fact: DataFrame, profiles: DataFrame) -> DataFrame:
     """Show how much of each enrollment cohort redeems in each year of membership.
 
     Redemptions dated before enrollment are gathered in year -1.
     """
-    cohorts = clean_members.groupBy(F.year("enrollment_date").alias("enrollment_year")).agg(
-        F.count("*").alias("cohort_members")
-    )
+    cohort = F.year("member_enrollment_date").alias("enrollment_year")
+    cohorts = profiles.groupBy(cohort).agg(F.count("*").alias("cohort_members"))
     years = F.floor(F.col("member_tenure_days_at_txn") / _DAYS_PER_TENURE_YEAR)
     activity = (
         _completed(fact)
-        .groupBy(
-            F.year("member_enrollment_date").alias("enrollment_year"),
-            F.greatest(years, F.lit(-1)).cast("int").alias("tenure_year"),
-        )
+        .groupBy(cohort, F.greatest(years, F.lit(-1)).cast("int").alias("tenure_year"))
         .agg(F.count_distinct("member_id").alias("redeeming_members"), *_volume())
     )
     return activity.join(cohorts, "enrollment_year").select(

@@ -7,14 +7,25 @@ SMALL_TABLE_BYTES = "spark.milepost.smallTableBytes"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimiser's size estimate: file sizes for stored rows, on the high side else."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Estimate the size of stored rows, or of rows filtered, condensed or enriched from them.
+
+    The optimiser takes a join to be as large as the product of its sides. Rows that no step has
+    multiplied are also bounded by the files they are read from, so the lesser figure counts.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    scanned = sum(_size_of(scans.apply(index)) for index in range(scans.size()))
+    return min(_size_of(plan), scanned)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Tell whether the rows are small enough to be sent to every executor."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def is_small_table(stored: DataFrame) -> bool:
@@ -26,3 +37,12 @@ def is_small_table(stored: DataFrame) -> bool:
 def hot_key_rows(spark: SparkSession) -> int:
     """Return the number of rows under which a key is never worth splitting."""
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _size_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -1,8 +1,7 @@
 """Reading delivered text files as numbered lines.
 
-A delivery is a file anywhere under the inbox folder, named by its path from there. A sender who
-writes in parallel may instead deliver a folder `file=<name>`; its files are the delivery's parts,
-in the order of their names.
+A delivery is a file anywhere under the inbox folder, plain or compressed, named by its path from
+there. Names that start with `_` or `.` are not seen, so a sender can upload under one and rename.
 """
 
 from collections.abc import Sequence
@@ -21,6 +20,8 @@ from milepost.storage.scratch import materialize
 
 # Only a line feed ends a line; by default a carriage return inside a value would too.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# How Spark writes an empty value into the name of a folder.
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ARCHIVE_STRETCH_BYTES = 4 * 1024 * 1024
 
 
@@ -32,10 +33,13 @@ class Inbox:
         receipts: Arrival times recorded by the transfer service, as `arrived_at` per
             `source_file_name`, or per `source_file_name` and `line_number`. Without a receipt the
             file's modification time counts.
+        in_parts: For senders who write in parallel: each delivery is a folder `file=<name>`, and
+            the files in it are its parts, in the order of their names.
     """
 
     folder: str
     receipts: DataFrame | None = None
+    in_parts: bool = False
 
     def list_files(self, spark: SparkSession) -> DataFrame:
         """Return `path` and `source_file_name` of every file, empty ones too, without reading."""
@@ -48,16 +52,21 @@ class Inbox:
         reader = spark.read.options(**_TEXT_OPTIONS)
         return _located_lines(reader.text([_literal_path(path) for path in paths]))
 
-    def watch(self, spark: SparkSession, **options: str) -> DataFrame:
-        """Read the lines of files as they appear. A file is never spread over two batches."""
-        return _located_lines(spark.readStream.options(**_TEXT_OPTIONS, **options).text(self.folder))
+    def watch(self, spark: SparkSession, **limits: int) -> DataFrame:
+        """Read the lines of deliveries as they appear. None is ever spread over two batches."""
+        if self.in_parts and limits:
+            raise ValueError("A limit on the batch size could separate the parts of a delivery.")
+        return _located_lines(spark.readStream.options(**_TEXT_OPTIONS, **limits).text(self.folder))
 
-    def number_lines(self, lines: DataFrame) -> DataFrame:
+    def number_lines(self, lines: DataFrame, skip: DataFrame | None = None) -> DataFrame:
         """Add `source_file_name`, `line_number` and `arrived_at` to lines from `in_read_order`.
 
         The lines are not shuffled. They are counted per block, as Spark split the file for
         reading, and a running sum over a file's blocks tells where each block's numbers start.
         Both steps must see the same blocks, so `lines` has to be cached.
+
+        Args:
+            skip: Deliveries to leave out, by `source_file_name`.
         """
         block = ["path", "block_start"]
         in_file = Window.partitionBy("source_file_name").orderBy(F.length("path"), *block)
@@ -68,6 +77,8 @@ class Inbox:
             .withColumn("shift", F.sum("lines").over(in_file) - F.col("last_read"))
             .select(*block, "source_file_name", "shift")
         )
+        if skip is not None:
+            blocks = blocks.join(skip, "source_file_name", "anti")
         numbered = lookup(lines, materialize(blocks), block).withColumn(
             "line_number", F.col("read_order") + F.col("shift")
         )
@@ -85,8 +96,10 @@ class Inbox:
         depth = Folder(spark, self.folder).depth()
         up_to_inbox = rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
         relative = percent_decoded(F.regexp_replace("path", up_to_inbox, ""))
-        in_parts = F.regexp_extract(relative, "^file=([^/]+)/", 1)
-        return F.when(in_parts != "", percent_decoded(in_parts)).otherwise(relative)
+        if not self.in_parts:
+            return relative
+        name = F.regexp_extract(relative, "(^|/)file=([^/]+)/[^/]+$", 2)
+        return F.when(name == _EMPTY_PARTITION_VALUE, "").otherwise(percent_decoded(name))
 
 
 def in_read_order(lines: DataFrame) -> DataFrame:

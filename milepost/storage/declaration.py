@@ -52,8 +52,8 @@ def integer(name: str) -> Field:
     return Field(name, T.IntegerType())
 
 
-def double(name: str, *, required: bool = False) -> Field:
-    return Field(name, T.DoubleType(), required)
+def double(name: str) -> Field:
+    return Field(name, T.DoubleType())
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,7 @@ class Table:
 
     @property
     def qualified_name(self) -> str:
+        """The name by which the audit log knows the table."""
         return f"{self.layer}.{self.name.upper()}"
 
     @property
@@ -93,15 +94,20 @@ class Table:
         """The names of the declared fields, without stamp and month."""
         return [field.name for field in self.fields]
 
+    @property
+    def declared_schema(self) -> T.StructType:
+        """The declared fields, without stamp and month."""
+        return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
+
     @property
     def schema(self) -> T.StructType:
         """All stored columns."""
-        fields = list(self.fields)
+        schema = self.declared_schema
         if self.stamp:
-            fields.append(instant(self.stamp))
+            schema.add(self.stamp, T.TimestampNTZType())
         if self.month_of:
-            fields.append(day("month"))
-        return T.StructType([T.StructField(field.name, field.type) for field in fields])
+            schema.add("month", T.DateType())
+        return schema
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Shape rows for storage, stamping those that have no stamp yet."""

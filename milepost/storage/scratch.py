@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.sizing import fits_broadcast
 from milepost.storage.files import TemporaryFolder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -54,6 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """Store a derived dimension unless it is known to be small, so a join sees its true size."""
+    return dimension if fits_broadcast(dimension) else materialize(dimension)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes. Lost parts are recomputed from their lineage."""

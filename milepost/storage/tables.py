@@ -133,6 +133,16 @@ ACCEPTED_REDEMPTION_RECORDS = Table(
     Layer.STAGING, "accepted_redemption_records", STG_REDEMPTIONS.fields
 )
 
+# Each transaction's latest version, with what the live summary needs to know of its member.
+LIVE_REDEMPTIONS = replace(
+    STG_REDEMPTIONS,
+    name="live_redemptions",
+    fields=(
+        *STG_REDEMPTIONS.fields,
+        *texts("member_country", "partner_type", "redemption_status", "was_stale_at_redemption"),
+    ),
+)
+
 MEMBERS_CLEAN_SINCE = Table(
     Layer.STAGING,
     "members_clean_since",
@@ -279,6 +289,8 @@ COUNTRY_SUMMARY = Table(
     stamp="mart_loaded_at",
 )
 
+LIVE_COUNTRY_SUMMARY = replace(COUNTRY_SUMMARY, name="live_country_redemption_summary")
+
 MEMBER_HISTORY = Table(
     Layer.MARTS,
     "member_profile_history",
@@ -380,6 +392,18 @@ DATA_TEST_VIOLATIONS = Table(
     partition_by=("test_group",),
 )
 
+# The tables that come from outside, from which all others follow.
+SOURCE_TABLES = (
+    MEMBER_FEED_LINES,
+    REDEMPTION_FEED_LINES,
+    RAW_MEMBER_FEED,
+    REDEMPTION_DOCUMENTS,
+    RAW_REDEMPTION_FEED,
+    COUNTRY_MAPPING,
+    PROPOSED_COUNTRY_MAPPING,
+    INGESTION_LOGS,
+)
+
 BY_NAME = {
     table.name: table
     for table in (*globals().values(), *COUNTRY_TABLES.values())

@@ -1,17 +1,32 @@
-"""The two ways in which jobs change rows of a keyed table."""
+"""Changing some rows of a stored table without rewriting all of it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.ranking import first_per_key
-from milepost.operators.skew import lookup
+from milepost.operators.skew import flag_matches
+from milepost.sizing import is_small_table
 from milepost.storage.declaration import Table
+from milepost.storage.scratch import materialize, measured
 from milepost.storage.warehouse import Transaction
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-def upsert(tx: Transaction, table: Table, rows: DataFrame, order: Sequence[Column | str]) -> None:
+
+class Rewrite(NamedTuple):
+    """The part of a table that a merge rewrote. Every row of a key it touched is in here."""
+
+    before: DataFrame
+    after: DataFrame
+
+
+def upsert(
+    tx: Transaction, table: Table, rows: DataFrame, order: Sequence[Column | str]
+) -> Rewrite:
     """Let new rows compete with stored ones for each key; the first in the order stays.
 
     The outcome is the same in whatever order batches come. A stored row wins a tie and keeps its
@@ -22,19 +37,72 @@ def upsert(tx: Transaction, table: Table, rows: DataFrame, order: Sequence[Colum
     def keep_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return first_per_key(stored.unionByName(incoming), table.key, ranking)
 
-    tx.merge(table, table.conform(rows), table.key, keep_winners)
+    return merge(tx, table, table.conform(rows), table.key, keep_winners)
 
 
-def replace_keys(tx: Transaction, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Delete the stored rows that match `keys` on all its columns, and insert `rows`."""
+def replace_keys(tx: Transaction, table: Table, keys: DataFrame, rows: DataFrame) -> Rewrite:
+    """Delete the stored row of each of `keys`, null matching null; `rows` replace some of them."""
 
     def swap(stored: DataFrame, doomed: DataFrame) -> DataFrame:
-        return matching(stored, doomed, "anti").unionByName(table.conform(rows))
+        doomed = doomed.toDF(*(f"_{column}" for column in keys.columns))
+        same_key = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in keys.columns]
+        return stored.join(doomed, same_key, "anti").unionByName(table.conform(rows))
+
+    return merge(tx, table, keys, keys.columns, swap)
+
+
+def merge(
+    tx: Transaction,
+    table: Table,
+    incoming: DataFrame,
+    match: Sequence[Column | str],
+    combine: Combine,
+) -> Rewrite:
+    """Store `combine(stored rows, incoming)`, rewriting only the files that hold a match.
+
+    `combine` must leave alone the rows that agree with no incoming row on `match`. Finding the
+    files reads only those columns. A table is rewritten whole if it is small, if its columns
+    changed, or if it was adopted and so may break what `combine` would ensure.
+    """
+    stored = tx.read_or_empty(table)
+    if not tx.was_written_as(table) or is_small_table(stored):
+        return Rewrite(stored, tx.replace(table, combine(stored, incoming)))
+
+    incoming = materialize(incoming)
+    if incoming.isEmpty():
+        return Rewrite(stored.limit(0), stored.limit(0))
+    probe = F.xxhash64(*match).alias("_probe")
+    probes = measured(incoming.select(probe).distinct())
+    located = stored.select(probe, "_metadata.file_path")
+    hit, kept = _files_by_hit(flag_matches(located, probes, "_probe", "_hit"))
+    affected = tx.scan(table, hit)
+    merged = combine(affected, incoming)
+    if table.cluster_by and not table.partition_by:
+        # Updates mostly concern recent rows; keeping those together spares the older files.
+        merged = merged.repartitionByRange(*table.cluster_by, *table.columns)
+    return Rewrite(affected, tx.replace(table, merged, keep=kept))
+
+
+def replace_partitions(
+    tx: Transaction, table: Table, condition: Column, rows: DataFrame
+) -> DataFrame:
+    """Swap the partitions that meet the condition for `rows`, and return those as stored."""
+    kept = []
+    if tx.holds(table):
+        located = tx.read(table).select(condition.alias("_hit"), "_metadata.file_path")
+        _, kept = _files_by_hit(located)
+    return tx.replace(table, rows, keep=kept)
+
 
-    tx.merge(table, keys, keys.columns, swap)
+def compact(tx: Transaction, table: Table) -> None:
+    """Rewrite a table that many small loads have left in small files. Its rows stay the same."""
+    tx.replace(table, tx.read(table).hint("rebalance", *table.partition_by))
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
-    """Keep (semi) or drop (anti) the rows that match one of `keys`, null matching null."""
-    key = F.struct(*keys.columns).alias("_key")
-    return lookup(rows.select("*", key), keys.select(key), "_key", how).drop("_key")
+def _files_by_hit(rows: DataFrame) -> tuple[list[str], list[str]]:
+    """Split the rows' files into those with and without a `_hit`, collecting one row per file."""
+    files = rows.groupBy("file_path").agg(F.bool_or("_hit").alias("hit")).collect()
+    return (
+        [unquote(file.file_path) for file in files if file.hit],
+        [unquote(file.file_path) for file in files if not file.hit],
+    )

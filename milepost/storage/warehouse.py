@@ -1,32 +1,29 @@
 """Publishing Parquet tables so that nobody ever sees half a job.
 
-Jobs write with the ordinary Parquet writer, always into a new `segment=` folder. When a job has
-finished, one small JSON file, the next *release*, names the paths that make up each table. Readers
-follow the newest release, so a job that stops early has changed nothing and can simply run again.
+Spark cannot overwrite a plain Parquet folder safely: readers find it empty meanwhile, and a failure
+leaves it so. Jobs therefore always write into a new `segment=` folder. When a job has finished, one
+small JSON file, the next *release*, names the paths that make up each table. Readers follow the
+newest release, so a job that stops early has changed nothing and can simply run again.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from milepost.operators.frames import literal_rows
-from milepost.operators.skew import flag_matches
-from milepost.sizing import is_small_table
 from milepost.storage.declaration import Table
 from milepost.storage.files import Folder
-from milepost.storage.scratch import materialize, scratch_scope
+from milepost.storage.scratch import scratch_scope
 
 Release = dict[str, Any]
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _PROGRESS = "progress/"
 _publishing = Lock()
@@ -47,11 +44,20 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self.release = dict(release)
+        self._scans: dict[tuple[Table, tuple[str, ...]], DataFrame] = {}
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, root: str, paths: Mapping[Table, str]) -> "Snapshot":
+        """View Parquet data that was written elsewhere as the given tables."""
+        release = {table.folder: _entry(table, [path], True) for table, path in paths.items()}
+        return cls(spark, root, release)
 
     def holds(self, table: Table) -> bool:
+        """Tell whether the table has been stored, be it without rows."""
         return self.release.get(table.folder) is not None
 
     def paths(self, table: Table) -> list[str]:
+        """Return the folders and files that make up the table, oldest first."""
         return self.release[table.folder]["paths"] if self.holds(table) else []
 
     def stored_columns(self, table: Table) -> list[str]:
@@ -74,21 +80,30 @@ class Snapshot:
         return self.release.get(_PROGRESS + job)
 
     def read(self, table: Table) -> DataFrame:
+        """Read a table that must have been stored."""
         if not self.holds(table):
             raise MissingTable(f"{table.qualified_name} has not been built in {self.root}")
         return self.read_or_empty(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
+        """Read a table, which has no rows before the first run."""
         if table.part_of:
             (partition,) = table.part_of.partition_by
             whole = self.read_or_empty(table.part_of)
             return whole.where(F.col(partition) == table.name).drop(partition)
-        return self._scan(table, self.paths(table))
+        return self.scan(table, self.paths(table))
+
+    def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """Read some of a table's paths. They never change, so their files are listed only once."""
+        key = (table, tuple(paths))
+        if key not in self._scans:
+            self._scans[key] = self._list(table, paths)
+        return self._scans[key]
 
     def _is_adopted(self, table: Table) -> bool:
         return self.holds(table) and self.release[table.folder]["adopted"]
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+    def _list(self, table: Table, paths: Sequence[str]) -> DataFrame:
         schema = table.schema
         if not paths:
             return literal_rows(self.spark, [], schema)
@@ -108,22 +123,24 @@ class Transaction(Snapshot):
         """Publish a JSON value together with the tables, for the job to resume from."""
         self.release[_PROGRESS + job] = progress
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, paths: Sequence[str]) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor changed."""
-        self._point(table, [Folder(self.spark, path).path], adopted=True)
+        self.release[table.folder] = _entry(table, paths, True)
 
     def forget(self, table: Table) -> None:
         """Take the table out of the warehouse, leaving its files."""
         self.release[table.folder] = None
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self._point(table, [self._write(table, rows)])
+    def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Put the rows in place of all but the paths in `keep`, and return them as stored."""
+        path = self._write(table, rows)
+        is_adopted = bool(keep) and self._is_adopted(table)
+        self.release[table.folder] = _entry(table, [*keep, path], is_adopted)
+        return self.scan(table, [path])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        path = self._write(table, rows)
-        self._point(table, [*self.paths(table), path], adopted=self._is_adopted(table))
-        return self._scan(table, [path])
+        return self.replace(table, rows, keep=self.paths(table))
 
     def take_appended(self, table: Table, job: str) -> DataFrame | None:
         """Return the rows appended since the job last took any, or None if there are none.
@@ -135,42 +152,7 @@ class Transaction(Snapshot):
         if not new:
             return None
         self.record_progress(job, new[-1])
-        return self._scan(table, new)
-
-    def replace_partitions(self, table: Table, condition: Column, rows: DataFrame) -> None:
-        """Swap the partitions that meet the condition for `rows`. Other files stay as they are."""
-        kept = []
-        if self.holds(table):
-            stored = self.read(table).select(condition.alias("_hit"), "_metadata.file_path")
-            _, kept = _files_by_hit(stored)
-        self._point(table, [*kept, self._write(table, rows)])
-
-    def merge(
-        self, table: Table, incoming: DataFrame, match: Sequence[Column | str], combine: Combine
-    ) -> None:
-        """Store `combine(stored rows, incoming)`, rewriting only the files that hold a match.
-
-        `combine` must leave alone the rows that agree with no incoming row on `match`. Finding
-        the files reads only those columns. A table is rewritten whole if it is small, if its
-        columns changed, or if it was adopted and so may break what `combine` would ensure.
-        """
-        stored = self.read_or_empty(table)
-        if not self.was_written_as(table) or is_small_table(stored):
-            self.replace(table, combine(stored, incoming))
-            return
-
-        incoming = materialize(incoming)
-        if incoming.isEmpty():
-            return
-        probe = F.xxhash64(*match).alias("_probe")
-        probes = materialize(incoming.select(probe).distinct())
-        located = stored.select(probe, "_metadata.file_path")
-        hit, kept = _files_by_hit(flag_matches(located, probes, "_probe", "_hit"))
-        merged = combine(self._scan(table, hit), incoming)
-        if table.cluster_by and not table.partition_by:
-            # Updates mostly concern recent rows; keeping those together spares the older files.
-            merged = merged.repartitionByRange(*table.cluster_by, *table.columns)
-        self._point(table, [*kept, self._write(table, merged)])
+        return self.scan(table, new)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         if table.part_of:
@@ -184,9 +166,6 @@ class Transaction(Snapshot):
         rows.write.partitionBy(*table.partition_by).parquet(path)
         return path
 
-    def _point(self, table: Table, paths: list[str], adopted: bool = False) -> None:
-        self.release[table.folder] = {"paths": paths, "columns": table.columns, "adopted": adopted}
-
 
 class Warehouse:
     """The tables under one root folder, which is created by the first write."""
@@ -197,9 +176,11 @@ class Warehouse:
         self.root = self._folder.path
 
     def snapshot(self) -> Snapshot:
+        """Return the tables as published last."""
         return Snapshot(self.spark, self.root, self._release(self._release_count()))
 
     def read(self, table: Table) -> DataFrame:
+        """Read one table as published last. Take a snapshot to read several that must agree."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -253,14 +234,9 @@ class Warehouse:
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
 
 
-def _release_file(number: int) -> str:
-    return f"_releases/{number:012d}.json"
+def _entry(table: Table, paths: Sequence[str], adopted: bool) -> dict[str, Any]:
+    return {"paths": list(paths), "columns": table.columns, "adopted": adopted}
 
 
-def _files_by_hit(rows: DataFrame) -> tuple[list[str], list[str]]:
-    """Split the rows' files into those with and without a `_hit`, collecting one row per file."""
-    files = rows.groupBy("file_path").agg(F.bool_or("_hit").alias("hit")).collect()
-    return (
-        [unquote(file.file_path) for file in files if file.hit],
-        [unquote(file.file_path) for file in files if not file.hit],
-    )
+def _release_file(number: int) -> str:
+    return f"_releases/{number:012d}.json"

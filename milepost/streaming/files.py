@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.jobs.flatten import merge_documents
-from milepost.jobs.landing import land_lines
+from milepost.jobs.landing import land_watched_lines
 from milepost.sources.feeds import MEMBER_FEED, REDEMPTION_FEED
 from milepost.sources.inbox import Inbox
 from milepost.storage.warehouse import Transaction, Warehouse
@@ -15,9 +15,9 @@ def land_members(warehouse: Warehouse, inbox: Inbox, pace: Pace = CATCH_UP) -> S
     """Land and log each member file once, as it appears."""
 
     def land(tx: Transaction, lines: DataFrame) -> None:
-        land_lines(tx, MEMBER_FEED, inbox, lines)
+        land_watched_lines(tx, MEMBER_FEED, inbox, lines)
 
-    source = inbox.watch(warehouse.spark, **pace.source_options)
+    source = inbox.watch(warehouse.spark, **pace.limits)
     return start_stream(warehouse, "land_members", source, land, pace)
 
 
@@ -27,8 +27,8 @@ def merge_redemption_documents(
     """Land and log each redemption file once, and upsert its transactions into the flat table."""
 
     def land_and_merge(tx: Transaction, lines: DataFrame) -> None:
-        land_lines(tx, REDEMPTION_FEED, inbox, lines)
+        land_watched_lines(tx, REDEMPTION_FEED, inbox, lines)
         merge_documents(tx)
 
-    source = inbox.watch(warehouse.spark, **pace.source_options)
+    source = inbox.watch(warehouse.spark, **pace.limits)
     return start_stream(warehouse, "merge_redemption_documents", source, land_and_merge, pace)

@@ -12,14 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.concurrency import run_together
 from milepost.incremental.dead_letters import add_member_dead_letters
-from milepost.incremental.marts import refresh_transactions
-from milepost.incremental.staging import merge_redemptions
-from milepost.jobs.build import member_standing
+from milepost.incremental.marts import refresh_summary_groups
 from milepost.operators.frames import union_all
 from milepost.plans import marts, members, redemptions
+from milepost.plans.layers import Layers
 from milepost.settings import RunSettings
 from milepost.storage import tables
-from milepost.storage.scratch import cached
+from milepost.storage.scratch import cached, materialize
 from milepost.storage.upserts import replace_keys, upsert
 from milepost.storage.warehouse import Snapshot, Transaction, Warehouse
 from milepost.streaming.runner import CATCH_UP, Pace, start_stream, watch_records
@@ -31,9 +30,9 @@ def keep_members_current(
     """Keep the clean members and the country tables current, and quarantine bad records."""
 
     def stage_and_route(tx: Transaction, valid: DataFrame) -> None:
-        upsert(tx, tables.STG_MEMBERS, valid, members.latest_record_first())
+        rewrite = upsert(tx, tables.STG_MEMBERS, valid, members.latest_record_first())
         member_ids = valid.select("member_id").distinct()
-        winners = tx.read(tables.STG_MEMBERS).join(member_ids, "member_id", "semi")
+        winners = rewrite.after.join(member_ids, "member_id", "semi")
         replace_keys(tx, tables.COUNTRY_MEMBERS, member_ids, marts.route_members(winners))
 
     def apply(tx: Transaction, landed: DataFrame) -> None:
@@ -52,32 +51,43 @@ def keep_members_current(
 def keep_summary_current(
     warehouse: Warehouse, folder: str, settings: RunSettings, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Publish the clean redemptions, the fact and the summary after each batch."""
+    """Keep each transaction's latest version, and publish the live summary after each batch.
+
+    Members count as they stand in the warehouse when the stream starts.
+    """
+    live = tables.LIVE_REDEMPTIONS
+    profiles = Layers(warehouse.snapshot(), settings).profiles
 
     def apply(tx: Transaction, flat: DataFrame) -> None:
-        accepted = merge_redemptions(tx, flat)
-        refresh_transactions(tx, accepted.select("txn_id"), settings)
+        accepted = redemptions.accepted_versions(redemptions.assess_redemptions(flat), profiles)
+        versions = materialize(live.conform(marts.describe(accepted, settings.home_partner)))
+        rewrite = upsert(tx, live, versions, redemptions.latest_version_first())
+        challenged = rewrite.before.join(versions.select("txn_id").distinct(), "txn_id", "semi")
+        moved = challenged.unionByName(versions)
+        refresh_summary_groups(tx, tables.LIVE_COUNTRY_SUMMARY, tx.read(live), moved)
 
     source = watch_records(warehouse.spark, folder, tables.RAW_REDEMPTION_FEED, pace)
     return start_stream(warehouse, "keep_summary_current", source, apply, pace)
 
 
-def route_redemptions(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def route_redemptions(
+    warehouse: Warehouse, folder: str, settings: RunSettings, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Append each record to exactly one of three outputs: accepted, orphan or rejected.
 
     Members count as they stand in the warehouse when the stream starts.
     """
-    standing = member_standing(warehouse.snapshot())
+    standing = materialize(Layers(warehouse.snapshot(), settings).standing)
 
     def apply(tx: Transaction, flat: DataFrame) -> None:
         assessed = redemptions.assess_redemptions(flat)
-        has_member = F.col("orphan_reason").isNull()
-        with cached(redemptions.with_orphan_reason(assessed, standing)) as routed:
-            valid = routed.where("is_valid")
+        valid = redemptions.valid_versions(assessed)
+        has_member = F.isnull("orphan_reason")
+        with cached(redemptions.with_orphan_reason(valid, standing, assessed)) as routed:
             outputs = {
-                tables.ACCEPTED_REDEMPTION_RECORDS: valid.where(has_member),
-                tables.ORPHAN_REDEMPTION_RECORDS: valid.where(~has_member),
-                tables.REJECTED_REDEMPTION_RECORDS: redemptions.rejected_redemptions(routed),
+                tables.ACCEPTED_REDEMPTION_RECORDS: routed.where(has_member),
+                tables.ORPHAN_REDEMPTION_RECORDS: routed.where(~has_member),
+                tables.REJECTED_REDEMPTION_RECORDS: redemptions.rejected_redemptions(assessed),
             }
             run_together(tx.spark, *(partial(tx.append, *output) for output in outputs.items()))
 

@@ -24,18 +24,26 @@ class Pace:
     Attributes:
         interval: How often to look, such as "5 minutes". Without one the stream works off the
             files that are there and ends.
-        max_batch_bytes: The size at which a batch is full. Files are never split.
+        max_batch_files: The number of files at which a batch is full.
+        max_batch_bytes: Instead of that, the size at which it is. Files are never split.
     """
 
     interval: str | None = None
+    max_batch_files: int | None = None
     max_batch_bytes: int | None = None
 
     @property
-    def source_options(self) -> dict[str, str]:
-        return {"maxBytesPerTrigger": str(self.max_batch_bytes)} if self.max_batch_bytes else {}
+    def limits(self) -> dict[str, int]:
+        """The options for a file source."""
+        given = {
+            "maxFilesPerTrigger": self.max_batch_files,
+            "maxBytesPerTrigger": self.max_batch_bytes,
+        }
+        return {option: limit for option, limit in given.items() if limit}
 
     @property
     def trigger(self) -> dict[str, str | bool]:
+        """The arguments for a stream's trigger."""
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
@@ -45,7 +53,7 @@ CATCH_UP = Pace()
 def watch_records(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
     """Read Parquet files with a raw table's declared columns as they appear under a folder."""
     reader = spark.readStream.schema(table.schema)
-    return reader.options(recursiveFileLookup=True, **pace.source_options).parquet(folder)
+    return reader.options(recursiveFileLookup=True, **pace.limits).parquet(folder)
 
 
 def start_stream(
