@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Eight ASCII digits, of which the year is not 0000.
-_YEAR_FIRST = r"\A(?!0000)[0-9]{8}\z"
-_YEAR_LAST = r"\A[0-9]{4}(?!0000)[0-9]{4}\z"
+# A failing cast costs an exception, so the patterns leave it only the leap years to decide.
+_YEAR = "(?!0000)[0-9]{4}"
+_MONTH_AND_DAY = "(?!023|0[469]31|1131)(?:0[1-9]|1[0-2])(?:[12][0-9]|0[1-9]|3[01])"
+_YEAR_FIRST = rf"\A{_YEAR}{_MONTH_AND_DAY}\z"
+_YEAR_LAST = rf"\A{_MONTH_AND_DAY}{_YEAR}\z"
 
 _SHORT_INTEGER = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"

@@ -10,7 +10,8 @@ changes AS (
     UNION ALL
     SELECT *, 'DELETE' FROM old ANTI JOIN new USING (country_table, member_id)
     UNION ALL
-    SELECT *, 'UPDATE' FROM (FROM new EXCEPT FROM old) SEMI JOIN old USING (country_table, member_id)
+    SELECT *, 'UPDATE'
+    FROM (FROM new EXCEPT FROM old) SEMI JOIN old USING (country_table, member_id)
 )
 SELECT
     country_table, member_id, action, tier_code, last_flight_date, ingestion_timestamp,

@@ -8,7 +8,8 @@ SELECT
     min(miles_redeemed) AS min_miles_redeemed,
     max(miles_redeemed) AS max_miles_redeemed,
     count(*) FILTER (was_stale_at_redemption = 'Y') AS stale_member_txn_count,
-    sum(if(was_stale_at_redemption = 'Y', miles_redeemed, 0))::BIGINT AS stale_member_miles_redeemed,
+    sum(if(was_stale_at_redemption = 'Y', miles_redeemed, 0))::BIGINT
+        AS stale_member_miles_redeemed,
     min(txn_date) AS earliest_txn_date,
     max(txn_date) AS latest_txn_date
 FROM member_redemption_fact

@@ -7,7 +7,7 @@ SELECT
         AS member_tier_name,
     country AS member_country, state AS member_state, is_active AS member_is_active,
     age AS member_age,
-    ['Under 25', '25-39', '40-59', '60+'][1 + (age >= 25)::INT + (age >= 40)::INT + (age >= 60)::INT]
+    if(age >= 60, '60+', if(age >= 40, '40-59', if(age >= 25, '25-39', 'Under 25')))
         AS member_age_group,
     enrollment_date AS member_enrollment_date, last_flight_date AS member_last_flight_date,
     (txn_date - enrollment_date)::INTEGER AS member_tenure_days_at_txn,

@@ -3,7 +3,7 @@
 Three signals are measured for each transaction:
 
 * size: its miles against the member's other redemptions, or against the tier's if there are few;
-* dormancy: the days since the member last flew or redeemed;
+* dormancy: the longest pause in flying and redeeming that the member ended within the past week;
 * burst: the member's redemptions on that day against the member's other active days.
 
 The model is the distribution of each signal. A value that one transaction in a hundred reaches
@@ -14,7 +14,6 @@ a dormant account is rare in several ways at once, and so comes out on top.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.ranking import per_key
 from milepost.operators.skew import lookup
 from milepost.storage.scratch import materialize
 
@@ -25,46 +24,31 @@ _BINS_PER_DOUBLING = 4
 _TOP_BIN = 96
 # The tier's usual size counts as much as this many redemptions of the member's own.
 _PEER_WEIGHT = 3
+# A cash-out may go on for days, all of which follow the same pause.
+_SPREE_DAYS = 7
+# A transaction is reviewed from this score, or from this many points for one signal alone.
 REVIEW_SCORE = 5.0
+REVIEW_POINTS = 3.0
 
 
 def redemption_signals(fact: DataFrame) -> DataFrame:
-    """Measure each transaction against its member's habits, leaving the transaction itself out.
-
-    Habits are worked out from one row per member and day, so the calendar bounds each window.
-    """
+    """Measure each transaction against its member's habits, leaving the transaction itself out."""
     described = ["txn_id", "member_id", "txn_date", "miles_redeemed"]
+    last_other_activity = F.greatest("member_last_flight_date", "member_enrollment_date")
     transactions = materialize(
-        fact.select(
-            *described, "member_tier_code", "member_enrollment_date", "member_last_flight_date"
-        )
+        fact.select(*described, "member_tier_code", last_other_activity.alias("active_on"))
     )
     size = F.log("miles_redeemed")
-    member = per_key("member_id")
-    habits = (
-        transactions.groupBy("member_id", "txn_date")
-        .agg(F.count("*").alias("that_day"), F.sum(size).alias("size_that_day"))
-        .withColumns(
-            {
-                "active_days": F.count("*").over(member),
-                "in_all": F.sum("that_day").over(member),
-                "size_in_all": F.sum("size_that_day").over(member),
-                "previous_day": F.lag("txn_date").over(member.orderBy("txn_date")),
-            }
-        )
-    )
     peers = transactions.groupBy("member_tier_code").agg(F.avg(size).alias("peer_size"))
 
     others = F.col("in_all") - 1 + _PEER_WEIGHT
     usual_size = (F.col("size_in_all") - size + _PEER_WEIGHT * F.col("peer_size")) / others
     usual_per_day = (F.col("in_all") - F.col("that_day") + 1) / F.col("active_days")
-    flight = F.col("member_last_flight_date")
-    last_seen = F.greatest("previous_day", flight, "member_enrollment_date")
     with_peers = lookup(transactions, materialize(peers), "member_tier_code")
-    return lookup(with_peers, habits, ["member_id", "txn_date"]).select(
+    return lookup(with_peers, _daily_habits(transactions), ["member_id", "txn_date"]).select(
         *described,
         F.round(F.exp(size - usual_size), 3).alias("size_ratio"),
-        F.greatest(F.datediff("txn_date", last_seen), F.lit(0)).alias("dormant_days"),
+        "dormant_days",
         F.round(F.col("that_day") / usual_per_day, 3).alias("burst_ratio"),
     )
 
@@ -96,7 +80,8 @@ def score_signals(signals: DataFrame, folder: str) -> DataFrame:
     scored = signals.withColumns(
         {"score": F.round(sum(points.values()), 3), "main_reason": strongest["name"]}
     )
-    return scored.withColumn("needs_review", F.col("score") >= REVIEW_SCORE)
+    needs_review = (F.col("score") >= REVIEW_SCORE) | (strongest["points"] >= REVIEW_POINTS)
+    return scored.withColumn("needs_review", needs_review)
 
 
 def score_redemptions(fact: DataFrame, folder: str) -> DataFrame:
@@ -106,6 +91,28 @@ def score_redemptions(fact: DataFrame, folder: str) -> DataFrame:
     return score_signals(signals, folder)
 
 
+def _daily_habits(transactions: DataFrame) -> DataFrame:
+    """Describe each member's days with redemptions. The calendar bounds each member's window."""
+    member = Window.partitionBy("member_id")
+    by_day = member.orderBy("day_number")
+    last_seen = F.greatest(F.lag("txn_date").over(by_day), "active_on")
+    return (
+        transactions.groupBy("member_id", "txn_date", "active_on")
+        .agg(F.count("*").alias("that_day"), F.sum(F.log("miles_redeemed")).alias("size_that_day"))
+        .withColumn("day_number", F.unix_date("txn_date"))
+        .withColumns(
+            {
+                "active_days": F.count("*").over(member),
+                "in_all": F.sum("that_day").over(member),
+                "size_in_all": F.sum("size_that_day").over(member),
+                "pause": F.greatest(F.datediff("txn_date", last_seen), F.lit(0)),
+            }
+        )
+        .withColumn("dormant_days", F.max("pause").over(by_day.rangeBetween(1 - _SPREE_DAYS, 0)))
+        .drop("active_on")
+    )
+
+
 def _bin(signal: str) -> Column:
     """Bin a signal. Everything up to 1, which is unremarkable for all three, falls in bin 0."""
     doublings = F.log2(F.greatest(signal, F.lit(1)))

@@ -10,12 +10,19 @@ from milepost.learning.odds import OddsModel
 from milepost.storage.scratch import materialize
 
 _INPUTS = ("partner", "miles_redeemed", "member_tier_code", "member_country", "member_age")
+# An amount outside this range is a placeholder such as 9999999, and says nothing about the award.
+_PLAUSIBLE_MILES = (100, 1_000_000)
+_TYPICAL_MILES = 10_000
 
 
 def cancellation_model(folder: str) -> OddsModel:
     """Start from the partner's rate, and adjust for size, tier, country and age."""
+    miles = F.col("miles_redeemed")
+    is_plausible = miles.between(*_PLAUSIBLE_MILES)
+    doublings = F.round(F.log2(miles / _TYPICAL_MILES) * 2) / 2
     features = {
-        "miles_doublings": F.round(F.log2("miles_redeemed") * 2) / 2,
+        "miles_doublings": F.when(is_plausible, doublings).otherwise(0),
+        "implausible_miles": ~is_plausible,
         "age_decades": F.floor(F.least("member_age", F.lit(100)) / 10),
         **{f"tier_{tier}": F.col("member_tier_code") == tier for tier in codes.TIER_CODES},
         **{f"in_{country}": F.col("member_country") == country for country in codes.COUNTRY_CODES},

@@ -1,10 +1,12 @@
-"""Predicting a yes-or-no outcome as a correction to the rate of the row's group.
+"""Predicting a yes-or-no outcome from the odds of the row's group, shifted by other features.
 
-Each group gets its smoothed rate. A logistic regression then learns only how the other features
-shift those odds, and its penalty pulls every shift towards zero. With few examples the model is
-therefore hardly more than the group rates, and with many it uses all that the features offer.
+Each group starts with its smoothed rate. A logistic regression then learns how the features shift
+those odds, and the groups' odds are corrected for what the features now explain. The regression's
+penalty pulls every shift towards zero, so with few examples the model is hardly more than the group
+rates. Groups are kept in a table rather than as coefficients, so there can be any number of them.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +20,8 @@ from milepost.storage.scratch import cached, materialize
 
 # Before seeing data, one standard deviation of a feature is taken to shift log odds by about this.
 _EXPECTED_EFFECT = 0.1
+# How often shifts and group odds are fitted in turn.
+_SWEEPS = 2
 # Log odds are kept within this, so that no probability is ever 0 or 1.
 _MAX_LOG_ODDS = 20.0
 
@@ -38,67 +42,91 @@ class OddsModel:
 
     def train(self, examples: DataFrame, outcome: Column) -> None:
         """Fit the model and save it, as two small Parquet tables that any tool can read."""
-        spark = examples.sparkSession
-        inputs = [feature.cast("double").alias(name) for name, feature in self.features.items()]
         cells = materialize(
-            examples.groupBy(self._group_key(), *inputs).agg(
+            examples.groupBy(*self._inputs()).agg(
                 F.count("*").alias("examples"), F.count_if(outcome).alias("positives")
             )
         )
-        rates = cells.groupBy("group").agg(_smoothed_log_odds().alias("base_log_odds"))
-        rates.write.parquet(f"{self.folder}/groups")
-        overall = cells.agg(_smoothed_log_odds()).first()[0]
-        intercept, weights = self._regress(lookup(cells, self._groups(cells), "group"))
+        overall, total, has_both_outcomes, *varies = cells.agg(
+            _smoothed_log_odds(),
+            F.sum("examples"),
+            F.sum("positives").between(1, F.sum("examples") - 1),
+            *(F.min(name) < F.max(name) for name in self.features),
+        ).first()
+        useful = [name for name, is_varied in zip(self.features, varies) if is_varied]
+
+        groups = cells.groupBy("group").agg(_smoothed_log_odds().alias("base_log_odds"))
+        intercept, weights = 0.0, {}
+        for _ in range(_SWEEPS if has_both_outcomes and useful else 0):
+            with cached(lookup(cells, groups, "group")) as based:
+                intercept, weights = _regress(based, useful, total)
+                groups = materialize(_corrected_groups(based, _shift(intercept, weights)))
+
+        groups.write.parquet(f"{self.folder}/groups")
         literal_rows(
-            spark,
+            examples.sparkSession,
             [(overall, intercept, weights)],
             "overall_log_odds double, intercept double, weights map<string, double>",
         ).write.parquet(f"{self.folder}/coefficients")
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability by the saved model. Unseen groups start from the overall rate."""
-        saved = rows.sparkSession.read.parquet(f"{self.folder}/coefficients").first()
-        shifts = (self.features[key].cast("double") * value for key, value in saved.weights.items())
-        base = F.coalesce("base_log_odds", F.lit(saved.overall_log_odds))
-        log_odds = sum(shifts, base + saved.intercept)
-        bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(log_odds, F.lit(_MAX_LOG_ODDS)))
-        based = lookup(rows.select("*", self._group_key()), self._groups(rows), "group", "left")
-        return based.select(*rows.columns, (1 / (1 + F.exp(-bounded))).alias(name))
-
-    def _regress(self, cells: DataFrame) -> tuple[float, dict[str, float]]:
-        """Return intercept and weights; no shift at all if there is nothing to learn from."""
-        has_both_outcomes, *varies = cells.agg(
-            F.sum("positives").between(1, F.sum("examples") - 1),
-            *(F.min(name) < F.max(name) for name in self.features),
-        ).first()
-        useful = [name for name, is_varied in zip(self.features, varies) if is_varied]
-        if not has_both_outcomes or not useful:
-            return 0.0, {}
-        training = cells.select(
-            array_to_vector(F.array(*useful)).alias("features"),
-            (F.col("positives") / F.col("examples")).alias("label"),
-            "examples",
-            "base_log_odds",
-        )
-        with cached(training):
-            total = training.agg(F.sum("examples")).first()[0]
-            fitted = GeneralizedLinearRegression(
-                family="binomial",
-                weightCol="examples",
-                offsetCol="base_log_odds",
-                regParam=1 / (_EXPECTED_EFFECT**2 * total),
-                tol=1e-3,
-            ).fit(training)
-        return fitted.intercept, dict(zip(useful, map(float, fitted.coefficients)))
-
-    def _group_key(self) -> Column:
-        return F.struct(self.group.alias("value")).alias("group")
-
-    def _groups(self, beside: DataFrame) -> DataFrame:
-        return beside.sparkSession.read.parquet(f"{self.folder}/groups")
+        read = rows.sparkSession.read
+        overall, intercept, weights = read.parquet(f"{self.folder}/coefficients").first()
+        groups = read.parquet(f"{self.folder}/groups")
+        log_odds = F.coalesce("base_log_odds", F.lit(overall)) + _shift(intercept, weights)
+        based = lookup(rows.select("*", *self._inputs()), groups, "group", "left")
+        return based.select(*rows.columns, _probability(log_odds).alias(name))
+
+    def _inputs(self) -> list[Column]:
+        group = F.struct(self.group.alias("value")).alias("group")
+        return [group, *(value.cast("double").alias(key) for key, value in self.features.items())]
+
+
+def _regress(cells: DataFrame, features: list[str], total: int) -> tuple[float, dict[str, float]]:
+    """Return the intercept and the features' weights, taking the groups' odds as given."""
+    training = cells.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        (F.col("positives") / F.col("examples")).alias("label"),
+        "examples",
+        "base_log_odds",
+    )
+    fitted = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="examples",
+        offsetCol="base_log_odds",
+        regParam=1 / (_EXPECTED_EFFECT**2 * total),
+        tol=1e-3,
+    ).fit(training)
+    return fitted.intercept, dict(zip(features, map(float, fitted.coefficients)))
+
+
+def _corrected_groups(cells: DataFrame, shift: Column) -> DataFrame:
+    """Move each group's odds one Newton step towards predicting as many positives as it has.
+
+    Its rate already reflects its mix of features, which the shift would otherwise count again.
+    """
+    base, examples = F.col("base_log_odds"), F.col("examples")
+    shifted, plain = _probability(base + shift), _probability(base)
+    surplus = F.sum(F.col("positives") - examples * shifted) + 1 - 2 * plain
+    variance = F.sum(examples * shifted * (1 - shifted)) + 2 * plain * (1 - plain)
+    corrected = cells.groupBy("group", base).agg(_within(surplus / variance, 1.0).alias("step"))
+    return corrected.select("group", (base + F.col("step")).alias("base_log_odds"))
 
 
 def _smoothed_log_odds() -> Column:
     """Return the log odds of the cells, with one example of each outcome added."""
     positives, examples = (F.zeroifnull(F.sum(name)) for name in ("positives", "examples"))
     return F.log((positives + 1) / (examples - positives + 1))
+
+
+def _shift(intercept: float, weights: Mapping[str, float]) -> Column:
+    return sum((F.col(name) * weight for name, weight in weights.items()), F.lit(intercept))
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-_within(log_odds, _MAX_LOG_ODDS)))
+
+
+def _within(value: Column, limit: float) -> Column:
+    return F.greatest(F.lit(-limit), F.least(value, F.lit(limit)))

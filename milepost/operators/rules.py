@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 REASON_SEPARATOR = " | "
 
+# Always true, but Spark moves no filter past it. A filter on `is_valid` would otherwise be pushed
+# below the parsing that the rules look at, and every value would be parsed twice.
+_STAY_IN_PLACE = "spark_partition_id() >= 0"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -42,7 +46,7 @@ def failure_reason(rules: Sequence[Rule], lenient: bool = False) -> Column:
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule], lenient: bool = False) -> DataFrame:
     """Add `is_valid` and `quarantine_reason` to every row."""
-    all_met = " AND ".join(f"({rule.condition}) IS TRUE" for rule in rules)
+    all_met = " AND ".join([*(f"({rule.condition}) IS TRUE" for rule in rules), _STAY_IN_PLACE])
     return rows.withColumns(
         {"is_valid": F.expr(all_met), "quarantine_reason": failure_reason(rules, lenient)}
     )

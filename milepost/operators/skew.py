@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.sizing import broadcast_limit, estimated_bytes, hot_key_rows, shuffle_partitions
-
-# A key is hot from one row in this many, so there can be no more hot keys than this.
+from milepost.sizing import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    hot_key_rows,
+    shuffle_partitions,
+)
+
+# A key is hot from a quarter of an average partition, but there are never more hot keys than this.
 _MAX_HOT_KEYS = 1000
 # With this many counters the sketch miscounts by less than 0.05% of all rows.
 _SKETCH_COUNTERS = 6000
@@ -36,9 +42,10 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
     This reads the key columns once. The answer decides how work is spread, never what comes out.
     """
-    fingerprint = F.xxhash64(*key)
-    least_rows = F.greatest(F.col("total") / _MAX_HOT_KEYS, F.lit(hot_key_rows(rows.sparkSession)))
-    hot = frequent_values(rows, fingerprint, _MAX_HOT_KEYS).where(F.col("count") >= least_rows)
+    spark, fingerprint = rows.sparkSession, F.xxhash64(*key)
+    most = min(4 * shuffle_partitions(spark), _MAX_HOT_KEYS)
+    least_rows = F.greatest(F.col("total") / most, F.lit(hot_key_rows(spark)))
+    hot = frequent_values(rows, fingerprint, most).where(F.col("count") >= least_rows)
     fingerprints = [row.item for row in hot.collect()]
     return fingerprint.isin(fingerprints) if fingerprints else None
 
@@ -67,6 +74,9 @@ def lookup(
         return rows.join(F.broadcast(dimension), key, how)
 
     partitions = shuffle_partitions(spark)
+    # If each task's share of the dimension fits in memory, the rows need not be sorted. No hint is
+    # given while Spark might still broadcast the few columns that the rest of the plan uses.
+    use_hash_join = size <= limit * partitions and not fits_broadcast(dimension.select(key))
     is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, key)
     if is_hot is not None:
         # The input partition makes a salt that is the same on a retry, yet parts identical rows.
@@ -74,8 +84,7 @@ def lookup(
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         key.append("_salt")
-    if size <= limit * partitions:
-        # Each task's share of the dimension fits in memory, so the rows need not be sorted.
+    if use_hash_join:
         dimension = dimension.hint("shuffle_hash")
     return rows.join(dimension, key, how).drop("_salt")
 

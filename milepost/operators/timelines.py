@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.ranking import first_per_key, per_key
 from milepost.operators.skew import find_hot_keys, lookup
+from milepost.sizing import hot_key_rows
 from milepost.storage.scratch import materialize
 
 
@@ -59,15 +60,18 @@ class Timeline:
         *,
         drawn_from: DataFrame | None = None,
     ) -> "Timeline":
-        """Keep the first event, by `order`, of each key and instant; cut hot keys into hours.
+        """Keep the first event, by `order`, of each key and instant, and cut up hot keys.
 
         Without hot keys, which are looked for as in `lookup`, one shuffle serves all later steps.
         """
         is_hot = find_hot_keys(events if drawn_from is None else drawn_from, [key])
         if is_hot is None:
             return cls(first_per_key(events.repartition(key), [key, time], order), key, time)
-        rows = materialize(first_per_key(events, [key, time], order))
-        return cls(rows, key, time, F.when(is_hot, F.date_trunc("hour", time)))
+        # Cutting the sorted rows by their place gives even stretches, however the events crowd.
+        piece = F.floor(F.monotonically_increasing_id() / hot_key_rows(events.sparkSession))
+        ordered = first_per_key(events, [key, time], order).orderBy(key, time)
+        rows = materialize(ordered.withColumn("_piece", piece))
+        return cls(rows, key, time, F.when(is_hot, F.col("_piece")))
 
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that meet the condition, for later steps to see only those."""

@@ -7,17 +7,24 @@ from milepost import codes
 from milepost.functions.measures import SKETCH_PRECISION, ingestion_span
 from milepost.functions.text import as_code, as_label
 from milepost.operators.frames import union_all
+from milepost.operators.skew import lookup
 from milepost.storage import tables
+from milepost.storage.scratch import measured
 
 _MEMBERS, _REDEMPTIONS = tables.RAW_MEMBER_FEED.name, tables.RAW_REDEMPTION_FEED.name
 
 
 def repeated_keys(landed_members: DataFrame, flat_redemptions: DataFrame) -> DataFrame:
-    """List the ids held by several rows; a `version_count` above one means that they conflict."""
+    """List the ids held by several rows; a `version_count` above one means that they conflict.
+
+    Two distinct counts triple the rows. Most ids occur once, and are weeded out by hash first.
+    """
 
     def repeats(rows: DataFrame, table: str, key: str, fields: tuple[str, ...]) -> DataFrame:
-        keyed = rows.where(F.col(key).isNotNull())
-        counted = keyed.groupBy(F.col(key).alias("key_value")).agg(
+        keyed = rows.where(F.isnotnull(key)).withColumn("_hash", F.xxhash64(key))
+        shared = measured(keyed.groupBy("_hash").count().where("count > 1").select("_hash"))
+        suspects = lookup(keyed, shared, "_hash", "semi")
+        counted = suspects.groupBy(F.col(key).alias("key_value")).agg(
             F.count("*").alias("row_count"),
             F.count_distinct("source_file_name").alias("file_count"),
             F.count_distinct(F.struct(*fields)).alias("version_count"),

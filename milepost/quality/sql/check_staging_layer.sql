@@ -20,7 +20,8 @@ tests AS (
             ('stg_redemptions', 'not_null',
              ['txn_id', 'member_id', 'txn_date', 'miles_redeemed', 'status', 'ingestion_timestamp',
               'source_file_name'], NULL),
-            ('stg_redemptions', 'accepted_values', ['status'], ['COMPLETED', 'PENDING', 'CANCELLED'])
+            ('stg_redemptions', 'accepted_values', ['status'],
+                ['COMPLETED', 'PENDING', 'CANCELLED'])
     ) declared (table_name, test, names, accepted)
 )
 FROM (${column_test_outcomes})

@@ -1,7 +1,8 @@
 WITH keyed AS (
     SELECT
         'raw_redemption_feed' AS table_name, txn_id AS key_value, ingestion_timestamp,
-        source_file_name, [member_id, feed_date, txn_date, partner, miles_redeemed, status] AS content
+        source_file_name,
+        [member_id, feed_date, txn_date, partner, miles_redeemed, status] AS content
     FROM raw_redemption_feed
     UNION ALL
     SELECT

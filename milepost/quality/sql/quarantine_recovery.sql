@@ -2,7 +2,8 @@
 WITH marked AS (
     SELECT
         *,
-        max(if(is_valid, NULL, ingestion_timestamp)) OVER (PARTITION BY member_id) AS last_rejected_at
+        max(if(is_valid, NULL, ingestion_timestamp)) OVER (PARTITION BY member_id)
+            AS last_rejected_at
     FROM member_records
     WHERE member_id <> ''
 )

@@ -142,7 +142,7 @@ def status_transitions(assessed: DataFrame) -> DataFrame:
         "txn_id",
         "ingestion_timestamp",
         redemptions.latest_version_first(),
-        drawn_from=assessed,
+        drawn_from=assessed.where("txn_id <> ''"),
     )
     version = F.struct("ingestion_timestamp", "status", "miles_redeemed", "member_id")
     previous = F.col("previous")
@@ -197,7 +197,7 @@ def _profile_changes(assessed: DataFrame) -> Timeline:
         "member_id",
         "ingestion_timestamp",
         members.latest_record_first(),
-        drawn_from=assessed,
+        drawn_from=assessed.where("member_id <> ''"),
     )
     record = F.struct("last_flight_date", "ingestion_timestamp", *_TRACKED)
     previous = F.col("previous")

@@ -1,7 +1,10 @@
 """Making a warehouse's tables available to SQL, with one database per layer."""
 
+import re
 from collections.abc import Iterator
+from functools import partial
 
+from milepost.concurrency import run_together
 from milepost.storage import tables
 from milepost.storage.declaration import Layer, Table
 from milepost.storage.warehouse import Snapshot
@@ -24,31 +27,36 @@ def register_tables(stored: Snapshot, prefix: str = "") -> list[str]:
             f"CREATE DATABASE IF NOT EXISTS {_name(database_name(layer, prefix))} "
             f"LOCATION {_text(location)}"
         )
-    views = []
-    for table in filter(stored.holds, tables.BY_NAME.values()):
+
+    def register(table: Table) -> str:
         database = database_name(table.layer, prefix)
         query = " UNION ALL ".join(_selects(stored, table))
         stored.spark.sql(f"CREATE OR REPLACE VIEW {_name(database)}.{table.name} AS {query}")
-        views.append(f"{database}.{table.name}")
-    return views
+        return f"{database}.{table.name}"
+
+    held = filter(stored.holds, tables.BY_NAME.values())
+    return run_together(stored.spark, *(partial(register, table) for table in held))
 
 
 def _selects(stored: Snapshot, table: Table) -> Iterator[str]:
-    """Give a SELECT for the table's own files, and one for each path that was adopted."""
-    if not stored.read(table).inputFiles():
+    """Give a SELECT for each path that was adopted, and one for the table's own files."""
+    folder = f"{stored.root}/{table.folder}/"
+    own = [path for path in stored.paths(table) if path.startswith(folder)]
+    for path in stored.paths(table):
+        if not path.startswith(folder):
+            found = stored.spark.read.parquet(path).columns
+            yield f"SELECT {_typed_columns(table, found)} FROM parquet.{_name(path)}"
+
+    if not stored.scan(table.part_of or table, own).inputFiles():
         yield f"SELECT {_typed_columns(table, [])} WHERE false"
         return
-    folder = f"{stored.root}/{table.folder}/"
-    own = [path.removeprefix(folder) for path in stored.paths(table) if path.startswith(folder)]
-    adopted = [path for path in stored.paths(table) if not path.startswith(folder)]
-    sources = [f"parquet.{_name(path)}" for path in adopted]
-    if own:
-        any_of_own = folder + "{" + ",".join(own) + "}"
-        sources.append(f"parquet.{_name(any_of_own)} WITH (basePath {_text(folder)})")
+    choices = ",".join(re.sub("([,}])", r"\\\1", path.removeprefix(folder)) for path in own)
+    pattern = folder + "{" + choices + "}"
     condition = f"{table.part_of.partition_by[0]} = '{table.name}'" if table.part_of else "true"
-    for source in sources:
-        found = stored.spark.sql(f"SELECT * FROM {source}").columns
-        yield f"SELECT {_typed_columns(table, found)} FROM {source} WHERE {condition}"
+    yield (
+        f"SELECT {_typed_columns(table, table.schema.names)} "
+        f"FROM parquet.{_name(pattern)} WITH (basePath {_text(folder)}) WHERE {condition}"
+    )
 
 
 def _typed_columns(table: Table, found: list[str]) -> str:

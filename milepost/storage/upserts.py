@@ -1,6 +1,7 @@
 """Changing some rows of a stored table without rewriting all of it."""
 
 from collections.abc import Callable, Sequence
+from posixpath import dirname
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -74,12 +75,11 @@ def merge(
     probe = F.xxhash64(*match).alias("_probe")
     probes = measured(incoming.select(probe).distinct())
     located = stored.select(probe, "_metadata.file_path")
-    hit, kept = _files_by_hit(flag_matches(located, probes, "_probe", "_hit"))
+    hit, kept = _split_paths(tx.paths(table), flag_matches(located, probes, "_probe", "_hit"))
     affected = tx.scan(table, hit)
     merged = combine(affected, incoming)
-    if table.cluster_by and not table.partition_by:
-        # Updates mostly concern recent rows; keeping those together spares the older files.
-        merged = merged.repartitionByRange(*table.cluster_by, *table.columns)
+    if _is_kept_in_ranges(table):
+        merged = _in_ranges(table, merged)
     return Rewrite(affected, tx.replace(table, merged, keep=kept))
 
 
@@ -90,19 +90,39 @@ def replace_partitions(
     kept = []
     if tx.holds(table):
         located = tx.read(table).select(condition.alias("_hit"), "_metadata.file_path")
-        _, kept = _files_by_hit(located)
+        _, kept = _split_paths(tx.paths(table), located)
     return tx.replace(table, rows, keep=kept)
 
 
 def compact(tx: Transaction, table: Table) -> None:
     """Rewrite a table that many small loads have left in small files. Its rows stay the same."""
-    tx.replace(table, tx.read(table).hint("rebalance", *table.partition_by))
+    rows = tx.read(table)
+    if _is_kept_in_ranges(table):
+        tx.replace(table, _in_ranges(table, rows))
+    else:
+        tx.replace(table, rows.hint("rebalance", *table.partition_by))
 
 
-def _files_by_hit(rows: DataFrame) -> tuple[list[str], list[str]]:
-    """Split the rows' files into those with and without a `_hit`, collecting one row per file."""
+def _is_kept_in_ranges(table: Table) -> bool:
+    """Tell whether the table is clustered without having partitions to do it by."""
+    return bool(table.cluster_by) and not table.partition_by
+
+
+def _in_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    """Keep recent rows together, so that later updates spare the older files.
+
+    The hash lets a single large load or day be split over several ranges.
+    """
+    return rows.repartitionByRange(*table.cluster_by, F.xxhash64(*table.columns))
+
+
+def _split_paths(paths: Sequence[str], rows: DataFrame) -> tuple[list[str], list[str]]:
+    """Return the files in which a row has a `_hit`, and the paths that hold all other rows.
+
+    One row per file is collected. A folder that is still whole is named instead of its files.
+    """
     files = rows.groupBy("file_path").agg(F.bool_or("_hit").alias("hit")).collect()
-    return (
-        [unquote(file.file_path) for file in files if file.hit],
-        [unquote(file.file_path) for file in files if not file.hit],
-    )
+    hit = [unquote(file.file_path) for file in files if file.hit]
+    spared = (unquote(file.file_path) for file in files if not file.hit)
+    broken_up = {dirname(path) for path in (*paths, *hit)}
+    return hit, sorted({path if dirname(path) in broken_up else dirname(path) for path in spared})

@@ -7,6 +7,7 @@ newest release, so a job that stops early has changed nothing and can simply run
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from milepost.storage.declaration import Table
 from milepost.storage.files import Folder
 from milepost.storage.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 Release = dict[str, Any]
 
 _PROGRESS = "progress/"
@@ -163,6 +166,7 @@ class Transaction(Snapshot):
             rows = rows.hint("rebalance", *table.partition_by)
             rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
         path = f"{self.root}/{table.folder}/segment=s{uuid4().hex}"
+        log.info("Writing %s to %s", table.qualified_name, path)
         rows.write.partitionBy(*table.partition_by).parquet(path)
         return path
 
@@ -218,6 +222,7 @@ class Warehouse:
                 self._folder.create_text(_release_file(number + 1), json.dumps(newest | changes))
             except FileExistsError as error:
                 raise ConcurrentWrite(f"release {number + 1}") from error
+        log.info("Published release %d: %s", number + 1, ", ".join(sorted(changes)))
 
     def _release(self, number: int) -> Release:
         return json.loads(self._folder.read_text(_release_file(number))) if number else {}

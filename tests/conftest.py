@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # Tests are short, so quick starts matter more than peak speed.
             "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

@@ -10,8 +10,9 @@ from milepost.jobs.build import load_mapping
 from milepost.jobs.landing import land_feeds, land_files
 from milepost.operators.frames import literal_rows
 from milepost.sources.feeds import MEMBER_FEED, REDEMPTION_FEED
-from milepost.sources.inbox import Inbox
+from milepost.sources.inbox import Inbox, in_read_order
 from milepost.storage import tables
+from milepost.storage.scratch import cached
 from tests.support.plans import configured
 from tests.support.rows import HEADER, deliver, document_line, member_line, values
 
@@ -81,6 +82,19 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(
     assert landed(warehouse, "source_file_row_number", "member_id") == expected
 
 
+def test_line_numbers_survive_the_loss_of_cached_blocks(spark, inbox):
+    deliver(inbox / "large.txt", *range(1, 20_000))
+    source = Inbox(str(inbox))
+    lines = in_read_order(source.read(spark, values(source.list_files(spark), "path")))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}), cached(lines):
+        numbered = source.number_lines(lines)
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        # A fresh scan would now be split elsewhere, as it would be on a cluster that has shrunk.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "30k")
+        assert values(numbered, "line_number", "line") == [(n, str(n)) for n in range(1, 20_000)]
+
+
 def test_files_may_be_nested_compressed_and_oddly_named(warehouse, inbox):
     names = ["2025/a.txt", "a+b 50%20.txt", "x[1]{2}*.txt", "é.txt"]
     for name in [*names, "_still uploading.txt"]:

@@ -131,6 +131,17 @@ def test_upsert_rewrites_only_files_with_a_matching_key(spark, tmp_path, large_d
     assert stored(warehouse) == [("a", 1), ("b", 1), ("c", 2), ("d", 1)]
 
 
+def test_a_replaced_file_does_not_come_back_with_its_folder(spark, warehouse, large_data_plans):
+    with warehouse.transaction() as tx:
+        tx.append(ITEMS, items(spark, ("a", 1), ("b", 1)).repartitionByRange(2, "key"))
+        assert len(tx.read(ITEMS).inputFiles()) == 2
+    for row in [("a", 2), ("c", 1), ("d", 1)]:
+        upsert_latest(warehouse, row)
+    assert stored(warehouse) == [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
+    named_singly = [path for path in warehouse.snapshot().paths(ITEMS) if path.endswith(".parquet")]
+    assert len(named_singly) == 1
+
+
 def test_the_first_upsert_resolves_repeats_in_adopted_data(spark, warehouse, large_data_plans):
     outside = materialize(items(spark, ("a", 1), ("a", 2)))
     with warehouse.transaction() as tx:
