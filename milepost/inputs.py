@@ -52,7 +52,7 @@ class Inputs(Layers):
         """Open a fresh warehouse that starts out with some source tables, without copying them."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark))
         with warehouse.transaction() as tx:
-            for table in sources:
+            for table in filter(self.stored.holds, sources):
                 tx.adopt(table, self.stored.paths(table))
         return warehouse
 

@@ -5,15 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.sizing import (
-    broadcast_limit,
-    estimated_bytes,
-    fits_broadcast,
-    hot_key_rows,
-    shuffle_partitions,
-)
-
-# A key is hot from a quarter of an average partition, but there are never more hot keys than this.
+from milepost.sizing import fits_broadcast, fits_hash_join, hot_key_rows, shuffle_partitions
+
+# Partitions come out even if each gets several pieces. A key is hot if it is larger than a piece.
+_PIECES_PER_PARTITION = 4
+# Only so many of the largest keys are treated as hot; adaptive execution copes with lesser skew.
 _MAX_HOT_KEYS = 1000
 # With this many counters the sketch miscounts by less than 0.05% of all rows.
 _SKETCH_COUNTERS = 6000
@@ -43,7 +39,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     This reads the key columns once. The answer decides how work is spread, never what comes out.
     """
     spark, fingerprint = rows.sparkSession, F.xxhash64(*key)
-    most = min(4 * shuffle_partitions(spark), _MAX_HOT_KEYS)
+    most = min(_pieces(rows), _MAX_HOT_KEYS)
     least_rows = F.greatest(F.col("total") / most, F.lit(hot_key_rows(spark)))
     hot = frequent_values(rows, fingerprint, most).where(F.col("count") >= least_rows)
     fingerprints = [row.item for row in hot.collect()]
@@ -68,25 +64,22 @@ def lookup(
         drawn_from: The rows before a costly filter. Hot keys are then looked for in these, which
             takes reading only the key.
     """
-    spark, key = rows.sparkSession, _as_list(on)
-    size, limit = estimated_bytes(dimension), broadcast_limit(spark)
-    if size <= limit:
+    key = _as_list(on)
+    if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
 
-    partitions = shuffle_partitions(spark)
-    # If each task's share of the dimension fits in memory, the rows need not be sorted. No hint is
-    # given while Spark might still broadcast the few columns that the rest of the plan uses.
-    use_hash_join = size <= limit * partitions and not fits_broadcast(dimension.select(key))
-    is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, key)
-    if is_hot is not None:
-        # The input partition makes a salt that is the same on a retry, yet parts identical rows.
-        salts = F.when(is_hot, partitions).otherwise(1)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        key.append("_salt")
-    if use_hash_join:
+    # A hash join spares sorting the rows, but its hint would keep Spark from broadcasting the
+    # dimension after all if the rest of the plan turns out to use few of its columns.
+    if fits_hash_join(dimension) and not fits_broadcast(dimension.select(key)):
         dimension = dimension.hint("shuffle_hash")
-    return rows.join(dimension, key, how).drop("_salt")
+    is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, key)
+    if is_hot is None:
+        return rows.join(dimension, key, how)
+
+    salts = F.when(is_hot, _pieces(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(_scatter(rows, key), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def flag_matches(
@@ -103,5 +96,19 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows.select("*", key), keys.select(key), "_key", "semi").drop("_key")
 
 
+def _pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _scatter(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Hash a row to a number that, unlike a random one, is the same when a task is retried.
+
+    The first other column parts the rows within an input partition, and the partition's own
+    number parts identical rows. Hashing every column would keep Spark from pruning any.
+    """
+    others = [column for column in rows.columns if column not in key]
+    return F.hash(F.spark_partition_id(), *others[:1])
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

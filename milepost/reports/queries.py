@@ -96,9 +96,10 @@ def fact_date_country_slice(
     first: date = date(2024, 7, 1),
     last: date = date(2024, 9, 30),
 ) -> DataFrame:
-    """Store the whole fact, then read back one country and range of days."""
-    warehouse = Inputs(spark, folder, settings).build(tables.REDEMPTION_FACT)
-    return redemptions.country_slice(warehouse.read(tables.REDEMPTION_FACT), country, first, last)
+    """Store the whole fact unless it is stored, then read one country and range of days."""
+    inputs, fact = Inputs(spark, folder, settings), tables.REDEMPTION_FACT
+    source = inputs.stored if inputs.stored.holds(fact) else inputs.build(fact)
+    return redemptions.country_slice(source.read(fact), country, first, last)
 
 
 def pending_redemption_aging(

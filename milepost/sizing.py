@@ -18,14 +18,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(_size_of(plan), scanned)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """Return `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether the rows are small enough to be sent to every executor."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Tell whether each shuffle partition of evenly spread rows is within that threshold."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
 
 
 def is_small_table(stored: DataFrame) -> bool:
@@ -44,5 +45,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def _size_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -71,7 +71,7 @@ def merge(
 
     incoming = materialize(incoming)
     if incoming.isEmpty():
-        return Rewrite(stored.limit(0), stored.limit(0))
+        return Rewrite(tx.scan(table, []), tx.scan(table, []))
     probe = F.xxhash64(*match).alias("_probe")
     probes = measured(incoming.select(probe).distinct())
     located = stored.select(probe, "_metadata.file_path")

@@ -60,11 +60,10 @@ def keep_summary_current(
 
     def apply(tx: Transaction, flat: DataFrame) -> None:
         accepted = redemptions.accepted_versions(redemptions.assess_redemptions(flat), profiles)
-        versions = materialize(live.conform(marts.describe(accepted, settings.home_partner)))
+        versions = marts.describe(accepted, settings.home_partner)
         rewrite = upsert(tx, live, versions, redemptions.latest_version_first())
-        challenged = rewrite.before.join(versions.select("txn_id").distinct(), "txn_id", "semi")
-        moved = challenged.unionByName(versions)
-        refresh_summary_groups(tx, tables.LIVE_COUNTRY_SUMMARY, tx.read(live), moved)
+        rewritten = rewrite.before.unionByName(rewrite.after)
+        refresh_summary_groups(tx, tables.LIVE_COUNTRY_SUMMARY, tx.read(live), rewritten)
 
     source = watch_records(warehouse.spark, folder, tables.RAW_REDEMPTION_FEED, pace)
     return start_stream(warehouse, "keep_summary_current", source, apply, pace)

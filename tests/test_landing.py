@@ -1,5 +1,6 @@
 """Landing delivered files. The files are made up, and some are corrupted on purpose."""
 
+import bz2
 import gzip
 import os
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ from milepost.sources.feeds import MEMBER_FEED, REDEMPTION_FEED
 from milepost.sources.inbox import Inbox, in_read_order
 from milepost.storage import tables
 from milepost.storage.scratch import cached
-from tests.support.plans import configured
+from tests.support.plans import configured, largest_share
 from tests.support.rows import HEADER, deliver, document_line, member_line, values
 
 COUNTS = ("status", "rows_parsed", "rows_loaded", "errors_seen", "first_error_line")
@@ -82,6 +83,17 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(
     assert landed(warehouse, "source_file_row_number", "member_id") == expected
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_bzip2_file(spark, warehouse, inbox):
+    numbers = range(2, 20_000)
+    text = "\n".join([HEADER, *(member_line(str(number)) for number in numbers)])
+    (inbox / "large.txt.bz2").write_bytes(bz2.compress(text.encode(), compresslevel=1))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert largest_share(spark.read.text(str(inbox))) < 0.5
+        land(warehouse, inbox)
+    expected = [(number, str(number)) for number in numbers]
+    assert landed(warehouse, "source_file_row_number", "member_id") == expected
+
+
 def test_line_numbers_survive_the_loss_of_cached_blocks(spark, inbox):
     deliver(inbox / "large.txt", *range(1, 20_000))
     source = Inbox(str(inbox))

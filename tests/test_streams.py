@@ -64,6 +64,33 @@ def test_member_files_are_landed_and_logged_once(warehouse, tmp_path):
     assert warehouse.snapshot().release == caught_up.release
 
 
+def test_two_running_streams_share_the_log(warehouse, tmp_path):
+    feeds = {
+        files.land_members: (tmp_path / "members", [HEADER, member_line()]),
+        files.merge_redemption_documents: (tmp_path / "redemptions", [document_line()]),
+    }
+    running = []
+    for start, (folder, _) in feeds.items():
+        folder.mkdir()
+        running.append(start(warehouse, Inbox(str(folder)), Pace(interval="1 second")))
+    try:
+        for folder, lines in feeds.values():
+            deliver(folder / "_uploading", *lines)
+            (folder / "_uploading").rename(folder / "today")
+        # A stream's first answer may still be about a look that it took before the delivery.
+        for stream in running * 2:
+            stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    (first, first_rows), (second, second_rows) = values(
+        warehouse.read(tables.INGESTION_LOGS), "log_id", "rows_loaded"
+    )
+    assert first < second and first_rows == second_rows == 1
+    for table in (tables.RAW_MEMBER_FEED, tables.REDEMPTION_DOCUMENTS):
+        assert warehouse.read(table).count() == 1
+
+
 def test_deliveries_in_parts_cannot_be_streamed_with_a_limit(warehouse, tmp_path):
     with pytest.raises(ValueError, match="parts"):
         files.land_members(warehouse, Inbox(str(tmp_path), in_parts=True), ONE_BY_ONE)
