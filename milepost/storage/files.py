@@ -33,12 +33,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         unfinished = self._child(f"{name}.{uuid4().hex}.unfinished")
         stream = self._file_system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._file_system.rename(unfinished, self._child(name)):

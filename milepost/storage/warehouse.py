@@ -219,7 +219,8 @@ class Warehouse:
             if contested:
                 raise ConcurrentWrite(", ".join(contested))
             try:
-                self._folder.create_text(_release_file(number + 1), json.dumps(newest | changes))
+                release = json.dumps(newest | changes).encode()
+                self._folder.create(_release_file(number + 1), release)
             except FileExistsError as error:
                 raise ConcurrentWrite(f"release {number + 1}") from error
         log.info("Published release %d: %s", number + 1, ", ".join(sorted(changes)))
