@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import as_lists, bounds_of, expand, from_lists, mix, run_starts, utf8_bytes
@@ -50,7 +50,8 @@ class Training:
             on the sentence pairs taken from them.
         max_features: Bound on the model's size; the features most tied to toxic rows are kept.
         min_evidence: The least G statistic of that tie; 11 is significance at one in a thousand.
-        sparsity: The L1 penalty, against a loss that is summed over the documents.
+        sparsity: A weight's L1 penalty is this over its feature's G statistic, so well-founded
+            features are hardly shrunk. The loss is summed over the documents.
         pairing: The weight of a pair's squared change of logit; 0 turns the penalty off.
         identity_terms: Rows of single words that can stand in for one another.
     """
@@ -58,7 +59,7 @@ class Training:
     max_rows: int = 20_000
     max_features: int = 4096
     min_evidence: float = 11.0
-    sparsity: float = 0.5
+    sparsity: float = 20.0
     pairing: float = 2.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -84,7 +85,7 @@ def learn_toxicity(
     repeated texts count once. Without usable labels the model finds nothing toxic.
     """
     sample = _labelled_sample(docs, labels, training.max_rows)
-    features = _telling_features(sample, training)
+    features, evidence = _telling_features(sample, training)
     examples = with_computed(
         sample, F.col("text"), lambda texts: _as_columns(_describe(texts, features)), _FEATURES
     )
@@ -101,7 +102,7 @@ def learn_toxicity(
         _from_columns(examples, len(features)),
         examples["toxic"].to_numpy(),
         _from_columns(changes, len(features)),
-        training.sparsity,
+        training.sparsity / evidence,
         training.pairing,
     )
     return ToxicityModel(features, weights, bias)
@@ -144,40 +145,44 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return materialize(first_per_key(rows, ["doc_id"], ["text"]).select("text", "toxic").distinct())
 
 
-def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
-    """Pick the features whose presence speaks most clearly for toxicity."""
-    rows, toxic_rows = sample.agg(F.count("*"), F.sum("toxic")).first()
-    if not toxic_rows or toxic_rows == rows:
-        return np.zeros(0, np.int64)
+def _telling_features(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """Return the features that toxic rows use most clearly more, and the G statistic of each."""
+    share = sample.agg(F.avg("toxic")).first()[0]
+    if share in (None, 0, 1):
+        return np.zeros(0, np.int64), np.zeros(0)
 
-    def term(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
-
-    share, present, toxic = toxic_rows / rows, F.col("present"), F.col("toxic")
+    toxic, harmless = F.col("toxic"), F.col("harmless")
     evidence = sum(
-        term(marked, total * share) + term(total - marked, total * (1 - share))
-        for total, marked in ((present, toxic), (rows - present, toxic_rows - toxic))
+        F.when(uses > 0, 2 * uses * F.log(uses / (toxic + harmless) / expected)).otherwise(0)
+        for uses, expected in ((toxic, share), (harmless, 1 - share))
     )
     chosen = (
-        map_batches(sample, _count_features, "feature long, present int, toxic int")
+        map_batches(sample, _count_features, "feature long, toxic int, harmless int")
         .groupBy("feature")
-        .agg(F.sum("present").alias("present"), F.sum("toxic").alias("toxic"))
-        .where(toxic * (1 - share) > _MIN_LIFT * (present - toxic) * share)
-        .where(evidence >= training.min_evidence)
-        .orderBy(evidence.desc(), "feature")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(harmless).alias("harmless"))
+        .where(toxic * (1 - share) > _MIN_LIFT * harmless * share)
+        .select("feature", evidence.alias("evidence"))
+        .where(F.col("evidence") >= training.min_evidence)
+        .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_features)
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.sort(chosen.toArrow()["feature"].to_numpy())
+    return chosen["feature"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _count_features(batches):
+    """Count each feature once per distinct word of a text, so that repeating is no evidence."""
     for batch in text_batches(batches, 2 * MEGABYTE):
         words = folded_words(batch["text"])
+        uses = np.sort(words.owners << 32 | words.ids)
+        text, used = np.divmod(uses[run_starts(uses)], 1 << 32)
+        is_toxic = batch["toxic"].to_numpy()[text] == 1
+
         word, hashes = _word_features(words)
         features, feature = np.unique(hashes, return_inverse=True)
-        rows = _feature_rows(words, word, feature, len(features))
-        toxic = np.bincount(rows.column, batch["toxic"].to_numpy()[rows.row], len(features))
-        yield features, np.bincount(rows.column, minlength=len(features)), toxic.astype(np.int32)
+        by_word = (np.bincount(used, chosen) for chosen in (is_toxic, ~is_toxic))
+        yield features, *(np.bincount(feature, texts[word]).astype(np.int32) for texts in by_word)
 
 
 def _swap_changes(features: np.ndarray, training: Training, batches):
@@ -191,11 +196,17 @@ def _swap_changes(features: np.ndarray, training: Training, batches):
 
 
 def _describe(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """Return one row per text, with a column for each of the given features."""
+    """Return one row per text, with the damped number of its words that have each feature."""
     words = folded_words(texts)
     word, hashes = _word_features(words)
     feature = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    return _feature_rows(words, word[feature >= 0], feature[feature >= 0], len(features))
+    word, feature = word[feature >= 0], feature[feature >= 0]
+
+    features_of = np.bincount(word, minlength=len(words.vocabulary))
+    use, place = expand(features_of[words.ids])
+    cells = words.owners[use] << 32 | feature[bounds_of(features_of)[words.ids[use]] + place]
+    cells, counts = np.unique(cells, return_counts=True)
+    return SparseRows(*np.divmod(cells, 1 << 32), np.log2(1 + counts), len(texts), len(features))
 
 
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -210,18 +221,6 @@ def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(exists)[0], np.stack(hashes, axis=1).view(np.int64)[exists]
 
 
-def _feature_rows(words: Words, word: np.ndarray, feature: np.ndarray, width: int) -> SparseRows:
-    """Value each feature by the number of a text's distinct words that have it, damped."""
-    features_of = np.bincount(word, minlength=len(words.vocabulary))
-    matters = features_of[words.ids] > 0
-    uses = np.sort(words.owners[matters] << 32 | words.ids[matters])
-    text, used = np.divmod(uses[run_starts(uses)], 1 << 32)
-    use, place = expand(features_of[used])
-    cells = text[use] << 32 | feature[bounds_of(features_of)[used[use]] + place]
-    cells, counts = np.unique(cells, return_counts=True)
-    return SparseRows(*np.divmod(cells, 1 << 32), np.log2(1 + counts), len(words.counts), width)
-
-
 def _as_columns(rows: SparseRows) -> list[pa.Array]:
     bounds = np.searchsorted(rows.row, np.arange(rows.height + 1))
     return [as_lists(rows.column, bounds), as_lists(rows.value.astype(np.float32), bounds)]
