@@ -31,7 +31,7 @@ def dart_signatures(
     Only the darts early enough to fill every coordinate are thrown, about `length * log(length)`
     of them. A set left with a gap throws again up to twice the rank. Empty sets get infinity.
     """
-    signatures = np.full((sets, length), np.inf)
+    signatures, elements = np.full((sets, length), np.inf), mix(elements)
     totals = np.bincount(owners, weights, sets)
     limits = length * (math.log(length) + 2) / np.where(totals > 0, totals, 1)
     while len(owners):
