@@ -33,6 +33,7 @@ UNDETERMINED = "und"
 # Prototypes are broadcast, so their number is bounded.
 MAX_LANGUAGES = 1000
 _GAP, _TEXT_END = ord(" "), 0
+_FEW_WORDS_BYTES = 48
 _BATCH_ROWS = 512
 _LETTERS_AT_ONCE = 1 << 21
 _GRAMS_AT_ONCE = 1024
@@ -52,7 +53,7 @@ class Profiler:
     def bundle(self, texts: pa.Array, groups: np.ndarray, group_count: int) -> np.ndarray:
         """Add up the n-gram vectors of each group's texts. Texts without a letter add nothing."""
         alphabet, symbols = _symbols(texts)
-        letters = np.stack([self._letter_bits(code) for code in alphabet])
+        letters = np.stack([self.letter_bits(code) for code in alphabet])
         bundles = np.zeros((group_count, self.dimensions))
         texts_before = 0
         for start in range(0, len(symbols), _LETTERS_AT_ONCE):
@@ -69,7 +70,8 @@ class Profiler:
             texts_before += len(ends)
         return bundles
 
-    def _letter_bits(self, code: int) -> np.ndarray:
+    def letter_bits(self, code: int) -> np.ndarray:
+        """Return the random vector of a code point, with a set bit for each minus one."""
         random = hashlib.shake_128(b"letter %d" % code).digest(self.dimensions // 8)
         return np.frombuffer(random, np.uint8)
 
@@ -170,14 +172,19 @@ def keep_known_languages(
 ) -> DataFrame:
     """Keep, unchanged, the rows identified as one of the languages; by default any learned one.
 
-    By default a text is rejected if it is no nearer to a prototype than chance would bring it.
+    A text is also rejected below `min_score`, by default if it is no nearer to a prototype than
+    chance would bring it. That spares texts of a few words, which score low in any language. If
+    no language was learned or asked for, only the texts without a letter are rejected.
     """
+    if not profiles.languages and languages is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     language, score = unused_name(docs, "lang_pred"), unused_name(docs, "score")
     wanted = sorted(set(profiles.languages if languages is None else languages) - {UNDETERMINED})
     least = profiles.chance_score if min_score is None else min_score
+    is_credible = (F.col(score) >= least) | (F.octet_length("text") < _FEW_WORDS_BYTES)
     return (
         _identified(docs, profiles, language, score)
-        .where(F.col(language).isin(wanted) & (F.col(score) >= least))
+        .where(F.col(language).isin(wanted) & is_credible)
         .drop(language, score)
     )
 
