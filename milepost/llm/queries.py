@@ -26,6 +26,42 @@ SHARDS = 16
 CONTEXT_TOKENS = 2048
 QUERY_EVERY = 50
 
+# What `benchmark_contamination` returns, stated for DuckDB as a join on every window.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id::VARCHAR AS item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)
+), windows AS (
+    SELECT item_id, size, place, array_to_string(words[place : place + size - 1], ' ') AS phrase
+    FROM (
+        SELECT *, unnest(generate_series(1, len(words) - size + 1)) AS place
+        FROM (SELECT *, least(len(words), 13) AS size FROM texts WHERE doc_id IS NULL AND size > 0)
+    )
+), phrases AS (
+    SELECT doc_id, unnest([
+        {'start': start, 'phrase': array_to_string(words[start : start + size - 1], ' ')}
+        FOR start IN generate_series(1, len(words) - size + 1)], recursive := true)
+    FROM texts, (SELECT DISTINCT size FROM windows) WHERE doc_id IS NOT NULL
+), occurrences AS (
+    SELECT doc_id, item_id, size, start, start - place AS shift,
+        start - dense_rank() OVER (PARTITION BY doc_id, item_id, start - place ORDER BY start) AS run
+    FROM phrases JOIN windows USING (phrase)
+), matches AS (
+    SELECT doc_id, item_id, range(min(start), max(start + size)) AS covered
+    FROM occurrences GROUP BY doc_id, item_id, shift, run
+), found AS (
+    SELECT doc_id, list_unique(flatten(list(covered)))::BIGINT AS hit,
+        list_sort(list_distinct(list(item_id))) AS items, max(len(covered)) AS longest
+    FROM matches GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated, coalesce(longest, 0) AS longest_match
+FROM texts LEFT JOIN found USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the least id of its class of exact and near copies."""
