@@ -6,7 +6,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm import chat_markup
@@ -53,13 +53,9 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "content")))
     messages = F.transform(in_order, lambda turn: turn.dropFields("unnumbered", "turn"))
     parts = _with_parts(rows, part_turns).groupBy("conv_id", "part").agg(messages.alias("messages"))
-    trained = F.filter("turns", lambda turn: turn["role"].isin(list(loss_roles)))
-    loss_spans = F.transform(
-        trained,
-        lambda turn: F.struct(turn["content_start"].alias("start"), turn["content_stop"].alias("stop")),
-    )
     rendered = map_batches(parts, lambda batches: _columns(_render(template, batches)), _RENDERINGS)
-    return rendered.withColumn("loss_spans", loss_spans)
+    trained = F.filter("turns", lambda turn: turn["role"].isin(list(loss_roles)))
+    return rendered.withColumn("loss_spans", F.transform(trained, _content_span))
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
@@ -91,6 +87,10 @@ def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     return lookup(rows, long, "key", "anti").withColumn("part", F.lit(0)).unionByName(cut)
 
 
+def _content_span(turn: Column) -> Column:
+    return F.struct(turn["content_start"].alias("start"), turn["content_stop"].alias("stop"))
+
+
 def _render(template: Template, batches) -> Iterator[tuple]:
     for row in _rows(batches):
         renderings = list(locate_turns(template, row["messages"]))

@@ -23,7 +23,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def held_out_from_languages() -> Column:
-    """Mark the fifth of the documents that language profiles are measured on; null for a null id."""
+    """Mark the fifth of the documents that language profiles are measured on; null without id."""
     return _fold(5) == 0
 
 

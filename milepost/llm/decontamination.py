@@ -131,7 +131,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
     blocks = size // block_bytes + 1
     for block in range(blocks):
         chosen = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        ids, texts = (column.combine_chunks() for column in items.where(chosen).distinct().toArrow())
+        table = items.where(chosen).distinct().toArrow()
+        ids, texts = (column.combine_chunks() for column in table.columns)
         yield benchmark.sparkSession.sparkContext.broadcast((ids, ascii_folded_words(texts)))
 
 
@@ -165,7 +166,8 @@ class _Shard:
         self.words = words = ascii_folded_words(texts)
         self.bounds = bounds_of(words.counts + 1)
         closers = len(words.vocabulary) + np.arange(len(texts))
-        self.suffixes = SuffixArray(np.insert(words.ids.astype(np.int64), words.bounds[1:], closers))
+        text = np.insert(words.ids.astype(np.int64), words.bounds[1:], closers)
+        self.suffixes = SuffixArray(text)
 
     def search(self, items: Words):
         """Descend with the suffix that starts at each of the items' words."""

@@ -65,7 +65,8 @@ class Profiler:
                 is_whole &= part[place : place + count] != _TEXT_END
             ends = np.flatnonzero(part[:count] == _TEXT_END)
             sizes = np.diff(ends, prepend=0, append=count)
-            owners = np.repeat(groups.take(texts_before + np.arange(len(sizes)), mode="clip"), sizes)
+            in_part = texts_before + np.arange(len(sizes))
+            owners = np.repeat(groups.take(in_part, mode="clip"), sizes)
             self._add_grams(bundles, letters, (grams * group_count + owners)[is_whole])
             texts_before += len(ends)
         return bundles
@@ -132,8 +133,9 @@ def learn_languages(labelled: DataFrame, profiler: Profiler = Profiler()) -> Lan
         totals = defaultdict(float)
         for batch in text_batches(batches, 2 * MEGABYTE, 4 * _BATCH_ROWS):
             coded = batch["lang"].dictionary_encode()
-            bundles = profiler.bundle(batch["text"], coded.indices.to_numpy(), len(coded.dictionary))
-            for language, bundle in zip(coded.dictionary.to_pylist(), bundles):
+            languages, numbers = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            bundles = profiler.bundle(batch["text"], numbers, len(languages))
+            for language, bundle in zip(languages, bundles):
                 if bundle.any():
                     totals[language] += bundle
             _check_count(len(totals))
@@ -189,7 +191,9 @@ def keep_known_languages(
     )
 
 
-def _identified(docs: DataFrame, profiles: LanguageProfiles, language: str, score: str) -> DataFrame:
+def _identified(
+    docs: DataFrame, profiles: LanguageProfiles, language: str, score: str
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     schema = f"{language} string, {score} double"
     return with_computed(

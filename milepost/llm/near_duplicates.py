@@ -104,7 +104,8 @@ def _classed_texts(docs: DataFrame, sketches: DataFrame, similarity: Similarity)
     )
     members = _bucket_members(texts)
     sets = _shingle_sets(docs, texts.join(members, "node", "semi"), similarity)
-    linked = materialize(_link(members, sets, similarity.threshold).join(texts.drop("buckets"), "node"))
+    roots = _link(members, sets, similarity.threshold)
+    linked = materialize(roots.join(texts.drop("buckets"), "node"))
 
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "digest")
     leaders = materialize(linked.groupBy("root").agg(F.min(precedence).alias("leader")))

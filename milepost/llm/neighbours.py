@@ -26,6 +26,7 @@ from milepost.sizing import shuffle_partitions
 from milepost.storage.scratch import materialize
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
+_FOUND = ["query_id", "vec_id", "score"]
 _ROWS_AT_ONCE = 1024
 
 
@@ -59,11 +60,13 @@ class _Layout:
     cell_counts: np.ndarray
 
 
-def nearest_neighbours(queries: DataFrame, corpus: DataFrame, search: Search = Search()) -> DataFrame:
-    """Return `query_id`, `rank` (from 1), `vec_id` and `score` for rows of `vec_id` and `embedding`.
+def nearest_neighbours(
+    queries: DataFrame, corpus: DataFrame, search: Search = Search()
+) -> DataFrame:
+    """Search rows of `vec_id` and `embedding`; returns `query_id`, `rank`, `vec_id` and `score`.
 
-    The score is the cosine of the given vectors in double precision, and ties go to the smaller
-    id. A query gets `k` rows, or all candidates if there are fewer, but never its own id.
+    The score is the cosine of the given vectors in double precision. Ranks count from 1, and ties
+    go to the smaller id. A query gets `k` rows, or all candidates if fewer, but never its own id.
 
     Rows take no part if their id is null, or their vector is null or zero, holds a null or
     non-finite component, or has another length than most of the corpus. Rows that share an id
@@ -76,7 +79,8 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, search: Search = S
     if commonest is None:
         return literal_rows(spark, [], _RESULT)
     length, rows = commonest
-    corpus, queries = (side.where(F.size("embedding") == length) for side in (corpus, _usable(queries)))
+    has_length = F.size("embedding") == length
+    corpus, queries = corpus.where(has_length), _usable(queries).where(has_length)
 
     sample = corpus.orderBy(F.xxhash64("vec_id")).limit(max(2, search.sample_bytes // (8 * length)))
     lists = VectorLists.fit(_matrix(sample.toArrow()), rows, search.k, search.recall)
@@ -87,7 +91,8 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, search: Search = S
     located = "cell long, vec_id long, embedding array<double>"
     indexed = map_batches(corpus, partial(_place, layout), located)
     routed = map_batches(queries, partial(_route, layout, search.k), f"{located}, lists array<int>")
-    blocks = materialize(routed.groupBy("cell").agg(F.ceil(F.count("*") / most_rows).alias("blocks")))
+    block_count = F.ceil(F.count("*") / most_rows).alias("blocks")
+    blocks = materialize(routed.groupBy("cell").agg(block_count))
     each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one_block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     indexed = lookup(indexed, blocks, "cell").withColumn("block", each_block).drop("blocks")
@@ -146,7 +151,8 @@ def _place(shared: Broadcast, batches):
     layout = shared.value
     for some in _slices(batches):
         own = layout.lists.nearest(_matrix(some))
-        share = mix(some["vec_id"].to_numpy().view(np.uint64)).view(np.int64) % layout.cell_counts[own]
+        scattered = mix(some["vec_id"].to_numpy().view(np.uint64)).view(np.int64)
+        share = scattered % layout.cell_counts[own]
         yield layout.first_cells[own] + share, some["vec_id"], some["embedding"]
 
 
@@ -169,7 +175,7 @@ def _route(shared: Broadcast, k: int, batches):
 def _scan_cell(lists: VectorLists, search: Search, asking: pa.Table, held: pa.Table) -> pa.Table:
     if not len(asking) or not len(held):
         no_ids = np.zeros(0, np.int64)
-        return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.zeros(0)})
+        return pa.table([no_ids, no_ids, np.zeros(0)], _FOUND)
     asking, held = asking.sort_by("vec_id"), held.sort_by("vec_id")
     queries, candidates = (
         Vectors.rotated(side["vec_id"].to_numpy(), _matrix(side), lists.rotation)
@@ -186,12 +192,13 @@ def _scan_cell(lists: VectorLists, search: Search, asking: pa.Table, held: pa.Ta
             best.scan(asker[turn & (probed == number)], np.flatnonzero(list_of == number))
     filled = np.isfinite(best.scores)
     query_ids = queries.ids[np.nonzero(filled)[0]]
-    return pa.table({"query_id": query_ids, "vec_id": best.ids[filled], "score": best.scores[filled]})
+    return pa.table([query_ids, best.ids[filled], best.scores[filled]], _FOUND)
 
 
 def _slices(batches):
     for batch in batches:
-        yield from (batch.slice(first, _ROWS_AT_ONCE) for first in range(0, len(batch), _ROWS_AT_ONCE))
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            yield batch.slice(first, _ROWS_AT_ONCE)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -49,7 +49,7 @@ class PieceModel:
             raise ValueError("The model must mark word starts and have no piece that spans words.")
 
     def marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Normalise the texts and cut them before each run of markers; also returns their bounds."""
+        """Normalise the texts and cut them before each run of markers; also gives their bounds."""
         normalised = pa.array(map(self.processor.normalize, texts.to_pylist()), pa.string())
         data, bounds = utf8_bytes(pc.replace_substring(normalised, _MARKER, " "))
         is_cut = np.append(data == ord(" "), False)
@@ -61,7 +61,8 @@ class PieceModel:
     def segment(self, words: list[str]) -> pa.Array:
         """Segment words whose markers are spaces. The library puts the first marker back itself."""
         lone_marker = [self.processor.piece_to_id(_MARKER)]
-        encoded = self.processor.encode([word[1:] for word in words], num_threads=1) if words else []
+        unmarked = [word[1:] for word in words]
+        encoded = self.processor.encode(unmarked, num_threads=1) if words else []
         return as_int_lists([ids or lone_marker for ids in encoded])
 
     def framed(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +98,7 @@ def with_pieces(
     model = _broadcast_model(docs, model_file)
     if framed and min(_load(model.value).frame) < 0:
         raise ValueError("The model has no begin or end id.")
-    repeated = (column.combine_chunks() for column in _repeated_words(docs, model, table_bytes))
+    repeated = _repeated_words(docs, model, table_bytes)
     table = docs.sparkSession.sparkContext.broadcast(
         ChunkTable(partial(_segment, model.value), *repeated)
     )
@@ -128,14 +129,15 @@ def with_decoded(rows: DataFrame, model_file: str) -> DataFrame:
     return rows.withColumn("decoded", decode("ids"))
 
 
-def _repeated_words(docs: DataFrame, model: Broadcast, table_bytes: int) -> pa.Table:
-    """Segment the words that occur more than once, or as many of the commonest as fit."""
+def _repeated_words(docs: DataFrame, model: Broadcast, table_bytes: int) -> list[pa.Array]:
+    """Return the words that occur more than once, or the commonest that fit, and their ids."""
     counts = map_batches(
         docs.select(whole_text().alias("text")),
         lambda batches: _count_words(_load(model.value), batches),
         "word binary, uses long",
     )
-    repeated = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+    repeated = materialize(totals.where("uses > 1"))
 
     # A word takes its bytes, at most one id for each of them, and two offsets.
     most_bytes, tier = 5 * F.octet_length("word") + 8, F.floor(4 * F.log2("uses"))
@@ -147,7 +149,8 @@ def _repeated_words(docs: DataFrame, model: Broadcast, table_bytes: int) -> pa.T
         return [_segment(model.value, words.cast(pa.string()).to_pylist())]
 
     segmented = with_computed(chosen, F.col("word"), segment, "ids array<int>")
-    return segmented.toArrow().sort_by([("uses", "descending")]).select(["word", "ids"])
+    commonest_first = segmented.toArrow().sort_by([("uses", "descending")])
+    return [commonest_first[name].combine_chunks() for name in ("word", "ids")]
 
 
 def _count_words(pieces: PieceModel, batches):

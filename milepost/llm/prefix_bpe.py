@@ -35,11 +35,11 @@ _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
 
 class PieceCounter:
-    """Counts the tokens in the prefixes of pieces, the stretches of text that merges stay within."""
+    """Counts the tokens in the prefixes of pieces, the stretches that merges stay within."""
 
     def __init__(self, model: dict):
         vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
         self._origins: dict[int, tuple[int, int, int]] = {}
         reachable = {token for token in vocabulary if len(token.removesuffix(word_end)) == 1}
@@ -159,7 +159,7 @@ class PrefixCounter:
         return as_lists(np.concatenate(parts), bounds_of([len(word) for word in words]))
 
     def _ordinary_steps(self, text: str) -> np.ndarray:
-        """Lower-case and split space-ended words with the library, and lay out the pieces' steps."""
+        """Lower-case and split space-ended words with the library, and lay out their steps."""
         lower = Lowercase().normalize_str
         pieces, starts, size = [], [], 0
         for line in map(lower, re.findall(f"(?:[^ ]* ){{1,{_WORDS_PER_CALL}}}", text)):
@@ -167,7 +167,8 @@ class PrefixCounter:
             pieces += [line[start:stop] for start, stop in places]
             starts += [size + start for start, _ in places]
             size += len(line)
-        values, bounds = self._pieces.join(pa.array(pieces, pa.binary()), np.arange(len(pieces) + 1))
+        each_alone = np.arange(len(pieces) + 1)
+        values, bounds = self._pieces.join(pa.array(pieces, pa.binary()), each_alone)
         piece, place = expand(np.diff(bounds))
         steps = np.zeros(size, np.int16)
         steps[np.array(starts, np.int64)[piece] + place] = values

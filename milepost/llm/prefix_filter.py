@@ -50,8 +50,9 @@ def cross_class_candidates(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """List the units by which a set can first meet a similar one, with how many remain from each."""
-    units = sets.select("node", "root", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    """List the units by which a set can first meet a similar one, and how many remain from each."""
+    size, unit = F.size("units").alias("size"), F.explode("units").alias("unit")
+    units = sets.select("*", size).select("node", "root", "size", unit)
     shared = materialize(
         units.groupBy("unit")
         .agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("is_shared"))
@@ -66,7 +67,7 @@ def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
     return (
         rarest_first.select("*", F.size("units").alias("shared"))
         .select("node", "root", "size", "shared", F.posexplode("units").alias("place", "unit"))
-        .select("unit", "node", "root", "size", (F.col("shared") - F.col("place")).alias("remaining"))
+        .selectExpr("unit", "node", "root", "size", "shared - place AS remaining")
         .where(F.col("remaining") >= F.col("size") * threshold - ROUNDING_SLACK)
     )
 

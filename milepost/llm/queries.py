@@ -46,7 +46,7 @@ WITH texts AS (
     FROM texts, (SELECT DISTINCT size FROM windows) WHERE doc_id IS NOT NULL
 ), occurrences AS (
     SELECT doc_id, item_id, size, start, start - place AS shift,
-        start - dense_rank() OVER (PARTITION BY doc_id, item_id, start - place ORDER BY start) AS run
+        start - dense_rank() OVER (PARTITION BY doc_id, item_id, shift ORDER BY start) AS run
     FROM phrases JOIN windows USING (phrase)
 ), matches AS (
     SELECT doc_id, item_id, range(min(start), max(start + size)) AS covered
@@ -83,7 +83,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def packed_token_files(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """Write the corpus as token files in the shared folder, and check-sum what they give back."""
     files, docs = scratch_path(spark), read_table(spark, folder, "documents")
     write_token_files(docs, files, tokenizer_file(WORD_TOKENIZER, tokenizers), END_ID)

@@ -26,7 +26,8 @@ class Shingles:
         # Zeros between the texts pad the short ones and keep shingles from spanning two.
         starts = bounds_of(words.counts + size)
         padded = np.zeros(starts[-1], np.uint64)
-        padded[np.arange(len(words.ids)) + words.owners * size] = words.vocabulary_hashes()[words.ids]
+        positions = np.arange(len(words.ids)) + words.owners * size
+        padded[positions] = words.vocabulary_hashes()[words.ids]
 
         counts = np.maximum(words.counts - size + 1, words.counts > 0)
         owners, places = expand(counts)

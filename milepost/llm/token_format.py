@@ -59,7 +59,8 @@ class TokenFile:
 
     def to_bytes(self) -> bytes:
         sections = [
-            [self.block_size, len(self.block_offsets) - 1, len(self.doc_ids), self.doc_ids.null_count],
+            [self.block_size, len(self.block_offsets) - 1],
+            [len(self.doc_ids), self.doc_ids.null_count],
             self.doc_ids.fill_null(0).to_numpy(),
             self.doc_offsets,
             self.block_offsets,

@@ -188,7 +188,8 @@ def _count_features(batches):
 def _swap_changes(features: np.ndarray, training: Training, batches):
     """Yield, per counterfactual pair, a hash to order it by and the change of its features."""
     for batch in text_batches(batches, MEGABYTE):
-        pairs = list(counterfactual_pairs("\n".join(batch["text"].to_pylist()), training.identity_terms))
+        sentences = "\n".join(batch["text"].to_pylist())
+        pairs = list(counterfactual_pairs(sentences, training.identity_terms))
         if pairs:
             before, after = (_describe(pa.array(side), features) for side in zip(*pairs))
             order = [xxhash.xxh3_64_intdigest(sentence.encode()) >> 1 for sentence, _ in pairs]

@@ -48,9 +48,9 @@ def locate_turns(template: Template, messages: Sequence[Message]) -> Iterator[Re
             turns = []
         elif turns:
             turns[-1] = turns[-1]._replace(stop=start)
-        content_start, content_stop = _content_place(text, probes)
-        start = min(start, content_start)
-        turns.append(TurnSpan(position, message["role"], start, len(text), content_start, content_stop))
+        content = _content_place(text, probes)
+        start = min(start, *content)
+        turns.append(TurnSpan(position, message["role"], start, len(text), *content))
         previous = text
     yield Rendering(previous, turns)
 

@@ -30,13 +30,16 @@ class VectorLists:
         count = max(1, min(math.isqrt(rows), len(training) // _MIN_SAMPLE_PER_LIST))
         centroids = _spherical_means(training, count, random)
         rotation = np.linalg.qr(random.standard_normal((units.shape[1],) * 2))[0]
-        return cls(centroids, rotation.astype(np.float32), _probes_needed(centroids, trial, k, recall))
+        probes = _probes_needed(centroids, trial, k, recall)
+        return cls(centroids, rotation.astype(np.float32), probes)
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         return self._nearness(vectors).argmax(axis=1)
 
-    def probed(self, vectors: np.ndarray, sizes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return (query, list) pairs, nearest first, with more lists where they hold too few rows."""
+    def probed(
+        self, vectors: np.ndarray, sizes: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return (query, list) pairs, nearest first, with more lists if they hold too few rows."""
         ranked = np.argsort(np.where(sizes > 0, -self._nearness(vectors), np.inf), kind="stable")
         rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
         wanted = ((np.arange(len(sizes)) < self.probes) | (rows_before <= k)) & (sizes[ranked] > 0)

@@ -51,7 +51,9 @@ def folded_words(texts: pa.Array) -> Words:
     return ascii_folded_words(pc.utf8_lower(spaced))
 
 
-def byte_runs(data: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def byte_runs(
+    data: np.ndarray, bounds: np.ndarray, kept: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
     """Return the unbroken runs of kept bytes in each text, and each text's bounds among them."""
     joined = np.zeros(len(data) + 1, dtype=bool)
     joined[1:-1] = kept[1:] & kept[:-1]

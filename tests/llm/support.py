@@ -25,7 +25,9 @@ _FRAGMENTS = [
     *("  ", "the", "ing", "tion", "ha", "'re", "'LL", "<|endoftext|>", "<|startoftext|>", "<s>"),
 ]
 # Texts dense in what tokenizers treat specially, and arbitrary ones.
-TRICKY_TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20)
+TRICKY_TEXTS = st.one_of(
+    st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join), st.text(max_size=20)
+)
 # The names of the operators' results and working columns, some in another case.
 CLASHING = (
     "Score predicted lang_pred digest place overlap further computed computed_ spans n_hit ids "

@@ -22,7 +22,8 @@ from tests.support.rows import values
 
 def shingle_counts(text):
     words = re.findall(r"[^\W_]+", text.lower())
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
+    starts = range(max(len(words) - 4, bool(words)))
+    return Counter(tuple(words[start : start + 5]) for start in starts)
 
 
 def classes_of(nodes, links):
@@ -54,7 +55,8 @@ def edited(text, seed, changes):
 
 
 def signatures(sets, length):
-    owners, elements, weights = zip(*((n, *item) for n, one in enumerate(sets) for item in one.items()))
+    entries = ((owner, *item) for owner, one in enumerate(sets) for item in one.items())
+    owners, elements, weights = zip(*entries)
     columns = np.array(owners), np.array(elements, np.uint64), np.array(weights)
     return dart_signatures(*columns, len(sets), length)
 

@@ -106,7 +106,8 @@ def test_shards_are_even_to_within_a_document(run, docs):
 
 
 def test_neighbours_reach_the_recall(spark, folder):
-    vectors = np.stack(pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id").embedding)
+    embeddings = pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id")
+    vectors = np.stack(embeddings.embedding)
     expected = brute_force(vectors.astype(float), range(0, len(vectors), 50))
     found = queries.embedding_neighbours(spark, str(folder)).collect()
     assert len(found) == len(expected)

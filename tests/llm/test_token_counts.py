@@ -44,7 +44,8 @@ def check_prefixes(tokenizer, count):
     def check(texts):
         composed = counter.composed(pa.array(texts))
         counts, bounds = counter.tables(composed)
-        for given_text, text, table in zip(texts, composed.to_pylist(), np.split(counts, bounds[1:])):
+        tables = np.split(counts, bounds[1:-1])
+        for given_text, text, table in zip(texts, composed.to_pylist(), tables, strict=True):
             assert table.tolist() == [count(text[:length]) for length in range(len(text) + 1)]
             assert table[-1] == count(given_text)
 
@@ -58,7 +59,8 @@ def test_every_prefix_has_the_count_of_the_library(check_prefixes, texts):
 
 
 def test_runs_and_glued_tokens_are_counted_exactly(check_prefixes, tokenizer):
-    tokens = sorted(token.removesuffix("</w>") for token in Tokenizer.from_file(tokenizer).get_vocab())
+    vocabulary = Tokenizer.from_file(tokenizer).get_vocab()
+    tokens = sorted(token.removesuffix("</w>") for token in vocabulary)
     draw = random.Random(0)
     glued = ["".join(draw.choices(tokens, k=3)) for _ in range(1500)]
     check_prefixes([*glued, *(unit * 70 for unit in ("a", "o", "!", ".", "_", "ha", "😂", "é"))])

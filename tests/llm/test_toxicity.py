@@ -63,7 +63,8 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
 @pytest.mark.parametrize("marks", [[], [(0, 0)]], ids=["no labels", "no toxic label"])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, ["you moron"])
-    assert values(with_toxicity(docs, learn_toxicity(docs, labels(spark, marks))), "predicted") == [0]
+    model = learn_toxicity(docs, labels(spark, marks))
+    assert values(with_toxicity(docs, model), "predicted") == [0]
 
 
 def test_an_empty_table_stays_empty(spark):
