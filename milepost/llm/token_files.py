@@ -1,11 +1,13 @@
 """Writing a corpus as packed token files in the order of its ids, and reading them back.
 
-A folder holds the files, whose names sort in document order, and a Parquet manifest. Tasks give a
-file its name only once it is whole, and a retried task writes the same bytes. Spark commits the
-manifest last, so readers never see a part of a corpus or a file that a lost task left behind.
+A folder holds one file per shuffle partition, with names that sort in document order, and a Parquet
+manifest of their segments. A task gives its file the final name only once it is whole, and a retry
+writes the same bytes. Spark commits the manifest last, so readers never see a part of a corpus or
+a file that a lost task left behind.
 """
 
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 from urllib.parse import quote
 from uuid import uuid4
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import as_binaries, as_lists
 from milepost.llm.tasks import MEGABYTE, map_batches, text_batches, whole_text
-from milepost.llm.token_format import TokenFile
+from milepost.llm.token_format import TokenSegment
 from milepost.llm.word_bpe import text_encoder
 from milepost.sizing import shuffle_partitions
 from milepost.storage.files import Folder
 
 _MANIFEST = "manifest.parquet"
-_MANIFEST_SCHEMA = "name string, part int, start_in_part long, n_documents long, n_tokens long"
+_MANIFEST_SCHEMA = (
+    "name string, offset long, size long, start_in_file long, n_documents long, n_tokens long"
+)
 
 
 def write_token_files(
@@ -33,7 +37,7 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int,
-    file_text_bytes: int = 4 * MEGABYTE,
+    segment_bytes: int = 4 * MEGABYTE,
 ) -> None:
     """Encode each whole `text`, append `end_id`, and write all ids by ascending `doc_id`.
 
@@ -43,7 +47,7 @@ def write_token_files(
     executors can reach through PyArrow. The tokenizer file is read where the job is submitted.
 
     Args:
-        file_text_bytes: The most text that goes into one file, unless one document has more.
+        segment_bytes: The most text that goes into one segment, unless one document has more.
             A task needs about thirty times as much memory.
     """
     spark = docs.sparkSession
@@ -57,7 +61,7 @@ def write_token_files(
         .repartitionByRange(shuffle_partitions(spark), "doc_id", "fingerprint")
         .sortWithinPartitions("doc_id", "fingerprint")
     )
-    write = partial(_write_partition, target.path, tokenizer, end_id, file_text_bytes)
+    write = partial(_write_partition, target.path, tokenizer, end_id, segment_bytes)
     parts = ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
     map_batches(parts, write, _MANIFEST_SCHEMA).write.parquet(f"{target.path}/{_MANIFEST}")
 
@@ -69,54 +73,53 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
         packed: Give `ids` as little-endian 32-bit integers in one binary value, not as an array.
     """
     source = Folder(spark, folder).path
-    files = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{source}/{_MANIFEST}")
-    # This window has one row per task of the writer.
-    up_to_here = F.sum("size").over(Window.orderBy("part"))
-    part_starts = (
-        files.groupBy("part")
-        .agg(F.sum("n_tokens").alias("size"))
-        .select("part", (up_to_here - F.col("size")).alias("part_start"))
+    segments = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{source}/{_MANIFEST}")
+    # This window has one row per file, that is per task of the writer.
+    up_to_here = F.sum("in_file").over(Window.orderBy("name"))
+    files = (
+        segments.groupBy("name")
+        .agg(F.sum("n_tokens").alias("in_file"))
+        .select("name", (up_to_here - F.col("in_file")).alias("file_start"))
     )
     placed = (
-        files.join(part_starts, "part")
-        .select("name", (F.col("part_start") + F.col("start_in_part")).alias("start"))
-        .repartition(shuffle_partitions(spark), "name")
+        segments.join(files, "name")
+        .selectExpr("name", "offset", "size", "file_start + start_in_file AS start")
+        .repartition(shuffle_partitions(spark), "name", "offset")
     )
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<long>'}"
     return map_batches(placed, partial(_read_partition, source, packed), schema)
 
 
 def _write_partition(folder: str, tokenizer: Broadcast, end_id: int, text_bytes: int, batches):
-    file_system, root = _open(folder)
-    file_system.create_dir(root)
-    written = 0
-    for number, batch in enumerate(text_batches(batches, text_bytes)):
-        ids, bounds = text_encoder(tokenizer.value).encode(batch["text"])
-        ids = np.insert(ids.astype(np.uint64), bounds[1:], end_id)
-        content = TokenFile.pack(batch["doc_id"], ids, bounds + np.arange(len(bounds))).to_bytes()
-
-        part = batch["part"][0].as_py()
-        name = f"tokens-{part:06d}-{number:06d}.s8b"
+    """Write one file segment by segment, and yield each segment's row of the manifest."""
+    batches = text_batches(batches, text_bytes)
+    for part, segments in groupby(batches, lambda batch: batch["part"][0].as_py()):
+        file_system, root = _open(folder)
+        file_system.create_dir(root)
+        name, start = f"tokens-{part:06d}.s8b", 0
         unfinished = f"{root}/.{name}.{uuid4().hex}"
-        with file_system.open_output_stream(unfinished) as stream:
-            stream.write(content)
+        with file_system.open_output_stream(unfinished) as file:
+            for batch in segments:
+                ids, bounds = text_encoder(tokenizer.value).encode(batch["text"])
+                ids = np.insert(ids.astype(np.uint64), bounds[1:], end_id)
+                segment = TokenSegment.pack(batch["doc_id"], ids, bounds + np.arange(len(bounds)))
+                offset, size = file.tell(), file.write(segment.to_bytes())
+                yield [name], [offset], [size], [start], [len(batch)], [len(ids)]
+                start += len(ids)
         file_system.move(unfinished, f"{root}/{name}")
-        yield [name], [part], [written], [len(batch)], [len(ids)]
-        written += len(ids)
 
 
 def _read_partition(folder: str, packed: bool, batches):
     file_system, root = _open(folder)
-    for batch in batches:
-        for name, start in zip(batch["name"].to_pylist(), batch["start"].to_pylist()):
-            with file_system.open_input_stream(f"{root}/{name}") as stream:
-                file = TokenFile.from_bytes(stream.read())
-            ids, bounds = file.ids(), file.doc_offsets
-            if packed:
-                ids = as_binaries(pa.array(ids).cast(pa.uint32()).to_numpy(), bounds)
-            else:
-                ids = as_lists(ids.view(np.int64), bounds)
-            yield file.doc_ids, start + bounds[:-1], np.diff(bounds), ids
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with file_system.open_input_file(f"{root}/{entry['name']}") as file:
+            segment = TokenSegment.from_bytes(file.read_at(entry["size"], entry["offset"]))
+        ids, bounds = segment.ids(), segment.doc_offsets
+        if packed:
+            ids = as_binaries(pa.array(ids).cast(pa.uint32()).to_numpy(), bounds)
+        else:
+            ids = as_lists(ids.view(np.int64), bounds)
+        yield segment.doc_ids, entry["start"] + bounds[:-1], np.diff(bounds), ids
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:

@@ -1,11 +1,11 @@
-"""The token file: a run of documents whose ids are packed with Simple-8b.
+"""The token file: a row of segments, each a run of documents whose ids are packed with Simple-8b.
 
-All fields are little-endian and 64 bits wide.
+A segment can be read alone. Its fields are little-endian and 64 bits wide.
 
 | Field | Count | Meaning |
 | --- | --- | --- |
 | magic | 1 | the bytes `MILES8B1` |
-| checksum | 1 | CRC-32 of everything after it |
+| size, checksum | 2 | length in bytes and CRC-32 of the rest of the segment |
 | block size, blocks, documents, unnamed | 4 | the first `unnamed` documents have a null id |
 | document ids | documents | |
 | document offsets | documents + 1 | in token ids |
@@ -15,7 +15,9 @@ All fields are little-endian and 64 bits wide.
 
 import struct
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,12 @@ from milepost.llm import simple8b
 
 BLOCK_SIZE = 1024
 _MAGIC = b"MILES8B1"
-_PREAMBLE = struct.Struct("<8sQ")
+_PREAMBLE = struct.Struct("<8sQQ")
 
 
 @dataclass(frozen=True)
-class TokenFile:
-    """The contents of one file."""
+class TokenSegment:
+    """The contents of one segment."""
 
     block_size: int
     doc_ids: pa.Array
@@ -40,16 +42,16 @@ class TokenFile:
     @classmethod
     def pack(
         cls, doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, block_size: int = BLOCK_SIZE
-    ) -> "TokenFile":
+    ) -> "TokenSegment":
         """Pack documents, of which those with a null id must come first."""
         words, block_offsets = simple8b.encode(ids, block_size)
         return cls(block_size, doc_ids, bounds, block_offsets, words)
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> "TokenFile":
+    def from_bytes(cls, content: bytes) -> "TokenSegment":
         body = memoryview(content)[_PREAMBLE.size :]
-        if content[: _PREAMBLE.size] != _PREAMBLE.pack(_MAGIC, zlib.crc32(body)):
-            raise ValueError("This is no token file, or it is damaged.")
+        if content[: _PREAMBLE.size] != _PREAMBLE.pack(_MAGIC, len(body), zlib.crc32(body)):
+            raise ValueError("This is no token segment, or it is damaged.")
         fields = np.frombuffer(body, "<i8")
         block_size, blocks, documents, unnamed = fields[:4].tolist()
         sections = np.cumsum([documents, documents + 1, blocks + 1])
@@ -67,11 +69,18 @@ class TokenFile:
             self.words.view(np.int64),
         ]
         body = np.concatenate(sections, dtype="<i8").tobytes()
-        return _PREAMBLE.pack(_MAGIC, zlib.crc32(body)) + body
+        return _PREAMBLE.pack(_MAGIC, len(body), zlib.crc32(body)) + body
 
     def ids(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """Return a stretch of the file's ids, decoding only the blocks that it touches."""
+        """Return a stretch of the segment's ids, decoding only the blocks that it touches."""
         stop = self.doc_offsets[-1] if stop is None else stop
         first, after = start // self.block_size, -(-stop // self.block_size)
         decoded = simple8b.decode(self.words[self.block_offsets[first] : self.block_offsets[after]])
         return decoded[start - first * self.block_size : stop - first * self.block_size]
+
+
+def read_segments(file: BinaryIO) -> Iterator[TokenSegment]:
+    """Go through a token file from its start, as a data loader without Spark would."""
+    while preamble := file.read(_PREAMBLE.size):
+        _, size, _ = _PREAMBLE.unpack(preamble)
+        yield TokenSegment.from_bytes(preamble + file.read(size))

@@ -1,5 +1,6 @@
 """Simple-8b round trips, and token files against the tokenizers library."""
 
+from io import BytesIO
 from itertools import accumulate
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from milepost.llm import simple8b
 from milepost.llm.chunks import ChunkTable, as_int_lists
 from milepost.llm.corpus import WORD_TOKENIZER, tokenizer_file
 from milepost.llm.token_files import read_token_files, write_token_files
-from milepost.llm.token_format import TokenFile
+from milepost.llm.token_format import TokenSegment, read_segments
 from milepost.llm.word_bpe import TextEncoder
 from tests.llm.support import (
     ODD_TEXTS,
@@ -54,15 +55,15 @@ def test_each_word_takes_as_many_values_as_fit():
     assert words[-2] == 8
 
 
-def test_a_file_gives_any_stretch_and_notices_damage():
+def test_a_segment_gives_any_stretch_and_notices_damage():
     ids = np.arange(1000) ** 2
-    content = TokenFile.pack(pa.array([None, -4]), ids, np.array([0, 3, 1000]), 64).to_bytes()
-    file = TokenFile.from_bytes(content)
-    assert file.doc_ids.to_pylist() == [None, -4]
-    assert np.array_equal(file.ids(127, 513), ids[127:513])
+    content = TokenSegment.pack(pa.array([None, -4]), ids, np.array([0, 3, 1000]), 64).to_bytes()
+    segment = TokenSegment.from_bytes(content)
+    assert segment.doc_ids.to_pylist() == [None, -4]
+    assert np.array_equal(segment.ids(127, 513), ids[127:513])
     for damaged in (content[:-8], content[:-1] + b"\1", b""):
         with pytest.raises(ValueError, match="damaged"):
-            TokenFile.from_bytes(damaged)
+            TokenSegment.from_bytes(damaged)
 
 
 @examples
@@ -94,7 +95,7 @@ def test_files_hold_every_row_in_the_order_of_ids(spark, tmp_path):
     ids = [None, *range(-3, len(texts) - 6), 2**62, 2**62]
     folder, tokenizer = tmp_path / "50% of the ids", tokenizer_file(WORD_TOKENIZER)
     docs = with_clashing_columns(documents(spark, texts, ids))
-    write_token_files(docs, str(folder), tokenizer, end_id=1, file_text_bytes=500)
+    write_token_files(docs, str(folder), tokenizer, end_id=1, segment_bytes=500)
 
     library = Tokenizer.from_file(tokenizer)
     expected = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
@@ -102,9 +103,10 @@ def test_files_hold_every_row_in_the_order_of_ids(spark, tmp_path):
     stored = values(read_token_files(spark, str(folder)), "start", "doc_id", "n_tokens", "ids")
     assert stored == list(zip(starts, ids, map(len, expected), expected))
 
-    files = [TokenFile.from_bytes(path.read_bytes()) for path in sorted(folder.glob("*.s8b"))]
-    assert len(files) > 8
-    assert np.concatenate([file.ids() for file in files]).tolist() == sum(expected, [])
+    files = [BytesIO(path.read_bytes()) for path in sorted(folder.glob("*.s8b"))]
+    segments = [segment for file in files for segment in read_segments(file)]
+    assert len(segments) > len(files) > 1
+    assert np.concatenate([segment.ids() for segment in segments]).tolist() == sum(expected, [])
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(folder), tokenizer, end_id=1)
 
