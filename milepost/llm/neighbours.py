@@ -28,6 +28,7 @@ from milepost.storage.scratch import materialize
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FOUND = ["query_id", "vec_id", "score"]
 _ROWS_AT_ONCE = 1024
+_PROBES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,8 @@ def _place(shared: Broadcast, batches):
 def _route(shared: Broadcast, k: int, batches):
     """Send each query once to each cell that it probes, with the lists to probe there."""
     layout = shared.value
-    for some in _slices(batches):
+    at_once = int(np.clip(_PROBES_AT_ONCE // layout.cell_counts.sum(), 1, _ROWS_AT_ONCE))
+    for some in _slices(batches, at_once):
         query, probed = layout.lists.probed(_matrix(some), layout.sizes, k)
         probe, share = expand(layout.cell_counts[probed])
         visits = (layout.first_cells[probed[probe]] + share) * len(some) + query[probe]
@@ -195,10 +197,10 @@ def _scan_cell(lists: VectorLists, search: Search, asking: pa.Table, held: pa.Ta
     return pa.table([query_ids, best.ids[filled], best.scores[filled]], _FOUND)
 
 
-def _slices(batches):
+def _slices(batches, rows: int = _ROWS_AT_ONCE):
     for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(first, _ROWS_AT_ONCE)
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
