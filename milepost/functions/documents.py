@@ -3,19 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Enough optional fraction digits to write any double without an exponent.
-_PLAIN_DECIMAL = "0." + "#" * 340
+# Spark reads a number exactly only if it has no exponent and at most this many digits.
+_EXACT_DIGITS = 38
+_MAY_BE_INEXACT = rf"[0-9][eE][-+0-9]|[:,\[][\s-]*+[0-9.]{{{_EXACT_DIGITS + 1}}}"
+# A string, a bare word together with any colon that makes it a key, or a single character.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\s:,\[\]{}]++(?:\s*+:)?|.'
+_NUMBER = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?0*[0-9]{1,3}))?\z"
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
+def with_document(rows: DataFrame, text: str, exact_numbers: bool = True) -> DataFrame:
     """Add `document`: column `text` as a variant, null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows it. The text is therefore
     parsed inside an array, ahead of its own hash: the hash comes back as the second element only
     if nothing else stood in between.
+
+    Args:
+        exact_numbers: Keep every digit of each number. One of over 38 digits becomes a string.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    seal, source = F.xxhash64(text), _with_plain_numbers(text) if exact_numbers else text
+    sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
     return (
         rows.withColumn("_sealed", F.try_parse_json(sealed))
@@ -31,9 +38,7 @@ def json_value(parent: Column | str, key: str) -> Column:
 
 def json_text(parent: Column | str, key: str) -> Column:
     """Return the value under a key as text: numbers as plain decimals, containers as JSON."""
-    value = json_value(parent, key)
-    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DECIMAL))
-    return F.when(F.schema_of_variant(value) == "DOUBLE", plain).otherwise(value.try_cast("string"))
+    return F.try_variant_get(parent, f'$["{key}"]', "string")
 
 
 def json_type(value: Column | str) -> Column:
@@ -52,3 +57,28 @@ def explode_children(rows: DataFrame, container: Column) -> DataFrame:
     """
     children = rows.sparkSession.tvf.variant_explode(F.col("_container").outer())
     return rows.withColumn("_container", container).lateralJoin(children).drop("_container", "pos")
+
+
+def _with_plain_numbers(text: str) -> Column:
+    """Write out the numbers that would be read as doubles. Few documents have any."""
+
+    def rewritten(token: Column) -> Column:
+        return F.when(token.rlike(_NUMBER), _plain_number(token)).otherwise(token)
+
+    def quoted_if_long(token: Column) -> Column:
+        is_long = token.rlike(_NUMBER) & (F.length(F.translate(token, "-.", "")) > _EXACT_DIGITS)
+        return F.when(is_long, F.concat(F.lit('"'), token, F.lit('"'))).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    plain = F.array_join(F.transform(F.transform(tokens, rewritten), quoted_if_long), "")
+    return F.when(F.col(text).rlike(_MAY_BE_INEXACT), plain).otherwise(F.col(text))
+
+
+def _plain_number(number: Column) -> Column:
+    """Move a JSON number's point by its exponent, and drop the zeros at either end."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in range(1, 5))
+    shift = F.zeroifnull(exponent.try_cast("int"))
+    room = F.repeat(F.lit("0"), F.abs(shift) + 1)
+    point = F.length(room) + F.length(whole) + shift
+    padded = F.overlay(F.concat(room, whole, fraction, room), F.lit("."), point + 1, 0)
+    return F.concat(sign, F.regexp_replace(F.rtrim(padded, F.lit("0")), r"^0+(?=[0-9])|\.$", ""))
