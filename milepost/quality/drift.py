@@ -49,7 +49,7 @@ def document_keys(documents: DataFrame) -> DataFrame:
     elements = json_value("document", TRANSACTIONS_KEY).try_cast("array<variant>")
     # Listing the document ahead of its elements lets one parse serve both levels.
     both_levels = F.concat(F.array("document"), F.coalesce(elements, F.array()))
-    objects = with_document(documents, "raw_payload").select(
+    objects = with_document(documents, "raw_payload", exact_numbers=False).select(
         "ingestion_timestamp", F.posexplode(both_levels).alias("position", "object")
     )
     key_level = F.when(F.col("position") == 0, "document").otherwise("element")
@@ -72,25 +72,28 @@ def document_keys(documents: DataFrame) -> DataFrame:
 
 
 def reloaded_lines(assessed: DataFrame) -> DataFrame:
-    """List the member lines whose last load differs from their first, and in which fields.
+    """List the member lines that are not the same in every load of their file.
 
-    Dead letters are keyed by file and line, so these are the lines that can end up both clean and
-    quarantined. Only the lines of files with several loads are compared.
+    Dead letters are keyed by file and line, so these include all lines that can end up both clean
+    and quarantined. `changed_fields` names the fields that differ between any two loads, and a line
+    that a reload added or removed has fewer `loads` than `file_loads`. The reasons are those of
+    its first and last load. Only the lines of files with several loads are compared.
     """
-    files = assessed.groupBy("source_file_name").agg(*ingestion_span())
-    reloaded = measured(files.where("first_ingested < last_ingested").select("source_file_name"))
-    load = F.struct("ingestion_timestamp", "landed.*", "quarantine_reason")
-    first, last = F.min(load), F.max(load)
-    changes = (F.when(~first[name].eqNullSafe(last[name]), name) for name in MEMBER_FEED_FIELDS)
+    loads = F.count_distinct("ingestion_timestamp").alias("file_loads")
+    reloaded = measured(assessed.groupBy("source_file_name").agg(loads).where("file_loads > 1"))
+    # Inside a struct, null is a value like any other.
+    fields = {name: F.struct(f"landed.{name}") for name in MEMBER_FEED_FIELDS}
+    changes = (F.when(F.min(field) != F.max(field), name) for name, field in fields.items())
     return (
-        lookup(assessed, reloaded, "source_file_name", "semi")
-        .groupBy("source_file_name", "source_file_row_number")
+        lookup(assessed, reloaded, "source_file_name")
+        .groupBy("source_file_name", "source_file_row_number", "file_loads")
         .agg(
             F.count("*").alias("loads"),
+            F.count("quarantine_reason").alias("rejected_loads"),
             *ingestion_span(),
             F.concat_ws(",", *changes).alias("changed_fields"),
-            first["quarantine_reason"].alias("reason_before"),
-            last["quarantine_reason"].alias("reason_after"),
+            F.min_by("quarantine_reason", "ingestion_timestamp").alias("reason_before"),
+            F.max_by("quarantine_reason", "ingestion_timestamp").alias("reason_after"),
         )
-        .where(F.col("changed_fields") != "")
+        .where("changed_fields <> '' OR loads < file_loads")
     )

@@ -15,10 +15,12 @@ def feed_freshness(log: DataFrame, run_date: date, allowed_days: int = 1) -> Dat
 
     A feed `is_overdue` if it has not loaded within `allowed_days` of the run date, or never has.
     `longest_gap_days` is the longest time from one day with a load to the next, and
-    `files_never_loaded` counts the files of which every attempt has failed.
+    `files_never_loaded` counts the files of which every attempt has failed. Loads after the run
+    date are ignored, so a past date gives what was known then.
     """
     targets = [feed.table.qualified_name for feed in FEEDS]
-    attempts = log.where(F.col("target_table").isin(targets))
+    is_known = F.to_date("load_timestamp") <= F.lit(run_date)
+    attempts = log.where(F.col("target_table").isin(targets) & is_known)
     succeeded = F.col("status").isin(audit.LOADED, audit.PARTIALLY_LOADED)
     day_before = F.lag("day").over(Window.partitionBy("target_table").orderBy("day"))
     load_days = (

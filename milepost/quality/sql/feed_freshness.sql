@@ -1,5 +1,6 @@
 -- When each feed last loaded, its longest pause, and its files that never loaded.
-WITH loads AS (FROM ingestion_logs WHERE status IN ('LOADED', 'PARTIALLY_LOADED')),
+WITH attempts AS (FROM ingestion_logs WHERE load_timestamp::DATE <= DATE '2025-01-15'),
+loads AS (FROM attempts WHERE status IN ('LOADED', 'PARTIALLY_LOADED')),
 days AS (SELECT DISTINCT target_table, load_timestamp::DATE AS day FROM loads),
 gaps AS (
     SELECT later.target_table, later.day - earlier.day AS gap
@@ -14,7 +15,7 @@ feeds AS (
         (SELECT max(gap)::INTEGER FROM gaps WHERE target_table = feed) AS longest_gap_days,
         (
             SELECT count(DISTINCT source_file_name)
-            FROM ingestion_logs ANTI JOIN loads USING (target_table, source_file_name)
+            FROM attempts ANTI JOIN loads USING (target_table, source_file_name)
             WHERE target_table = feed
         ) AS files_never_loaded
     FROM (VALUES ('RAW.RAW_MEMBER_FEED'), ('RAW.RAW_REDEMPTION_FEED_HIST')) named (feed)

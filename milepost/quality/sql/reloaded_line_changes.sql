@@ -1,35 +1,32 @@
 -- uses: assessed_members
--- The member lines whose last load differs from their first.
-WITH lines AS (
-    SELECT
-        source_file_name, source_file_row_number,
-        count(*) AS loads,
-        min(ingestion_timestamp) AS first_ingested,
-        max(ingestion_timestamp) AS last_ingested,
-        first(landed ORDER BY ingestion_timestamp) AS was,
-        last(landed ORDER BY ingestion_timestamp) AS now,
-        first(failures ORDER BY ingestion_timestamp) AS failed_before,
-        last(failures ORDER BY ingestion_timestamp) AS failed_after
-    FROM assessed_members
-    GROUP BY ALL
-)
+-- The member lines that are not the same in every load of their file.
 SELECT
-    source_file_name, source_file_row_number, loads, first_ingested, last_ingested,
+    source_file_name, source_file_row_number, file_loads,
+    count(*) AS loads,
+    count(*) FILTER (len(failures) > 0) AS rejected_loads,
+    min(ingestion_timestamp) AS first_ingested,
+    max(ingestion_timestamp) AS last_ingested,
     concat_ws(
         ',',
-        if(was.member_name IS DISTINCT FROM now.member_name, 'member_name', NULL),
-        if(was.member_id IS DISTINCT FROM now.member_id, 'member_id', NULL),
-        if(was.enrollment_date IS DISTINCT FROM now.enrollment_date, 'enrollment_date', NULL),
-        if(was.last_flight_date IS DISTINCT FROM now.last_flight_date, 'last_flight_date', NULL),
-        if(was.tier_code IS DISTINCT FROM now.tier_code, 'tier_code', NULL),
-        if(was.agent_name IS DISTINCT FROM now.agent_name, 'agent_name', NULL),
-        if(was.state IS DISTINCT FROM now.state, 'state', NULL),
-        if(was.country IS DISTINCT FROM now.country, 'country', NULL),
-        if(was.post_code IS DISTINCT FROM now.post_code, 'post_code', NULL),
-        if(was.dob IS DISTINCT FROM now.dob, 'dob', NULL),
-        if(was.is_active IS DISTINCT FROM now.is_active, 'is_active', NULL)
+        if(count(DISTINCT [landed.member_name]) > 1, 'member_name', NULL),
+        if(count(DISTINCT [landed.member_id]) > 1, 'member_id', NULL),
+        if(count(DISTINCT [landed.enrollment_date]) > 1, 'enrollment_date', NULL),
+        if(count(DISTINCT [landed.last_flight_date]) > 1, 'last_flight_date', NULL),
+        if(count(DISTINCT [landed.tier_code]) > 1, 'tier_code', NULL),
+        if(count(DISTINCT [landed.agent_name]) > 1, 'agent_name', NULL),
+        if(count(DISTINCT [landed.state]) > 1, 'state', NULL),
+        if(count(DISTINCT [landed.country]) > 1, 'country', NULL),
+        if(count(DISTINCT [landed.post_code]) > 1, 'post_code', NULL),
+        if(count(DISTINCT [landed.dob]) > 1, 'dob', NULL),
+        if(count(DISTINCT [landed.is_active]) > 1, 'is_active', NULL)
     ) AS changed_fields,
-    nullif(array_to_string(failed_before, ' | '), '') AS reason_before,
-    nullif(array_to_string(failed_after, ' | '), '') AS reason_after
-FROM lines
-WHERE changed_fields <> ''
+    nullif(array_to_string(arg_min(failures, ingestion_timestamp), ' | '), '') AS reason_before,
+    nullif(array_to_string(arg_max(failures, ingestion_timestamp), ' | '), '') AS reason_after
+FROM assessed_members
+JOIN (
+    SELECT source_file_name, count(DISTINCT ingestion_timestamp) AS file_loads
+    FROM assessed_members
+    GROUP BY ALL
+) USING (source_file_name)
+GROUP BY source_file_name, source_file_row_number, file_loads
+HAVING changed_fields <> '' OR loads < file_loads

@@ -157,19 +157,24 @@ def test_of_identical_rows_exactly_one_is_clean(spark):
     ]
 
 
-def test_a_reload_is_reported_only_where_it_changed_a_line(spark):
-    first = [member(source_file_row_number=line) for line in (2, 3)]
-    second = [
-        member(at=loaded(2), source_file_row_number=2),
-        member(at=loaded(2), source_file_row_number=3, state=None, country="ZZ"),
-    ]
-    changes = drift.reloaded_lines(assessed_members(spark, *first, *second))
-    assert changes.collect() == [
-        ("members.txt", 3, 2, loaded(1), loaded(2), "state,country", None, "R04:INVALID_COUNTRY")
+def test_a_line_is_reported_if_any_load_changed_added_or_removed_it(spark):
+    lines_by_month = {1: (2, 3, 4), 2: (2, 3), 3: (2, 3, 5)}
+    records = {
+        (month, line): member(at=loaded(month), source_file_row_number=line)
+        for month, lines in lines_by_month.items()
+        for line in lines
+    }
+    records[2, 3] |= {"state": None, "country": "ZZ"}
+    changes = drift.reloaded_lines(assessed_members(spark, *records.values()))
+    shown = ("source_file_row_number", "file_loads", "loads", "rejected_loads", "changed_fields")
+    assert values(changes, *shown, "first_ingested") == [
+        (3, 3, 3, 1, "state,country", loaded(1)),
+        (4, 3, 1, 0, "", loaded(1)),
+        (5, 3, 1, 0, "", loaded(3)),
     ]
 
 
-def test_a_feed_that_never_loaded_is_overdue(spark):
+def test_freshness_goes_by_the_loads_up_to_the_run_date(spark):
     attempts = [("a", 1, "FAILED"), ("a", 2, "LOADED"), ("b", 9, "LOADED"), ("c", 20, "FAILED")]
     log = (
         {
@@ -186,3 +191,5 @@ def test_a_feed_that_never_loaded_is_overdue(spark):
         ("RAW.RAW_MEMBER_FEED", loaded(12, 9), 37, False, 2, 7, 1),
         ("RAW.RAW_REDEMPTION_FEED_HIST", None, None, True, 0, None, 0),
     ]
+    earlier = freshness.feed_freshness(entries, loaded(12, 8).date())
+    assert min(earlier.collect()) == ("RAW.RAW_MEMBER_FEED", loaded(12, 2), 6, True, 1, None, 0)
