@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.skew import lookup
+from milepost.operators.timelines import join_as_of
 from milepost.storage.scratch import materialize
 
 # The signals by the reason given when one of them is the strongest.
@@ -31,13 +32,16 @@ REVIEW_SCORE = 5.0
 REVIEW_POINTS = 3.0
 
 
-def redemption_signals(fact: DataFrame) -> DataFrame:
-    """Measure each transaction against its member's habits, leaving the transaction itself out."""
+def redemption_signals(fact: DataFrame, records: DataFrame) -> DataFrame:
+    """Measure each transaction against its member's habits, leaving the transaction itself out.
+
+    Flights and enrollments are taken from all valid member `records`, and only those up to the
+    day of the transaction count, so flying again later does not hide a pause.
+    """
     described = ["txn_id", "member_id", "txn_date", "miles_redeemed"]
-    last_other_activity = F.greatest("member_last_flight_date", "member_enrollment_date")
-    transactions = materialize(
-        fact.select(*described, "member_tier_code", last_other_activity.alias("active_on"))
-    )
+    days = F.explode(F.array_compact(F.array("last_flight_date", "enrollment_date")))
+    activity = records.select("member_id", days.alias("active_on"))
+    transactions = materialize(fact.select(*described, "member_tier_code"))
     size = F.log("miles_redeemed")
     peers = transactions.groupBy("member_tier_code").agg(F.avg(size).alias("peer_size"))
 
@@ -45,7 +49,8 @@ def redemption_signals(fact: DataFrame) -> DataFrame:
     usual_size = (F.col("size_in_all") - size + _PEER_WEIGHT * F.col("peer_size")) / others
     usual_per_day = (F.col("in_all") - F.col("that_day") + 1) / F.col("active_days")
     with_peers = lookup(transactions, materialize(peers), "member_tier_code")
-    return lookup(with_peers, _daily_habits(transactions), ["member_id", "txn_date"]).select(
+    habits = _daily_habits(transactions, activity)
+    return lookup(with_peers, habits, ["member_id", "txn_date"]).select(
         *described,
         F.round(F.exp(size - usual_size), 3).alias("size_ratio"),
         "dormant_days",
@@ -84,21 +89,23 @@ def score_signals(signals: DataFrame, folder: str) -> DataFrame:
     return scored.withColumn("needs_review", needs_review)
 
 
-def score_redemptions(fact: DataFrame, folder: str) -> DataFrame:
+def score_redemptions(fact: DataFrame, records: DataFrame, folder: str) -> DataFrame:
     """Learn what is usual from the fact, and score each of its transactions."""
-    signals = materialize(redemption_signals(fact))
+    signals = materialize(redemption_signals(fact, records))
     train_rarities(signals, folder)
     return score_signals(signals, folder)
 
 
-def _daily_habits(transactions: DataFrame) -> DataFrame:
+def _daily_habits(transactions: DataFrame, activity: DataFrame) -> DataFrame:
     """Describe each member's days with redemptions. The calendar bounds each member's window."""
     member = Window.partitionBy("member_id")
     by_day = member.orderBy("day_number")
     last_seen = F.greatest(F.lag("txn_date").over(by_day), "active_on")
+    days = transactions.groupBy("member_id", "txn_date").agg(
+        F.count("*").alias("that_day"), F.sum(F.log("miles_redeemed")).alias("size_that_day")
+    )
     return (
-        transactions.groupBy("member_id", "txn_date", "active_on")
-        .agg(F.count("*").alias("that_day"), F.sum(F.log("miles_redeemed")).alias("size_that_day"))
+        join_as_of(materialize(days), activity, "member_id", "txn_date", "active_on", "active_on")
         .withColumn("day_number", F.unix_date("txn_date"))
         .withColumns(
             {

@@ -57,7 +57,7 @@ def expected_spend(fact: DataFrame, folder: str) -> DataFrame:
     miles, cancels = F.col("miles_redeemed"), F.col("cancel_probability")
     return scored.groupBy("partner").agg(
         F.count("*").alias("pending_transactions"),
-        F.sum(miles).alias("pending_miles"),
+        F.try_sum(miles).alias("pending_miles"),
         F.sum((1 - cancels) * miles).alias("expected_miles"),
         F.sqrt(F.sum(cancels * (1 - cancels) * miles**2)).alias("spread_miles"),
     )

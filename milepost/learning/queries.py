@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.inputs import LAST_QUARTER_START, PINNED, Inputs
 from milepost.learning import anomalies, cancellation, lapse, segments
+from milepost.plans.members import valid_records
 from milepost.settings import RunSettings
 from milepost.storage import tables
 from milepost.storage.scratch import scratch_path
@@ -60,5 +61,6 @@ def score_unusual_redemptions(
     spark: SparkSession, folder: str, settings: RunSettings = PINNED, model_folder: str = ""
 ) -> DataFrame:
     """Score every transaction by how unusual it is for its member."""
-    fact = Inputs(spark, folder, settings).read(tables.REDEMPTION_FACT)
-    return anomalies.score_redemptions(fact, model_folder or scratch_path(spark))
+    inputs = Inputs(spark, folder, settings)
+    fact, records = inputs.read(tables.REDEMPTION_FACT), valid_records(inputs.assessed_members)
+    return anomalies.score_redemptions(fact, records, model_folder or scratch_path(spark))
