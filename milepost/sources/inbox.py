@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.text import percent_decoded
-from milepost.operators.frames import literal_rows
 from milepost.operators.skew import lookup
 from milepost.operators.timelines import Timeline, row_count
-from milepost.storage.files import Folder
+from milepost.storage.files import Folder, input_files
 from milepost.storage.scratch import materialize
 
 # Only a line feed ends a line; by default a carriage return inside a value would too.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# By default a stream passes over, in silence, a file a week older than the newest it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
 # How Spark writes an empty value into the name of a folder.
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ARCHIVE_STRETCH_BYTES = 4 * 1024 * 1024
@@ -43,20 +45,29 @@ class Inbox:
 
     def list_files(self, spark: SparkSession) -> DataFrame:
         """Return `path` and `source_file_name` of every file, empty ones too, without reading."""
-        paths = spark.read.options(**_TEXT_OPTIONS).text(self.folder).inputFiles()
-        files = literal_rows(spark, [(path,) for path in paths], "path string")
-        return files.withColumn("source_file_name", self._delivery_name(spark))
+        return self.named(input_files(spark.read.options(**_TEXT_OPTIONS).text(self.folder)))
+
+    def empty_deliveries(self, spark: SparkSession) -> DataFrame:
+        """List, likewise, the deliveries without a single byte. A stream is never shown those."""
+        listed = self.list_files(spark)
+        filled = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        return listed.join(self.named(_paths(filled)), "source_file_name", "anti")
+
+    def named(self, files: DataFrame) -> DataFrame:
+        """Add to each `path` the `source_file_name` of its delivery."""
+        return files.withColumn("source_file_name", self._delivery_name(files.sparkSession))
 
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """Read the lines of some of the listed files."""
-        reader = spark.read.options(**_TEXT_OPTIONS)
+        reader = spark.read.options(**_TEXT_OPTIONS, ignoreCorruptFiles=False)
         return _located_lines(reader.text([_literal_path(path) for path in paths]))
 
     def watch(self, spark: SparkSession, **limits: int) -> DataFrame:
-        """Read the lines of deliveries as they appear. None is ever spread over two batches."""
+        """Give the `path` of files as they appear. No delivery is spread over two batches."""
         if self.in_parts and limits:
             raise ValueError("A limit on the batch size could separate the parts of a delivery.")
-        return _located_lines(spark.readStream.options(**_TEXT_OPTIONS, **limits).text(self.folder))
+        reader = spark.readStream.options(**WATCH_OPTIONS, **limits)
+        return _paths(reader.load(self.folder, "binaryFile", _BINARY_FILE_SCHEMA))
 
     def number_lines(self, lines: DataFrame, skip: DataFrame | None = None) -> DataFrame:
         """Add `source_file_name`, `line_number` and `arrived_at` to lines from `in_read_order`.
@@ -115,6 +126,10 @@ def number_archived_lines(archive: DataFrame) -> DataFrame:
     return counted.withColumn("line_number", F.col("line_number") + 1)
 
 
+def _paths(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("path"))
+
+
 def _located_lines(text: DataFrame) -> DataFrame:
     line = F.make_valid_utf8("value")
     return text.select(

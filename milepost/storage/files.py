@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -56,3 +56,14 @@ class TemporaryFolder(Folder):
 
     def discard(self) -> None:
         self._file_system.delete(self._folder, True)
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """Return the `path` of each file behind the rows, without passing the list through Python.
+
+    A scan would not do, as Spark skips the files of zero bytes.
+    """
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")

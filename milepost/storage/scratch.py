@@ -4,8 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sizing import fits_broadcast
@@ -23,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -62,9 +64,15 @@ def measured(dimension: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that feed several writes. Lost parts are recomputed from their lineage."""
-    rows.persist()
+    """Keep rows that feed several writes on the executors' disks. Lost parts are recomputed."""
+    rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Make a folder for a local session that names none. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="milepost-", ignore_cleanup_errors=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.jobs.flatten import merge_documents
-from milepost.jobs.landing import land_watched_lines
+from milepost.jobs.landing import land_watched_files
 from milepost.sources.feeds import MEMBER_FEED, REDEMPTION_FEED
 from milepost.sources.inbox import Inbox
 from milepost.storage.warehouse import Transaction, Warehouse
@@ -14,8 +14,8 @@ from milepost.streaming.runner import CATCH_UP, Pace, start_stream
 def land_members(warehouse: Warehouse, inbox: Inbox, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Land and log each member file once, as it appears."""
 
-    def land(tx: Transaction, lines: DataFrame) -> None:
-        land_watched_lines(tx, MEMBER_FEED, inbox, lines)
+    def land(tx: Transaction, files: DataFrame) -> None:
+        land_watched_files(tx, MEMBER_FEED, inbox, files)
 
     source = inbox.watch(warehouse.spark, **pace.limits)
     return start_stream(warehouse, "land_members", source, land, pace)
@@ -26,8 +26,8 @@ def merge_redemption_documents(
 ) -> StreamingQuery:
     """Land and log each redemption file once, and upsert its transactions into the flat table."""
 
-    def land_and_merge(tx: Transaction, lines: DataFrame) -> None:
-        land_watched_lines(tx, REDEMPTION_FEED, inbox, lines)
+    def land_and_merge(tx: Transaction, files: DataFrame) -> None:
+        land_watched_files(tx, REDEMPTION_FEED, inbox, files)
         merge_documents(tx)
 
     source = inbox.watch(warehouse.spark, **pace.limits)

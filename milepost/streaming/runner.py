@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.sources.inbox import WATCH_OPTIONS
 from milepost.storage.declaration import Table
 from milepost.storage.warehouse import ConcurrentWrite, Transaction, Warehouse
 
@@ -53,7 +54,7 @@ CATCH_UP = Pace()
 def watch_records(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
     """Read Parquet files with a raw table's declared columns as they appear under a folder."""
     reader = spark.readStream.schema(table.schema)
-    return reader.options(recursiveFileLookup=True, **pace.limits).parquet(folder)
+    return reader.options(**WATCH_OPTIONS, **pace.limits).parquet(folder)
 
 
 def start_stream(
