@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.incremental import corrections
-from milepost.incremental.intraday import run_intraday
+from milepost.incremental.intraday import extend_quarantine, run_intraday
 from milepost.jobs import build as building
 from milepost.jobs.daily import run_daily
 from milepost.jobs.feed_runs import run_member_feed, run_redemption_feed
@@ -99,7 +99,7 @@ def adopt(call: Call) -> None:
 
 
 def load_mapping(call: Call) -> None:
-    """Replace the country mapping by a CSV file's, or by the built-in one."""
+    """Replace the country mapping by a CSV file's."""
     with call.warehouse.transaction() as tx:
         building.load_mapping(tx, call.args.csv)
 
@@ -152,6 +152,13 @@ def intraday(call: Call) -> None:
         run_intraday(tx, call.inboxes, call.settings)
 
 
+def quarantine(call: Call) -> None:
+    """Land new files, if inboxes are named, and extend the dead-letter tables."""
+    inboxes = call.inboxes if any(getattr(call.args, feed.name) for feed in FEEDS) else {}
+    with call.warehouse.transaction(call.args.run_time) as tx:
+        extend_quarantine(tx, inboxes, call.settings)
+
+
 def run_feed(call: Call) -> None:
     """Land one feed and rebuild the tables that follow from it."""
     runs = {MEMBER_FEED: run_member_feed, REDEMPTION_FEED: run_redemption_feed}

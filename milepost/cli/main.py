@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from milepost.cli import commands
 from milepost.jobs.build import BUILT_LAYERS, DERIVED_TABLES
@@ -55,6 +55,9 @@ def _parser() -> ArgumentParser:
     add(commands.daily, settings, inboxes, result)
     add(commands.intraday, settings, inboxes)
     add(commands.run_feed, settings, inboxes)
+    add(commands.quarantine, settings, inboxes).add_argument(
+        "--run-time", type=datetime.fromisoformat, help="the stamp of new rows (default: now)"
+    )
 
     land = add(commands.land, inboxes, result)
     land.add_argument("--force", action="store_true", help="also land files that loaded before")
@@ -72,7 +75,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--max-batch-bytes", type=int, help="the size at which a batch is full")
 
     add(commands.adopt).add_argument("export", help="a folder of <table>.parquet files")
-    add(commands.load_mapping).add_argument("--csv", help="the mapping file")
+    add(commands.load_mapping).add_argument("csv", help="the mapping file")
     add(commands.change_mapping, settings, result).add_argument("csv", help="the mapping file")
     add(commands.replay_orphans, settings, result)
     add(commands.publish_reports, settings)

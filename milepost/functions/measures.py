@@ -8,14 +8,15 @@ SKETCH_PRECISION = 14
 
 
 def sum_if(condition: Column, column: str) -> Column:
-    """Sum a column over the rows that meet the condition; 0 if none does."""
-    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+    """Sum a column over the rows that meet the condition; 0 if none does, null on overflow."""
+    return F.try_sum(F.when(condition, F.col(column)).otherwise(0))
 
 
-def rounded_mean(column: str, digits: int) -> Column:
-    """Return the mean of an integer column, rounded half up in decimal rather than binary."""
-    mean = F.sum(column).cast("decimal(19,0)") / F.count(column).cast("decimal(19,0)")
-    return F.round(mean, digits).cast("double")
+def rounded_mean(total: Column, count: Column, digits: int) -> Column:
+    """Divide two whole numbers, rounding half up in decimal rather than in binary."""
+    count, scale = count.cast("long"), 10**digits
+    doubled = total.cast("decimal(30,0)") * (2 * scale) + count
+    return ((doubled - doubled % (2 * count)) / (2 * count) / scale).cast("double")
 
 
 def ingestion_span() -> list[Column]:

@@ -178,8 +178,7 @@ def move_members_between_country_tables(
         merge_members(tx, earlier, settings)
         build_tables(tx, settings, [tables.COUNTRY_MEMBERS])
     with warehouse.transaction() as tx:
-        merge_members(tx, later, settings)
-        changes = sync_country_tables(tx)
+        changes = sync_country_tables(tx, materialize(merge_members(tx, later, settings)))
         enforce(tx, MEMBER_IN_ONLY_ONE_COUNTRY)
     shown = ["action", "tier_code", "last_flight_date", *members.LINEAGE]
     return changes.select(*tables.COUNTRY_MEMBERS.key, *shown)
@@ -259,5 +258,5 @@ def _with_changes(before: Snapshot, after: Snapshot, table: Table, *tracked: str
         .otherwise("UPDATED")
     )
     previous = (old[column].alias(f"previous_{column}") for column in tracked)
-    pairs = pair_states(before.read(table), after.read(table), table.key)
+    pairs = pair_states(contents(before, table), contents(after, table), table.key)
     return pairs.select("after.*", change.alias("change"), *previous)

@@ -10,8 +10,9 @@ from milepost.concurrency import run_together
 from milepost.jobs.flatten import merge_documents
 from milepost.operators.frames import literal_rows, union_all
 from milepost.plans.layers import Layers
+from milepost.plans.redemptions import clean_and_held, valid_versions
 from milepost.settings import RunSettings
-from milepost.sources.mapping import read_mapping_file, usual_mapping
+from milepost.sources.mapping import read_mapping_file
 from milepost.storage import tables
 from milepost.storage.declaration import Layer, Table
 from milepost.storage.warehouse import Snapshot, Transaction
@@ -21,8 +22,8 @@ BUILT_LAYERS = (Layer.RAW, Layer.STAGING, Layer.QUARANTINE, Layer.MARTS)
 # The tables of a wave read only those of earlier waves, and are written side by side.
 _WAVES = (
     (tables.STG_MEMBERS, tables.QUARANTINE_MEMBERS, tables.QUARANTINE_REDEMPTIONS),
-    (tables.STG_REDEMPTIONS, tables.ORPHAN_REDEMPTIONS, tables.COUNTRY_MEMBERS),
-    (tables.REDEMPTION_FACT,),
+    (tables.STG_REDEMPTIONS, tables.COUNTRY_MEMBERS),
+    (tables.REDEMPTION_FACT, tables.ORPHAN_REDEMPTIONS),
     (tables.COUNTRY_SUMMARY,),
 )
 DERIVED_TABLES = tuple(table for wave in _WAVES for table in wave)
@@ -35,10 +36,9 @@ _MILES_COLUMNS = {
 }
 
 
-def load_mapping(tx: Transaction, csv_path: str | None = None) -> None:
-    """Replace the stored country mapping by a CSV file's, or else by the built-in one."""
-    mapping = read_mapping_file(tx.spark, csv_path) if csv_path else usual_mapping(tx.spark)
-    store_mapping(tx, mapping)
+def load_mapping(tx: Transaction, csv_path: str) -> None:
+    """Replace the stored country mapping by a CSV file's."""
+    store_mapping(tx, read_mapping_file(tx.spark, csv_path))
 
 
 def store_mapping(tx: Transaction, mapping: DataFrame) -> None:
@@ -50,17 +50,30 @@ def store_mapping(tx: Transaction, mapping: DataFrame) -> None:
 
 
 def build_tables(tx: Transaction, settings: RunSettings, wanted: Collection[Table]) -> None:
-    """Rebuild the wanted tables, each after those it reads. Others are read as they are stored."""
+    """Rebuild the wanted tables, each after those it reads. Others are read as they are stored.
+
+    Where their sources are stored, the held redemptions and the monthly totals are written too,
+    so that an incremental run can go on from the build without reading all history again.
+    """
     layers = Layers(tx, settings)
 
+    def store(*contents: tuple[Table, DataFrame]) -> None:
+        run_together(tx.spark, *(partial(tx.replace, *content) for content in contents))
+
     def rebuild(table: Table) -> None:
-        tx.replace(table, layers.derive(table))
+        if table == tables.STG_REDEMPTIONS and tx.holds(tables.STG_MEMBERS):
+            assessed = layers.assessed_redemptions
+            clean, held = clean_and_held(valid_versions(assessed), layers.member_ids, assessed)
+            store((table, clean), (tables.HELD_REDEMPTIONS, held))
+        elif table == tables.COUNTRY_SUMMARY and tx.holds(tables.REDEMPTION_FACT):
+            store(*((part, layers.derive(part)) for part in (table, tables.MONTHLY_TOTALS)))
+        else:
+            tx.replace(table, layers.derive(table))
+        if table in tables.FOLLOWS_FROM:
+            tx.note_current(table)
 
     for wave in _WAVES:
         run_together(tx.spark, *(partial(rebuild, table) for table in wave if table in wanted))
-    if tables.STG_REDEMPTIONS in wanted:
-        # What incremental runs were holding back no longer matches the rebuilt table.
-        tx.forget(tables.HELD_REDEMPTIONS)
 
 
 def build_layers(
@@ -94,5 +107,5 @@ def table_totals(stored: Snapshot) -> DataFrame:
     return (
         union_all([zeros, *rows])
         .groupBy("layer", "table_name")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("total_miles").alias("total_miles"))
+        .agg(F.sum("row_count").alias("row_count"), F.try_sum("total_miles").alias("total_miles"))
     )

@@ -32,3 +32,19 @@ def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str]) ->
         .select(action.alias("action"), F.coalesce(new, old).alias("row"))
         .select("action", "row.*")
     )
+
+
+def signed_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Return each row that one state has more often, with `sign`: how many more times `after`."""
+    return net(before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1))))
+
+
+def net(changes: DataFrame) -> DataFrame:
+    """Add up the signs of equal rows, and drop the rows whose changes cancel out."""
+    values = [column for column in changes.columns if column != "sign"]
+    return changes.groupBy(values).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+
+def entered(changes: DataFrame) -> DataFrame:
+    """Return the rows that signed changes brought in."""
+    return changes.where("sign > 0").drop("sign")

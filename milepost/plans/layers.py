@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from milepost.plans import marts, members, redemptions
 from milepost.settings import RunSettings
@@ -17,11 +17,16 @@ class Layers:
 
     A build and a report thus share one definition of each table, and either can start from
     whatever has been stored so far.
+
+    Args:
+        loads: A condition on `ingestion_timestamp` or `source_file_name` that narrows both feeds.
+            It reaches the scan, which a filter placed after the validation does not.
     """
 
-    def __init__(self, stored: Snapshot, settings: RunSettings):
+    def __init__(self, stored: Snapshot, settings: RunSettings, loads: Column | str = "true"):
         self.stored = stored
         self.settings = settings
+        self._loads = loads
 
     def read(self, table: Table) -> DataFrame:
         """Return a table's rows as stored, or else as they follow from the tables upstream."""
@@ -39,25 +44,27 @@ class Layers:
             case tables.STG_REDEMPTIONS:
                 return redemptions.current_redemptions(self.assessed_redemptions, self.member_ids)
             case tables.ORPHAN_REDEMPTIONS:
-                return redemptions.orphaned_redemptions(self.assessed_redemptions, self.standing)
+                return self._orphans()
             case tables.COUNTRY_MEMBERS:
                 return marts.route_members(self.read(tables.STG_MEMBERS))
             case tables.REDEMPTION_FACT:
                 return self._fact()
             case tables.COUNTRY_SUMMARY:
                 return marts.country_summary(self.read(tables.REDEMPTION_FACT))
+            case tables.MONTHLY_TOTALS:
+                return marts.monthly_totals(self.read(tables.REDEMPTION_FACT))
         raise MissingTable(f"{table.qualified_name} has not been loaded in {self.stored.root}")
 
     @cached_property
     def assessed_members(self) -> DataFrame:
         """The whole member history, typed and validated."""
         landed, mapping = self.read(tables.RAW_MEMBER_FEED), self.read(tables.COUNTRY_MAPPING)
-        return members.assess_members(landed, mapping, self.settings)
+        return members.assess_members(landed.where(self._loads), mapping, self.settings)
 
     @cached_property
     def assessed_redemptions(self) -> DataFrame:
         """The whole flat redemption table, typed and validated."""
-        flat = self.read(tables.RAW_REDEMPTION_FEED)
+        flat = self.read(tables.RAW_REDEMPTION_FEED).where(self._loads)
         return redemptions.assess_redemptions(flat, self.settings.lenient)
 
     @cached_property
@@ -85,6 +92,13 @@ class Layers:
     def _as_dimension(self, of_members: DataFrame) -> DataFrame:
         return of_members if self.stored.holds(tables.STG_MEMBERS) else measured(of_members)
 
+    def _orphans(self) -> DataFrame:
+        held = tables.HELD_REDEMPTIONS
+        if not (self.stored.holds(held) and self.stored.is_current(tables.STG_REDEMPTIONS)):
+            return redemptions.orphaned_redemptions(self.assessed_redemptions, self.standing)
+        latest = redemptions.latest_versions(self.read(held), "source_file_name")
+        return redemptions.with_orphan_reason(latest, self.standing)
+
     def _fact(self) -> DataFrame:
         home_partner = self.settings.home_partner
         if self.stored.holds(tables.STG_REDEMPTIONS):

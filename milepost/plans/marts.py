@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost import codes
 from milepost.functions.attributes import age_group, partner_type, stale_flag, tier_name
-from milepost.functions.measures import rounded_mean, sum_if
+from milepost.functions.measures import rounded_mean
 from milepost.operators.skew import lookup
 from milepost.plans.redemptions import accepted_versions, latest_versions
 from milepost.storage import tables
@@ -29,10 +29,10 @@ def route_members(members: DataFrame) -> DataFrame:
     return routed.select(F.element_at(table_of, F.col("country")).alias("country_table"), "*")
 
 
-def member_profiles(members: DataFrame) -> DataFrame:
+def member_profiles(members: DataFrame, *further: str) -> DataFrame:
     """Return what the fact shows of each member, under the fact's column names."""
     renamed = (F.col(column).alias(f"member_{column}") for column in _PROFILE_COLUMNS)
-    return members.select("member_id", "member_name", *renamed)
+    return members.select("member_id", "member_name", *renamed, *further)
 
 
 def redemption_fact(redemptions: DataFrame, profiles: DataFrame, home_partner: str) -> DataFrame:
@@ -77,15 +77,45 @@ def country_summary(fact: DataFrame) -> DataFrame:
     The fact has one row per transaction, so members are all that needs a distinct count. With
     just one, Spark adds up each member's rows before the shuffle instead of multiplying them.
     """
-    return fact.groupBy(*tables.COUNTRY_SUMMARY.key).agg(
+    members = F.count_distinct("member_id").alias("unique_redeeming_members")
+    return finish_summary(fact.groupBy(*tables.COUNTRY_SUMMARY.key).agg(members, *_totals()))
+
+
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """Sum up each month of each summary group, leaving out the members, who do not add up."""
+    month = F.trunc("txn_date", "month").alias("month")
+    return fact.groupBy(*tables.COUNTRY_SUMMARY.key, month).agg(*_totals())
+
+
+def totals_of_months() -> list[Column]:
+    """Combine rows of `monthly_totals`."""
+    combined = {
+        F.sum: ("total_transactions", "miles", "stale_member_txn_count", "stale_miles"),
+        F.min: ("min_miles_redeemed", "earliest_txn_date"),
+        F.max: ("max_miles_redeemed", "latest_txn_date"),
+    }
+    return [combine(name).alias(name) for combine, names in combined.items() for name in names]
+
+
+def finish_summary(totals: DataFrame) -> DataFrame:
+    """Lay out totals as the summary. A sum beyond 64 bits is null, which a data test reports."""
+    miles = {
+        "total_miles_redeemed": F.col("miles").try_cast("long"),
+        "avg_miles_per_txn": rounded_mean(F.col("miles"), F.col("total_transactions"), 2),
+        "stale_member_miles_redeemed": F.col("stale_miles").try_cast("long"),
+    }
+    return totals.withColumns(miles).select(tables.COUNTRY_SUMMARY.columns)
+
+
+def _totals() -> list[Column]:
+    miles = F.col("miles_redeemed").cast("decimal(19,0)")
+    return [
         F.count("*").alias("total_transactions"),
-        F.count_distinct("member_id").alias("unique_redeeming_members"),
-        F.sum("miles_redeemed").alias("total_miles_redeemed"),
-        rounded_mean("miles_redeemed", 2).alias("avg_miles_per_txn"),
+        F.sum(miles).alias("miles"),
         F.min("miles_redeemed").alias("min_miles_redeemed"),
         F.max("miles_redeemed").alias("max_miles_redeemed"),
         F.count_if(was_stale()).alias("stale_member_txn_count"),
-        sum_if(was_stale(), "miles_redeemed").alias("stale_member_miles_redeemed"),
+        F.zeroifnull(F.sum(F.when(was_stale(), miles))).alias("stale_miles"),
         F.min("txn_date").alias("earliest_txn_date"),
         F.max("txn_date").alias("latest_txn_date"),
-    )
+    ]

@@ -75,12 +75,14 @@ def assess_members(landed: DataFrame, mapping: DataFrame, settings: RunSettings)
 
 def as_of(members: DataFrame, run_date: date) -> DataFrame:
     """Set the columns that change as days pass even if the member's record does not."""
-    return members.withColumns(
-        {
-            "age": calendar_age("dob", run_date),
-            "stale_member": stale_flag("last_flight_date", F.lit(run_date)),
-        }
-    )
+    return members.withColumns(_dated_columns(run_date))
+
+
+def outdated(members: DataFrame, run_date: date) -> DataFrame:
+    """Keep the members whom `as_of` would change."""
+    dated = _dated_columns(run_date)
+    current = F.struct(*(value.alias(name) for name, value in dated.items()))
+    return members.where(F.struct(*dated) != current)
 
 
 def valid_records(assessed: DataFrame) -> DataFrame:
@@ -102,3 +104,10 @@ def quarantined_members(assessed: DataFrame) -> DataFrame:
     """Return one dead letter per file and line, from the latest load in which it failed."""
     key = tables.QUARANTINE_MEMBERS.key
     return first_per_key(rejected_members(assessed), key, latest_load_first())
+
+
+def _dated_columns(run_date: date) -> dict[str, Column]:
+    return {
+        "age": calendar_age("dob", run_date),
+        "stale_member": stale_flag("last_flight_date", F.lit(run_date)),
+    }

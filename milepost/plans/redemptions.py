@@ -11,6 +11,7 @@ from milepost.operators.rules import Rule, apply_rules
 from milepost.operators.skew import flag_matches, lookup
 from milepost.plans.dead_letters import rejected_as_landed
 from milepost.storage import tables
+from milepost.storage.scratch import materialize
 
 REDEMPTION_RULES = (
     Rule("R01", "TXN_ID_NULL_OR_EMPTY", "txn_id <> ''"),
@@ -80,6 +81,22 @@ def current_redemptions(assessed: DataFrame, members: DataFrame) -> DataFrame:
     return latest_versions(accepted).select(tables.STG_REDEMPTIONS.columns)
 
 
+def clean_and_held(
+    versions: DataFrame, members: DataFrame, drawn_from: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Divide valid versions, with one join and one ranking, by whether their member is clean.
+
+    Returns each transaction's latest version that has a clean member, and of the others the
+    latest per transaction, member and file.
+    """
+    known = members.select("member_id", F.lit(True).alias("is_clean"))
+    flagged = lookup(versions, known, "member_id", "left", drawn_from=drawn_from)
+    is_held = F.isnull("is_clean")
+    apart = [F.when(is_held, F.col(name)) for name in ("member_id", "source_file_name")]
+    latest = materialize(first_per_key(flagged, ["txn_id", *apart], latest_version_first()))
+    return latest.where("is_clean"), latest.where("is_clean IS NULL")
+
+
 def with_clean_member_flag(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Add `has_clean_member`."""
     return flag_matches(rows, members, "member_id", "has_clean_member")

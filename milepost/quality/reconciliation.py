@@ -101,7 +101,7 @@ def redemption_row_fates(assessed: DataFrame, clean_members: DataFrame) -> DataF
         .groupBy("source_file_name", "fate")
         .agg(
             F.sum("sign").alias("row_count"),
-            F.sum(F.col("sign") * F.zeroifnull("miles_redeemed")).alias("miles"),
+            F.try_sum(F.col("sign") * F.zeroifnull("miles_redeemed")).alias("miles"),
         )
         .where(F.col("row_count") > 0)
     )

@@ -155,7 +155,7 @@ def status_transitions(assessed: DataFrame) -> DataFrame:
         F.count("*").alias("transitions"),
         F.count_if(miles_change != 0).alias("miles_revised"),
         F.count_if(F.col("member_id") != previous["member_id"]).alias("member_revised"),
-        F.sum(miles_change).alias("net_miles_change"),
+        F.try_sum(miles_change).alias("net_miles_change"),
         F.avg(days).alias("avg_days"),
     )
 

@@ -53,7 +53,7 @@ def pending_aging(clean_redemptions: DataFrame, run_date: date) -> DataFrame:
         .agg(
             F.count("*").alias("transactions"),
             F.count_distinct("member_id").alias("members"),
-            F.sum("miles_redeemed").alias("pending_miles"),
+            F.try_sum("miles_redeemed").alias("pending_miles"),
             F.min("txn_date").alias("oldest_txn_date"),
         )
     )
@@ -74,7 +74,7 @@ def demographic_cube(fact: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("transactions"),
             F.count_distinct("member_id").alias("members"),
-            F.sum("miles_redeemed").alias("total_miles"),
+            F.try_sum("miles_redeemed").alias("total_miles"),
             sum_if(was_stale(), "miles_redeemed").alias("stale_miles"),
         )
     )
@@ -103,9 +103,9 @@ def partner_trend(fact: DataFrame) -> DataFrame:
     year_so_far = Window.partitionBy("member_country", "partner", year).orderBy("txn_month")
     return monthly.withColumns(
         {
-            "country_share": miles / F.sum(miles).over(market),
-            "growth": miles / F.sum(miles).over(month_before) - 1,
-            "year_to_date_miles": F.sum(miles).over(year_so_far),
+            "country_share": miles / F.try_sum(miles).over(market),
+            "growth": miles / F.try_sum(miles).over(month_before) - 1,
+            "year_to_date_miles": F.try_sum(miles).over(year_so_far),
         }
     )
 
@@ -121,7 +121,7 @@ def top_members(fact: DataFrame, places: int = 10) -> DataFrame:
         _completed(fact).groupBy(*group, "member_id", "member_name").agg(*_volume())
     )
     order = [F.desc("total_miles"), "member_id"]
-    totals = by_member.groupBy(*group).agg(F.sum("total_miles").alias("group_miles"))
+    totals = by_member.groupBy(*group).agg(F.try_sum("total_miles").alias("group_miles"))
     return (
         top_per_key(by_member, group, order, places, "member_rank")
         .join(totals, group)
@@ -150,14 +150,15 @@ def cash_outs(fact: DataFrame) -> DataFrame:
     )
     is_cash_out, day_number = F.isnotnull("day"), F.unix_date("day")
     trailing = Window.partitionBy("member_id").orderBy(day_number).rangeBetween(1 - _PEAK_DAYS, 0)
+    recent_miles = F.when(is_cash_out, F.try_sum("total_miles").over(trailing))
     cash_out_miles = sum_if(is_cash_out, "total_miles")
     return (
-        daily.withColumn("recent_miles", F.when(is_cash_out, F.sum("total_miles").over(trailing)))
+        daily.withColumn("recent_miles", recent_miles)
         .groupBy("member_id", "member_country")
         .agg(
             sum_if(is_cash_out, "transactions").alias("cash_outs"),
             cash_out_miles.alias("cash_out_miles"),
-            (cash_out_miles / F.sum("total_miles")).alias("cash_out_share"),
+            (cash_out_miles / F.try_sum("total_miles")).alias("cash_out_share"),
             F.max("idle_days").alias("max_days_since_flight"),
             F.max("recent_miles").alias("peak_30_day_miles"),
             F.max_by("day", F.struct("recent_miles", -day_number)).alias("peak_end_date"),
@@ -195,4 +196,4 @@ def _completed(fact: DataFrame) -> DataFrame:
 
 
 def _volume() -> list[Column]:
-    return [F.count("*").alias("transactions"), F.sum("miles_redeemed").alias("total_miles")]
+    return [F.count("*").alias("transactions"), F.try_sum("miles_redeemed").alias("total_miles")]

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators.frames import literal_rows
 from milepost.storage import tables
 
 # RFC 4180 with a header line; spaces belong to the value.
@@ -13,15 +12,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Standard code, name and usual spellings of each country, for a programme with no file of its own.
-_USUAL_SPELLINGS = (
-    ("USA", "United States", ("USA", "US")),
-    ("IND", "India", ("IND", "IN")),
-    ("CAN", "Canada", ("CAN", "CA")),
-    ("AUS", "Australia", ("AU", "AUS")),
-    ("PHL", "Philippines", ("PHIL", "PH", "PHL")),
-)
-
 
 def read_mapping_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a mapping as text, so that `036` stays `036`. A wrong header or line is an error."""
@@ -31,13 +21,3 @@ def read_mapping_file(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .fillna("")
     )
-
-
-def usual_mapping(spark: SparkSession) -> DataFrame:
-    """Return the built-in mapping."""
-    rows = [
-        (spelling, code, name)
-        for code, name, spellings in _USUAL_SPELLINGS
-        for spelling in spellings
-    ]
-    return literal_rows(spark, rows, tables.COUNTRY_MAPPING.schema)

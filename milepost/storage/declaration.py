@@ -1,6 +1,7 @@
 """The vocabulary in which tables are declared."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -65,7 +66,7 @@ class Table:
         stamp: A further column that records when a row was written.
         month_of: A date column whose month is stored too, as `month`, to partition by.
         partition_by: The columns that name the sub-folders.
-        cluster_by: The columns whose neighbouring values should share a file.
+        cluster_by: Dates or times by which files are sorted. Rows of one day share their files.
         part_of: The table of which this is the partition that bears its name.
     """
 
@@ -109,10 +110,26 @@ class Table:
             schema.add("month", T.DateType())
         return schema
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Shape rows for storage, stamping those that have no stamp yet."""
+    def conform(self, rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+        """Shape rows for storage. Those without a stamp get the run time, or else the clock's."""
         if self.stamp and self.stamp not in rows.columns:
-            rows = rows.withColumn(self.stamp, F.localtimestamp())
+            now = F.lit(str(run_time)).cast("timestamp_ntz") if run_time else F.localtimestamp()
+            rows = rows.withColumn(self.stamp, now)
         if self.month_of:
             rows = rows.withColumn("month", F.trunc(self.month_of, "month"))
         return rows.select(self.schema.names).to(self.schema)
+
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """Bring together the rows of each month or day, so that an update spares most files.
+
+        Unlike a repartition, a rebalance splits what is too large for one task and samples nothing.
+        """
+        if not self.cluster_by:
+            return rows
+        period = F.col("month") if self.month_of else F.to_date(self.cluster_by[0])
+        return (
+            rows.withColumn("_period", period)
+            .hint("rebalance", *self.partition_by, "_period")
+            .drop("_period")
+            .sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        )

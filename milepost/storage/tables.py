@@ -24,7 +24,8 @@ _MEMBER_ID = text("member_id", 18, required=True)
 _MEMBER_NAME = text("member_name", 255, required=True)
 _BY_LOAD_TIME = ("ingestion_timestamp",)
 
-# Raw layer: what the feeds sent, as text, so that no value can stop a load.
+# Raw layer: what the feeds sent, as text, so that no value can stop a load. The two landing
+# tables are only appended to, which keeps each load in files of its own without a shuffle.
 
 MEMBER_FEED_LINES = Table(
     Layer.RAW,
@@ -52,14 +53,12 @@ RAW_MEMBER_FEED = Table(
     "raw_member_feed",
     (*texts(*MEMBER_FEED_FIELDS), *_LOADED_LINE),
     key=("ingestion_timestamp", "source_file_name", "source_file_row_number"),
-    cluster_by=_BY_LOAD_TIME,
 )
 
 REDEMPTION_DOCUMENTS = Table(
     Layer.RAW,
     "raw_redemption_feed_hist",
     (text("member_id"), text("raw_payload"), *_LOAD, bigint("line_number")),
-    cluster_by=_BY_LOAD_TIME,
 )
 
 REDEMPTION_FEED_FIELDS = (
@@ -128,6 +127,8 @@ STG_REDEMPTIONS = Table(
         *_LOAD,
     ),
     key=("txn_id",),
+    month_of="txn_date",
+    partition_by=("month",),
     cluster_by=("txn_date",),
 )
 
@@ -143,6 +144,7 @@ LIVE_REDEMPTIONS = replace(
         *STG_REDEMPTIONS.fields,
         *texts("member_country", "partner_type", "redemption_status", "was_stale_at_redemption"),
     ),
+    partition_by=("member_country", "month"),
 )
 
 MEMBERS_CLEAN_SINCE = Table(
@@ -206,8 +208,13 @@ REJECTED_REDEMPTION_RECORDS = replace(
 )
 ORPHAN_REDEMPTION_RECORDS = replace(ORPHAN_REDEMPTIONS, name="orphan_redemption_records", key=())
 
+# The valid versions that wait for a clean member. The orphan table cannot serve for that: it
+# keeps one version per transaction and file, whichever member that names.
 HELD_REDEMPTIONS = Table(
-    Layer.QUARANTINE, "held_redemptions", STG_REDEMPTIONS.fields, key=("txn_id", "member_id")
+    Layer.STAGING,
+    "held_redemptions",
+    STG_REDEMPTIONS.fields,
+    key=("txn_id", "member_id", "source_file_name"),
 )
 WAITING_REDEMPTIONS = replace(
     RELEASED_REDEMPTIONS, layer=Layer.QUARANTINE, name="waiting_redemptions"
@@ -224,6 +231,7 @@ COUNTRY_MEMBERS = Table(
     key=("country_table", "member_id"),
     stamp="mart_loaded_at",
     partition_by=("country_table",),
+    cluster_by=_BY_LOAD_TIME,
 )
 COUNTRY_TABLES = {
     code: Table(
@@ -291,7 +299,27 @@ COUNTRY_SUMMARY = Table(
     stamp="mart_loaded_at",
 )
 
+# The summary's groups month by month, with the measures that add up across months.
+MONTHLY_TOTALS = Table(
+    Layer.MARTS,
+    "monthly_summary_totals",
+    (
+        *texts(*COUNTRY_SUMMARY.key),
+        day("month"),
+        bigint("total_transactions"),
+        Field("miles", T.DecimalType(38, 0)),
+        bigint("min_miles_redeemed"),
+        bigint("max_miles_redeemed"),
+        bigint("stale_member_txn_count"),
+        Field("stale_miles", T.DecimalType(38, 0)),
+        day("earliest_txn_date"),
+        day("latest_txn_date"),
+    ),
+    key=(*COUNTRY_SUMMARY.key, "month"),
+)
+
 LIVE_COUNTRY_SUMMARY = replace(COUNTRY_SUMMARY, name="live_country_redemption_summary")
+LIVE_MONTHLY_TOTALS = replace(MONTHLY_TOTALS, name="live_monthly_summary_totals")
 
 MEMBER_HISTORY = Table(
     Layer.MARTS,
@@ -406,6 +434,16 @@ SOURCE_TABLES = (
     INGESTION_LOGS,
 )
 
+# The tables that incremental runs go on from, and the sources that each must be level with.
+FOLLOWS_FROM = {
+    STG_MEMBERS: (RAW_MEMBER_FEED, COUNTRY_MAPPING),
+    STG_REDEMPTIONS: (RAW_REDEMPTION_FEED, STG_MEMBERS),
+    COUNTRY_MEMBERS: (STG_MEMBERS,),
+    REDEMPTION_FACT: (STG_REDEMPTIONS, STG_MEMBERS),
+    COUNTRY_SUMMARY: (REDEMPTION_FACT,),
+    LIVE_COUNTRY_SUMMARY: (LIVE_REDEMPTIONS,),
+}
+
 BY_NAME = {
     table.name: table
     for table in (*globals().values(), *COUNTRY_TABLES.values())

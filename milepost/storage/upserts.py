@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from posixpath import dirname
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.changes import signed_difference
 from milepost.operators.ranking import first_per_key
 from milepost.operators.skew import flag_matches
 from milepost.sizing import is_small_table
@@ -18,36 +18,29 @@ from milepost.storage.warehouse import Transaction
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class Rewrite(NamedTuple):
-    """The part of a table that a merge rewrote. Every row of a key it touched is in here."""
-
-    before: DataFrame
-    after: DataFrame
-
-
 def upsert(
     tx: Transaction, table: Table, rows: DataFrame, order: Sequence[Column | str]
-) -> Rewrite:
+) -> DataFrame:
     """Let new rows compete with stored ones for each key; the first in the order stays.
 
     The outcome is the same in whatever order batches come. A stored row wins a tie and keeps its
-    stamp, so a replayed batch changes nothing.
+    stamp, so a replayed batch changes nothing. Returns the changes, as `merge` does.
     """
     ranking = [*order, table.stamp] if table.stamp else order
 
     def keep_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return first_per_key(stored.unionByName(incoming), table.key, ranking)
 
-    return merge(tx, table, table.conform(rows), table.key, keep_winners)
+    return merge(tx, table, table.conform(rows, tx.run_time), table.key, keep_winners)
 
 
-def replace_keys(tx: Transaction, table: Table, keys: DataFrame, rows: DataFrame) -> Rewrite:
-    """Delete the stored row of each of `keys`, null matching null; `rows` replace some of them."""
+def replace_keys(tx: Transaction, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Delete the stored rows of each of `keys`, null matching null; `rows` replace some of them."""
 
     def swap(stored: DataFrame, doomed: DataFrame) -> DataFrame:
         doomed = doomed.toDF(*(f"_{column}" for column in keys.columns))
         same_key = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in keys.columns]
-        return stored.join(doomed, same_key, "anti").unionByName(table.conform(rows))
+        return stored.join(doomed, same_key, "anti").unionByName(table.conform(rows, tx.run_time))
 
     return merge(tx, table, keys, keys.columns, swap)
 
@@ -58,29 +51,38 @@ def merge(
     incoming: DataFrame,
     match: Sequence[Column | str],
     combine: Combine,
-) -> Rewrite:
+) -> DataFrame:
     """Store `combine(stored rows, incoming)`, rewriting only the files that hold a match.
 
     `combine` must leave alone the rows that agree with no incoming row on `match`. Finding the
     files reads only those columns. A table is rewritten whole if it is small, if its columns
     changed, or if it was adopted and so may break what `combine` would ensure.
+
+    Returns the rows that left the table, with `sign` -1, and those that entered it, with 1. Rows
+    that were only copied are not among them, so the result is the same at every size.
     """
     stored = tx.read_or_empty(table)
     if not tx.was_written_as(table) or is_small_table(stored):
-        return Rewrite(stored, tx.replace(table, combine(stored, incoming)))
+        return _changes(table, stored, tx.replace(table, combine(stored, incoming)))
 
     incoming = materialize(incoming)
     if incoming.isEmpty():
-        return Rewrite(tx.scan(table, []), tx.scan(table, []))
+        return no_changes(tx, table)
     probe = F.xxhash64(*match).alias("_probe")
     probes = measured(incoming.select(probe).distinct())
     located = stored.select(probe, "_metadata.file_path")
     hit, kept = _split_paths(tx.paths(table), flag_matches(located, probes, "_probe", "_hit"))
     affected = tx.scan(table, hit)
-    merged = combine(affected, incoming)
-    if _is_kept_in_ranges(table):
-        merged = _in_ranges(table, merged)
-    return Rewrite(affected, tx.replace(table, merged, keep=kept))
+    rewritten = tx.replace(table, combine(affected, incoming), keep=kept)
+    before, after = (
+        rows.select("*", probe).join(probes, "_probe", "semi") for rows in (affected, rewritten)
+    )
+    return _changes(table, before, after)
+
+
+def no_changes(tx: Transaction, table: Table) -> DataFrame:
+    """Return what `merge` does when nothing came in."""
+    return tx.scan(table, []).select(*table.columns, F.lit(1).cast("long").alias("sign"))
 
 
 def replace_partitions(
@@ -97,23 +99,14 @@ def replace_partitions(
 def compact(tx: Transaction, table: Table) -> None:
     """Rewrite a table that many small loads have left in small files. Its rows stay the same."""
     rows = tx.read(table)
-    if _is_kept_in_ranges(table):
-        tx.replace(table, _in_ranges(table, rows))
-    else:
-        tx.replace(table, rows.hint("rebalance", *table.partition_by))
-
+    if not table.cluster_by:
+        load = [column for column in table.columns if column == "ingestion_timestamp"]
+        rows = rows.hint("rebalance", *table.partition_by, *load)
+    tx.replace(table, rows)
 
-def _is_kept_in_ranges(table: Table) -> bool:
-    """Tell whether the table is clustered without having partitions to do it by."""
-    return bool(table.cluster_by) and not table.partition_by
 
-
-def _in_ranges(table: Table, rows: DataFrame) -> DataFrame:
-    """Keep recent rows together, so that later updates spare the older files.
-
-    The hash lets a single large load or day be split over several ranges.
-    """
-    return rows.repartitionByRange(*table.cluster_by, F.xxhash64(*table.columns))
+def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    return signed_difference(before.select(table.columns), after.select(table.columns))
 
 
 def _split_paths(paths: Sequence[str], rows: DataFrame) -> tuple[list[str], list[str]]:

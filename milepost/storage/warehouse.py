@@ -11,6 +11,7 @@ import logging
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from milepost.operators.frames import literal_rows
+from milepost.sizing import estimated_bytes
 from milepost.storage.declaration import Table
 from milepost.storage.files import Folder
 from milepost.storage.scratch import scratch_scope
+from milepost.storage.tables import FOLLOWS_FROM
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +72,7 @@ class Snapshot:
 
     def file_schema(self, table: Table) -> StructType | None:
         """Return the columns that the footers of the table's files name; None if it has none."""
-        if not self.read(table).inputFiles():
+        if not estimated_bytes(self.read(table)):
             return None
         reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         return reader.parquet(*self.paths(table)).schema
@@ -82,6 +85,10 @@ class Snapshot:
         """Return what the job last recorded about how far it got, or None."""
         return self.release.get(_PROGRESS + job)
 
+    def is_current(self, *tables: Table) -> bool:
+        """Tell whether the tables and their sources are unchanged since `note_current`."""
+        return all(self.progress(table.folder) == self._versions(table) for table in tables)
+
     def read(self, table: Table) -> DataFrame:
         """Read a table that must have been stored."""
         if not self.holds(table):
@@ -103,6 +110,9 @@ class Snapshot:
             self._scans[key] = self._list(table, paths)
         return self._scans[key]
 
+    def _versions(self, table: Table) -> list[list[str]]:
+        return [self.paths(each)[-1:] for each in (table, *FOLLOWS_FROM[table])]
+
     def _is_adopted(self, table: Table) -> bool:
         return self.holds(table) and self.release[table.folder]["adopted"]
 
@@ -122,10 +132,23 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be written to. It reads its own writes; others see them on release."""
 
+    def __init__(self, spark: SparkSession, root: str, release: Release, run_time: datetime | None):
+        super().__init__(spark, root, release)
+        self.run_time = run_time
+
+    def note_current(self, *tables: Table) -> None:
+        """Record that the tables follow from their sources as those are now."""
+        for table in tables:
+            self.record_progress(table.folder, self._versions(table))
+
     def record_progress(self, job: str, progress: Any) -> None:
         """Publish a JSON value together with the tables, for the job to resume from."""
         self.release[_PROGRESS + job] = progress
 
+    def create(self, table: Table) -> None:
+        """Store a table without rows."""
+        self.release[table.folder] = _entry(table, [], False)
+
     def adopt(self, table: Table, paths: Sequence[str]) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor changed."""
         self.release[table.folder] = _entry(table, paths, True)
@@ -160,11 +183,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> str:
         if table.part_of:
             raise ValueError(f"{table.name} is written through {table.part_of.name}")
-        rows = table.conform(rows)
-        if table.partition_by and table.cluster_by:
-            # Unlike a repartition, a rebalance splits partitions too large for one task.
-            rows = rows.hint("rebalance", *table.partition_by)
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
+        rows = table.lay_out(table.conform(rows, self.run_time))
         path = f"{self.root}/{table.folder}/segment=s{uuid4().hex}"
         log.info("Writing %s to %s", table.qualified_name, path)
         rows.write.partitionBy(*table.partition_by).parquet(path)
@@ -188,10 +207,14 @@ class Warehouse:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Publish everything written in the block at once, or nothing if the block fails."""
+    def transaction(self, run_time: datetime | None = None) -> Iterator[Transaction]:
+        """Publish everything written in the block at once, or nothing if the block fails.
+
+        Args:
+            run_time: What new rows are stamped with, instead of the time of each write.
+        """
         start = self.snapshot().release
-        transaction = Transaction(self.spark, self.root, start)
+        transaction = Transaction(self.spark, self.root, start, run_time)
         with scratch_scope(self.spark):
             yield transaction
         self._publish(start, transaction.release)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.concurrency import run_together
 from milepost.incremental.dead_letters import add_member_dead_letters
-from milepost.incremental.marts import refresh_summary_groups
+from milepost.incremental.summary import LIVE
+from milepost.operators.changes import entered
 from milepost.operators.frames import union_all
 from milepost.plans import marts, members, redemptions
 from milepost.plans.layers import Layers
@@ -30,10 +31,15 @@ def keep_members_current(
     """Keep the clean members and the country tables current, and quarantine bad records."""
 
     def stage_and_route(tx: Transaction, valid: DataFrame) -> None:
-        rewrite = upsert(tx, tables.STG_MEMBERS, valid, members.latest_record_first())
-        member_ids = valid.select("member_id").distinct()
-        winners = rewrite.after.join(member_ids, "member_id", "semi")
-        replace_keys(tx, tables.COUNTRY_MEMBERS, member_ids, marts.route_members(winners))
+        routed = tables.COUNTRY_MEMBERS
+        were_routed = tx.is_current(routed)
+        changes = upsert(tx, tables.STG_MEMBERS, valid, members.latest_record_first())
+        if were_routed:
+            winners = materialize(entered(changes))
+            replace_keys(tx, routed, winners.select("member_id"), marts.route_members(winners))
+        else:
+            tx.replace(routed, marts.route_members(tx.read(tables.STG_MEMBERS)))
+        tx.note_current(routed)
 
     def apply(tx: Transaction, landed: DataFrame) -> None:
         mapping = tx.read(tables.COUNTRY_MAPPING)
@@ -55,15 +61,13 @@ def keep_summary_current(
 
     Members count as they stand in the warehouse when the stream starts.
     """
-    live = tables.LIVE_REDEMPTIONS
     profiles = Layers(warehouse.snapshot(), settings).profiles
 
     def apply(tx: Transaction, flat: DataFrame) -> None:
         accepted = redemptions.accepted_versions(redemptions.assess_redemptions(flat), profiles)
         versions = marts.describe(accepted, settings.home_partner)
-        rewrite = upsert(tx, live, versions, redemptions.latest_version_first())
-        rewritten = rewrite.before.unionByName(rewrite.after)
-        refresh_summary_groups(tx, tables.LIVE_COUNTRY_SUMMARY, tx.read(live), rewritten)
+        order = redemptions.latest_version_first()
+        LIVE.follow(tx, partial(upsert, tx, LIVE.transactions, versions, order))
 
     source = watch_records(warehouse.spark, folder, tables.RAW_REDEMPTION_FEED, pace)
     return start_stream(warehouse, "keep_summary_current", source, apply, pace)

@@ -30,8 +30,8 @@ def killed_on_publishing(after):
     transaction = Warehouse.transaction
 
     @contextmanager
-    def doomed_transaction(warehouse):
-        with transaction(warehouse) as tx:
+    def doomed_transaction(warehouse, *arguments):
+        with transaction(warehouse, *arguments) as tx:
             yield tx
             if not after:
                 raise RuntimeError(_MESSAGE)

@@ -1,6 +1,7 @@
 """Made-up feed records. Each is valid unless a test overrides a field."""
 
 import json
+import os
 from collections import Counter
 from datetime import date, datetime
 from itertools import count
@@ -14,11 +15,16 @@ from milepost.plans.members import assess_members
 from milepost.plans.redemptions import assess_redemptions
 from milepost.settings import RunSettings
 from milepost.sources.feeds import MEMBER_LINE_LAYOUT
-from milepost.sources.mapping import usual_mapping
 from milepost.storage import tables
 
 SETTINGS = RunSettings(run_date=date(2025, 1, 15))
 HEADER = "|H|Name|Id|Enrolled|Flown|Tier|Agent|State|Country|Born|Active"
+MAPPING = [
+    ("USA", "USA", "United States"),
+    ("US", "USA", "United States"),
+    ("IN", "IND", "India"),
+    ("CA", "CAN", "Canada"),
+]
 
 _line_numbers = count(2)
 
@@ -88,9 +94,13 @@ def frame(spark, table, records):
     return literal_rows(spark, values, table.declared_schema)
 
 
+def country_mapping(spark):
+    return literal_rows(spark, MAPPING, tables.COUNTRY_MAPPING.schema)
+
+
 def assessed_members(spark, *records, settings=SETTINGS):
     landed = frame(spark, tables.RAW_MEMBER_FEED, records)
-    return assess_members(landed, usual_mapping(spark), settings)
+    return assess_members(landed, country_mapping(spark), settings)
 
 
 def assessed_redemptions(spark, *records):
@@ -98,9 +108,9 @@ def assessed_redemptions(spark, *records):
 
 
 def store_raw(warehouse, members=(), redemptions=()):
-    """Give a warehouse the built-in mapping and these raw records."""
+    """Give a warehouse the mapping and these raw records."""
     with warehouse.transaction() as tx:
-        tx.replace(tables.COUNTRY_MAPPING, usual_mapping(tx.spark))
+        tx.replace(tables.COUNTRY_MAPPING, country_mapping(tx.spark))
         for table, records in (
             (tables.RAW_MEMBER_FEED, members),
             (tables.RAW_REDEMPTION_FEED, redemptions),
@@ -120,6 +130,12 @@ def deliver(path, *lines):
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+def back_date(*paths):
+    """Make files look as if they had been written a year ago."""
+    for path in paths:
+        os.utime(path, (0, path.stat().st_mtime - 366 * 24 * 3600))
+
+
 def values(rows, *columns):
     """Return some columns as sorted tuples, or a single column as sorted values; nulls first."""
     found = sorted(

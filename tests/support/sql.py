@@ -5,14 +5,12 @@ from contextlib import contextmanager
 
 import duckdb
 
-from milepost.storage import tables
-
 
 def connect(folder):
     """Open an in-memory DuckDB in which an export's tables go by their names."""
     connection = duckdb.connect()
-    for table in tables.SOURCE_TABLES:
-        connection.read_parquet(str(folder / f"{table.name}.parquet")).create_view(table.name)
+    for table in folder.glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

@@ -21,21 +21,26 @@ def run(warehouse, capsys):
     return run_command
 
 
+@pytest.fixture
+def mapping(tmp_path):
+    deliver(tmp_path / "mapping.csv", ",".join(tables.COUNTRY_MAPPING.columns), "USA,USA,")
+    return tmp_path / "mapping.csv"
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
-def test_from_files_to_reports(run, warehouse, tmp_path):
+def test_from_files_to_reports(run, warehouse, mapping, tmp_path):
     members, redemptions = tmp_path / "members", tmp_path / "redemptions"
     deliver(members / "1.txt", HEADER, member_line("1"), member_line("2", country="Bharat"))
     deliver(redemptions / "1.json", document_line("T1", "1"), document_line("T2", "2"))
-    run("load-mapping")
+    run("load-mapping", mapping)
     run("daily", "--members", members, "--redemptions", redemptions, "--run-date", "2030-01-01")
     assert "|45 |" in run("sql", "SELECT age FROM table_usa")
     assert "SKIPPED" in run("land", "--members", members)
 
-    mapping = tmp_path / "mapping.csv"
     deliver(mapping, ",".join(tables.COUNTRY_MAPPING.columns), "USA,USA,", "BHARAT,IND,")
     assert "RELEASED" in run("change-mapping", mapping)
     assert "RELEASED" in run("replay-orphans")
@@ -49,8 +54,8 @@ def test_from_files_to_reports(run, warehouse, tmp_path):
     assert tables.COUNTRY_MAPPING.folder in run("superseded")
 
 
-def test_one_feed_by_stream_and_by_batch(run, warehouse, tmp_path):
-    run("load-mapping")
+def test_one_feed_by_stream_and_by_batch(run, warehouse, mapping, tmp_path):
+    run("load-mapping", mapping)
     deliver(tmp_path / "in" / "1.txt", HEADER, member_line("1"))
     run("stream", "land-members", "--members", tmp_path / "in")
     deliver(tmp_path / "in" / "2.txt", HEADER, member_line("2"))
@@ -67,6 +72,8 @@ def test_an_adopted_export_is_tested_and_queried(spark, run, samples, tmp_path):
     assert "unique" in run("test", "--group", "raw", status=TESTS_FAILED)
     run("query", "verify_landing_counts", "--output", tmp_path / "counts")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 2
+    run("quarantine", "--run-time", "2025-01-15T06:00")
+    assert "06:00:00" in run("sql", "SELECT max(detected_at) FROM orphan_redemptions")
     assert "already has" in run("adopt", samples / "sf0.001", status=1)
 
 

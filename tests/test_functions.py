@@ -104,7 +104,7 @@ def test_record_hash_counts_null_as_empty(spark):
 
 def test_mean_goes_half_up_where_a_double_would_go_down(spark):
     mean_of_1_005 = spark.range(200).select(F.when(F.col("id") == 0, 2).otherwise(1).alias("x"))
-    assert mean_of_1_005.agg(measures.rounded_mean("x", 2)).first()[0] == 1.01
+    assert mean_of_1_005.agg(measures.rounded_mean(F.sum("x"), F.count("x"), 2)).first()[0] == 1.01
 
 
 def parsed(spark, lines, expression):
@@ -115,6 +115,7 @@ def parsed(spark, lines, expression):
 def test_a_document_is_exactly_one_strict_json_value(spark):
     whole = ['{"a": 1}', " [1, 2] ", "5", '"text"', "null"]
     broken = ["", '{"a": 1', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', "[1,]"]
+    broken += ["{1e50: 1}", '{"a": 01e3}', '{"a": 1.e3}']
     more_than_one = ['{"a": 1} x', '{"a": 1}{"a": 2}', "1, 2", "1]", '{"a": 1, "a": 2}']
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken + more_than_one, False)
     assert parsed(spark, expected, F.isnotnull("document")) == expected
@@ -128,6 +129,12 @@ def test_json_values_become_plain_text(spark):
         "1.5e3": "1500",
         "1e21": "1" + "0" * 21,
         "25e-8": "0.00000025",
+        "1234567890123456789e0": "1234567890123456789",
+        "-12345678901234567.8900E+2": "-1234567890123456789",
+        "1234567890" * 4 + "1": "1234567890" * 4 + "1",
+        "1.5e-60": "0." + "0" * 59 + "15",
+        "0e5": "0",
+        r'"\" 1e3, \\"': '" 1e3, \\',
         "true": "true",
         "null": None,
         '[1, {"b": 2}]': '[1,{"b":2}]',

@@ -1,13 +1,17 @@
 """What the incremental jobs leave in the warehouse, on made-up records."""
 
+import re
+from unittest.mock import patch
+
 from milepost.incremental import corrections, dead_letters
 from milepost.incremental.marts import refresh_marts, sync_country_tables
 from milepost.incremental.staging import merge_members
 from milepost.jobs.build import DERIVED_TABLES, build_tables
 from milepost.operators.frames import literal_rows
+from milepost.plans import marts
 from milepost.storage import tables
 from tests.support.plans import plan_of
-from tests.support.rows import SETTINGS, frame, loaded, member, redemption, store_raw, values
+from tests.support.rows import SETTINGS, bag, frame, loaded, member, redemption, store_raw, values
 
 
 def member_rows(spark, *records):
@@ -85,11 +89,65 @@ def test_a_move_leaves_the_files_of_other_countries_alone(spark, warehouse, larg
     untouched = canadian_files()
     with warehouse.transaction() as tx:
         moved = member_rows(spark, member("moves", loaded(2), country="IN"))
-        refresh_marts(tx, moved, flat_rows(spark), SETTINGS)
-        changes = sync_country_tables(tx)
+        changes = sync_country_tables(tx, refresh_marts(tx, moved, flat_rows(spark), SETTINGS))
 
     expected_changes = [("DELETE", "table_usa"), ("INSERT", "table_india")]
     assert values(changes, "action", "country_table") == expected_changes
     assert values(warehouse.read(tables.COUNTRY_MEMBERS), "country") == ["CAN", "IND"]
     assert values(warehouse.read(tables.COUNTRY_SUMMARY), "member_country") == ["CAN", "IND"]
     assert len(untouched) == 2 and canadian_files() == untouched
+
+
+def test_a_batch_of_one_country_and_month_touches_only_that(spark, warehouse, large_data_plans):
+    history = [
+        redemption(f"{member_id}/{month}", member_id, txn_date=f"2024{month:02}10")
+        for member_id in ("usa", "india")
+        for month in (5, 6, 7)
+    ]
+    store_raw(warehouse, [member("usa"), member("india", country="IN")], history)
+    build(warehouse)
+    before = warehouse.snapshot()
+    update = redemption("india/6", "india", loaded(2), txn_date="20240610", miles_redeemed="7")
+    with (
+        patch.object(marts, "monthly_totals", wraps=marts.monthly_totals) as summing,
+        warehouse.transaction() as tx,
+    ):
+        refresh_marts(tx, member_rows(spark), flat_rows(spark, update), SETTINGS)
+
+    [(summed,)] = [call.args for call in summing.call_args_list]
+    assert values(summed, "txn_id") == ["india/6"]
+    assert re.search("PartitionFilters: .*IND/2024-06-01", plan_of(summed))
+    for table, files in [(tables.STG_REDEMPTIONS, 3), (tables.REDEMPTION_FACT, 6)]:
+        old, new = (set(state.read(table).inputFiles()) for state in (before, tx))
+        assert (len(old), len(old - new)) == (files, 1)
+    assert tx.paths(tables.STG_MEMBERS) == before.paths(tables.STG_MEMBERS)
+    measures = ("total_miles_redeemed", "min_miles_redeemed", "unique_redeeming_members")
+    assert values(tx.read(tables.COUNTRY_SUMMARY), *measures) == [(2007, 7, 1), (3000, 1000, 1)]
+
+
+def test_members_join_and_leave_groups_and_others_keep_their_stamps(spark, warehouse, either_plans):
+    summary, pending = tables.COUNTRY_SUMMARY, {"status": "PENDING", "partner": None}
+    history = [
+        redemption("leaves", "1", **pending),
+        redemption("one of two", "2", **pending),
+        redemption("other month", "2", txn_date="20240101", **pending),
+        redemption("changes owner", "3", **pending),
+        redemption("emptied", "1", partner="Gone"),
+        redemption("untouched", "1", partner="Calm"),
+    ]
+    store_raw(warehouse, [member(number) for number in "1234"], history)
+    build(warehouse)
+    calm = warehouse.read(summary).where("partner = 'Calm'").collect()
+    batch = [
+        redemption("leaves", "1", loaded(2)),
+        redemption("one of two", "2", loaded(2)),
+        redemption("changes owner", "4", loaded(2), **pending),
+        redemption("emptied", "1", loaded(2)),
+    ]
+    with warehouse.transaction() as tx:
+        refresh_marts(tx, member_rows(spark), flat_rows(spark, *batch), SETTINGS)
+    counts = values(tx.read(summary), "partner", "total_transactions", "unique_redeeming_members")
+    assert counts == [(None, 2, 2), ("Calm", 1, 1), ("HomeAir", 3, 2)]
+    rebuilt = marts.country_summary(tx.read(tables.REDEMPTION_FACT))
+    assert bag(tx.read(summary), summary) == bag(rebuilt, summary)
+    assert tx.read(summary).where("partner = 'Calm'").collect() == calm

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import os
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -149,6 +150,42 @@ def test_loaded_files_are_skipped_and_failed_ones_retried(warehouse, inbox):
     assert len(set(logged(warehouse, "log_id"))) == 5
 
 
+def test_damaged_files_are_logged_as_failed_and_land_once_resent(warehouse, inbox):
+    text = "\n".join([HEADER, *(member_line(str(number)) for number in range(5000))]).encode()
+    whole = {"cut 50%.gz": gzip.compress(text), "cut.bz2": bz2.compress(text)}
+    for name, content in whole.items():
+        (inbox / name).write_bytes(content[: len(content) // 2])
+    (inbox / "plain.gz").write_bytes(text)
+    (inbox / "sound.gz").write_bytes(gzip.compress(f"{HEADER}\n{member_line('sound')}".encode()))
+    land(warehouse, inbox)
+    assert landed(warehouse, "member_id") == ["sound"]
+    *failed, sound = logged(warehouse, "status", "rows_loaded", "first_error_message")
+    assert sound == ("LOADED", 1, None) and len(failed) == 3
+    assert all(entry[:2] == ("FAILED", 0) and "unreadable" in entry[2] for entry in failed)
+
+    for name, content in whole.items():
+        (inbox / name).write_bytes(content)
+    outcomes = [load[1:] for load in land(warehouse, inbox)]
+    assert outcomes == [("RETRIED", 5000), ("RETRIED", 5000), ("RETRIED", 0), ("SKIPPED", 0)]
+
+
+def test_only_the_files_that_are_due_are_collected(spark, warehouse, inbox):
+    for name in "abc":
+        deliver(inbox / name, HEADER)
+    land(warehouse, inbox)
+    deliver(inbox / "new", HEADER)
+    frame_class, collected = type(spark.range(0)), []
+    collect = frame_class.collect
+
+    def note(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    with patch.object(frame_class, "collect", note), warehouse.transaction() as tx:
+        land_files(tx, MEMBER_FEED, Inbox(str(inbox)))
+    assert [[row.source_file_name for row in rows] for rows in collected] == [["new"]]
+
+
 def test_an_empty_inbox_gives_an_empty_table(warehouse, inbox):
     assert land(warehouse, inbox) == []
     assert landed(warehouse, "member_id") == []
@@ -180,9 +217,10 @@ MAPPING_HEADER = "raw_country_code,standard_country_code,country_name"
 
 def test_a_mapping_file_replaces_the_stored_one_and_stays_text(warehouse, tmp_path):
     deliver(tmp_path / "m.csv", MAPPING_HEADER, '036,AUS," Down ""Under"", é"', "NA,NAM,")
-    for path in (None, str(tmp_path / "m.csv")):
+    deliver(tmp_path / "old.csv", MAPPING_HEADER, "US,USA,")
+    for name in ("old.csv", "m.csv"):
         with warehouse.transaction() as tx:
-            load_mapping(tx, path)
+            load_mapping(tx, str(tmp_path / name))
     stored = values(warehouse.read(tables.COUNTRY_MAPPING), *tables.COUNTRY_MAPPING.columns)
     assert stored == [("036", "AUS", ' Down "Under", é'), ("NA", "NAM", "")]
 

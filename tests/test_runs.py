@@ -1,20 +1,26 @@
 """Builds, and the daily and intraday runs, on made-up files."""
 
+from datetime import datetime
+
 import pytest
 
-from milepost.incremental.intraday import run_intraday
+from milepost.incremental.dead_letters import list_dead_letters
+from milepost.incremental.intraday import extend_quarantine, run_intraday
 from milepost.jobs.build import DERIVED_TABLES, build_layers, table_totals
 from milepost.jobs.daily import run_daily
 from milepost.jobs.flatten import column_changes, merge_documents
+from milepost.jobs.landing import land_files
 from milepost.jobs.queries import CHANNEL_LAYOUT
 from milepost.plans.documents import STANDARD_LAYOUT
-from milepost.sources.feeds import FEEDS
+from milepost.quality import suite
+from milepost.sources.feeds import FEEDS, MEMBER_FEED, REDEMPTION_FEED
 from milepost.sources.inbox import Inbox
 from milepost.storage import tables
 from milepost.storage.declaration import Layer
 from tests.support.faults import killed_before_writing
 from tests.support.rows import (
     HEADER,
+    MAPPING,
     SETTINGS,
     bag,
     deliver,
@@ -41,6 +47,9 @@ def inboxes(warehouse, tmp_path):
             redemption("follows its member", "moves"),
             redemption("released", "corrected"),
             redemption("still waits", "rejected later"),
+            *(redemption(txn_id, "stays") for txn_id in ("spoiled", "disowned", "padded")),
+            redemption(" padded", "stays", miles_redeemed="5", source_file_name="earlier.json"),
+            redemption("spoiled while held", "corrected"),
         ],
     )
     deliver(
@@ -54,6 +63,8 @@ def inboxes(warehouse, tmp_path):
         tmp_path / "redemptions" / "today.json",
         document_line("settles", "stays"),
         document_line("new orphan", "unknown"),
+        document_line("disowned", "unknown"),
+        *(document_line(name, status="?") for name in ("spoiled", "padded", "spoiled while held")),
         document_line("rejected", "stays", miles_redeemed=0),
     )
     return {feed: Inbox(str(tmp_path / feed.name)) for feed in FEEDS}
@@ -68,7 +79,7 @@ def build(warehouse, **selection):
 def test_a_build_without_rows_gives_every_table_empty(warehouse):
     store_raw(warehouse)
     counts = dict(values(table_totals(build(warehouse)), "table_name", "row_count"))
-    assert counts.pop("country_mapping") == 11
+    assert counts.pop("country_mapping") == len(MAPPING)
     assert list(counts.values()) == [0] * 13
 
 
@@ -105,14 +116,78 @@ def test_a_daily_run_goes_on_after_each_stop_without_loss_or_doubling(warehouse,
     assert values(stored.read(tables.DATA_TEST_OUTCOMES), "passed") == [True] * 91
 
 
-def test_an_intraday_run_leaves_what_a_rebuild_would(warehouse, inboxes, either_plans):
+def test_miles_beyond_64_bits_fail_a_data_test_but_stop_no_build(warehouse):
+    flat = [redemption("huge", miles_redeemed=str(2**63 - 1)), redemption(miles_redeemed="1")]
+    store_raw(warehouse, [member(last_flight_date="20200101")], flat)
     built = build(warehouse)
-    with warehouse.transaction() as updated:
-        run_intraday(updated, inboxes, SETTINGS)
-    rebuilt = build(warehouse)
-    for table in (tables.RAW_REDEMPTION_FEED, *DERIVED_TABLES):
+    measures = ("total_miles_redeemed", "stale_member_miles_redeemed", "avg_miles_per_txn")
+    assert values(built.read(tables.COUNTRY_SUMMARY), *measures) == [(None, None, 2.0**62)]
+    assert ("stg_redemptions", None) in values(table_totals(built), "table_name", "total_miles")
+    with warehouse.transaction() as tx:
+        failed = suite.run_data_tests(tx, [suite.MARTS]).where("NOT passed")
+    assert values(failed, "column_name") == ["total_miles_redeemed"]
+
+
+def assert_as_rebuilt(warehouse, built):
+    """Check that the tables have changed as a rebuild would, but that no dead letter was lost."""
+    updated, rebuilt = warehouse.snapshot(), build(warehouse)
+    for table in (tables.RAW_REDEMPTION_FEED, tables.HELD_REDEMPTIONS, *DERIVED_TABLES):
         before, after, expected = (bag(tx.read(table), table) for tx in (built, updated, rebuilt))
-        assert before != after == expected, table.name
+        if table.layer == Layer.QUARANTINE:
+            added = rebuilt.read(table).join(built.read(table), list(table.key), "anti")
+            assert after == before + bag(added, table), table.name
+            assert set(built.read(table).collect()) < set(updated.read(table).collect()), table.name
+        else:
+            assert before != after == expected, table.name
+
+
+def test_an_intraday_run_publishes_what_a_rebuild_would(warehouse, inboxes, either_plans):
+    built = build(warehouse)
+    with warehouse.transaction() as tx:
+        run_intraday(tx, inboxes, SETTINGS)
+    fact = tx.read(tables.REDEMPTION_FACT)
+    assert values(fact, "txn_id", "member_country", "miles_redeemed") == [
+        ("follows its member", "IND", 1000),
+        ("padded", "USA", 5),
+        ("released", "CAN", 1000),
+        ("settles", "USA", 1000),
+    ]
+    assert_as_rebuilt(warehouse, built)
+
+
+def test_files_may_be_divided_among_intraday_runs(warehouse, inboxes):
+    built = build(warehouse)
+    for feed in (REDEMPTION_FEED, MEMBER_FEED):
+        with warehouse.transaction() as tx:
+            run_intraday(tx, {feed: inboxes[feed]}, SETTINGS)
+    with warehouse.transaction() as rerun:
+        run_intraday(rerun, inboxes, SETTINGS)
+    for table in (tables.REDEMPTION_FACT, tables.COUNTRY_SUMMARY):
+        assert set(rerun.read(table).collect()) == set(tx.read(table).collect())
+    assert_as_rebuilt(warehouse, built)
+
+
+def test_an_intraday_run_catches_up_with_files_landed_by_another_job(warehouse, inboxes):
+    built = build(warehouse)
+    with warehouse.transaction() as tx:
+        land_files(tx, MEMBER_FEED, inboxes[MEMBER_FEED])
+    with warehouse.transaction() as tx:
+        run_intraday(tx, inboxes, SETTINGS)
+    assert_as_rebuilt(warehouse, built)
+
+
+def test_the_quarantine_job_keeps_earlier_dead_letters_and_their_times(warehouse, inboxes):
+    for hour, arrived in [(6, {}), (18, inboxes), (23, inboxes)]:
+        with warehouse.transaction(datetime(2025, 1, 15, hour)) as tx:
+            extend_quarantine(tx, arrived, SETTINGS)
+    listed = list_dead_letters(tx).selectExpr("table_name", "hour(recorded_at) AS hour")
+    assert values(listed.groupBy(listed.columns).count(), "table_name", "hour", "count") == [
+        ("orphan_redemptions", 6, 3),
+        ("orphan_redemptions", 18, 2),
+        ("quarantine_members", 6, 1),
+        ("quarantine_members", 18, 1),
+        ("quarantine_redemptions", 18, 4),
+    ]
 
 
 def merge(warehouse, *documents, layout=STANDARD_LAYOUT):
@@ -141,3 +216,9 @@ def test_a_new_layout_fills_its_columns_from_earlier_documents(warehouse):
     assert values(merge(warehouse, layout=CHANNEL_LAYOUT), "txn_id", "channel") == [("T1", "web")]
     in_files = warehouse.snapshot().file_schema(CHANNEL_LAYOUT.table)
     assert in_files.names == CHANNEL_LAYOUT.table.columns
+
+
+def test_a_stored_version_gains_its_channel_when_it_comes_again(warehouse):
+    store_raw(warehouse, redemptions=[redemption(source_file_name="documents.json")])
+    merged = merge(warehouse, document(document_line(channel="web")), layout=CHANNEL_LAYOUT)
+    assert values(merged, "txn_id", "channel") == [("T1", "web")]

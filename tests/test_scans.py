@@ -5,8 +5,10 @@ from datetime import date
 
 import pytest
 
-from milepost.inputs import Inputs
+from milepost.inputs import PINNED, Inputs, open_tables
 from milepost.jobs.queries import flatten_redemption_documents, type_redemption_rows
+from milepost.plans.layers import Layers
+from milepost.plans.redemptions import valid_versions
 from milepost.quality.queries import country_code_coverage
 from milepost.reports.queries import monthly_partner_trend
 from milepost.reports.redemptions import country_slice
@@ -34,6 +36,18 @@ def test_only_the_columns_in_use_are_read(spark, export):
     assert "ReadSchema: struct<member_id:string,country:string>" in plan
 
 
+def test_a_condition_on_the_load_reaches_the_scan(spark, export):
+    layers = Layers(open_tables(spark, export), PINNED, loads="source_file_name = 'one'")
+    for rows in (valid_versions(layers.assessed_redemptions), layers.read(tables.STG_MEMBERS)):
+        assert "EqualTo(source_file_name,one)" in plan_of(rows)
+
+
+def test_a_build_takes_its_orphans_from_the_join_that_staging_made(spark, export):
+    staged = Inputs(spark, export).build(tables.STG_MEMBERS, tables.STG_REDEMPTIONS)
+    files = Layers(staged.snapshot(), PINNED).derive(tables.ORPHAN_REDEMPTIONS).inputFiles()
+    assert files and not any(tables.RAW_REDEMPTION_FEED.name in file for file in files)
+
+
 def test_the_summary_reads_each_feed_once(spark, export):
     plan = plan_of(Inputs(spark, export).read(tables.COUNTRY_SUMMARY))
     assert plan.count("raw_redemption_feed.parquet") == plan.count("raw_member_feed.parquet") == 1

@@ -36,7 +36,8 @@ def append(warehouse, *rows, table=ITEMS):
 
 def upsert_latest(warehouse, *rows):
     with warehouse.transaction() as tx:
-        return upsert(tx, ITEMS, items(tx.spark, *rows), [F.desc("version")])
+        changes = upsert(tx, ITEMS, items(tx.spark, *rows), [F.desc("version")])
+        return values(changes, "key", "version", "sign")
 
 
 def test_a_missing_table_is_named(warehouse):
@@ -108,8 +109,9 @@ def test_appended_rows_are_taken_once(warehouse):
 
 def test_upsert_keeps_the_best_row_whenever_it_comes(warehouse, either_plans):
     upsert_latest(warehouse, ("a", 2), ("a", 1), ("b", 1))
-    upsert_latest(warehouse, ("a", 1), ("b", 3), ("c", 1), ("c", 1))
-    upsert_latest(warehouse)
+    changes = upsert_latest(warehouse, ("a", 1), ("b", 3), ("c", 1), ("c", 1))
+    assert changes == [("b", 1, -1), ("b", 3, 1), ("c", 1, 1)]
+    assert upsert_latest(warehouse) == []
     assert stored(warehouse) == [("a", 2), ("b", 3), ("c", 1)]
 
 
@@ -125,8 +127,7 @@ def test_upsert_rewrites_only_files_with_a_matching_key(spark, tmp_path, large_d
     upsert_latest(warehouse, ("a", 1), ("b", 1))
     untouched = set(warehouse.read(ITEMS).inputFiles())
     upsert_latest(warehouse, ("c", 1), ("d", 1))
-    rewrite = upsert_latest(warehouse, ("c", 2))
-    assert values(rewrite.before, "key") == values(rewrite.after, "key") == ["c", "d"]
+    assert upsert_latest(warehouse, ("c", 2)) == [("c", 1, -1), ("c", 2, 1)]
     assert untouched < set(warehouse.read(ITEMS).inputFiles())
     assert stored(warehouse) == [("a", 1), ("b", 1), ("c", 2), ("d", 1)]
 

@@ -15,6 +15,7 @@ from tests.support.faults import killed_on_publishing
 from tests.support.rows import (
     HEADER,
     SETTINGS,
+    back_date,
     bag,
     deliver,
     document_line,
@@ -39,10 +40,13 @@ def run_with_kills(start, *arguments):
 
 
 def send(folder, table, rows, parts=1):
-    """Deliver records as some new Parquet files."""
+    """Deliver records as some new Parquet files. All after a folder's first seem a year old."""
     sent = len(list(folder.glob("*")))
     for number in range(parts):
-        write_parquet(folder / f"{sent + number}.parquet", table, rows[number::parts])
+        path = folder / f"{sent + number}.parquet"
+        write_parquet(path, table, rows[number::parts])
+        if sent:
+            back_date(path)
 
 
 def test_member_files_are_landed_and_logged_once(warehouse, tmp_path):
@@ -157,7 +161,7 @@ def test_each_record_takes_exactly_one_route(warehouse, tmp_path):
     assert values(rejected, "miles_redeemed_raw") == [" many "]
 
 
-def test_a_redemption_waits_until_its_member_is_clean(warehouse, tmp_path):
+def test_a_redemption_waits_for_its_member_even_from_a_year_old_file(warehouse, tmp_path):
     folders = tmp_path / "members", tmp_path / "redemptions"
 
     def outcome_after(members, redemptions):
@@ -172,3 +176,54 @@ def test_a_redemption_waits_until_its_member_is_clean(warehouse, tmp_path):
     assert outcome_after([member(country="ZZ")], received) == ("WAITING", None, 1)
     assert outcome_after([member(at=loaded(3, 11))], []) == ("RELEASED", 10, 0)
     assert outcome_after([member(at=loaded(3, 1))], received) == ("IMMEDIATE", 0, 0)
+
+
+@pytest.mark.parametrize(
+    "start, table, lines_of",
+    [
+        (files.land_members, tables.RAW_MEMBER_FEED, lambda name: [HEADER, member_line(name)]),
+        (
+            files.merge_redemption_documents,
+            tables.RAW_REDEMPTION_FEED,
+            lambda name: [document_line(name, name)],
+        ),
+    ],
+    ids=["members", "documents"],
+)
+def test_year_old_and_empty_files_are_logged_once(warehouse, tmp_path, start, table, lines_of):
+    folder = tmp_path / "in"
+    for name, lines in [("fresh", lines_of("fresh")), ("empty", []), ("old", lines_of("old"))]:
+        deliver(folder / name, *lines)
+        if name == "old":
+            back_date(folder / name)
+        start(warehouse, Inbox(str(folder))).awaitTermination()
+        logged = values(warehouse.read(tables.INGESTION_LOGS), "source_file_name")
+        assert logged == sorted(path.name for path in folder.iterdir())
+    assert values(warehouse.read(table), "member_id") == ["fresh", "old"]
+
+
+@pytest.mark.parametrize(
+    "start, source, target",
+    [
+        (records.keep_members_current, tables.RAW_MEMBER_FEED, tables.COUNTRY_MEMBERS),
+        (records.keep_summary_current, tables.RAW_REDEMPTION_FEED, tables.LIVE_REDEMPTIONS),
+        (records.route_redemptions, tables.RAW_REDEMPTION_FEED, tables.ACCEPTED_REDEMPTION_RECORDS),
+    ],
+    ids=["members", "summary", "routes"],
+)
+def test_year_old_records_are_taken_in(warehouse, tmp_path, start, source, target):
+    store_raw(warehouse, [member("fresh"), member("old")])
+    for name in ("fresh", "old"):
+        send(tmp_path / "in", source, [member(name) | redemption(name, name)])
+        start(warehouse, str(tmp_path / "in"), SETTINGS).awaitTermination()
+    assert values(warehouse.read(target), "member_id") == ["fresh", "old"]
+
+
+def test_an_untouched_live_group_keeps_its_stamp(warehouse, tmp_path, either_plans):
+    def groups_after(record):
+        send(tmp_path / "in", tables.RAW_REDEMPTION_FEED, [record])
+        records.keep_summary_current(warehouse, str(tmp_path / "in"), SETTINGS).awaitTermination()
+        return set(warehouse.read(tables.LIVE_COUNTRY_SUMMARY).collect())
+
+    store_raw(warehouse, [member()])
+    assert groups_after(redemption("T1")) < groups_after(redemption("T2", partner="Other"))
