@@ -142,7 +142,7 @@ def document_key_drift(spark: SparkSession, folder: str) -> DataFrame:
 def reloaded_line_changes(
     spark: SparkSession, folder: str, settings: RunSettings = PINNED
 ) -> DataFrame:
-    """List the member lines that changed when their file was loaded again."""
+    """List the member lines that a reload of their file changed, added or removed."""
     return drift.reloaded_lines(Inputs(spark, folder, settings).assessed_members)
 
 
