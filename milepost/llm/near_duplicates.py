@@ -28,16 +28,15 @@ class Similarity:
     """When two texts are linked, and how hard links are looked for.
 
     Attributes:
-        threshold: The least weighted Jaccard similarity of their shingles.
+        threshold: The least Jaccard similarity of their shingles, either weighted by how often
+            each occurs or with each counted once.
         shingle_words: Words per shingle. Case and punctuation are ignored.
-        weighted: Whether a shingle weighs as much as it occurs, or always one.
         bands: A pair shares no bucket with probability `(1 - s ** band_rows) ** bands`. By
             default that is 6e-5 at similarity 0.8 and 3e-11 at 0.9.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    weighted: bool = True
     bands: int = 32
     band_rows: int = 6
 
@@ -46,7 +45,7 @@ class Similarity:
             raise ValueError(f"The threshold must lie in (0, 1] and all sizes be positive: {self}")
 
     def shingles(self, texts) -> Shingles:
-        return Shingles.of(texts, self.shingle_words, self.weighted)
+        return Shingles.of(texts, self.shingle_words)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,7 +91,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = docs.select("doc_id", "text")
     rows = with_computed(rows, whole_text(), buckets, "buckets array<long>", MEGABYTE // 4, 128)
-    return materialize(rows.select("doc_id", _digest().alias("digest"), "buckets"))
+    distinct = F.array_distinct("buckets").alias("buckets")
+    return materialize(rows.select("doc_id", _digest().alias("digest"), distinct))
 
 
 def _classed_texts(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,7 +134,7 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store the `units` of each wanted `node`. Most texts share no bucket and need none."""
+    """Store the one or two sets of `units` of each wanted `node`. Most texts need none."""
     wanted = materialize(wanted.select("digest", "node"))
     rows = docs.select(_digest().alias("digest"), "text")
     if wanted.count() <= _BROADCAST_DIGESTS:
@@ -142,9 +142,12 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) ->
     place = F.row_number().over(Window.partitionBy("digest").orderBy(F.octet_length("text")))
     rows = rows.withColumn("place", place).where(F.col("place") == 1).join(wanted, "digest")
     rows = with_computed(
-        rows, whole_text(), lambda texts: [similarity.shingles(texts).units()], "units array<long>"
+        rows,
+        whole_text(),
+        lambda texts: [similarity.shingles(texts).units()],
+        "sets array<array<long>>",
     )
-    return materialize(rows.select("node", "units"))
+    return materialize(rows.select("node", F.explode("sets").alias("units")))
 
 
 def _link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -152,7 +155,8 @@ def _link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     spokes = members.where(F.col("node") != F.col("centre"))
     to_centres = spokes.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     classes = link_classes(_similar(to_centres, sets, threshold))
-    roots = materialize(follow_roots(sets.select("node", F.col("node").alias("root")), classes))
+    alone = sets.select("node", F.col("node").alias("root")).distinct()
+    roots = materialize(follow_roots(alone, classes))
 
     divided = materialize(
         spokes.join(roots, "node")
@@ -170,7 +174,11 @@ def _link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Store the pairs of nodes (`a`, `b`) whose exact similarity reaches the threshold."""
+    """Store the pairs of nodes (`a`, `b`) of which two sets reach the threshold exactly.
+
+    Comparing one's weighted set with the other's plain set adds no link: it gives the overlap of
+    the two plain sets and a union that is at least as large.
+    """
     compared = pairs = materialize(pairs)
     if pairs.isEmpty():
         return pairs

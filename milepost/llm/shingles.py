@@ -1,4 +1,8 @@
-"""Word shingles of a batch of texts, weighted by how often they occur."""
+"""Word shingles of a batch of texts, as weighted sets.
+
+Each text has a set in which a shingle weighs as much as it occurs. If any repeats, the text has a
+second set in which each weighs one, so that it is not judged by its most repeated line alone.
+"""
 
 from dataclasses import dataclass
 
@@ -12,46 +16,59 @@ from milepost.llm.words import folded_words
 
 @dataclass(frozen=True)
 class Shingles:
-    """One entry per distinct shingle of each text, ordered by text."""
+    """The elements of all sets, ordered by set. Text `i` owns sets `2 * i` and `2 * i + 1`."""
 
-    texts: int
+    sets: int
     owners: np.ndarray
     hashes: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, size: int, weighted: bool) -> "Shingles":
-        """Hash every run of `size` words. A shorter text is one shingle, unless it has no word."""
-        words = folded_words(texts)
-        # Zeros between the texts pad the short ones and keep shingles from spanning two.
-        starts = bounds_of(words.counts + size)
-        padded = np.zeros(starts[-1], np.uint64)
-        positions = np.arange(len(words.ids)) + words.owners * size
-        padded[positions] = words.vocabulary_hashes()[words.ids]
-
-        counts = np.maximum(words.counts - size + 1, words.counts > 0)
-        owners, places = expand(counts)
-        first_words = starts[owners] + places
-        hashes = np.zeros(len(owners), np.uint64)
-        for offset in range(size):
-            hashes = mix(hashes ^ padded[first_words + offset])
-        for own in np.split(hashes, bounds_of(counts)[1:-1]):
-            own.sort()
-        distinct = np.flatnonzero(run_starts(hashes) | (places == 0))
-        weights = np.diff(distinct, append=len(hashes)) if weighted else np.ones_like(distinct)
-        return cls(len(texts), owners[distinct], hashes[distinct], weights)
+    def of(cls, texts: pa.Array, size: int) -> "Shingles":
+        """Take every run of `size` words. A shorter text is one shingle, unless it has no word."""
+        text, hashes, counts = _counted_shingles(texts, size)
+        has_repeats = (np.bincount(text, counts > 1) > 0)[text]
+        owners = np.concatenate([2 * text, 2 * text[has_repeats] + 1])
+        hashes = np.concatenate([hashes, hashes[has_repeats]])
+        weights = np.concatenate([counts, np.ones_like(counts[has_repeats])])
+        order = np.argsort(owners, kind="stable")
+        return cls(2 * len(texts), owners[order], hashes[order], weights[order])
 
     def band_keys(self, bands: int, rows: int) -> pa.Array:
-        """Return one key per band of each text's signature; none for a text without shingles."""
-        ranks = dart_signatures(self.owners, self.hashes, self.weights, self.texts, bands * rows)
+        """Return, per text, one key for each band of each of its sets' signatures."""
+        ranks = dart_signatures(self.owners, self.hashes, self.weights, self.sets, bands * rows)
         filled = np.isfinite(ranks[:, 0])
         keys = np.arange(bands, dtype=np.uint64)
         for row in np.split(ranks[filled].view(np.uint64), rows, axis=1):
             keys = mix(keys ^ row)
-        return as_lists(keys.view(np.int64).ravel(), bounds_of(filled * bands))
+        return as_lists(keys.view(np.int64).ravel(), bounds_of(filled * bands)[::2])
 
     def units(self) -> pa.Array:
-        """Return one hash per unit of weight: their plain Jaccard is the texts' weighted one."""
+        """Return each text's sets with one hash per unit of weight.
+
+        The plain Jaccard similarity of two such lists is the weighted one of their sets.
+        """
         shingle, occurrence = expand(self.weights)
         units = mix(self.hashes[shingle] + occurrence.view(np.uint64)).view(np.int64)
-        return as_lists(units, bounds_of(np.bincount(self.owners[shingle], minlength=self.texts)))
+        sizes = np.bincount(self.owners[shingle], minlength=self.sets)
+        return as_lists(as_lists(units, bounds_of(sizes[sizes > 0])), bounds_of(sizes > 0)[::2])
+
+
+def _counted_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the text, hash and count of each text's distinct shingles."""
+    words = folded_words(texts)
+    # Zeros between the texts pad the short ones and keep shingles from spanning two.
+    starts = bounds_of(words.counts + size)
+    padded = np.zeros(starts[-1], np.uint64)
+    padded[np.arange(len(words.ids)) + words.owners * size] = words.vocabulary_hashes()[words.ids]
+
+    counts = np.maximum(words.counts - size + 1, words.counts > 0)
+    text, places = expand(counts)
+    first_words = starts[text] + places
+    hashes = np.zeros(len(text), np.uint64)
+    for offset in range(size):
+        hashes = mix(hashes ^ padded[first_words + offset])
+    for own in np.split(hashes, bounds_of(counts)[1:-1]):
+        own.sort()
+    distinct = np.flatnonzero(run_starts(hashes) | (places == 0))
+    return text[distinct], hashes[distinct], np.diff(distinct, append=len(hashes))

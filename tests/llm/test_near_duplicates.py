@@ -40,8 +40,9 @@ def brute_force_classes(texts):
     bags = [shingle_counts(text) for text in texts]
 
     def is_link(a, b):
-        common = (bags[a] & bags[b]).total()
-        return texts[a] == texts[b] or 0 < 4 * (bags[a].total() + bags[b].total()) <= 9 * common
+        common, union = bags[a] & bags[b], bags[a] | bags[b]
+        is_near = any(0 < 4 * size(union) <= 5 * size(common) for size in (Counter.total, len))
+        return is_near or texts[a] == texts[b]
 
     nodes = range(len(texts))
     return classes_of(nodes, (pair for pair in combinations(nodes, 2) if is_link(*pair)))
@@ -78,10 +79,9 @@ def test_a_signature_is_full_and_independent_of_its_batch():
 
 def test_shingles_weigh_repeats_and_ignore_case_and_punctuation():
     texts = pa.array(["a b a b a b a b", "A, b—a B a!", "Éa", "", "..."])
-    repeated, once, short, *wordless = Shingles.of(texts, 5, True).units().to_pylist()
-    assert (len(repeated), len(once), len(short), wordless) == (4, 1, 1, [[], []])
-    assert set(once) < set(repeated)
-    assert len(Shingles.of(texts, 5, False).units()[0]) == 2
+    (weighted, plain), (once,), (short,), *wordless = Shingles.of(texts, 5).units().to_pylist()
+    assert [len(units) for units in (weighted, plain, once, short)] == [4, 2, 1, 1]
+    assert set(once) < set(plain) < set(weighted) and wordless == [[], []]
 
 
 def test_classes_equal_those_from_all_pairs(spark, large_data_plans):
@@ -93,6 +93,8 @@ def test_classes_equal_those_from_all_pairs(spark, large_data_plans):
         *(edited(original, seed, 1 + seed % 4) for seed in range(80)),
         *(f"{passage} {prose(seed, 3 + seed)}" for seed in range(40)),
         *chain,
+        *(f"{prose('refrain', 10)} " * 40 + prose(seed, 20) for seed in (200, 201)),
+        *(f"{prose(seed, 4)} " * 40 + prose("verses", 200) for seed in (202, 203)),
         *[prose("copied", 30)] * 90,
         *(prose(seed, 50) for seed in range(100, 130)),
         "one two three four five six seven eight",
