@@ -3,15 +3,21 @@
 Each stage takes the session, the documents that the stage before kept, and the corpus folder.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.llm import corpus
 from milepost.llm.decontamination import drop_contaminated
 from milepost.llm.language import keep_known_languages
 from milepost.llm.near_duplicates import drop_near_duplicates
 from milepost.llm.pieces import with_pieces
+from milepost.llm.tasks import whole_text
 from milepost.llm.toxicity import drop_toxic
-from milepost.storage.scratch import materialize
+from milepost.session import open_session
+from milepost.storage.scratch import materialize, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +41,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece `ids`, with begin and end ids, and their number."""
-    return with_pieces(docs, corpus.tokenizer_file(corpus.PIECE_MODEL))
+    """Add each document's SentencePiece `ids`, `n_tokens`, and whether they decode to its text."""
+    encoded = with_pieces(docs, corpus.tokenizer_file(corpus.PIECE_MODEL), decoded=True)
+    return encoded.withColumn("round_trips", F.col("decoded") == whole_text()).drop("decoded")
 
 
 STAGES = [
@@ -54,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables."""
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args, spark = parser.parse_args(argv), open_session()
+    with scratch_scope(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
