@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from hypothesis import settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -55,3 +56,14 @@ def with_clashing_columns(rows):
 def by_id(rows):
     """Return the rows in the order of `doc_id`, null first."""
     return sorted(rows.collect(), key=lambda row: (row.doc_id is not None, row.doc_id))
+
+
+def exact_neighbours(vectors, queries, k=5):
+    """Return the cosine of each query's k nearest other vectors, by pair of ids."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = {}
+    for query in queries:
+        cosines = np.round((units * units[query]).sum(axis=1), 14)
+        cosines[query] = -2
+        nearest |= {(query, n): cosines[n] for n in np.argsort(-cosines, kind="stable")[:k]}
+    return nearest

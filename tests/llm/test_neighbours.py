@@ -9,7 +9,7 @@ from milepost.llm.dimension_scan import NearestSoFar, Vectors
 from milepost.llm.neighbours import Search, measure_recall, nearest_neighbours
 from milepost.llm.vector_lists import VectorLists
 from milepost.operators.frames import literal_rows
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import exact_neighbours, with_clashing_columns
 from tests.support.rows import values
 
 
@@ -24,24 +24,13 @@ def clustered(count, dimensions=40):
     return vectors * random.uniform(0.1, 10, (count, 1))
 
 
-def brute_force(vectors, queries, k=5):
-    """Return the cosine of each query's k nearest other vectors, by pair of ids."""
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    nearest = {}
-    for query in queries:
-        cosines = np.round((units * units[query]).sum(axis=1), 14)
-        cosines[query] = -2
-        nearest |= {(query, n): cosines[n] for n in np.argsort(-cosines, kind="stable")[:k]}
-    return nearest
-
-
 def test_recall_holds_with_small_cells_and_a_third_of_the_rows_equal(spark):
     vectors = clustered(1800)
     vectors[::3] = vectors[0]
     rows = table(spark, enumerate(vectors.tolist()))
     search = Search(cell_bytes=100 * 40 * 8, sample_bytes=1200 * 40 * 8)
     found = nearest_neighbours(rows.where("vec_id % 5 = 0"), rows, search).collect()
-    expected = brute_force(vectors, range(0, 1800, 5))
+    expected = exact_neighbours(vectors, range(0, 1800, 5))
     hits = [row for row in found if (row.query_id, row.vec_id) in expected]
     assert len(found) == len(expected) and len(hits) >= 0.95 * len(expected)
     assert all(math.isclose(row.score, expected[row.query_id, row.vec_id]) for row in hits)

@@ -49,11 +49,12 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     encoded = values(docs, "doc_id", "ids")
-    assert len(encoded) == len(left)
+    assert len(encoded) == len(left) and all(values(docs, "round_trips"))
     assert all(ids == [1, *library.encode(texts[number]), 2] for number, ids in encoded)
 
 
 @pytest.mark.parametrize("docs", [[], [(1, "some words", None)]], ids=["empty", "unlabelled"])
 def test_a_corpus_that_teaches_nothing_loses_nothing(spark, tmp_path, docs):
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [], []))
-    assert values(result, "doc_id", "text", "lang") == docs
+    output = str(tmp_path / "encoded")
+    corpus_pipeline.main([write_corpus(spark, tmp_path, docs, [], []), output])
+    assert values(spark.read.parquet(output), "doc_id", "text", "lang") == docs

@@ -6,13 +6,16 @@ from hashlib import sha256
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from milepost.llm import queries
 from milepost.llm.corpus import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
-from tests.llm.test_neighbours import brute_force
+from milepost.operators.frames import literal_rows
+from tests.llm.support import exact_neighbours
+from tests.support.rows import values
 
 
 @pytest.fixture(scope="module")
@@ -108,7 +111,28 @@ def test_shards_are_even_to_within_a_document(run, docs):
 def test_neighbours_reach_the_recall(spark, folder):
     embeddings = pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id")
     vectors = np.stack(embeddings.embedding)
-    expected = brute_force(vectors.astype(float), range(0, len(vectors), 50))
+    expected = exact_neighbours(vectors.astype(float), range(0, len(vectors), 50))
     found = queries.embedding_neighbours(spark, str(folder)).collect()
     assert len(found) == len(expected)
     assert np.mean([(row.query_id, row.vec_id) in expected for row in found]) >= 0.9
+
+
+@pytest.mark.parametrize(
+    "query, column, expected",
+    [
+        (queries.near_duplicates, "class_id", None),
+        (queries.benchmark_contamination, "items_sha256", sha256(b"").hexdigest()),
+        (queries.packed_token_files, "n_tokens", 1),
+        (queries.document_languages, "lang_pred", "und"),
+        (queries.toxicity_scores, "predicted", 0),
+        (queries.piece_round_trip, "n_tokens", 2),
+        (queries.byte_balanced_shards, "size", 1),
+        (queries.token_counts, "n_tokens", 0),
+    ],
+)
+def test_rows_of_nothing_but_nulls_have_a_result(spark, tmp_path, query, column, expected):
+    schema = "doc_id long, item_id long, text string, lang string, toxic int"
+    nulls = literal_rows(spark, [[None] * 5] * 2, schema).toArrow()
+    for name in ("documents", "benchmark", "labels"):
+        pq.write_table(nulls, tmp_path / f"{name}.parquet")
+    assert values(query(spark, str(tmp_path)), "doc_id", column) == [(None, expected)] * 2
