@@ -13,6 +13,8 @@ _PIECES_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1000
 # With this many counters the sketch miscounts by less than 0.05% of all rows.
 _SKETCH_COUNTERS = 6000
+# More sketches than this are merged in two steps, so that no task gets them all.
+_SKETCHES_PER_MERGE = 256
 
 
 def frequent_values(rows: DataFrame, value: Column, most: int) -> DataFrame:
@@ -21,15 +23,25 @@ def frequent_values(rows: DataFrame, value: Column, most: int) -> DataFrame:
     Returns `item`, its estimated `count` and the exact `total` of non-null values.
     """
     spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    items = rows.select(value.alias("item")).where(F.col("item").isNotNull()).coalesce(tasks)
+
+    def sketch(size: int) -> list[Column]:
+        top = F.expr(f"approx_top_k(item, {size}, {_SKETCH_COUNTERS})")
+        return [top.alias("top"), F.count("*").alias("total")]
+
+    if tasks <= _SKETCHES_PER_MERGE:
+        return items.agg(*sketch(most)).select(F.inline("top"), "total")
     return (
-        rows.select(value.alias("item"))
-        .where(F.col("item").isNotNull())
-        .coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
-        .agg(
-            F.expr(f"approx_top_k(item, {most}, {_SKETCH_COUNTERS})").alias("top"),
-            F.count("*").alias("total"),
-        )
+        items.withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("group")
+        .agg(*sketch(_SKETCH_COUNTERS))
+        .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("total").alias("total"))
         .select(F.inline("top"), "total")
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"), F.max("total").alias("total"))
+        .orderBy(F.desc("count"), "item")
+        .limit(most)
     )
 
 

@@ -70,8 +70,7 @@ def merge(
         return no_changes(tx, table)
     probe = F.xxhash64(*match).alias("_probe")
     probes = measured(incoming.select(probe).distinct())
-    located = stored.select(probe, "_metadata.file_path")
-    hit, kept = _split_paths(tx.paths(table), flag_matches(located, probes, "_probe", "_hit"))
+    hit, kept = _locate(tx, table, probe, probes)
     affected = tx.scan(table, hit)
     rewritten = tx.replace(table, combine(affected, incoming), keep=kept)
     before, after = (
@@ -80,6 +79,14 @@ def merge(
     return _changes(table, before, after)
 
 
+def narrowed(tx: Transaction, table: Table, key: Column, keys: DataFrame) -> DataFrame:
+    """Read a table without the files in which `key` has none of the distinct `keys`' values."""
+    if is_small_table(tx.read(table)):
+        return tx.read(table)
+    hit, _ = _locate(tx, table, key.alias("_probe"), keys.toDF("_probe"))
+    return tx.scan(table, hit)
+
+
 def no_changes(tx: Transaction, table: Table) -> DataFrame:
     """Return what `merge` does when nothing came in."""
     return tx.scan(table, []).select(*table.columns, F.lit(1).cast("long").alias("sign"))
@@ -109,6 +116,13 @@ def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     return signed_difference(before.select(table.columns), after.select(table.columns))
 
 
+def _locate(
+    tx: Transaction, table: Table, probe: Column, probes: DataFrame
+) -> tuple[list[str], list[str]]:
+    located = tx.read(table).select(probe, "_metadata.file_path")
+    return _split_paths(tx.paths(table), flag_matches(located, probes, "_probe", "_hit"))
+
+
 def _split_paths(paths: Sequence[str], rows: DataFrame) -> tuple[list[str], list[str]]:
     """Return the files in which a row has a `_hit`, and the paths that hold all other rows.
 
