@@ -122,18 +122,11 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan shards of nearly equal bytes. Only check sums are exchanged, not the texts."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    key = (F.col("text_hash"), F.col("doc_id"))
-    return assign_shards(docs, SHARDS, key=key, size=F.col("size")).select(
+    """Deal the documents into shards of nearly equal bytes, and check-sum each where it arrives."""
+    return assign_shards(read_table(spark, folder, "documents"), SHARDS).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
