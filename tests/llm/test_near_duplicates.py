@@ -11,7 +11,7 @@ import pytest
 
 from milepost.llm.darts import dart_signatures
 from milepost.llm.links import link_classes
-from milepost.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from milepost.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from milepost.llm.prefix_filter import cross_class_candidates
 from milepost.llm.shingles import Shingles
 from milepost.operators.frames import literal_rows

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from milepost.llm.dimension_scan import NearestSoFar, Vectors
 from milepost.llm.neighbours import Search, measure_recall, nearest_neighbours
