@@ -24,6 +24,8 @@ MAPPING = [
     ("US", "USA", "United States"),
     ("IN", "IND", "India"),
     ("CA", "CAN", "Canada"),
+    ("AU", "AUS", "Australia"),
+    ("PHIL", "PHL", "Philippines"),
 ]
 
 _line_numbers = count(2)

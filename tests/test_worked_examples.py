@@ -340,8 +340,10 @@ def test_country_code_coverage(run):
     assert run("country_code_coverage", members=members) == [
         ("", None, None, "UNMAPPED", 2, 2),
         ("036", None, None, "UNMAPPED", 1, 1),
+        ("AU", "AUS", "Australia", "UNUSED", 0, 0),
         ("CA", "CAN", "Canada", "UNUSED", 0, 0),
         ("IN", "IND", "India", "UNUSED", 0, 0),
+        ("PHIL", "PHL", "Philippines", "UNUSED", 0, 0),
         ("US", "USA", "United States", "MAPPED", 3, 1),
         ("USA", "USA", "United States", "UNUSED", 0, 0),
     ]
