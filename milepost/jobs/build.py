@@ -86,7 +86,10 @@ def build_layers(
 
 
 def table_totals(stored: Snapshot) -> DataFrame:
-    """Count the rows of each table of a full build, and the miles of those that hold any."""
+    """Count the rows of each table of a full build, and the miles of those that hold any.
+
+    A total of miles that is beyond 64 bits, or includes one that is, is null.
+    """
     built = (tables.RAW_REDEMPTION_FEED, tables.COUNTRY_MAPPING, *DERIVED_TABLES)
     counted = [
         table
@@ -104,8 +107,9 @@ def table_totals(stored: Snapshot) -> DataFrame:
         .toDF(*zeros.columns)
         for table in counted
     ]
+    miles = F.when(F.count("total_miles") == F.count("*"), F.try_sum("total_miles"))
     return (
         union_all([zeros, *rows])
         .groupBy("layer", "table_name")
-        .agg(F.sum("row_count").alias("row_count"), F.try_sum("total_miles").alias("total_miles"))
+        .agg(F.sum("row_count").alias("row_count"), miles.alias("total_miles"))
     )
