@@ -21,6 +21,8 @@ from milepost.storage.scratch import materialize
 
 # Up to this many 16-byte digests are broadcast to pick texts without shuffling the corpus.
 _BROADCAST_DIGESTS = 500_000
+# Comparing this many candidates per node costs less than another pass to find fewer.
+_FEW_CANDIDATES = 100
 
 
 @dataclass(frozen=True)
@@ -153,7 +155,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) ->
 def _link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Return the `root` of every `node` that shares a bucket."""
     spokes = members.where(F.col("node") != F.col("centre"))
-    to_centres = spokes.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    to_centres = spokes.select(F.col("node").alias("a"), F.col("centre").alias("b"))
     classes = link_classes(_similar(to_centres, sets, threshold))
     alone = sets.select("node", F.col("node").alias("root")).distinct()
     roots = materialize(follow_roots(alone, classes))
@@ -164,13 +166,29 @@ def _link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         .agg((F.min("root") != F.max("root")).alias("is_divided"))
         .where("is_divided")
     )
-    unsettled = roots.join(lookup(spokes, divided, "bucket", "semi"), "node", "semi")
-    candidates = cross_class_candidates(materialize(sets.join(unsettled, "node")), threshold)
-    bridges = _similar(candidates, sets, threshold)
-    if bridges.isEmpty():
+    if divided.isEmpty():
+        return roots
+    unsettled = materialize(sets.join(lookup(spokes, divided, "bucket", "semi"), "node", "semi"))
+    return _join_classes(roots, unsettled, threshold)
+
+
+def _join_classes(roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Merge all classes between whose sets there is a link.
+
+    While nodes have many candidates, each is compared with its nearest only. Once that stops
+    merging classes, all remaining candidates are; by then most links lie inside one class.
+    """
+    pairs = cross_class_candidates(sets.join(roots, "node"), threshold)
+    choice = F.min_by("b", "distance").alias("b"), F.count("*").alias("candidates")
+    nearest = materialize(pairs.groupBy("a").agg(*choice))
+    if nearest.isEmpty():
         return roots
     known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return link_classes(known.unionByName(bridges))
+    if nearest.agg(F.avg("candidates")).first()[0] > _FEW_CANDIDATES:
+        bridges = _similar(nearest, sets, threshold)
+        if not bridges.isEmpty():
+            return _join_classes(link_classes(known.unionByName(bridges)), sets, threshold)
+    return link_classes(known.unionByName(_similar(pairs, sets, threshold)))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -179,7 +197,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     Comparing one's weighted set with the other's plain set adds no link: it gives the overlap of
     the two plain sets and a union that is at least as large.
     """
-    compared = pairs = materialize(pairs)
+    compared = pairs = materialize(pairs.select("a", "b").distinct())
     if pairs.isEmpty():
         return pairs
     for end in ("a", "b"):

@@ -1,6 +1,15 @@
 """The pairs of sets from different classes that may reach a Jaccard threshold; none is missed.
 
-See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+Three exact filters leave little more than the pairs that do:
+
+* Similar sets must share one of their rarest units. Units found in one class only count as rarest
+  and match nothing, so most texts that merely share a passage drop out without being paired.
+* From that unit on, enough of both sets must remain to reach the threshold.
+* Folded into bitmaps by XOR, the sets must not differ in more bits than they may in units.
+
+See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008),
+and Sandes, Teodoro and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise
+Operations" (2017).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,18 +20,22 @@ from milepost.storage.scratch import materialize
 
 # The sets that share a unit meet in tiles of about this many on each side.
 _TILE = 256
+_BITMAP_WORDS = 32
 # Keeps a product that is a whole number in theory from being rounded past it.
-ROUNDING_SLACK = 1e-9
+ROUNDING_SLACK = 1e-6
 
 
 def cross_class_candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Return distinct pairs (`a`, `b`) of nodes, given rows of `node`, `root` and `units`.
+    """Pair rows of `node`, `root` and `units`; a pair may come more than once.
 
-    Similar sets must share one of their rarest units. Units found in one class only count as
-    rarest and match nothing, so texts that merely share a passage drop out without being paired.
-    Under each unit, the sets of its largest class are never paired with one another.
+    Returns nodes `a` and `b`, and `distance`: a lower bound on the share of their units that they
+    do not have in common. Under each unit, the sets of its largest class are only ever `b`, so a
+    huge class is not paired with itself.
     """
-    postings = materialize(_prefix_postings(sets, threshold))
+    units = sets.withColumn("size", F.size("units")).withColumn("unit", F.explode("units"))
+    units = units.select("node", "root", "size", "unit")
+    postings = _of_fitting_size(materialize(_prefix_postings(units, threshold)), threshold)
+    postings = materialize(postings.join(_bitmaps(units), ["node", "size"]))
     contested = materialize(
         postings.groupBy("unit", "root")
         .count()
@@ -39,20 +52,17 @@ def cross_class_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     a = outsiders.withColumns({"row": _one_of("rows"), "column": _each_of("columns")}).alias("a")
     b = postings.withColumns({"row": _each_of("rows"), "column": _one_of("columns")}).alias("b")
 
-    is_paired_here = (F.col("b.root") == F.col("b.largest")) | (F.col("a.root") < F.col("b.root"))
-    needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - ROUNDING_SLACK
+    flips = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(_BITMAP_WORDS))
     return (
         a.join(b, ["unit", "row", "column"])
-        .where(is_paired_here & (F.least("a.remaining", "b.remaining") >= needed))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .distinct()
+        .where("(b.root = b.largest OR a.root < b.root) AND a.size <= b.room AND b.size <= a.room")
+        .selectExpr("a.node AS a", "b.node AS b", f"({flips}) / (a.size + b.size) AS distance")
+        .where(F.col("distance") <= (1 - threshold) / (1 + threshold) + ROUNDING_SLACK)
     )
 
 
-def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
+def _prefix_postings(units: DataFrame, threshold: float) -> DataFrame:
     """List the units by which a set can first meet a similar one, and how many remain from each."""
-    size, unit = F.size("units").alias("size"), F.explode("units").alias("unit")
-    units = sets.select("*", size).select("node", "root", "size", unit)
     shared = materialize(
         units.groupBy("unit")
         .agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("is_shared"))
@@ -72,6 +82,26 @@ def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _of_fitting_size(postings: DataFrame, threshold: float) -> DataFrame:
+    """Add `room`, the largest size of a partner, and drop the postings that can have none."""
+    room = F.col("remaining") * ((1 + threshold) / threshold) - F.col("size") + ROUNDING_SLACK
+    postings = postings.withColumn("room", room).drop("remaining")
+    extremes = postings.groupBy("unit").agg(
+        F.min("size").alias("least"), F.max("room").alias("most")
+    )
+    fitting = lookup(postings, materialize(extremes.where("least <= most")), "unit")
+    return fitting.where("least <= room AND size <= most").drop("least", "most")
+
+
+def _bitmaps(units: DataFrame) -> DataFrame:
+    """Fold each set into a `bitmap` in which every unit flips one bit."""
+    placed = units.selectExpr(
+        "*", f"pmod(unit >> 6, {_BITMAP_WORDS}) AS word", "shiftleft(1L, int(unit & 63)) AS bit"
+    )
+    words = ", ".join(f"bit_xor(if(word = {n}, bit, 0))" for n in range(_BITMAP_WORDS))
+    return placed.groupBy("node", "size").agg(F.expr(f"array({words})").alias("bitmap"))
+
+
 def _one_of(tiles: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(tiles))
 

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from milepost.llm import near_duplicates
 from milepost.llm.darts import dart_signatures
 from milepost.llm.links import link_classes
-from milepost.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from milepost.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from milepost.llm.prefix_filter import cross_class_candidates
 from milepost.llm.shingles import Shingles
 from milepost.operators.frames import literal_rows
@@ -107,6 +108,15 @@ def test_classes_equal_those_from_all_pairs(spark, large_data_plans):
     assert values(found, "doc_id", "class_id") == sorted(expected.items())
 
 
+def test_links_that_no_centre_shows_are_found_in_crowded_buckets(spark, monkeypatch):
+    texts = [edited(prose("lost original", 105), seed, 2) for seed in range(150)]
+    expected = brute_force_classes(texts)
+    assert 5 < len(set(expected.values())) < 120
+    monkeypatch.setattr(near_duplicates, "_FEW_CANDIDATES", 1)
+    found = near_duplicate_classes(documents(spark, texts), Similarity(bands=16, band_rows=1))
+    assert values(found, "doc_id", "class_id") == sorted(expected.items())
+
+
 def test_odd_rows_are_all_classed(spark):
     long = prose("long", 150_000)
     texts = [*ODD_TEXTS, long, long + " end", "same", "same", "other", "Same!", "nameless"]
@@ -146,4 +156,5 @@ def test_neither_a_large_class_nor_a_shared_passage_is_paired_within_itself(spar
     sharing = [(n, n, [*range(100, 130), *range(n * 20, n * 20 + 20)]) for n in range(1000, 1600)]
     sets = [*copies, *sharing, (9000, 9000, list(range(1, 50)))]
     rows = literal_rows(spark, sets, "node long, root long, units array<long>")
-    assert values(cross_class_candidates(rows, 0.8), "a", "b") == [(9000, n) for n in range(1, 600)]
+    pairs = cross_class_candidates(rows, 0.8).distinct()
+    assert values(pairs, "a", "b") == [(9000, n) for n in range(1, 600)]
