@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Spark reads a number exactly only if it has no exponent and at most this many digits.
 _EXACT_DIGITS = 38
-_MAY_BE_INEXACT = rf"[0-9][eE][-+0-9]|[:,\[][\s-]*+[0-9.]{{{_EXACT_DIGITS + 1}}}"
+_MAY_BE_INEXACT = f"[0-9](?:[eE][-+0-9]|[0-9.]{{{_EXACT_DIGITS}}})"
 # A string, a bare word together with any colon that makes it a key, or a single character.
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\s:,\[\]{}]++(?:\s*+:)?|.'
 _NUMBER = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?0*[0-9]{1,3}))?\z"
