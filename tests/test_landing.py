@@ -152,7 +152,7 @@ def test_loaded_files_are_skipped_and_failed_ones_retried(warehouse, inbox):
 
 def test_damaged_files_are_logged_as_failed_and_land_once_resent(warehouse, inbox):
     text = "\n".join([HEADER, *(member_line(str(number)) for number in range(5000))]).encode()
-    whole = {"cut 50%.gz": gzip.compress(text), "cut.bz2": bz2.compress(text)}
+    whole = {"cut é+50%.gz": gzip.compress(text), "cut.bz2": bz2.compress(text)}
     for name, content in whole.items():
         (inbox / name).write_bytes(content[: len(content) // 2])
     (inbox / "plain.gz").write_bytes(text)
