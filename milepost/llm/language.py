@@ -131,7 +131,7 @@ def learn_languages(labelled: DataFrame, profiler: Profiler = Profiler()) -> Lan
 
     def bundle_by_language(batches):
         totals = defaultdict(float)
-        for batch in text_batches(batches, 2 * MEGABYTE, 4 * _BATCH_ROWS):
+        for batch in text_batches(batches, MEGABYTE, 2 * _BATCH_ROWS):
             coded = batch["lang"].dictionary_encode()
             languages, numbers = coded.dictionary.to_pylist(), coded.indices.to_numpy()
             bundles = profiler.bundle(batch["text"], numbers, len(languages))

@@ -33,9 +33,8 @@ from milepost.storage.scratch import materialize
 
 _MARKER = "▁"
 _CROSSES_WORDS = re.compile(f"[^{_MARKER}]{_MARKER}")
-_BATCH_BYTES = 4 * MEGABYTE
 # A task sums up this many of its batches' word counts before it sends them to the shuffle.
-_COUNTS_AT_ONCE = 1_000_000
+_COUNTS_AT_ONCE = 400_000
 
 
 class PieceModel:
@@ -114,7 +113,7 @@ def with_pieces(
 
     schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
     schema += ", decoded string" if decoded else ""
-    return with_computed(docs, whole_text(), encode, schema, _BATCH_BYTES)
+    return with_computed(docs, whole_text(), encode, schema)
 
 
 def with_decoded(rows: DataFrame, model_file: str) -> DataFrame:
@@ -160,7 +159,7 @@ def _count_words(pieces: PieceModel, batches):
         return [totals[name].combine_chunks() for name in ("values", "counts_sum")]
 
     counts = []
-    for batch in text_batches(batches, _BATCH_BYTES):
+    for batch in text_batches(batches, MEGABYTE):
         counts.append(pieces.marked_words(batch["text"])[0].value_counts())
         if sum(map(len, counts)) >= _COUNTS_AT_ONCE:
             yield summed(counts)

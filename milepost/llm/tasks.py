@@ -73,7 +73,7 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        for columns in work(batches):
+        for columns in work(_releasing_memory(batches)):
             yield _as_batch(columns, fields)
 
     return rows.mapInArrow(run, schema)
@@ -97,7 +97,7 @@ def with_computed(
 
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _releasing_memory(batches):
             for part in text_slices(values, max_bytes, max_rows):
                 yield _as_batch(compute(values[part]), fields).to_struct_array()
 
@@ -115,6 +115,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _releasing_memory(batches: Iterable) -> Iterator:
+    """Hand back freed memory between batches, as Arrow would keep it for the worker's life."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _as_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

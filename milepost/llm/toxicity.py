@@ -125,9 +125,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _scored(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
-    return with_computed(
-        docs, whole_text(), lambda texts: [model.score(texts)], f"{name} double", 2 * MEGABYTE
-    )
+    return with_computed(docs, whole_text(), lambda texts: [model.score(texts)], f"{name} double")
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -173,7 +171,7 @@ def _telling_features(sample: DataFrame, training: Training) -> tuple[np.ndarray
 
 def _count_features(batches):
     """Count each feature once per distinct word of a text, so that repeating is no evidence."""
-    for batch in text_batches(batches, 2 * MEGABYTE):
+    for batch in text_batches(batches, MEGABYTE):
         words = folded_words(batch["text"])
         uses = np.sort(words.owners << 32 | words.ids)
         text, used = np.divmod(uses[run_starts(uses)], 1 << 32)
