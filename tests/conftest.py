@@ -1,6 +1,7 @@
 """Fixtures: one session for all tests, the sample tables, and an empty warehouse."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,9 @@ from milepost.session import open_session
 from milepost.storage.warehouse import Warehouse
 from tests.support.plans import LARGE_DATA_PLANS, configured
 
+# Without its native library Hadoop starts a process for every file written, so start them cheaply.
+_LAUNCH = "vfork" if sys.platform == "linux" else "posix_spawn"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,9 +26,11 @@ def spark(tmp_path_factory):
             # Tests are short, so quick starts matter more than peak speed.
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                f"-Djdk.lang.Process.launchMechanism={_LAUNCH}"
             ),
         }
     )
