@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import as_lists, bounds_of, expand, run_starts
-from milepost.llm.suffix_array import SuffixArray
+from milepost.llm.suffix_array import PatternSearch, SuffixArray
 from milepost.llm.tasks import (
     MEGABYTE,
     map_batches,
@@ -36,6 +36,9 @@ MIN_PERCENT = 5
 # A benchmark is broadcast in blocks of about this size; each block takes a pass over the corpus.
 BLOCK_BYTES = 16 * MEGABYTE
 _SHARD_BYTES = 2 * MEGABYTE
+# Symbols that are no word's id: for an item's end or a word that the shard lacks, for the end of
+# all items, and for a word of the shard that is not hit.
+_BREAK, _LAST, _NOT_HIT = -1, -2, -3
 _SPANS = "array<struct<item_id: string, start: long, stop: long>>"
 _OVERLAP = f"struct<n_words: long, longest_match: long, spans: {_SPANS}>"
 
@@ -58,7 +61,8 @@ def with_contamination(
     * `contaminated`: whether some words are hit, and at least `min_percent` of them.
 
     Null texts have no words on either side, so they hit nothing; nor does an empty benchmark.
-    Every row is judged alone and whole, whatever its length or id. Repeated items count once.
+    Every row is judged alone and whole, whatever its length or id. Items may be of any length
+    too, and repeated items count once.
     """
     overlap = unused_name(docs, "overlap")
     found = F.col(overlap)
@@ -160,20 +164,46 @@ def _with_overlap(
 
 
 class _Shard:
-    """Some documents as one text of word ids, each document closed by a symbol of its own."""
+    """Some documents as one text of word ids, searched for every suffix of some items.
 
-    def __init__(self, texts: pa.Array):
+    Each document is closed by a symbol of its own. `longest` has one match per word of the items.
+    """
+
+    def __init__(self, texts: pa.Array, items: Words):
         self.words = words = ascii_folded_words(texts)
         self.bounds = bounds_of(words.counts + 1)
         closers = len(words.vocabulary) + np.arange(len(texts))
         text = np.insert(words.ids.astype(np.int64), words.bounds[1:], closers)
-        self.suffixes = SuffixArray(text)
-
-    def search(self, items: Words):
-        """Descend with the suffix that starts at each of the items' words."""
-        known = pc.index_in(items.vocabulary, self.words.vocabulary).fill_null(-1).to_numpy()
-        patterns = np.insert(known[items.ids], items.bounds[1:], -1)
-        return self.suffixes.descend(patterns, np.arange(len(items.ids)) + items.owners)
+        self.suffixes = SuffixArray(text, items.counts.max(initial=0))
+
+        known = pc.index_in(items.vocabulary, words.vocabulary).fill_null(_BREAK).to_numpy()
+        self._items, self._starts = items, np.arange(len(items.ids)) + items.owners
+        self._patterns = np.insert(known[items.ids], items.bounds[1:], _BREAK)
+        self._search = PatternSearch(self.suffixes, self._patterns)
+        self.longest = self._search.longest(self._starts)
+
+    def occurrences(self, window_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the item and position of each occurrence of a window, given each item's size."""
+        item_of, size = self._items.owners, len(self.suffixes.order)
+        reaches = self.longest.lengths >= window_of[item_of]
+        item = item_of[reaches]
+        _, low, high = self._search.longest(self._starts[reaches], window_of[item])
+        item, rank = np.divmod(_distinct_ranges(item * size + low, high - low), size)
+        return item, self.suffixes.order[rank]
+
+    def match_lengths(self, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Return how far the text agrees with any of the items from each occurrence's start on.
+
+        The search is turned round: the words that are hit are looked up in the items that hit.
+        """
+        text, counts = self.suffixes.text, self._items.counts
+        hits = np.bincount(item, minlength=len(counts)) > 0
+        in_items = SuffixArray(np.append(self._patterns[np.repeat(hits, counts + 1)], _LAST))
+        opened, closed = (np.bincount(edge, minlength=len(text)) for edge in (start, stop))
+        hit_words = np.where(np.cumsum(opened - closed) > 0, text, _NOT_HIT)
+        kept = np.flatnonzero((hit_words != _NOT_HIT) | (closed > 0))
+        search = PatternSearch(in_items, hit_words[kept])
+        return search.longest(np.searchsorted(kept, start)).lengths
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the document of each position, and its place there."""
@@ -183,23 +213,14 @@ class _Shard:
 
 def _overlaps(block: Broadcast, window: int, texts: pa.Array) -> list[pa.Array]:
     item_ids, items = block.value
-    shard, item_of = _Shard(texts), items.owners
-    order, window_of = shard.suffixes.order, np.minimum(items.counts, window)
-    match_lengths = np.zeros(len(order), np.int64)
-    occurrences = [np.zeros(0, np.int64)]
-    for length, alive, low, high in shard.search(items):
-        item = item_of[alive]
-        qualifies = window_of[item] <= length
-        match_lengths[_distinct_ranges(low[qualifies], (high - low)[qualifies])] = length
-        is_window = window_of[item] == length
-        occurrences.append(
-            _distinct_ranges((item * len(order) + low)[is_window], (high - low)[is_window])
-        )
-
-    item, rank = np.divmod(np.concatenate(occurrences), len(order))
+    shard, window_of = _Shard(texts, items), np.minimum(items.counts, window)
+    item, start = shard.occurrences(window_of)
+    lengths = shard.match_lengths(item, start, start + window_of[item])
+    # A match below the full size holds a window only where it is a whole item.
+    lengths = np.where(lengths >= window, lengths, window_of[item])
     longest = np.zeros(len(texts), np.int64)
-    np.maximum.at(longest, shard.locate(order[rank])[0], match_lengths[rank])
-    spans = _spans(shard, item_ids, item, order[rank], window_of)
+    np.maximum.at(longest, shard.locate(start)[0], lengths)
+    spans = _spans(shard, item_ids, item, start, window_of)
     names = ["n_words", "longest_match", "spans"]
     return [pa.StructArray.from_arrays([shard.words.counts, longest, spans], names)]
 
@@ -231,10 +252,8 @@ def _longest_by_shard(block: Broadcast, batches):
     item_of, item_start = expand(items.counts)
     for batch in text_batches(batches, _SHARD_BYTES):
         batch = batch.sort_by("doc_id")
-        shard = _Shard(batch["text"])
-        lengths, ranges = np.zeros_like(item_of), np.zeros((len(item_of), 2), np.int64)
-        for length, alive, low, high in shard.search(items):
-            lengths[alive], ranges[alive, 0], ranges[alive, 1] = length, low, high
+        shard = _Shard(batch["text"], items)
+        lengths, ranges = shard.longest.lengths, np.stack(shard.longest[1:], axis=1)
         found = np.flatnonzero(lengths)
         distinct, range_of = np.unique(ranges[found], axis=0, return_inverse=True)
         earliest = np.array([shard.suffixes.order[low:high].min() for low, high in distinct], int)

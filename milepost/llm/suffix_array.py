@@ -1,64 +1,115 @@
-"""A suffix array over integer symbols, searched for many patterns at once."""
+"""A suffix array over integer symbols, binary-searched for many patterns at once.
 
-from collections.abc import Iterator
+Sorting by prefix doubling ranks every stretch of 1, 2, 4... symbols. With those ranks kept, one
+comparison settles a whole stretch exactly, so a match of any length takes a logarithmic number of
+binary searches, however repetitive text and patterns are.
+
+See Manber and Myers, "Suffix Arrays: A New Method for On-Line String Searches" (1993).
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 
 from milepost.llm.arrays import run_starts
 
+_NOWHERE = -1
+
+
+class Matches(NamedTuple):
+    """How many symbols of each pattern match, and the range `[low, high)` of `order` that does."""
+
+    lengths: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
 
 class SuffixArray:
-    """The suffixes of a text in sorted order. The text must end in a symbol used nowhere else."""
+    """The suffixes of a text in sorted order. The text must end in a symbol used nowhere else.
 
-    def __init__(self, text: np.ndarray):
+    Args:
+        longest_pattern: Bound on the length of a match. Ranks of longer stretches are not kept.
+    """
+
+    def __init__(self, text: np.ndarray, longest_pattern: float = np.inf):
         self.text = text
-        self.order = _sort_suffixes(text)
-
-    def descend(
-        self, patterns: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Binary-search the suffixes of `patterns` that begin at `starts`, symbol by symbol.
-
-        Yields, for each length from 1, the indexes into `starts` of the suffixes that match that
-        far and the range `[low, high)` of `order` where they do. Every pattern must end in a
-        symbol that the text lacks.
-        """
-        alive = np.arange(len(starts))
-        low, high = np.zeros_like(alive), np.full_like(alive, len(self.order))
-        depth = 0
-        while len(alive):
-            symbols = patterns[starts[alive] + depth]
-            low = self._first_from(symbols, depth, low, high)
-            high = self._first_from(symbols + 1, depth, low, high)
-            found = low < high
-            alive, low, high, depth = alive[found], low[found], high[found], depth + 1
-            yield depth, alive, low, high
-
-    def _first_from(self, symbols, depth: int, low, high) -> np.ndarray:
-        """Find in each range the first suffix whose symbol at `depth` is at least the given one."""
-        low, high = low.copy(), high.copy()
+        self.order, self._ranks = _sort_suffixes(text, longest_pattern)
+
+    def narrow(self, found: Matches, level: int, ranks: np.ndarray) -> Matches:
+        """Extend each match by the `2 ** level` symbols of a rank; its range may become empty."""
+        table = self._ranks[min(level, len(self._ranks) - 1)]
+        low = self._first_from(table, ranks, found)
+        high = self._first_from(table, ranks + 1, found._replace(low=low))
+        return Matches(found.lengths + (1 << level), low, high)
+
+    def _first_from(self, table: np.ndarray, ranks: np.ndarray, found: Matches) -> np.ndarray:
+        """Find in each range the first suffix that goes on with at least the given rank."""
+        low, high = found.low.copy(), found.high.copy()
         pending = np.flatnonzero(low < high)
         while len(pending):
             middle = (low[pending] + high[pending]) >> 1
-            is_before = self.text[self.order[middle] + depth] < symbols[pending]
+            is_before = table[self.order[middle] + found.lengths[pending]] < ranks[pending]
             low[pending[is_before]] = middle[is_before] + 1
             high[pending[~is_before]] = middle[~is_before]
             pending = pending[low[pending] < high[pending]]
         return low
 
 
-def _sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Sort by prefix doubling, going on with only the suffixes that are still tied."""
+class PatternSearch:
+    """Looks up suffixes of patterns that stand in a row, each ended by a symbol the text lacks."""
+
+    def __init__(self, suffixes: SuffixArray, patterns: np.ndarray):
+        self._suffixes = suffixes
+        # Per level, the rank in the text of the stretch that begins at each place of the patterns.
+        self._ranks: list[np.ndarray] = []
+        initials, places = suffixes.text[suffixes.order], np.arange(len(patterns))
+        low, high = (np.searchsorted(initials, patterns, side) for side in ("left", "right"))
+        found = Matches(np.ones_like(places), low, high)
+        while (occurs := found.low < found.high).any():
+            level, ranks = len(self._ranks), np.full(len(patterns), _NOWHERE, np.int32)
+            places, found = places[occurs], _pick(found, occurs)
+            ranks[places] = found.low
+            self._ranks.append(ranks)
+            following = ranks[places + (1 << level)]
+            goes_on = following != _NOWHERE
+            places = places[goes_on]
+            found = suffixes.narrow(_pick(found, goes_on), level, following[goes_on])
+
+    def longest(self, starts: np.ndarray, limits: np.ndarray | float = np.inf) -> Matches:
+        """Match the suffixes that begin at `starts` as far as possible, or up to their limits."""
+        best = Matches(*(np.full_like(starts, n) for n in (0, 0, len(self._suffixes.order))))
+        for level in reversed(range(len(self._ranks))):
+            following = self._ranks[level][starts + best.lengths]
+            fits = best.lengths + (1 << level) <= limits
+            tried = np.flatnonzero((following != _NOWHERE) & fits)
+            longer = self._suffixes.narrow(_pick(best, tried), level, following[tried])
+            occurs = longer.low < longer.high
+            for kept, new in zip(best, longer):
+                kept[tried[occurs]] = new[occurs]
+        return best
+
+
+def _pick(found: Matches, chosen: np.ndarray) -> Matches:
+    return Matches(*(field[chosen] for field in found))
+
+
+def _sort_suffixes(text: np.ndarray, kept_length: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sort by prefix doubling, going on with only the suffixes that are still tied.
+
+    Also returns the ranks after each pass: where in the order the suffixes that begin alike start.
+    """
     size = len(text)
-    order, ranks = np.arange(size), np.zeros(size, np.int64)
+    order, ranks, tables = np.arange(size), np.zeros(size, np.int64), []
     tied, keys, sorted_length = np.arange(size), text, 1
     while len(tied):
         by_key = np.argsort(keys)
         order[tied] = suffixes = order[tied][by_key]
         opens_group = run_starts(keys[by_key])
         ranks[suffixes] = np.maximum.accumulate(np.where(opens_group, tied, 0))
+        if sorted_length <= kept_length:
+            tables.append(ranks.astype(np.int32))
         tied = tied[~(opens_group & np.append(opens_group[1:], True))]
         suffixes = order[tied]
         keys = ranks[suffixes] * size + ranks[suffixes + sorted_length]
         sorted_length *= 2
-    return order
+    return order, tables

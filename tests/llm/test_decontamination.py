@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from milepost.llm.decontamination import drop_contaminated, longest_matches, with_contamination
-from milepost.llm.suffix_array import SuffixArray
+from milepost.llm.suffix_array import PatternSearch, SuffixArray
 from milepost.operators.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, documents, examples, prose, with_clashing_columns
 from tests.support.plans import plan_of
@@ -54,6 +54,25 @@ def test_suffixes_are_sorted(symbols):
     assert SuffixArray(np.array(text)).order.tolist() == expected
 
 
+@examples
+@given(
+    symbols=st.lists(st.integers(0, 1), max_size=80),
+    wanted=st.lists(st.integers(0, 2), max_size=20),
+    limit=st.integers(0, 100),
+)
+def test_a_search_finds_every_place_of_the_longest_match_within_a_limit(symbols, wanted, limit):
+    text, pattern = [*symbols, 9], [*wanted, *symbols[len(wanted) :], *wanted]
+    suffixes = SuffixArray(np.array(text), len(pattern))
+    search = PatternSearch(suffixes, np.array([*pattern, -1]))
+    everywhere = np.zeros((len(pattern), len(text)), int)
+    for pattern_start, start, length in matches(pattern, text):
+        everywhere[pattern_start, start] = min(length, limit)
+    found = search.longest(np.arange(len(pattern)), limit)
+    for expected, length, low, high in zip(everywhere, *found, strict=True):
+        assert length == expected.max()
+        assert sorted(suffixes.order[low:high]) == np.flatnonzero(expected == length).tolist()
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150], ids=["one block", "several blocks"])
 def test_overlaps_equal_a_plain_search(spark, block_bytes):
     items = [(n, prose(n, size, vocabulary=3)) for n, size in enumerate([3, 5, 6, 7, 20, 30])]
@@ -85,6 +104,17 @@ def test_a_passage_at_the_end_of_a_long_text_is_located_without_a_shuffle(spark)
     assert values(found, "spans", "n_hit") == [([("7", 800_000, 800_020)], 20)]
 
 
+def test_very_long_items_are_matched_whole_even_if_they_repeat_one_word(spark):
+    items = [(1, prose("item", 100_000)), (2, "la " * 100_000)]
+    texts = [f"before {items[0][1]} after", "la " * 150_000, "la " * 70_000]
+    found = with_contamination(documents(spark, texts), benchmark(spark, items))
+    assert [(row.n_hit, row.longest_match) for row in by_id(found)] == [
+        (100_000, 100_000),
+        (150_000, 100_000),
+        (70_000, 70_000),
+    ]
+
+
 def test_either_table_may_be_empty(spark):
     clean = with_contamination(documents(spark, ["some words"]), benchmark(spark, []))
     assert values(clean, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
