@@ -9,6 +9,7 @@ See Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing" (2016)
 
 import hashlib
 import math
+import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Collection
@@ -37,6 +38,8 @@ _FEW_WORDS_BYTES = 48
 _BATCH_ROWS = 512
 _LETTERS_AT_ONCE = 1 << 21
 _GRAMS_AT_ONCE = 1024
+# More combining marks in a row than any script uses. Runs of symbols match too, and do no harm.
+_PILE_OF_MARKS = re.compile(r"([^\w\x00-\x7F]{32})")
 
 
 @dataclass(frozen=True)
@@ -207,10 +210,10 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Each text stands between two gaps and is followed by `_TEXT_END`.
     """
     framed = "".join(
-        " " + text.replace("\0", " ") + " \0" if any(map(str.isalpha, text)) else "\0"
+        " " + _composed(text).replace("\0", " ") + " \0" if any(map(str.isalpha, text)) else "\0"
         for text in texts.to_pylist()
     )
-    codes = np.frombuffer(unicodedata.normalize("NFC", framed).encode("utf-32-le"), np.int32)
+    codes = np.frombuffer(framed.encode("utf-32-le"), np.int32)
     present = pa.array(codes).unique().to_numpy()
     alphabet, numbers = np.unique([_fold(chr(code)) for code in present], return_inverse=True)
     symbol_of = np.zeros(present.max() + 1, np.min_scalar_type(len(alphabet)))
@@ -219,6 +222,13 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return alphabet, symbols[(alphabet != _GAP)[symbols] | run_starts(symbols)]
 
 
+def _composed(text: str) -> str:
+    """Put a text in NFC. Piled-up marks go in short runs, as ordering them takes quadratic time."""
+    if unicodedata.is_normalized("NFC", text):
+        return text
+    return "".join(unicodedata.normalize("NFC", part) for part in _PILE_OF_MARKS.split(text))
+
+
 def _fold(character: str) -> int:
     if unicodedata.category(character)[0] in "LM":
         return ord(character.lower()[0])

@@ -45,6 +45,14 @@ def test_a_bundle_is_the_sum_of_its_bound_trigrams(monkeypatch, letters_at_once)
     assert np.array_equal(bundles, [plain_vector(profiler, text) for text in texts])
 
 
+def test_decomposed_letters_count_as_composed_ones_even_beside_a_huge_pile_of_marks():
+    # Made up: one letter under half a million marks that are out of their canonical order.
+    pile = " x" + "\u0301\u0338" * 250_000
+    texts = pa.array(["sch\u00f6n", "scho\u0308n", f"sch\u00f6n{pile}", f"scho\u0308n{pile}"])
+    bundles = Profiler(256).bundle(texts, np.arange(4), 4)
+    assert np.array_equal(bundles[::2], bundles[1::2])
+
+
 def test_every_row_gets_a_language_and_a_score(spark, profiles):
     long = f"{GERMAN} " * 100 + f"{ENGLISH} " * 30_000
     texts = [None, "", "12 + 3 😀 ́", "Die Freunde spielen!", ENGLISH.upper(), long, long]
