@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.language import LanguageProfiles, learn_languages
+from milepost.llm.tasks import MEGABYTE
 from milepost.llm.toxicity import ToxicityModel, learn_toxicity
+from milepost.sizing import estimated_bytes, is_small_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -17,6 +19,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all documents, so that the work on them is shared among the cores.
+
+    A small Parquet file is usually one row group, which a single task would have to work through.
+    A small table of few files is therefore dealt out first, in parts of a megabyte or more.
+    """
+    docs = read_table(spark, folder, "documents")
+    tasks = min(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // MEGABYTE)
+    if is_small_table(docs) and len(docs.inputFiles()) < tasks:
+        return docs.repartition(tasks)
+    return docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Return the path of a file in the folder, by default the one that `TOKENIZER_DIR` names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))

@@ -65,12 +65,12 @@ FROM texts LEFT JOIN found USING (doc_id) WHERE doc_id IS NOT NULL
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the least id of its class of exact and near copies."""
-    return near_duplicate_classes(read_table(spark, folder, "documents"))
+    return near_duplicate_classes(corpus.read_documents(spark, folder))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many of each document's words come from the benchmark, and from which items."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = corpus.read_documents(spark, folder).select("doc_id", "text")
     items = F.array_sort(F.array_distinct(F.array_compact("spans.item_id")))
     return with_contamination(docs, read_table(spark, folder, "benchmark")).select(
         "doc_id",
@@ -95,7 +95,7 @@ def packed_token_files(
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, with profiles learned from four fifths of them."""
-    docs = read_table(spark, folder, "documents")
+    docs = corpus.read_documents(spark, folder)
     return with_language(docs, corpus.language_profiles(docs)).select(
         "doc_id", corpus.held_out_from_languages().alias("held_out"), "lang_pred", "score"
     )
@@ -103,7 +103,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with a model that never saw a quarter of the labels."""
-    docs = read_table(spark, folder, "documents")
+    docs = corpus.read_documents(spark, folder)
     model = corpus.toxicity_model(docs, read_table(spark, folder, "labels"))
     return with_toxicity(docs, model).select(
         "doc_id", corpus.held_out_from_toxicity().alias("held_out"), "score", "predicted"
@@ -112,7 +112,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, decode it again, and digest both results."""
-    docs, model = read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizers)
+    docs, model = corpus.read_documents(spark, folder), tokenizer_file(PIECE_MODEL, tokenizers)
     return with_pieces(docs, model, packed=True, decoded=True).select(
         "doc_id",
         "n_tokens",
@@ -142,7 +142,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Count every document's tokens, and tell how much of it fits in the context."""
-    docs = read_table(spark, folder, "documents")
+    docs = corpus.read_documents(spark, folder)
     counted = with_token_counts(docs, tokenizer_file(WORD_TOKENIZER, tokenizers), CONTEXT_TOKENS)
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", "over_limit", "fitting_chars")
