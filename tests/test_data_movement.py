@@ -5,7 +5,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.incremental.marts import refresh_marts
+from milepost.jobs.build import build_tables
 from milepost.operators.sieve import Sieve
+from milepost.plans import marts, redemptions
 from milepost.sizing import HOT_KEY_ROWS, SIEVE_BYTES, SMALL_TABLE_BYTES, SPLIT_BYTES
 from milepost.storage import tables
 from milepost.storage.declaration import Table
@@ -24,6 +27,7 @@ from tests.support.rows import (
 )
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
+STAGING = (tables.STG_MEMBERS, tables.STG_REDEMPTIONS)
 
 
 @pytest.fixture(autouse=True)
@@ -61,3 +65,32 @@ def test_an_upsert_copies_the_other_rows_of_a_file_without_a_shuffle(warehouse):
         assert values(changes, "txn_id", "sign") == [("a", -1), ("a", 1)]
     stored = values(warehouse.read(tables.RELEASED_REDEMPTIONS), "txn_id", "received_at")
     assert stored == [("a", loaded(1)), ("b", loaded(2)), ("c", loaded(2))]
+
+
+@pytest.fixture
+def landed(warehouse):
+    flat = [
+        redemption("plain", "1"),
+        redemption("revised", "2"),
+        redemption("revised", "2", loaded(2), miles_redeemed="7"),
+        redemption("revised", "unknown", loaded(3)),
+        redemption("orphan", "unknown"),
+    ]
+    store_raw(warehouse, [member("1"), member("2")], flat)
+    return warehouse
+
+
+def build(warehouse, *wanted):
+    with configured(warehouse.spark, {SMALL_TABLE_BYTES: 10**9}), warehouse.transaction() as tx:
+        build_tables(tx, SETTINGS, wanted)
+    return warehouse.snapshot()
+
+
+def test_a_refresh_joins_only_the_transactions_of_changed_members(spark, landed):
+    build(landed, *STAGING, tables.REDEMPTION_FACT, tables.COUNTRY_SUMMARY)
+    moved = frame(spark, tables.RAW_MEMBER_FEED, [member("2", loaded(2), country="IN")])
+    with watching(marts, "redemption_fact") as join, landed.transaction() as tx:
+        refresh_marts(tx, moved, frame(spark, tables.RAW_REDEMPTION_FEED, []), SETTINGS)
+        assert values(join.call_args.args[0], "txn_id") == ["revised"]
+    shown = ("member_country", "unique_redeeming_members", "total_miles_redeemed")
+    assert values(landed.read(tables.COUNTRY_SUMMARY), *shown) == [("IND", 1, 7), ("USA", 1, 1000)]
