@@ -94,3 +94,12 @@ def test_a_refresh_joins_only_the_transactions_of_changed_members(spark, landed)
         assert values(join.call_args.args[0], "txn_id") == ["revised"]
     shown = ("member_country", "unique_redeeming_members", "total_miles_redeemed")
     assert values(landed.read(tables.COUNTRY_SUMMARY), *shown) == [("IND", 1, 7), ("USA", 1, 1000)]
+
+
+def test_staging_ranks_only_revised_and_orphaned_transactions(landed):
+    with watching(redemptions, "first_per_key") as rank, landed.transaction() as tx:
+        build_tables(tx, SETTINGS, STAGING)
+        assert set(values(rank.call_args.args[0], "txn_id")) == {"orphan", "revised"}
+    clean = values(landed.read(tables.STG_REDEMPTIONS), "txn_id", "miles_redeemed")
+    assert clean == [("plain", 1000), ("revised", 7)]
+    assert values(landed.read(tables.HELD_REDEMPTIONS), "txn_id") == ["orphan", "revised"]
