@@ -103,3 +103,11 @@ def test_staging_ranks_only_revised_and_orphaned_transactions(landed):
     clean = values(landed.read(tables.STG_REDEMPTIONS), "txn_id", "miles_redeemed")
     assert clean == [("plain", 1000), ("revised", 7)]
     assert values(landed.read(tables.HELD_REDEMPTIONS), "txn_id") == ["orphan", "revised"]
+
+
+def test_a_built_summary_takes_its_totals_from_the_months(landed):
+    summary = tables.COUNTRY_SUMMARY
+    with watching(marts, "totals_of_months") as from_months:
+        stored = build(landed, tables.REDEMPTION_FACT, summary)
+    expected = marts.country_summary(stored.read(tables.REDEMPTION_FACT))
+    assert from_months.called and bag(stored.read(summary), summary) == bag(expected, summary)
