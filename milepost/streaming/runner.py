@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.sizing import bounded_splits
 from milepost.sources.inbox import WATCH_OPTIONS
 from milepost.storage.declaration import Table
 from milepost.storage.warehouse import ConcurrentWrite, Transaction, Warehouse
@@ -80,9 +81,11 @@ def start_stream(
                 log.warning("%s repeats batch %d after a conflict on %s", name, number, conflict)
         return apply_once(batch, number)
 
-    return (
-        source.writeStream.foreachBatch(apply_with_retries)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**pace.trigger)
-        .start()
-    )
+    # A stream keeps the settings with which it starts.
+    with bounded_splits(warehouse.spark):
+        return (
+            source.writeStream.foreachBatch(apply_with_retries)
+            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+            .trigger(**pace.trigger)
+            .start()
+        )

@@ -13,6 +13,7 @@ from milepost.sizing import HOT_KEY_ROWS, SIEVE_BYTES, SMALL_TABLE_BYTES, SPLIT_
 from milepost.storage import tables
 from milepost.storage.declaration import Table
 from milepost.storage.upserts import upsert
+from milepost.streaming.runner import CATCH_UP, start_stream, watch_records
 from tests.support.plans import configured, plan_of
 from tests.support.rows import (
     SETTINGS,
@@ -27,6 +28,7 @@ from tests.support.rows import (
 )
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
+FILE_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 STAGING = (tables.STG_MEMBERS, tables.STG_REDEMPTIONS)
 
 
@@ -111,3 +113,13 @@ def test_a_built_summary_takes_its_totals_from_the_months(landed):
         stored = build(landed, tables.REDEMPTION_FACT, summary)
     expected = marts.country_summary(stored.read(tables.REDEMPTION_FACT))
     assert from_months.called and bag(stored.read(summary), summary) == bag(expected, summary)
+
+
+def test_a_stream_reads_its_batches_in_bounded_splits(spark, warehouse, tmp_path):
+    def note_size(tx, batch):
+        tx.record_progress("split", batch.sparkSession.conf.get(FILE_SPLIT_BYTES))
+
+    write_parquet(tmp_path / "in" / "one.parquet", tables.RAW_REDEMPTION_FEED, [redemption()])
+    source = watch_records(spark, str(tmp_path / "in"), tables.RAW_REDEMPTION_FEED, CATCH_UP)
+    start_stream(warehouse, "sizes", source, note_size, CATCH_UP).awaitTermination()
+    assert warehouse.snapshot().progress("split") == str(SPLIT_BYTES)
