@@ -9,6 +9,7 @@ from milepost.incremental.marts import refresh_marts
 from milepost.jobs.build import build_tables
 from milepost.operators.sieve import Sieve
 from milepost.plans import marts, redemptions
+from milepost.quality import checks, profiling, suite
 from milepost.sizing import HOT_KEY_ROWS, SIEVE_BYTES, SMALL_TABLE_BYTES, SPLIT_BYTES
 from milepost.storage import tables
 from milepost.storage.declaration import Table
@@ -123,3 +124,9 @@ def test_a_stream_reads_its_batches_in_bounded_splits(spark, warehouse, tmp_path
     source = watch_records(spark, str(tmp_path / "in"), tables.RAW_REDEMPTION_FEED, CATCH_UP)
     start_stream(warehouse, "sizes", source, note_size, CATCH_UP).awaitTermination()
     assert warehouse.snapshot().progress("split") == str(SPLIT_BYTES)
+
+
+def test_a_uniqueness_test_groups_only_values_whose_hash_repeats(landed):
+    found = checks.repeated_values(landed.snapshot(), tables.RAW_REDEMPTION_FEED, "txn_id")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert values(found, "txn_id", "occurrences") == [("revised", 3)]
