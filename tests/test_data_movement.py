@@ -9,6 +9,7 @@ from milepost.incremental.marts import refresh_marts
 from milepost.jobs.build import build_tables
 from milepost.operators.sieve import Sieve
 from milepost.plans import marts, redemptions
+from milepost.plans.layers import Layers
 from milepost.quality import checks, profiling, suite
 from milepost.sizing import HOT_KEY_ROWS, SIEVE_BYTES, SMALL_TABLE_BYTES, SPLIT_BYTES
 from milepost.storage import tables
@@ -130,3 +131,10 @@ def test_a_uniqueness_test_groups_only_values_whose_hash_repeats(landed):
     found = checks.repeated_values(landed.snapshot(), tables.RAW_REDEMPTION_FEED, "txn_id")
     assert "BroadcastHashJoin LeftSemi" in plan_of(found)
     assert values(found, "txn_id", "occurrences") == [("revised", 3)]
+
+
+def test_only_rows_without_a_clean_member_are_joined_for_a_reason(landed):
+    with watching(redemptions, "with_orphan_reason") as join:
+        orphans = Layers(landed.snapshot(), SETTINGS).read(tables.ORPHAN_REDEMPTIONS)
+    assert values(join.call_args.args[0], "member_id") == ["unknown"] * 2
+    assert values(orphans, "txn_id") == ["orphan", "revised"]
