@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.jobs.build import build_tables, store_mapping
+from milepost.operators.sieve import sifted
 from milepost.operators.skew import flag_matches
 from milepost.plans import members, redemptions
 from milepost.plans.layers import Layers
@@ -39,7 +40,7 @@ def replay_outcome(before: Snapshot, after: Snapshot) -> DataFrame:
         *key, "member_id", "miles_redeemed", reason.alias("reason_before")
     )
     later = after.read(tables.ORPHAN_REDEMPTIONS).select(*key, reason.alias("reason_after"))
-    clean = after.read(tables.STG_REDEMPTIONS)
+    clean = sifted(after.read(tables.STG_REDEMPTIONS), earlier, key)
     outcome = F.when(F.col("reason_after").isNull(), "RELEASED").otherwise("STILL_ORPHAN")
     return (
         flag_matches(earlier, clean, [*key, "member_id"], "is_current")

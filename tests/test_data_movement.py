@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.incremental import corrections
 from milepost.incremental.marts import refresh_marts
 from milepost.jobs.build import build_tables
 from milepost.operators.sieve import Sieve
@@ -138,3 +139,11 @@ def test_only_rows_without_a_clean_member_are_joined_for_a_reason(landed):
         orphans = Layers(landed.snapshot(), SETTINGS).read(tables.ORPHAN_REDEMPTIONS)
     assert values(join.call_args.args[0], "member_id") == ["unknown"] * 2
     assert values(orphans, "txn_id") == ["orphan", "revised"]
+
+
+def test_orphans_are_compared_only_with_clean_rows_of_their_transactions(landed):
+    stored = build(landed, *STAGING, tables.ORPHAN_REDEMPTIONS)
+    with watching(corrections, "flag_matches") as join:
+        outcome = corrections.replay_outcome(stored, stored)
+    assert values(join.call_args.args[1], "txn_id") == ["revised"]
+    assert values(outcome, "txn_id", "is_current") == [("orphan", False), ("revised", False)]
