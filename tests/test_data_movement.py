@@ -147,3 +147,12 @@ def test_orphans_are_compared_only_with_clean_rows_of_their_transactions(landed)
         outcome = corrections.replay_outcome(stored, stored)
     assert values(join.call_args.args[1], "txn_id") == ["revised"]
     assert values(outcome, "txn_id", "is_current") == [("orphan", False), ("revised", False)]
+
+
+def test_the_fact_is_shuffled_without_its_derived_columns(landed):
+    build(landed, *STAGING)
+    with watching(Table, "gather") as gather:
+        stored = build(landed, tables.REDEMPTION_FACT)
+    [(_, shuffled)] = [call.args for call in gather.call_args_list]
+    assert not {"member_tier_name", "partner_type", "mart_loaded_at"} & set(shuffled.columns)
+    assert values(stored.read(tables.REDEMPTION_FACT), "member_tier_name") == ["Gold"] * 2
