@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.incremental import corrections
 from milepost.incremental.marts import refresh_marts
 from milepost.jobs.build import build_tables
+from milepost.operators.changes import pair_states
 from milepost.operators.sieve import Sieve
 from milepost.plans import marts, redemptions
 from milepost.plans.layers import Layers
@@ -156,3 +157,11 @@ def test_the_fact_is_shuffled_without_its_derived_columns(landed):
     [(_, shuffled)] = [call.args for call in gather.call_args_list]
     assert not {"member_tier_name", "partner_type", "mart_loaded_at"} & set(shuffled.columns)
     assert values(stored.read(tables.REDEMPTION_FACT), "member_tier_name") == ["Gold"] * 2
+
+
+def test_paired_states_do_not_carry_their_key_twice_through_the_shuffle(spark):
+    before, after = (spark.range(n, n + 2).withColumn("x", F.col("id") * n) for n in (1, 2))
+    pairs = pair_states(before, after, ["id"])
+    shuffles = [step for step in plan_of(pairs).split("\n\n") if "hashpartitioning" in step]
+    assert len(shuffles) == 2 and not any("before#" in s or "after#" in s for s in shuffles)
+    assert values(pairs, "id", "before.x", "after.x") == [(1, 1, None), (2, 2, 4), (3, None, 6)]
