@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from milepost.incremental import corrections
 from milepost.incremental.marts import refresh_marts
 from milepost.jobs.build import build_tables
+from milepost.operators import ranking
 from milepost.operators.changes import pair_states
 from milepost.operators.sieve import Sieve
 from milepost.plans import marts, redemptions
+from milepost.plans.documents import merge_flat_rows
 from milepost.plans.layers import Layers
 from milepost.quality import checks, profiling, suite
 from milepost.sizing import HOT_KEY_ROWS, SIEVE_BYTES, SMALL_TABLE_BYTES, SPLIT_BYTES
@@ -165,3 +167,13 @@ def test_paired_states_do_not_carry_their_key_twice_through_the_shuffle(spark):
     shuffles = [step for step in plan_of(pairs).split("\n\n") if "hashpartitioning" in step]
     assert len(shuffles) == 2 and not any("before#" in s or "after#" in s for s in shuffles)
     assert values(pairs, "id", "before.x", "after.x") == [(1, 1, None), (2, 2, 4), (3, None, 6)]
+
+
+def test_a_flat_merge_sorts_only_the_rows_that_compete(spark):
+    stored = [redemption("old"), redemption("both"), redemption(None), redemption(None, "2")]
+    incoming = [redemption("new"), redemption("both", "3", loaded(2)), redemption(None)]
+    frames = (frame(spark, tables.RAW_REDEMPTION_FEED, rows) for rows in (stored, incoming))
+    with watching(ranking, "first_per_key") as rank:
+        merged = values(merge_flat_rows(*frames), "txn_id", "member_id")
+    assert values(rank.call_args.args[0], "txn_id") == [None, None, "both", "both"]
+    assert merged == [(None, "1"), (None, "2"), ("both", "3"), ("new", "1"), ("old", "1")]
