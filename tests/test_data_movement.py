@@ -177,3 +177,13 @@ def test_a_flat_merge_sorts_only_the_rows_that_compete(spark):
         merged = values(merge_flat_rows(*frames), "txn_id", "member_id")
     assert values(rank.call_args.args[0], "txn_id") == [None, None, "both", "both"]
     assert merged == [(None, "1"), (None, "2"), ("both", "3"), ("new", "1"), ("old", "1")]
+
+
+@pytest.mark.parametrize("own, in_jobs", [("1g", SPLIT_BYTES), ("1k", 1024)])
+def test_jobs_bound_a_tasks_input_and_leave_the_session_as_it_was(spark, warehouse, own, in_jobs):
+    with configured(spark, {FILE_SPLIT_BYTES: own}):
+        with warehouse.transaction():
+            with pytest.raises(KeyError), warehouse.transaction():
+                raise KeyError
+            assert spark.conf.get(FILE_SPLIT_BYTES) == str(in_jobs)
+        assert spark.conf.get(FILE_SPLIT_BYTES) == own
