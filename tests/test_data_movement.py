@@ -187,3 +187,11 @@ def test_jobs_bound_a_tasks_input_and_leave_the_session_as_it_was(spark, warehou
                 raise KeyError
             assert spark.conf.get(FILE_SPLIT_BYTES) == str(in_jobs)
         assert spark.conf.get(FILE_SPLIT_BYTES) == own
+
+
+def test_the_member_assertion_joins_only_the_rows_of_missing_members(landed):
+    build(landed, *STAGING)
+    with watching(suite, "lookup") as join, landed.transaction() as tx:
+        tx.replace(tables.STG_MEMBERS, tx.read(tables.STG_MEMBERS).where("member_id = '1'"))
+        assert values(suite.redemptions_have_valid_member(tx), "txn_id") == ["revised"]
+        assert values(join.call_args.args[0], "txn_id") == ["revised"]
