@@ -195,3 +195,10 @@ def test_the_member_assertion_joins_only_the_rows_of_missing_members(landed):
         tx.replace(tables.STG_MEMBERS, tx.read(tables.STG_MEMBERS).where("member_id = '1'"))
         assert values(suite.redemptions_have_valid_member(tx), "txn_id") == ["revised"]
         assert values(join.call_args.args[0], "txn_id") == ["revised"]
+
+
+def test_counting_a_summarys_members_reads_no_measure_of_the_fact(landed):
+    stored = build(landed, tables.REDEMPTION_FACT, tables.COUNTRY_SUMMARY)
+    months, fact = stored.read(tables.MONTHLY_TOTALS), stored.read(tables.REDEMPTION_FACT)
+    read = "struct<member_id:string,partner:string,partner_type:string,redemption_status:string>"
+    assert f"ReadSchema: {read}" in plan_of(marts.summary_from_months(months, fact))
