@@ -202,3 +202,10 @@ def test_counting_a_summarys_members_reads_no_measure_of_the_fact(landed):
     months, fact = stored.read(tables.MONTHLY_TOTALS), stored.read(tables.REDEMPTION_FACT)
     read = "struct<member_id:string,partner:string,partner_type:string,redemption_status:string>"
     assert f"ReadSchema: {read}" in plan_of(marts.summary_from_months(months, fact))
+
+
+def test_a_fact_from_the_feed_ranks_only_revised_transactions(landed):
+    with watching(redemptions, "first_per_key") as rank:
+        fact = Layers(landed.snapshot(), SETTINGS).read(tables.REDEMPTION_FACT)
+    assert values(rank.call_args.args[0], "txn_id") == ["revised"] * 2
+    assert values(fact, "txn_id", "miles_redeemed") == [("plain", 1000), ("revised", 7)]
