@@ -1,15 +1,15 @@
 """What the raw tables hold: repeated keys, unknown codes and column statistics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost import codes
 from milepost.functions.measures import SKETCH_PRECISION, ingestion_span
 from milepost.functions.text import as_code, as_label
 from milepost.operators.frames import union_all
-from milepost.operators.skew import lookup
+from milepost.operators.sieve import Sieve
+from milepost.operators.skew import find_hot_keys
 from milepost.storage import tables
-from milepost.storage.scratch import measured
 
 _MEMBERS, _REDEMPTIONS = tables.RAW_MEMBER_FEED.name, tables.RAW_REDEMPTION_FEED.name
 
@@ -17,19 +17,19 @@ _MEMBERS, _REDEMPTIONS = tables.RAW_MEMBER_FEED.name, tables.RAW_REDEMPTION_FEED
 def repeated_keys(landed_members: DataFrame, flat_redemptions: DataFrame) -> DataFrame:
     """List the ids held by several rows; a `version_count` above one means that they conflict.
 
-    Two distinct counts triple the rows. Most ids occur once, and are weeded out by hash first.
+    Ids that occur once are weeded out by hash first, without shuffling their rows.
     """
 
     def repeats(rows: DataFrame, table: str, key: str, fields: tuple[str, ...]) -> DataFrame:
-        keyed = rows.where(F.isnotnull(key)).withColumn("_hash", F.xxhash64(key))
-        shared = measured(keyed.groupBy("_hash").count().where("count > 1").select("_hash"))
-        suspects = lookup(keyed, shared, "_hash", "semi")
-        counted = suspects.groupBy(F.col(key).alias("key_value")).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("source_file_name").alias("file_count"),
-            F.count_distinct(F.struct(*fields)).alias("version_count"),
-            *ingestion_span(),
-        )
+        keyed = rows.where(F.isnotnull(key))
+        suspects, _ = Sieve.of_repeated(keyed, [key]).split(keyed, [key])
+        is_hot = find_hot_keys(keyed, [key])
+        if is_hot is None:
+            counted = _count_by_sorting(suspects, key, fields)
+        else:
+            counted = _count_by_sorting(suspects.where(~is_hot), key, fields).unionByName(
+                _count_spread_out(suspects.where(is_hot), key, fields)
+            )
         return counted.where(F.col("row_count") > 1).select(F.lit(table).alias("table_name"), "*")
 
     return union_all(
@@ -114,3 +114,30 @@ def column_profile(landed_members: DataFrame, flat_redemptions: DataFrame) -> Da
             profile(flat_redemptions, _REDEMPTIONS, tables.REDEMPTION_FEED_FIELDS),
         ]
     )
+
+
+def _count_by_sorting(rows: DataFrame, key: str, fields: tuple[str, ...]) -> DataFrame:
+    """Count each id's rows, files and versions in one task, shuffling each row once."""
+    of_key, file = Window.partitionBy(key), F.col("source_file_name")
+    file_number = F.dense_rank().over(of_key.orderBy(file.asc_nulls_last()))
+    return (
+        rows.withColumn("_version", F.dense_rank().over(of_key.orderBy(*fields)))
+        .withColumn("_file", F.when(file.isNotNull(), file_number).otherwise(0))
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max("_file").cast("long").alias("file_count"),
+            F.max("_version").cast("long").alias("version_count"),
+            *ingestion_span(),
+        )
+    )
+
+
+def _count_spread_out(rows: DataFrame, key: str, fields: tuple[str, ...]) -> DataFrame:
+    """Count the same for ids too large for one task. Two distinct counts triple the rows."""
+    return rows.groupBy(F.col(key).alias("key_value")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("source_file_name").alias("file_count"),
+        F.count_distinct(F.struct(*fields)).alias("version_count"),
+        *ingestion_span(),
+    )

@@ -209,3 +209,15 @@ def test_a_fact_from_the_feed_ranks_only_revised_transactions(landed):
         fact = Layers(landed.snapshot(), SETTINGS).read(tables.REDEMPTION_FACT)
     assert values(rank.call_args.args[0], "txn_id") == ["revised"] * 2
     assert values(fact, "txn_id", "miles_redeemed") == [("plain", 1000), ("revised", 7)]
+
+
+@pytest.mark.parametrize("hot_rows, tripled", [(1000, False), (4, True)])
+def test_only_the_rows_of_hot_keys_are_tripled_to_count_repeats(spark, hot_rows, tripled):
+    flat = [redemption("once"), *[redemption("twice", source_file_name=None)] * 2]
+    flat += [redemption("often", partner=p, source_file_name=f) for p in (None, "") for f in "abc"]
+    no_members = frame(spark, tables.RAW_MEMBER_FEED, [])
+    with configured(spark, {HOT_KEY_ROWS: hot_rows}):
+        found = profiling.repeated_keys(no_members, frame(spark, tables.RAW_REDEMPTION_FEED, flat))
+    assert ("Expand" in plan_of(found)) == tripled
+    counts = values(found, "key_value", "row_count", "file_count", "version_count")
+    assert counts == [("often", 6, 3, 2), ("twice", 2, 0, 1)]
