@@ -105,7 +105,7 @@ def _daily_habits(transactions: DataFrame, activity: DataFrame) -> DataFrame:
         F.count("*").alias("that_day"), F.sum(F.log("miles_redeemed")).alias("size_that_day")
     )
     return (
-        join_as_of(materialize(days), activity, "member_id", "txn_date", "active_on", "active_on")
+        join_as_of(days, activity, "member_id", "txn_date", "active_on", "active_on", daily=True)
         .withColumn("day_number", F.unix_date("txn_date"))
         .withColumns(
             {

@@ -1,5 +1,6 @@
 """On large tables, only the rows that a step can affect go through it. All records are made up."""
 
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +11,9 @@ from milepost.incremental.marts import refresh_marts
 from milepost.jobs.build import build_tables
 from milepost.operators import ranking
 from milepost.operators.changes import pair_states
+from milepost.operators.frames import literal_rows
 from milepost.operators.sieve import Sieve
+from milepost.operators.timelines import join_as_of
 from milepost.plans import marts, redemptions
 from milepost.plans.documents import merge_flat_rows
 from milepost.plans.layers import Layers
@@ -221,3 +224,15 @@ def test_only_the_rows_of_hot_keys_are_tripled_to_count_repeats(spark, hot_rows,
     assert ("Expand" in plan_of(found)) == tripled
     counts = values(found, "key_value", "row_count", "file_count", "version_count")
     assert counts == [("often", 6, 3, 2), ("twice", 2, 0, 1)]
+
+
+def test_daily_rows_get_their_state_without_being_joined_back(spark):
+    days = [None, *(date(2024, 1, day) for day in range(1, 5))]
+    asked = [(key, day) for key in ("a", "b", None) for day in days]
+    known = [("a", days[2], 5), ("a", days[3], 3), ("a", days[4], 9), (None, days[1], 1)]
+    rows = literal_rows(spark, asked, "key string, day date")
+    states = literal_rows(spark, known, "key string, since date, state int")
+    arguments = (rows, states, "key", "day", "since", "state")
+    daily, general = join_as_of(*arguments, daily=True), join_as_of(*arguments)
+    assert "Join" not in plan_of(daily)
+    assert values(daily, *general.columns) == values(general, *general.columns)
