@@ -236,3 +236,12 @@ def test_daily_rows_get_their_state_without_being_joined_back(spark):
     daily, general = join_as_of(*arguments, daily=True), join_as_of(*arguments)
     assert "Join" not in plan_of(daily)
     assert values(daily, *general.columns) == values(general, *general.columns)
+
+
+def test_a_fact_from_the_feed_is_gathered_once_into_a_file_per_month(landed):
+    with watching(Table, "gather") as gather, landed.transaction() as tx:
+        build_tables(tx, SETTINGS, [tables.REDEMPTION_FACT])
+    [(_, shuffled)] = [call.args for call in gather.call_args_list]
+    [file] = landed.read(tables.REDEMPTION_FACT).inputFiles()
+    assert "member_age_group" not in shuffled.columns
+    assert "member_country=USA/month=2024-07-01" in file
