@@ -245,3 +245,11 @@ def test_a_fact_from_the_feed_is_gathered_once_into_a_file_per_month(landed):
     [file] = landed.read(tables.REDEMPTION_FACT).inputFiles()
     assert "member_age_group" not in shuffled.columns
     assert "member_country=USA/month=2024-07-01" in file
+
+
+def test_new_keys_of_a_batch_enter_a_table_without_being_ranked(warehouse):
+    with watching(ranking, "first_per_key") as rank, warehouse.transaction() as tx:
+        release(tx, a=2, b=2)
+        release(tx, b=1, c=1)
+        assert values(rank.call_args.args[0], "txn_id") == ["b", "b"]
+    assert values(warehouse.read(tables.RELEASED_REDEMPTIONS), "txn_id") == ["a", "b", "c"]
