@@ -253,3 +253,49 @@ def test_new_keys_of_a_batch_enter_a_table_without_being_ranked(warehouse):
         release(tx, b=1, c=1)
         assert values(rank.call_args.args[0], "txn_id") == ["b", "b"]
     assert values(warehouse.read(tables.RELEASED_REDEMPTIONS), "txn_id") == ["a", "b", "c"]
+
+
+def test_staging_joins_only_the_rows_of_missing_members(landed):
+    with watching(redemptions, "lookup") as join, landed.transaction() as tx:
+        build_tables(tx, SETTINGS, STAGING)
+        assert values(join.call_args.args[0], "member_id") == ["unknown"] * 2
+
+
+def test_only_hot_keys_are_ranked_ahead_of_the_shuffle(spark):
+    rows = spark.range(100).withColumn("key", F.when(F.col("id") < 6, F.col("id") % 3))
+    ranked = (["key", F.isnull("key")], [F.desc("id")])
+    thinned = ranking.contenders(rows, *ranked, F.isnull("key"))
+    assert values(thinned, "id") == [0, 1, 2, 3, 4, 5, 99]
+    first = ranking.first_per_key(ranking.contenders(rows, *ranked, None), *ranked)
+    assert plan_of(first).count("hashpartitioning") == 1 and "Partial" not in plan_of(first)
+    assert values(first, "id") == [3, 4, 5, 99]
+
+
+@pytest.fixture
+def busy_july(spark, warehouse):
+    flat = [redemption(f"T{n}", str(n % 2)) for n in range(200)]
+    flat += [redemption("stray", "0"), redemption("stray", "1", loaded(2), txn_date="20190305")]
+    store_raw(warehouse, [member("0"), member("1", country="IN")], flat)
+    with configured(spark, {BROADCAST_BYTES: "1"}):
+        yield warehouse
+
+
+def rebalanced_by_building(warehouse, *wanted):
+    with watching(type(warehouse.spark.range(0)), "hint") as hint, warehouse.transaction() as tx:
+        build_tables(tx, SETTINGS, wanted)
+        moved = [call.args[0] for call in hint.call_args_list if call.args[1] == "rebalance"]
+        return [values(rows, "txn_id") for rows in moved if "txn_id" in rows.columns]
+
+
+def test_only_sparse_months_are_shuffled_again_to_be_stored(busy_july):
+    fact = tables.REDEMPTION_FACT
+    assert rebalanced_by_building(busy_july, *STAGING, fact) == [["stray"], ["stray"]]
+    stored = values(busy_july.read(fact), "member_country", "month")
+    july = date(2024, 7, 1)
+    assert stored == [("IND", date(2019, 3, 1)), *[("IND", july)] * 100, *[("USA", july)] * 100]
+
+
+def test_no_month_stays_in_place_if_that_would_make_too_many_files(spark):
+    days = [(date(2024, month, 9),) for month in range(1, 13)]
+    rows, fact = literal_rows(spark, days, "txn_date date"), tables.REDEMPTION_FACT
+    assert len(fact.full_months(rows, 5)) == 12 and not fact.full_months(rows, 50)
