@@ -6,9 +6,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from milepost import sizing
 from milepost.incremental import corrections
 from milepost.incremental.marts import refresh_marts
 from milepost.jobs.build import build_tables
+from milepost.jobs.flatten import merge_documents
 from milepost.operators import ranking
 from milepost.operators.changes import pair_states
 from milepost.operators.frames import literal_rows
@@ -38,6 +40,7 @@ from tests.support.rows import (
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 FILE_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 STAGING = (tables.STG_MEMBERS, tables.STG_REDEMPTIONS)
 
 
@@ -299,3 +302,17 @@ def test_no_month_stays_in_place_if_that_would_make_too_many_files(spark):
     days = [(date(2024, month, 9),) for month in range(1, 13)]
     rows, fact = literal_rows(spark, days, "txn_date date"), tables.REDEMPTION_FACT
     assert len(fact.full_months(rows, 5)) == 12 and not fact.full_months(rows, 50)
+
+
+def test_a_merge_ranks_in_a_partition_per_split_of_its_table(spark, landed):
+    table = tables.RAW_REDEMPTION_FEED
+    split = sizing.estimated_bytes(landed.read(table)) // 20 + 1
+    with watching(Table, "gather") as gather, landed.transaction() as tx:
+        tx.adopt(table, tx.paths(table))
+        with patch.object(sizing, "SPLIT_BYTES", split):
+            merge_documents(tx)
+        plan = plan_of(gather.call_args.args[1])
+    assert plan.count(", 20), REPARTITION_BY_COL") == 1 and "Partial" not in plan
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+    merged = values(landed.read(table), "txn_id", "member_id")
+    assert merged == [("orphan", "unknown"), ("plain", "1"), ("revised", "unknown")]
