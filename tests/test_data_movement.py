@@ -316,3 +316,12 @@ def test_a_merge_ranks_in_a_partition_per_split_of_its_table(spark, landed):
     assert spark.conf.get(INITIAL_PARTITIONS, None) is None
     merged = values(landed.read(table), "txn_id", "member_id")
     assert merged == [("orphan", "unknown"), ("plain", "1"), ("revised", "unknown")]
+
+
+def test_stored_members_reach_their_country_tables_without_a_shuffle(busy_july):
+    build(busy_july, tables.STG_MEMBERS)
+    with watching(Table, "gather") as gather:
+        stored = build(busy_july, tables.COUNTRY_MEMBERS)
+    assert not gather.called
+    routed = values(stored.read(tables.COUNTRY_MEMBERS), "country_table", "member_id")
+    assert routed == [("table_india", "1"), ("table_usa", "0")]
