@@ -325,3 +325,12 @@ def test_stored_members_reach_their_country_tables_without_a_shuffle(busy_july):
     assert not gather.called
     routed = values(stored.read(tables.COUNTRY_MEMBERS), "country_table", "member_id")
     assert routed == [("table_india", "1"), ("table_usa", "0")]
+
+
+def test_a_fact_from_the_feed_gets_its_profiles_after_the_ranking(busy_july):
+    fact = tables.REDEMPTION_FACT
+    with watching(redemptions, "first_per_key") as rank:
+        assert rebalanced_by_building(busy_july, fact) == [["stray"]]
+    assert "member_name" not in rank.call_args.args[0].columns
+    from_feed = bag(busy_july.read(fact), fact)
+    assert from_feed.total() == 201 and from_feed == bag(build(busy_july, fact).read(fact), fact)
