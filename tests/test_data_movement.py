@@ -334,3 +334,8 @@ def test_a_fact_from_the_feed_gets_its_profiles_after_the_ranking(busy_july):
     assert "member_name" not in rank.call_args.args[0].columns
     from_feed = bag(busy_july.read(fact), fact)
     assert from_feed.total() == 201 and from_feed == bag(build(busy_july, fact).read(fact), fact)
+
+
+def test_the_fact_is_stored_with_zstandard(landed):
+    files = build(landed, tables.REDEMPTION_FACT).read(tables.REDEMPTION_FACT).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
