@@ -93,6 +93,9 @@ def _hold_or_release(tx: Transaction, flat: DataFrame) -> None:
     )
     run_together(
         tx.spark,
-        lambda: upsert(tx, tables.RELEASED_REDEMPTIONS, released, ["received_at"]),
-        lambda: tx.replace(waiting, still_waiting),
+        lambda: upsert(
+            tx, tables.RELEASED_REDEMPTIONS, released, ["received_at"], stored_batch=True
+        ),
+        # Every batch replaces all waiting rows, so gathering them by day would spare no file.
+        lambda: tx.replace(waiting, still_waiting, gathered=True),
     )

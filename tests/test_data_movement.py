@@ -21,9 +21,10 @@ from milepost.plans.documents import merge_flat_rows
 from milepost.plans.layers import Layers
 from milepost.quality import checks, profiling, suite
 from milepost.sizing import HOT_KEY_ROWS, SIEVE_BYTES, SMALL_TABLE_BYTES, SPLIT_BYTES
-from milepost.storage import tables
+from milepost.storage import tables, upserts
 from milepost.storage.declaration import Table
 from milepost.storage.upserts import upsert
+from milepost.streaming import waiting
 from milepost.streaming.runner import CATCH_UP, start_stream, watch_records
 from tests.support.plans import configured, plan_of
 from tests.support.rows import (
@@ -339,3 +340,17 @@ def test_a_fact_from_the_feed_gets_its_profiles_after_the_ranking(busy_july):
 def test_the_fact_is_stored_with_zstandard(landed):
     files = build(landed, tables.REDEMPTION_FACT).read(tables.REDEMPTION_FACT).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_a_batch_of_redemptions_is_neither_stored_twice_nor_gathered(warehouse, tmp_path):
+    folders = tmp_path / "members", tmp_path / "redemptions"
+    flat = [redemption("a"), redemption("a", at=loaded(2)), redemption("b", "unknown")]
+    write_parquet(folders[0] / "one.parquet", tables.RAW_MEMBER_FEED, [member()])
+    write_parquet(folders[1] / "one.parquet", tables.RAW_REDEMPTION_FEED, flat)
+    store_raw(warehouse)
+    with watching(Table, "gather") as gather, watching(upserts, "materialize") as store:
+        waiting.resolve_orphans(warehouse, *map(str, folders), SETTINGS).awaitTermination()
+    moved = [call.args[-1] for call in (*gather.call_args_list, *store.call_args_list)]
+    assert not any("txn_id" in rows.columns for rows in moved)
+    found = values(waiting.waiting_times(warehouse.snapshot()), "txn_id", "received_at", "outcome")
+    assert found == [("a", loaded(1), "IMMEDIATE"), ("b", loaded(1), "WAITING")]
