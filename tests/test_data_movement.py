@@ -310,10 +310,12 @@ def test_a_merge_ranks_in_a_partition_per_split_of_its_table(spark, landed):
     split = sizing.estimated_bytes(landed.read(table)) // 20 + 1
     with watching(Table, "gather") as gather, landed.transaction() as tx:
         tx.adopt(table, tx.paths(table))
-        with patch.object(sizing, "SPLIT_BYTES", split):
+        with patch.object(sizing, "SPLIT_BYTES", split), watching(upserts, "spread_shuffles") as by:
             merge_documents(tx)
+        splits = -(-sum(map(sizing.estimated_bytes, by.call_args.args[1:])) // split)
         plan = plan_of(gather.call_args.args[1])
-    assert plan.count(", 20), REPARTITION_BY_COL") == 1 and "Partial" not in plan
+    assert splits >= 20 and plan.count(f", {splits}), REPARTITION_BY_COL") == 1
+    assert "Partial" not in plan
     assert spark.conf.get(INITIAL_PARTITIONS, None) is None
     merged = values(landed.read(table), "txn_id", "member_id")
     assert merged == [("orphan", "unknown"), ("plain", "1"), ("revised", "unknown")]
